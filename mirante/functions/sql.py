@@ -1,0 +1,74 @@
+"""Building blocks for Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def literal(value: Any) -> str:
+    """A Python value as a SQL literal; lists and tuples become arrays."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+        return f"'{escaped}'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, list | tuple):
+        return f"array({', '.join(map(literal, value))})"
+    return str(value)
+
+
+def listed(expressions: Iterable[str]) -> str:
+    """Expressions separated by commas."""
+    return ", ".join(expressions)
+
+
+def one_of(value: str, choices: Iterable[Any]) -> str:
+    """Whether ``value`` equals one of the constants in ``choices``."""
+    constants = listed(map(literal, choices))
+    return f"({value} IN ({constants}))" if constants else "false"
+
+
+def classify(conditions: Mapping[Any, str], otherwise: Any = None) -> str:
+    """The first label whose condition holds."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def decode(value: str, meanings: Mapping[Any, Any], otherwise: Any = None) -> str:
+    """Look ``value`` up in a small table of constants."""
+    pairs = listed(f"{literal(code)}, {literal(meaning)}" for code, meaning in meanings.items())
+    return f"coalesce(try_element_at(map({pairs}), {value}), {literal(otherwise)})"
+
+
+def position_in(value: str, choices: Iterable[Any]) -> str:
+    """The position of ``value`` among ``choices``, from 1."""
+    return decode(value, {choice: position for position, choice in enumerate(choices, 1)})
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``; the value is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns from expressions, named after their keywords."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns that later steps filter on.
+
+    The optimizer copies a projected expression into every filter that mentions it. It does not look inside a
+    generator, so these columns are computed once per row.
+    """
+    fields = listed(f"{literal(name)}, {expression}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
