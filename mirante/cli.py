@@ -1,0 +1,311 @@
+"""The command line: one subcommand per job, for a scheduler or a person to call."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from mirante.catalog import KEYED_TABLES, QUERIES
+from mirante.plans.crime import dashboard as crime_dashboard
+from mirante.plans.crime.tables import CRIME_TABLES, CRIMES
+from mirante.plans.documents import loads as document_loads
+from mirante.plans.documents.history import HISTORY, summary_by_portal
+from mirante.plans.documents.names import Gazetteer
+from mirante.plans.documents.sheets import read_csv_sheets
+from mirante.plans.portals import load as record_load
+from mirante.plans.safety.messages import ROUTED_TABLES
+from mirante.plans.safety.producer import TOPIC_PREFIX, publish_records
+from mirante.plans.sales import build as star_build
+from mirante.plans.sales import loads as sales_loads
+from mirante.plans.sales.checks import warehouse_constraints
+from mirante.plans.sales.star import Star
+from mirante.plans.weather import collect, marts
+from mirante.plans.weather import refresh as weather_refresh
+from mirante.plans.weather.sync import sync
+from mirante.session import build_session
+from mirante.sources.schemas import DAILY_COPIES, MESSAGES, PAYLOADS
+from mirante.sources.store import Store
+from mirante.sources.tables import read_table
+from mirante.streaming import safety as safety_streams
+from mirante.streaming import weather as weather_streams
+from mirante.streaming.sources import FileSource, KafkaSource, send_to_kafka
+
+Arguments = argparse.Namespace
+Job = Callable[[SparkSession, Arguments], bool | None]
+Option = tuple[str, dict]
+
+_COMMANDS: list[tuple[Job, Sequence[Option]]] = []
+
+
+def option(flag: str, description: str, **settings) -> Option:
+    return flag, {"help": description, **settings}
+
+
+def command(*options: Option) -> Callable[[Job], Job]:
+    """Make a job a subcommand of its name. A job that returns False ends the program with status 1."""
+
+    def register(job: Job) -> Job:
+        _COMMANDS.append((job, options))
+        return job
+
+    return register
+
+
+SOURCE = option("--source", "the folder of the input tables", required=True)
+TARGET = option("--target", "the store that the job keeps its tables in", required=True)
+KAFKA = option("--kafka", "Kafka bootstrap servers")
+ALERT_RULES = (
+    option("--window-rows", "the rows in a rolling baseline", type=int, default=marts.BASELINE_ROWS),
+    *(
+        option(f"--{limit.name.replace('_', '-')}", "an alert threshold", type=float, default=limit.default)
+        for limit in fields(marts.AlertThresholds)
+    ),
+)
+PACE = (
+    option("--interval", "keep running, with a batch this often, such as '10 seconds'; by default stop when caught up"),
+    option("--files-per-batch", "the most files in one batch", type=int),
+)
+LANDING = option("--landing", "the folder in which Parquet files arrive", required=True)
+MESSAGE_LOG = (
+    option("--landing", "the folder in which Parquet files of messages arrive"),
+    KAFKA,
+    option("--topics", "the Kafka topics", nargs="+", default=[TOPIC_PREFIX + target for target in ROUTED_TABLES]),
+    *PACE,
+)
+
+
+def _thresholds(args: Arguments) -> marts.AlertThresholds:
+    return marts.AlertThresholds(*(getattr(args, limit.name) for limit in fields(marts.AlertThresholds)))
+
+
+def _message_log(args: Arguments) -> FileSource | KafkaSource:
+    if bool(args.landing) == bool(args.kafka):
+        raise SystemExit("Give either --landing or --kafka")
+    if args.kafka:
+        return KafkaSource(args.kafka, args.topics)
+    return FileSource(args.landing, MESSAGES, args.files_per_batch)
+
+
+@command(
+    option("name", "the query: %(choices)s", choices=QUERIES, metavar="NAME"),
+    SOURCE,
+    option("--output", "a new folder to write the result to as Parquet; by default its first rows are shown"),
+)
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query."""
+    rows = QUERIES[args.name](spark, args.source)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show()
+
+
+@command(SOURCE, TARGET)
+def build_star(spark: SparkSession, args: Arguments) -> None:
+    """Build a sales star schema from the order tables."""
+    star_build.build_star(spark, args.source, args.target)
+
+
+@command(SOURCE, TARGET)
+def refresh_warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Apply dimension changes, load new sales and refresh the sales summary."""
+    sales_loads.refresh_warehouse(spark, args.source, args.target)
+
+
+@command(TARGET)
+def refresh_summary(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the stored summary of sales by category and year."""
+    store = Store(spark, args.target)
+    sales_loads.refresh_summary(store, Star.from_store(store))
+
+
+@command(TARGET)
+def check_warehouse(spark: SparkSession, args: Arguments) -> bool:
+    """Check the keys and limits of a stored warehouse; fails if any is broken."""
+    store = Store(spark, args.target)
+    return warehouse_constraints(Star.from_store(store)).run(store).passed
+
+
+@command(
+    SOURCE,
+    TARGET,
+    option("--mode", "7 days back, 2 days back or a period", choices=[*collect.DAYS_BACK, "backfill"], default="once"),
+    option("--start", "the first day of a backfill", type=date.fromisoformat),
+    option("--end", "the last day of a backfill", type=date.fromisoformat),
+)
+def collect_weather(spark: SparkSession, args: Arguments) -> None:
+    """Load a period from forecast responses into the raw weather tables."""
+    try:
+        period = collect.collection_period(args.mode, args.start, args.end)
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from refusal
+    collect.reload_period(Store(spark, args.target), read_table(spark, args.source, "weather_payloads"), period)
+
+
+@command(SOURCE, TARGET)
+def sync_weather(spark: SparkSession, args: Arguments) -> None:
+    """Append the daily rows extracted since the last sync to the history."""
+    sync(Store(spark, args.target), read_table(spark, args.source, "weather_daily"))
+
+
+@command(
+    SOURCE,
+    TARGET,
+    option("--locations-csv", "a CSV file to read the list of sites from"),
+    *(option(f"--{layer.name}", f"another store for the {layer.name} layer") for layer in fields(weather_refresh.Layers)),
+    *ALERT_RULES,
+)
+def refresh_weather(spark: SparkSession, args: Arguments) -> bool:
+    """Collect, sync, rebuild the climate marts and test them; fails if a data test does."""
+    layers = weather_refresh.Layers.under(
+        args.target, raw=args.raw, history=args.history, marts=args.marts, quality=args.quality
+    )
+    return weather_refresh.refresh_weather(
+        spark, args.source, layers, args.locations_csv, args.window_rows, _thresholds(args)
+    ).tests.passed
+
+
+@command(LANDING, TARGET, *PACE)
+def stream_weather(spark: SparkSession, args: Arguments) -> None:
+    """Upsert forecast responses into the raw weather tables as they arrive."""
+    source = FileSource(args.landing, PAYLOADS, args.files_per_batch)
+    weather_streams.start_collection(Store(spark, args.target), source, args.interval).awaitTermination()
+
+
+@command(LANDING, TARGET, *PACE, *ALERT_RULES)
+def stream_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Keep the weather alerts current as daily rows arrive."""
+    store, source = Store(spark, args.target), FileSource(args.landing, DAILY_COPIES, args.files_per_batch)
+    weather_streams.start_alerting(store, source, args.interval, args.window_rows, _thresholds(args)).awaitTermination()
+
+
+@command(SOURCE, TARGET, KAFKA)
+def publish_safety(spark: SparkSession, args: Arguments) -> None:
+    """Publish the records of new open-data files as messages."""
+    forward = partial(send_to_kafka, servers=args.kafka) if args.kafka else None
+    publish_records(Store(spark, args.target), read_table(spark, args.source, "portal_fetches"), forward)
+
+
+@command(
+    TARGET,
+    option("--mode", "whether the first start reads the backlog or skips it", choices=safety_streams.MODES, required=True),
+    *MESSAGE_LOG,
+)
+def route_safety(spark: SparkSession, args: Arguments) -> None:
+    """Consume public-safety messages into the municipality, state and general tables."""
+    store = Store(spark, args.target)
+    safety_streams.start_routing(store, _message_log(args), args.mode, args.interval).awaitTermination()
+
+
+@command(TARGET, *MESSAGE_LOG)
+def deduplicate_safety(spark: SparkSession, args: Arguments) -> None:
+    """Consume public-safety messages, keeping each distinct content once."""
+    safety_streams.start_deduplication(Store(spark, args.target), _message_log(args), args.interval).awaitTermination()
+
+
+@command(TARGET, *MESSAGE_LOG)
+def count_safety(spark: SparkSession, args: Arguments) -> None:
+    """Count the public-safety messages received, accepted and dropped."""
+    safety_streams.start_counting(Store(spark, args.target), _message_log(args), args.interval).awaitTermination()
+
+
+@command(SOURCE, TARGET)
+def ingest_safety(spark: SparkSession, args: Arguments) -> None:
+    """Publish open-data files and consume the messages in one run."""
+    safety_streams.ingest_catalogs(spark, args.source, args.target).show()
+
+
+@command(SOURCE, TARGET, option("--exports", "the folder for the CSV and JSON exports", required=True))
+def load_records(spark: SparkSession, args: Arguments) -> None:
+    """Store and export the records of API responses and page tables, and validate each run."""
+    downloads = read_table(spark, args.source, "portal_fetches")
+    record_load.load_records(Store(spark, args.target), downloads, args.exports)
+    record_load.validate_runs(record_load.run_metrics(downloads))
+
+
+@command(SOURCE, TARGET)
+def extract_documents(spark: SparkSession, args: Arguments) -> None:
+    """Load new bulletins and spreadsheets into the crime tables."""
+    summary_by_portal(document_loads.extract_documents(spark, args.source, args.target).read(HISTORY)).show()
+
+
+@command(
+    SOURCE,
+    TARGET,
+    option("--method", "how to read them", choices=["position", "header", "sections", "years", "sheets"], required=True),
+    option("--full-reload", "start from empty crime and history tables", action="store_true"),
+    option("--limit", "load only so many files, newest year first", type=int),
+)
+def load_documents(spark: SparkSession, args: Arguments) -> None:
+    """Load bulletins or spreadsheets into the crime tables by one method."""
+    methods = {
+        "position": document_loads.BY_POSITION,
+        "header": document_loads.BY_HEADER,
+        "sections": document_loads.SCANNED_SECTIONS,
+        "sheets": document_loads.VIOLENCE_SHEETS,
+    }
+    method = methods.get(args.method) or document_loads.scanned_years(Gazetteer.from_folder(spark, args.source))
+    downloads = read_table(spark, args.source, "portal_fetches")
+    document_loads.load_documents(Store(spark, args.target), downloads, method, args.full_reload, args.limit)
+
+
+@command(
+    option("path", "a CSV file, or a folder of them"),
+    TARGET,
+    option("--portal", "the portal that published it", required=True),
+    option("--title", "a text that names its year and half-year; by default the file name"),
+    option("--separator", "the character between cells", default=","),
+)
+def load_csv_sheet(spark: SparkSession, args: Arguments) -> None:
+    """Load a domestic-violence spreadsheet that was saved as CSV."""
+    sheets = read_csv_sheets(spark, args.path, args.portal, args.title, args.separator)
+    document_loads.load_documents(Store(spark, args.target), sheets, document_loads.VIOLENCE_SHEETS)
+
+
+@command(
+    option("--store", "the store that holds the crime tables", required=True),
+    option("--exports", "the folder for the report", required=True),
+    option("--table", "only this crime table", choices=CRIME_TABLES),
+    option("--year", "only this year", type=int),
+    option("--month", "only this month", type=int),
+    option("--municipality", "only this municipality"),
+    option("--region", "only this region"),
+)
+def export_crimes(spark: SparkSession, args: Arguments) -> None:
+    """Export crime rows as the CSV report."""
+    stored = Store(spark, args.store).read(CRIMES)
+    rows = crime_dashboard.selected(stored, args.table, args.year, args.month, args.municipality, args.region)
+    print(crime_dashboard.export_report(rows, args.exports) or "There are no rows to export")
+
+
+@command(TARGET)
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the upserts of a store's keyed tables, and list the folders that no table uses any more."""
+    store = Store(spark, args.target)
+    for table in KEYED_TABLES:
+        if table in store:
+            store.compact(table)
+    for folder in store.unused_folders():
+        print(folder)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="mirante", description="Run a data job on Spark.")
+    parser.add_argument("--master", help="the Spark master; by default the one that Spark is configured with")
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for job, options in _COMMANDS:
+        subcommand = subcommands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        subcommand.set_defaults(job=job)
+        for flag, settings in options:
+            subcommand.add_argument(flag, **settings)
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("mirante").setLevel(logging.INFO)
+    return 1 if args.job(build_session(args.master), args) is False else 0

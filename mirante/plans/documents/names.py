@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mirante.functions.sql import classify, evaluate_once, named
 from mirante.functions.text import contains_any, extract, trim, without_accents
 from mirante.operators.lookup import containing_any
 from mirante.plans.documents.bulletins import scanned_lines
 from mirante.session import materialize
+from mirante.sources.tables import read_table
 
 # Words of headings and notes. A name that contains one, with or without accents, is not a municipality.
 DENY_WORDS = tuple(
@@ -28,6 +29,11 @@ class Gazetteer:
     known_names: DataFrame
     deny_words: Sequence[str] = DENY_WORDS
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> Gazetteer:
+        """The cities of the monitored weather sites, which are the known municipalities."""
+        return cls(read_table(spark, folder, "weather_locations").select("city_name"))
+
     def judge(self, names: DataFrame) -> DataFrame:
         """Add ``verdict`` and ``valid`` to rows with distinct, upper-cased values of ``name``.
 

@@ -29,10 +29,6 @@ def _bulletins(spark: SparkSession, folder: str) -> DataFrame:
     return bulletins(spread(_downloads(spark, folder), "fetch_id"))
 
 
-def _gazetteer(spark: SparkSession, folder: str) -> Gazetteer:
-    return Gazetteer(read_table(spark, folder, "weather_locations").select("city_name"))
-
-
 def _loaded(spark: SparkSession, folder: str, method: loads.Method) -> Store:
     store = Store.scratch(spark, "crime-tables")
     loads.load_documents(store, _downloads(spark, folder), method)
@@ -44,7 +40,8 @@ def _as_deaths(rows: DataFrame) -> DataFrame:
 
 
 def _years(spark: SparkSession, folder: str, read: loads.Reader) -> DataFrame:
-    years = scans.spread_years(read(_bulletins(spark, folder).where("ano IS NOT NULL")), _gazetteer(spark, folder))
+    lines = read(_bulletins(spark, folder).where("ano IS NOT NULL"))
+    years = scans.spread_years(lines, Gazetteer.from_folder(spark, folder))
     return years.select("fetch_id", "page_no", "line_no", "ano", "tabela", "municipio", "quantidade")
 
 
@@ -78,7 +75,7 @@ def homicide_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def judged_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every name in the scanned lines, and whether the loads take it for a municipality."""
-    return _gazetteer(spark, folder).judge(scanned_names(_bulletins(spark, folder)))
+    return Gazetteer.from_folder(spark, folder).judge(scanned_names(_bulletins(spark, folder)))
 
 
 def front_page_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +129,7 @@ def section_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load five years of figures from each scanned bulletin, and return the outcome of each file."""
-    store = _loaded(spark, folder, loads.scanned_years(_gazetteer(spark, folder)))
+    store = _loaded(spark, folder, loads.scanned_years(Gazetteer.from_folder(spark, folder)))
     return store.read(history.HISTORY).select("fetch_id", *_OUTCOME)
 
 
