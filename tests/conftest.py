@@ -4,11 +4,15 @@ from pathlib import Path
 import pytest
 
 from mirante.session import build_session
+from mirante.sources.schemas import INPUT_TABLES
 from mirante.sources.store import Store
+from tests.awkward import Awkward
+from tests.support import write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that whole queries run on")
+    parser.addoption("--tables", help="run all whole-query tests on a folder of TEST_DATA_DIR, 'awkward' or 'empty'")
+    parser.addoption("--awkward-seed", type=int, default=1, help="which awkward tables to build")
 
 
 @pytest.fixture(scope="session")
@@ -19,9 +23,16 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
-def tables(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.01"))
+@pytest.fixture(scope="module")
+def tables(request, spark, tmp_path_factory) -> str:
+    """The input folder that the command line, or else the test module's ``TABLES``, asks for."""
+    name = request.config.getoption("--tables", None) or request.module.TABLES
+    if name == "empty":
+        return write_tables(tmp_path_factory.mktemp(name))
+    if name == "awkward":
+        awkward = Awkward(request.config.getoption("--awkward-seed", 1))
+        return write_tables(tmp_path_factory.mktemp(name), **{table: getattr(awkward, table)() for table in INPUT_TABLES})
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture

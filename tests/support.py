@@ -16,15 +16,19 @@ from mirante.sources.schemas import INPUT_TABLES, ddl
 from mirante.sources.tables import table_path
 
 
+def _struct_type(schema) -> StructType:
+    return StructType.fromDDL(ddl(INPUT_TABLES[schema] if isinstance(schema, str) else schema))
+
+
 def arrow_table(schema, rows) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave columns out; ``schema`` may be an input table's name."""
-    schema = INPUT_TABLES[schema] if isinstance(schema, str) else schema
-    records = [row if isinstance(row, dict) else dict(zip(schema, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(ddl(schema))))
+    fields = _struct_type(schema)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
 
 
 def frame(spark, schema, rows) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), _struct_type(schema))
 
 
 def write_tables(folder: Path, **rows_by_table) -> str:

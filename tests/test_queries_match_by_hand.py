@@ -13,6 +13,8 @@ from tests.by_hand import portals, safety, sales
 from tests.by_hand.documents import Documents
 from tests.support import arrow_table, assert_same_rows, duckdb_over, read_rows, rows_of
 
+TABLES = "awkward"
+
 
 def queries_of(package):
     return [name.partition(".")[2] for name in QUERIES if name.startswith(f"{package}.")]

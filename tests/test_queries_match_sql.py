@@ -7,6 +7,8 @@ import pytest
 from mirante.catalog import QUERIES
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
+TABLES = "sf0.01"
+
 # The columns by which a query's rows are promised to come in order.
 SORTED_BY = {
     "sales.sales_by_product_channel": ["total_vendas"],
