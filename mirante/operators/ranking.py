@@ -15,6 +15,15 @@ from mirante.session import materialize
 _ROW_BITS = 33
 
 
+def ready_to_sort(rows: DataFrame) -> DataFrame:
+    """Put few rows that are costly to compute behind a shuffle.
+
+    A global sort reads its input twice, first to sample it. It then reads the shuffle files twice instead of
+    repeating the stage that made them.
+    """
+    return rows.hint("rebalance")
+
+
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[Column | str] = (), after: DataFrame | None = None
 ) -> DataFrame:

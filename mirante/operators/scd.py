@@ -35,19 +35,21 @@ def effective_changes(
     Any other change counts if it departs in the same attribute as the latest certain one.
     """
     first, second = tracked
-    stored = current.groupBy(key).agg(
+    # What is stored leads each key's changes as a row without ``order``, and is carried forward to them. A join
+    # would bring all changes of a key to one task.
+    stored = current.where(f"{key} IS NOT NULL").groupBy(key).agg(
         *named(
-            _first_values=f"array(min({first}), max({first}))",
-            _second_values=f"array(min({second}), max({second}))",
-            _stored=_attribute_set(f"count({first}) > 0", f"count({second}) > 0"),
+            _filled=_attribute_set(f"count({first}) > 0", f"count({second}) > 0"),
+            _firsts=f"if(count({first}) > 0, array(min({first}), max({first})), NULL)",
+            _seconds=f"if(count({second}) > 0, array(min({second}), max({second})), NULL)",
         )
     )
-    departs = _attribute_set(
-        f"coalesce({first} <> _last_first, array({first}, {first}) <> _first_values AND _stored & 1 > 0)"
-        f" AND {first} IS NOT NULL",
-        f"coalesce({second} <> _last_second, array({second}, {second}) <> _second_values AND _stored & 2 > 0)"
-        f" AND {second} IS NOT NULL",
+    sent = changes.where(f"{key} IS NOT NULL").selectExpr(
+        "*",
+        f"if({first} IS NULL, NULL, array({first}, {first})) AS _firsts",
+        f"if({second} IS NULL, NULL, array({second}, {second})) AS _seconds",
     )
+    departs = _attribute_set("_firsts <> _last_firsts", "_seconds <> _last_seconds")
     filled = _attribute_set(f"{first} IS NOT NULL", f"{second} IS NOT NULL")
     certain = (
         f"_departs = {_BOTH} OR"
@@ -55,16 +57,15 @@ def effective_changes(
     )
 
     def walk(rows: DataFrame, along: KeyOrder) -> DataFrame:
-        rows = along.before(rows, _last_first=first, _last_second=second)
-        rows = rows.selectExpr("*", f"{departs} AS _departs").where("_departs > 0")
+        rows = along.before(rows, _stored="_filled", _last_firsts="_firsts", _last_seconds="_seconds")
+        rows = rows.selectExpr("*", f"{departs} AS _departs").where("_stored > 0 AND _departs > 0")
         rows = along.before(rows, _last_departs="_departs", _last_filled=filled)
         rows = rows.selectExpr("*", f"{certain} AS _certain")
         rows = along.before(rows, _last_certain="if(_certain, _departs, NULL)")
         rows = rows.where("_certain OR _departs = coalesce(_last_certain, _stored)")
         return along.after(rows, _next=f"struct({effective_on})")
 
-    candidates = changes.join(stored.where("_stored > 0"), key)
-    return in_key_order(candidates, [key], [order], walk).selectExpr(
+    return in_key_order(sent.unionByName(stored, allowMissingColumns=True), [key], [order], walk).selectExpr(
         *changes.columns, "_next IS NULL AS is_last", f"_next.{effective_on} AS closed_on"
     )
 

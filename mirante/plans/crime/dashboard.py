@@ -51,7 +51,10 @@ def selected(
 
 
 def listing(rows: DataFrame) -> DataFrame:
-    """The rows under their category, each type in its own table's column, latest period first."""
+    """The rows under their category, each type in its own table's column, latest period first.
+
+    Ids break the ties, since a sort cannot spread rows that are equal in all its keys.
+    """
 
     def only_in(table: str, column: str, name: str) -> str:
         return f"if(tabela = '{table}', {column}, NULL) AS {name}"
@@ -69,7 +72,7 @@ def listing(rows: DataFrame) -> DataFrame:
         "quantidade",
         "fonte",
         "data_coleta",
-    ).orderBy("categoria", F.desc_nulls_first("ano"), F.desc_nulls_first("mes"))
+    ).orderBy("categoria", F.desc_nulls_first("ano"), F.desc_nulls_first("mes"), "id")
 
 
 def as_json(rows: DataFrame) -> DataFrame:

@@ -67,15 +67,11 @@ def decode_messages(log: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFra
     )
 
 
-def with_target(decoded: DataFrame) -> DataFrame:
-    """The accepted messages, led by the ``target`` table that their granularity calls for."""
-    target = "if(granularidade IN ('municipio', 'estado'), granularidade, 'geral')"
-    return decoded.where(f"verdict = '{ACCEPTED}'").selectExpr(f"{target} AS target", *FIELDS, "msg_offset")
-
-
 def route(decoded: DataFrame) -> DataFrame:
-    """What the routed tables hold once they have seen these messages: the latest of each id in each target."""
-    return first_per_key(with_target(decoded), ["target", "id"], "msg_offset DESC")
+    """The latest accepted message of each id in each ``target`` table, which follows from its granularity."""
+    target = "if(granularidade IN ('municipio', 'estado'), granularidade, 'geral')"
+    accepted = decoded.where(f"verdict = '{ACCEPTED}'").selectExpr(f"{target} AS target", *FIELDS, "msg_offset")
+    return first_per_key(accepted, ["target", "id"], "msg_offset DESC")
 
 
 def read_routed(store: Store) -> DataFrame:

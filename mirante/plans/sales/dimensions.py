@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from mirante.functions.sql import literal, named, one_of
-from mirante.operators.ranking import number_rows
+from mirante.operators.ranking import number_rows, ready_to_sort
 from mirante.operators.scd import effective_changes, keep_previous_value
 from mirante.plans.sales.star import CHANNELS, PRODUCTS
 from mirante.sources.store import Store, Table
@@ -22,7 +22,7 @@ def change_products(products: DataFrame, changes: DataFrame) -> DataFrame:
     effective = effective_changes(
         products.where("ativo"), requests, "id_produto", "alteracao_id", ("nome", "categoria"), "data_efetiva"
     )
-    effective = number_rows(effective, "sk_produto", ["alteracao_id"], after=products)
+    effective = number_rows(ready_to_sort(effective), "sk_produto", ["alteracao_id"], after=products)
     version = ["sk_produto", "id_produto", "nome", "categoria"]
     opened = effective.select(*version, *named(data_inicio="data_efetiva", data_fim="closed_on", ativo="is_last"))
     first_changes = effective.groupBy("id_produto").agg(

@@ -87,7 +87,7 @@ def customer_reports(
     reports.register_customer_report(Star.from_folder(spark, folder))
     variants = {"all": (None, None), "customer": (customer, None), "year": (None, year), "both": (customer, year)}
     calls = (
-        reports.customer_report(spark, *arguments).selectExpr(f"'{variant}' AS variant", "*")
+        reports.customer_report(spark, *arguments, ordered=False).selectExpr(f"'{variant}' AS variant", "*")
         for variant, arguments in variants.items()
     )
     return reduce(DataFrame.unionByName, calls)

@@ -71,8 +71,9 @@ def category_year_summary(star: Star, feed: int | None = None) -> DataFrame:
 
 
 def register_customer_report(star: Star) -> None:
-    """Offer the table function ``customer_report(customer_name, report_year)`` to SQL; both are optional.
+    """Offer sales by category, product and month to SQL, for one customer name, one year, both or neither.
 
+    ``customer_report(customer_name, report_year)`` gives them in order, and ``customer_sales`` without the sort.
     The year becomes a range of calendar keys, which is pushed down to the scan of the facts.
     """
     _dated_facts(star).createOrReplaceTempView("customer_report_facts")
@@ -80,32 +81,32 @@ def register_customer_report(star: Star) -> None:
     star.customers.createOrReplaceTempView("customer_report_customers")
     first_key = star.calendar.offset_of("make_date(report_year, 1, 1)")
     last_key = star.calendar.offset_of("make_date(report_year, 12, 31)")
-    star.facts.sparkSession.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION customer_report(
-            customer_name string DEFAULT NULL, report_year int DEFAULT NULL
-        ) RETURNS TABLE
-        RETURN
-            SELECT categoria, nome AS nome_produto, ano, mes,
-                   {_REVENUE} AS total_valor_venda, {_UNITS} AS total_quantidade
-            FROM (
-                SELECT sk_produto, ano, mes, sum(valor_venda) AS valor_venda, sum(quantidade) AS quantidade
-                FROM customer_report_facts f
-                SEMI JOIN customer_report_customers c
-                    ON f.sk_cliente = c.sk_cliente AND (customer_name IS NULL OR c.nome = customer_name)
-                WHERE report_year IS NULL OR (sk_data >= {first_key} AND sk_data <= {last_key})
-                GROUP BY sk_produto, ano, mes
-            )
-            JOIN customer_report_products USING (sk_produto)
-            GROUP BY categoria, nome, ano, mes
-            ORDER BY categoria NULLS LAST, nome_produto NULLS LAST, ano, mes
-        """
-    )
-
-
-def customer_report(spark: SparkSession, customer_name: str | None = None, year: int | None = None) -> DataFrame:
-    """Call the registered report: sales by category, product and month, for one customer name, year or both."""
-    return spark.sql(f"SELECT * FROM customer_report({literal(customer_name)}, {literal(year)})")
+    totals = f"""
+        SELECT categoria, nome AS nome_produto, ano, mes,
+               {_REVENUE} AS total_valor_venda, {_UNITS} AS total_quantidade
+        FROM (
+            SELECT sk_produto, ano, mes, sum(valor_venda) AS valor_venda, sum(quantidade) AS quantidade
+            FROM customer_report_facts f
+            SEMI JOIN customer_report_customers c
+                ON f.sk_cliente = c.sk_cliente AND (customer_name IS NULL OR c.nome = customer_name)
+            WHERE report_year IS NULL OR (sk_data >= {first_key} AND sk_data <= {last_key})
+            GROUP BY sk_produto, ano, mes
+        )
+        JOIN customer_report_products USING (sk_produto)
+        GROUP BY categoria, nome, ano, mes
+    """
+    in_order = f"{totals} ORDER BY categoria NULLS LAST, nome_produto NULLS LAST, ano, mes"
+    signature = "(customer_name string DEFAULT NULL, report_year int DEFAULT NULL) RETURNS TABLE"
+    for name, body in {"customer_sales": totals, "customer_report": in_order}.items():
+        star.facts.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{signature} RETURN {body}")
+
+
+def customer_report(
+    spark: SparkSession, customer_name: str | None = None, year: int | None = None, ordered: bool = True
+) -> DataFrame:
+    """Call the registered report."""
+    function = "customer_report" if ordered else "customer_sales"
+    return spark.sql(f"SELECT * FROM {function}({literal(customer_name)}, {literal(year)})")
 
 
 def product_totals(star: Star) -> DataFrame:

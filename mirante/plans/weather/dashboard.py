@@ -14,7 +14,7 @@ from mirante.functions.dates import seconds_between
 from mirante.functions.numbers import exact_mean, rounded
 from mirante.functions.sql import named, position_in
 from mirante.functions.weather import PRECIPITATION_CLASSES, UV_RISK_LEVELS
-from mirante.operators.ranking import number_rows, top_rows, top_rows_per_group
+from mirante.operators.ranking import number_rows, ready_to_sort, top_rows, top_rows_per_group
 from mirante.plans.weather.marts import (
     ALERT_MEASURES,
     DEFAULT_THRESHOLDS,
@@ -24,7 +24,6 @@ from mirante.plans.weather.marts import (
     with_alerts,
 )
 from mirante.plans.weather.staging import DAY_KEY
-from mirante.session import materialize
 
 Day = date | Column
 
@@ -111,7 +110,8 @@ def latest_updates(facts: DataFrame, limit: int = 10) -> DataFrame:
 def city_directory(days: DataFrame, locations: DataFrame) -> DataFrame:
     """The sites that have data, with their place, by region and city."""
     sites = days.select("location_id").distinct().join(locations, "location_id", "left")
-    return sites.select("location_id", *PLACE_COLUMNS).orderBy(*map(F.asc_nulls_last, ["region", "city_name"]))
+    order = map(F.asc_nulls_last, ["region", "city_name", "location_id"])
+    return sites.select("location_id", *PLACE_COLUMNS).orderBy(*order)
 
 
 def regions(directory: DataFrame) -> DataFrame:
@@ -178,8 +178,7 @@ def monthly_anomaly(facts: DataFrame) -> DataFrame:
 def anomaly_ranking(facts: DataFrame, day: Day) -> DataFrame:
     """All sites with data on ``day``, ranked by their temperature anomaly."""
     shown = ["obs_date", "city_name", "state_code", "region", "temp_avg_c", "temp_anomaly_c", "temp_avg_30d_c"]
-    # Sorting samples its input first; materializing one day's rows spares a second pass over the baselines.
-    that_day = materialize(last_days(facts, 0, day).select("location_id", *shown))
+    that_day = ready_to_sort(last_days(facts, 0, day).select("location_id", *shown))
     ranked = number_rows(that_day, "rank_no", [F.desc_nulls_last("temp_anomaly_c"), "location_id"])
     return ranked.selectExpr("location_id", "cast(rank_no AS int) AS rank_no", *shown)
 
@@ -233,13 +232,13 @@ def strongest_rain_anomalies(facts: DataFrame, limit: int = 50, beyond_mm: float
 
 def alert_feed(alerts: DataFrame, as_of: Day, days: int = 90, recent_days: int = 30) -> DataFrame:
     """The alerts of the last ``days`` days, newest first, flagged for the lists of recent and critical alerts."""
-    return (
+    feed = (
         last_days(alerts, days, as_of)
         .select(*DAY_KEY, "city_name", "state_name", "region", "alert_type", "severity", *ALERT_MEASURES)
         .withColumn("is_recent", _within(recent_days, as_of))
         .selectExpr("*", "is_recent AND severity = 'critical' AS is_critical")
-        .orderBy(F.desc("obs_date"), F.desc("severity"))
     )
+    return ready_to_sort(feed).orderBy(F.desc("obs_date"), F.desc("severity"), "location_id")
 
 
 def alerts_by_type(alerts: DataFrame) -> DataFrame:

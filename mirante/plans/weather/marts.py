@@ -154,8 +154,8 @@ def with_alerts(facts: DataFrame, thresholds: AlertThresholds = DEFAULT_THRESHOL
 def alerts(facts: DataFrame, thresholds: AlertThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The days with an extreme event, with their place if the facts have one."""
     place = [name for name in ("city_name", "state_name", "state_code", "region") if name in facts.columns]
-    events = with_alerts(facts, thresholds).where("alert_type IS NOT NULL")
-    return events.select(*DAY_KEY, *place, "alert_type", "severity", *ALERT_MEASURES, "built_at")
+    events = with_alerts(facts.where(" OR ".join(thresholds.rules().values())), thresholds)
+    return events.selectExpr(*DAY_KEY, *place, "alert_type", "severity", *ALERT_MEASURES, f"{UTC_NOW} AS built_at")
 
 
 def build_marts(

@@ -17,7 +17,7 @@ from mirante.plans.weather import checks, collect, dashboard, marts, staging
 from mirante.plans.weather.payloads import DAILY, HOURLY, Block
 from mirante.plans.weather.refresh import Layers, refresh_weather
 from mirante.plans.weather.sync import HISTORY, sync
-from mirante.session import scratch_folder
+from mirante.session import materialize, scratch_folder
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import read_table
 
@@ -148,7 +148,7 @@ def sync_runs(spark: SparkSession, folder: str) -> DataFrame:
 def location_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the sites without fresh data: never loaded first, then oldest first."""
     stale = checks.stale_locations(_copies(spark, folder), _locations(spark, folder))
-    return _stored(Table("stale_locations"), stale).orderBy(F.desc_nulls_first("age_hours"))
+    return _stored(Table("stale_locations"), stale).orderBy(F.desc_nulls_first("age_hours"), "location_id")
 
 
 def source_freshness(spark: SparkSession, folder: str, check_times: Sequence[datetime] = _CHECK_TIMES) -> DataFrame:
@@ -173,14 +173,14 @@ def hourly_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Run the column tests of the facts and alerts marts."""
-    facts = _facts(spark, folder, places=True)
+    facts = materialize(_facts(spark, folder, places=True).drop(*marts.AUDIT_COLUMNS))
     return _test_results(spark, checks.mart_tests(facts, marts.alerts(facts)))
 
 
 def duplicate_days(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the days that were delivered more than once, most often first."""
     repeated = checks.duplicate_days(_copies(spark, folder))
-    return _stored(Table("duplicate_days"), repeated).orderBy(F.desc("occurrences"))
+    return _stored(Table("duplicate_days"), repeated).orderBy(F.desc("occurrences"), *staging.DAY_KEY)
 
 
 def orphan_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,11 +20,11 @@ from mirante.plans.safety.messages import (
     ROUTED_TABLES,
     decode_messages,
     read_routed,
-    with_target,
+    route,
 )
 from mirante.plans.safety.producer import MESSAGE_LOG, publish_records
 from mirante.plans.safety.totals import reconcile
-from mirante.session import cached
+from mirante.session import materialize
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import read_table, spread
 from mirante.streaming.runner import start_stream
@@ -72,12 +72,10 @@ def start_routing(store: Store, source: Source, mode: str = "initial", interval:
 
 def route_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Publish one batch of messages to the routed tables."""
-    with cached(decode_messages(spread(batch, "msg_offset")).drop("msg_value")) as decoded:
-        received = decoded.count()
-        accepted = with_target(decoded)
-        upserts = {table: table.merge(accepted.where(f"target = '{name}'")) for name, table in ROUTED_TABLES.items()}
-        written = store.publish(append=upserts)
-    log.info("Batch %d: %d messages, %s", batch_id, received, {table.name: rows for table, rows in written.items()})
+    routed = materialize(route(decode_messages(spread(batch, "msg_offset"))))
+    written = store.publish(append={table: routed.where(f"target = '{name}'") for name, table in ROUTED_TABLES.items()})
+    upserted = {table.name: rows for table, rows in written.items()}
+    log.info("Batch %d: %d messages; rows upserted: %s", batch_id, batch.count(), upserted)
 
 
 def start_deduplication(store: Store, source: Source, interval: str | None = None) -> StreamingQuery:
@@ -92,9 +90,9 @@ def start_deduplication(store: Store, source: Source, interval: str | None = Non
 def deduplicate_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Publish the distinct records of one batch."""
     accepted = decode_messages(spread(batch, "msg_offset")).where(f"verdict = '{ACCEPTED}'")
-    with cached(accepted.selectExpr(f"{CONTENT_ID} AS content_id", "msg_offset", *FIELDS)) as records:
-        sightings = records.select(*SIGHTINGS.schema).distinct()
-        written = store.publish(append={DISTINCT_RECORDS: DISTINCT_RECORDS.merge(records), SIGHTINGS: sightings})
+    records = materialize(accepted.selectExpr(f"{CONTENT_ID} AS content_id", "msg_offset", *FIELDS))
+    sightings = records.select(*SIGHTINGS.schema).distinct()
+    written = store.publish(append={DISTINCT_RECORDS: DISTINCT_RECORDS.merge(records), SIGHTINGS: sightings})
     log.info("Batch %d: %d messages with %d contents", batch_id, written[SIGHTINGS], written[DISTINCT_RECORDS])
 
 

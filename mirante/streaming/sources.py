@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mirante.functions.dates import as_utc
 from mirante.functions.sql import position_in
 from mirante.session import scratch_folder
+from mirante.sources.files import Folder
 from mirante.sources.schemas import INPUT_TABLES, Schema, ddl
 from mirante.sources.store import LOAD_ID, Store, Table
 from mirante.sources.tables import read_table, table_path
@@ -48,9 +49,10 @@ class FileSource:
         table, path = read_table(spark, folder, name), table_path(folder, name)
         files = len(table.inputFiles())
         if files < max(batches, 2):
-            path, files = scratch_folder(spark, f"replay-{name}"), batches * max(table.rdd.getNumPartitions(), 1)
-            table.repartition(files).write.parquet(path)
-        return cls(path, INPUT_TABLES[name], math.ceil(files / batches))
+            path = scratch_folder(spark, f"replay-{name}")
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+            files = len(Folder(spark, path).names("*.parquet"))
+        return cls(path, INPUT_TABLES[name], max(round(files / batches), 1))
 
 
 @dataclass(frozen=True)
