@@ -90,7 +90,7 @@ def start_deduplication(store: Store, source: Source, interval: str | None = Non
 def deduplicate_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Publish the distinct records of one batch."""
     accepted = decode_messages(spread(batch, "msg_offset")).where(f"verdict = '{ACCEPTED}'")
-    records = materialize(accepted.selectExpr(f"{CONTENT_ID} AS content_id", "msg_offset", *FIELDS))
+    records = materialize(accepted.selectExpr("msg_offset", *FIELDS, f"{CONTENT_ID} AS content_id"))
     sightings = records.select(*SIGHTINGS.schema).distinct()
     written = store.publish(append={DISTINCT_RECORDS: DISTINCT_RECORDS.merge(records), SIGHTINGS: sightings})
     log.info("Batch %d: %d messages with %d contents", batch_id, written[SIGHTINGS], written[DISTINCT_RECORDS])
