@@ -19,7 +19,7 @@ from mirante.plans.weather import queries as weather
 from mirante.plans.weather.collect import FAILED_PAYLOADS, RAW_TABLES
 from mirante.streaming import queries as streaming
 from mirante.streaming.safety import COUNTERS, DISTINCT_RECORDS, SIGHTINGS
-from mirante.streaming.weather import COVERAGE, SEEN_DAYS, VERDICTS
+from mirante.streaming.weather import MONTHLY_ALERTS, SEEN_DAYS
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     f"{module.__name__.split('.')[-2]}.{name}": query
@@ -33,8 +33,7 @@ KEYED_TABLES = (
     *RAW_TABLES.values(),
     FAILED_PAYLOADS,
     SEEN_DAYS,
-    COVERAGE,
-    VERDICTS,
+    MONTHLY_ALERTS,
     BARREN_DOWNLOADS,
     *ROUTED_TABLES.values(),
     DISTINCT_RECORDS,

@@ -1,5 +1 @@
-"""Scalar functions.
-
-Most are macros: they take Spark SQL expressions, such as a column name, and return a Spark SQL expression for
-``selectExpr``, ``where``, ``F.expr`` or a SQL statement.
-"""
+"""Column functions. Like those of ``pyspark.sql.functions``, they take a column or its name and return a column."""

@@ -7,26 +7,36 @@ from __future__ import annotations
 
 import re
 
-from mirante.functions.sql import literal
-from mirante.functions.text import extract, extract_all, substitute
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mirante.functions.columns import ColumnOrName
+from mirante.functions.text import extract_all
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 
-def _cell(separator: str) -> str:
-    return rf'(?:"{_INSIDE_QUOTES}"?)?+[^{re.escape(separator)}\r\n]*+'
-
-
-def csv_records(text: str, separator: str) -> str:
+def csv_records(text: ColumnOrName, separator: str) -> Column:
     """The records of a file, without byte-order mark and empty lines; quoted line breaks stay in their record."""
-    record = rf"(?=[^\r\n]){_cell(separator)}(?:{re.escape(separator)}{_cell(separator)})*+"
-    return extract_all(substitute(text, _BYTE_ORDER_MARK), record, 0)
+    cell = _cell_pattern(separator)
+    record = rf"(?=[^\r\n]){cell}(?:{re.escape(separator)}{cell})*+"
+    return extract_all(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), record, 0)
 
 
-def csv_cells(record: str, separator: str) -> str:
+def csv_cells(record: ColumnOrName, separator: str) -> Column:
     """The cells of one record, unquoted and untrimmed."""
-    cells = extract_all(f"concat({literal(separator)}, {record})", f"{re.escape(separator)}({_cell(separator)})")
-    quoted = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
-    unquoted = f"""concat(replace({extract("cell", quoted, 1)}, '""', '"'), {extract("cell", quoted, 2)})"""
-    return f"""transform({cells}, cell -> if(startswith(cell, '"'), {unquoted}, cell))"""
+    cells = extract_all(F.concat(F.lit(separator), record), f"{re.escape(separator)}({_cell_pattern(separator)})")
+    # Most records have no quotes, and splitting those is several times faster.
+    plain_cells = F.split(record, re.escape(separator))
+    return F.when(F.contains(record, F.lit('"')), F.transform(cells, _unquoted)).otherwise(plain_cells)
+
+
+def _cell_pattern(separator: str) -> str:
+    return rf'(?:"{_INSIDE_QUOTES}"?)?+[^{re.escape(separator)}\r\n]*+'
+
+
+def _unquoted(cell: Column) -> Column:
+    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)

@@ -1,51 +1,72 @@
-"""Durations, calendar attributes and Portuguese month names."""
+"""Durations, calendar attributes and Portuguese month names. Nothing here depends on the session's time zone."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mirante.functions.columns import ColumnOrName, as_column, decode
 from mirante.functions.numbers import integer_in
-from mirante.functions.sql import decode
 
 # Portuguese month names, January first.
-MONTH_NAMES = tuple(
-    "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro".split()
-)
+MONTH_NAMES = tuple("janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro".split())
 MONTH_BY_NAME = {name: number for number, name in enumerate(MONTH_NAMES, 1)}
 MONTH_BY_ABBREVIATION = {name[:3]: number for name, number in MONTH_BY_NAME.items()}
 
 
-def as_utc(instant: str) -> str:
+def zoneless(moment: datetime) -> Column:
+    """A constant zoneless timestamp. ``lit`` would read it in the machine's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def as_utc(instant: ColumnOrName) -> Column:
     """A timestamp with a zone as the zoneless UTC time that all tables use."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), zoneless(datetime(1970, 1, 1)))
 
 
-UTC_NOW = as_utc("current_timestamp()")
+def utc_now() -> Column:
+    """The start of the running query as a zoneless UTC time."""
+    return as_utc(F.current_timestamp())
 
 
-def seconds_between(start: str, end: str) -> str:
-    """The exact time between two zoneless timestamps, whatever the session's time zone."""
-    return f"cast(({end}) - ({start}) AS decimal(18,6))"
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact number of seconds between two zoneless timestamps."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The unrounded number of hours between two zoneless timestamps."""
-    return f"(cast({seconds_between(start, end)} AS double) / 3600)"
+    return seconds_between(start, end).cast("double") / 3600
+
+
+def hour_start(moment: ColumnOrName) -> Column:
+    """A zoneless timestamp cut to the hour. ``date_trunc`` would move the hour that a clock change skips."""
+    midnight = as_column(moment).cast("date").cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.hour(moment), midnight)
+
+
+def iso_seconds(moment: ColumnOrName) -> Column:
+    """A zoneless timestamp as yyyy-MM-ddTHH:mm:ss."""
+    return F.translate(F.substring_index(as_column(moment).cast("string"), ".", 1), " ", "T")
 
 
-def year_month(day: str) -> str:
-    """The month of a date or timestamp as yyyy-MM."""
-    return f"substring_index(cast(cast({day} AS date) AS string), '-', 2)"
+def year_month(day: ColumnOrName) -> Column:
+    """The month of a date or zoneless timestamp as yyyy-MM."""
+    return F.substring_index(as_column(day).cast("date").cast("string"), "-", 2)
 
 
-def month_number(text: str) -> str:
+def month_number(text: ColumnOrName) -> Column:
     """The month that a Portuguese name, or its first three letters, stands for in any case; else null."""
-    return decode(f"lower({text})", MONTH_BY_NAME | MONTH_BY_ABBREVIATION)
+    return decode(F.lower(text), MONTH_BY_NAME | MONTH_BY_ABBREVIATION)
 
 
-def month_name(number: str) -> str:
+def month_name(number: ColumnOrName) -> Column:
     """The capitalised Portuguese name of a month number; else null."""
     return decode(number, {month: name.capitalize() for name, month in MONTH_BY_NAME.items()})
 
 
-def first_year(text: str) -> str:
+def first_year(text: ColumnOrName) -> Column:
     """The first year from 2000 to 2099 written anywhere in ``text``; else null."""
     return integer_in(text, "(20[0-9]{2})")

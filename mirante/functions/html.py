@@ -7,7 +7,11 @@ off the regex engine's stack.
 
 from __future__ import annotations
 
-from mirante.functions.text import extract, extract_all, substitute
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mirante.functions.columns import ColumnOrName
+from mirante.functions.text import extract_all
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _TAG_END = rf"(?:[^>=]++|=\s*+{_VALUE})*+>?"
@@ -16,6 +20,7 @@ _NAME_END = r"(?=[\s/>])"
 
 
 def _raw_text(element: str) -> str:
+    """A pattern for everything up to the end tag of ``element``."""
     return rf"(?:[^<]++|<(?!/{element}{_NAME_END}))*+"
 
 
@@ -24,28 +29,30 @@ _HIDDEN = "|".join([_COMMENT, *(rf"<{name}{_NAME_END}{_TAG_END}{_raw_text(name)}
 _TOKEN = rf"(?>[^<]++|{_HIDDEN}|{_TAG}|<)"
 
 _UP_TO_HREF = rf"<a(?=[\s/])(?:[\s/]++|(?!href[\s/>=])[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)*+href"
+_HREF = rf"""(?i)\A{_UP_TO_HREF}\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 _ANCHOR = rf"{_TAG}(?:(?!</?a{_NAME_END}){_TOKEN})*+"
 
 
 def _each(start: str, wanted: str) -> str:
+    """A pattern that skips whole tokens up to the next ``start``, and matches ``wanted`` there."""
     return rf"(?i)\G(?:(?!{start}){_TOKEN})*+(?={start}){wanted}"
 
 
-def anchors(page: str) -> str:
+def anchors(page: ColumnOrName) -> Column:
     """The markup of each ``<a>`` element that has an ``href``, in document order."""
     return extract_all(page, _each(_UP_TO_HREF, f"({_ANCHOR})"))
 
 
-def href_of(anchor: str) -> str:
+def href_of(anchor: ColumnOrName) -> Column:
     """The ``href`` of an anchor without its quotes, character references still encoded."""
-    return extract(anchor, rf"""(?i)\A{_UP_TO_HREF}\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)""")
+    return F.regexp_extract(anchor, _HREF, 1)
 
 
-def text_of(markup: str) -> str:
+def text_of(markup: ColumnOrName) -> Column:
     """``markup`` without tags, comments and scripts, character references still encoded."""
-    return substitute(markup, f"(?i){_HIDDEN}|{_TAG}")
+    return F.regexp_replace(markup, f"(?i){_HIDDEN}|{_TAG}", "")
 
 
-def scripts(page: str) -> str:
+def scripts(page: ColumnOrName) -> Column:
     """The source of each ``<script>`` element."""
     return extract_all(page, _each(f"<script{_NAME_END}", f"{_TAG}({_raw_text('script')})"))

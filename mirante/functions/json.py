@@ -1,18 +1,18 @@
 """Strict JSON parsing.
 
 On its own ``from_json`` accepts single quotes, ignores text after the first value, cannot tell ``{}`` from a broken
-document and rewrites numbers that it reads as text (``1.50`` becomes ``1.5``). These macros close those gaps
+document and rewrites numbers that it reads as text (``1.50`` becomes ``1.5``). These functions close those gaps
 without leaving the JVM.
 """
 
 from __future__ import annotations
 
-from mirante.functions.sql import let
-from mirante.functions.text import matches, substitute
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'problem')"
-)
+from mirante.functions.columns import ColumnOrName, as_column, first_of, with_value
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
@@ -21,20 +21,27 @@ _NEXT_NON_INTEGER = rf'\G((?:[^"0-9-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?=\s
 _MEMBER_IS_NON_INTEGER = r'"\s*+:\s*+(?:-0|-?[0-9]++[.eE])'
 
 
-def json_object(text: str, fields: str, exact_types: bool = False) -> str:
+def json_object(text: ColumnOrName, fields: str, exact_types: bool = False) -> Column:
     """A struct of ``fields`` (DDL) if ``text`` is one well-formed JSON object, else null.
 
     A member that does not fit its type is null; with ``exact_types`` it makes the whole result null. The text is
     parsed as the first element of a list whose second element is a marker, which only a complete value reaches.
     """
-    framed = f"""concat('{{"items":[', {text}, ',{{"_complete":true}}]}}')"""
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_complete":true}]}'))
     schema = f"items array<struct<{fields}, _complete boolean>>, problem string"
-    complete = "size(parsed.items) = 2 AND get(parsed.items, 1)._complete"
-    accepted = f"{complete} AND parsed.problem IS NULL" if exact_types else complete
-    return let("parsed", f"from_json({framed}, '{schema}', {_OPTIONS})", f"if({accepted}, parsed.items[0], NULL)")
+
+    def unframed(parsed: Column) -> Column:
+        items = parsed["items"]
+        usable = (F.size(items) == 2) & F.get(items, 1)["_complete"]
+        if exact_types:
+            usable &= parsed["problem"].isNull()
+        return F.when(usable, first_of(items).dropFields("_complete"))
+
+    return with_value(F.from_json(framed, schema, _STRICT), unframed)
 
 
-def numbers_as_written(text: str) -> str:
+def numbers_as_written(text: ColumnOrName) -> Column:
     """JSON ``text`` with quotes around each number that parsing would respell."""
-    quoted = substitute(text, _NEXT_NON_INTEGER, '$1"$2"')
-    return f"if({matches(text, _MEMBER_IS_NON_INTEGER)}, {quoted}, {text})"
+    text = as_column(text)
+    quoted = F.regexp_replace(text, _NEXT_NON_INTEGER, '$1"$2"')
+    return F.when(text.rlike(_MEMBER_IS_NON_INTEGER), quoted).otherwise(text)

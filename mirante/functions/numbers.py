@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mirante.functions.columns import ColumnOrName, first_of
 from mirante.functions.text import extract_all
 
 
-def integer_in(text: str, pattern: str) -> str:
+def integer_in(text: ColumnOrName, pattern: str) -> Column:
     """The integer that the pattern's group captures at its first match; null without a match or on overflow."""
-    return f"try_cast(get({extract_all(text, pattern)}, 0) AS int)"
+    # regexp_extract would give '' without a match, and a cast that fails costs an exception per row.
+    return first_of(extract_all(text, pattern)).try_cast("int")
 
 
-def plain_integer(text: str) -> str:
+def plain_integer(text: ColumnOrName) -> Column:
     """The value of a text of 1 to 9 ASCII digits, else null."""
     return integer_in(text, r"\A([0-9]{1,9})\z")
 
 
-def rounded(value: str, scale: int, precision: int = 10) -> str:
+def rounded(value: Column, scale: int, precision: int = 10) -> Column:
     """A decimal ``value`` at ``scale`` places, halves going away from zero."""
-    return f"cast({value} AS decimal({precision},{scale}))"
+    return value.cast(f"decimal({precision},{scale})")
 
 
-def exact_mean(value: str, scale: int) -> str:
+def exact_mean(value: ColumnOrName, scale: int) -> Column:
     """The mean of a decimal column at ``scale`` places.
 
     ``avg`` keeps only four extra places, so rounding its result again can be off by one in the last place.
     Dividing the sum by the count keeps about twenty.
     """
-    return rounded(f"try_divide(sum({value}), count({value}))", scale)
+    return rounded(F.try_divide(F.sum(value), F.count(value)), scale)
 
 
-def nearest_quotient(dividend: str, divisor: str) -> str:
+def nearest_quotient(dividend: Column, divisor: Column) -> Column:
     """The integer nearest to a ratio of integers, halves going away from zero; ``divisor`` is positive."""
-    return f"((2 * ({dividend}) + if(({dividend}) < 0, -1, 1) * ({divisor})) DIV (2 * ({divisor})))"
+    half_step = F.when(dividend < 0, -divisor).otherwise(divisor)
+    return F.call_function("div", 2 * dividend + half_step, 2 * divisor)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mirante.functions.columns import ColumnOrName, as_column, decode, first_of, with_value
 from mirante.functions.dates import MONTH_BY_ABBREVIATION, MONTH_BY_NAME, first_year
 from mirante.functions.numbers import integer_in
-from mirante.functions.sql import let, literal
-from mirante.functions.text import SPACE, extract, matches, without_accents
+from mirante.functions.text import SPACE, without_accents
 
 # What a file name is searched for, in order of trust: full names, with or without accents, then abbreviations.
 _MONTH_BY_SPELLING = {
@@ -20,34 +23,36 @@ _MONTH_DIGITS = r"[-_]([0-9]{2})[-_.]"
 _HALF_YEAR = rf"[12]º?{SPACE}*+semestre|semestre{SPACE}*+[12]"
 
 
-def file_name(url: str) -> str:
+def file_name(url: ColumnOrName) -> Column:
     """An address after its last slash."""
-    return f"substring_index({url}, '/', -1)"
+    return F.substring_index(url, "/", -1)
 
 
-def month_mentioned(text: str, month_by_spelling: Mapping[str, int] = MONTH_BY_ABBREVIATION) -> str:
+def month_mentioned(text: ColumnOrName, month_by_spelling: Mapping[str, int] = MONTH_BY_ABBREVIATION) -> Column:
     """The month of the first listed spelling that occurs anywhere in ``text``, in any case; else null."""
-    tests = " ".join(f"WHEN contains(lowered, {literal(word)}) THEN {month}" for word, month in month_by_spelling.items())
-    return let("lowered", f"lower({text})", f"CASE {tests} END")
+    spellings = F.lit(list(month_by_spelling))
+    found = with_value(F.lower(text), lambda lowered: F.filter(spellings, lambda word: lowered.contains(word)))
+    return decode(first_of(found), month_by_spelling)
 
 
-def bulletin_year(url: str, link_text: str) -> str:
+def bulletin_year(url: ColumnOrName, link_text: ColumnOrName) -> Column:
     """The year in a bulletin's file name, else in its link text."""
-    return f"if({matches(url, _SHORT_2023)}, 2023, coalesce({first_year(file_name(url))}, {first_year(link_text)}))"
+    written_out = F.coalesce(first_year(file_name(url)), first_year(link_text))
+    return F.when(as_column(url).rlike(_SHORT_2023), 2023).otherwise(written_out)
 
 
-def bulletin_month(url: str) -> str:
+def bulletin_month(url: ColumnOrName) -> Column:
     """The month in a bulletin's file name, by name or else by number."""
-    number = integer_in(file_name(url), _MONTH_DIGITS)
-    by_name = month_mentioned(file_name(url), _MONTH_BY_SPELLING)
-    return f"coalesce({by_name}, if({number} BETWEEN 1 AND 12, {number}, NULL))"
+    name = file_name(url)
+    number = integer_in(name, _MONTH_DIGITS)
+    return F.coalesce(month_mentioned(name, _MONTH_BY_SPELLING), F.when(number.between(1, 12), number))
 
 
-def sheet_year(url: str, link_text: str) -> str:
+def sheet_year(url: ColumnOrName, link_text: ColumnOrName) -> Column:
     """The year in a spreadsheet's link text, else anywhere in its address."""
-    return f"coalesce({first_year(link_text)}, {first_year(url)})"
+    return F.coalesce(first_year(link_text), first_year(url))
 
 
-def half_year(link_text: str) -> str:
+def half_year(link_text: ColumnOrName) -> Column:
     """1 or 2 for texts such as '1º semestre' and 'Semestre 2'; else null."""
-    return integer_in(extract(f"lower({link_text})", _HALF_YEAR, 0), "([12])")
+    return integer_in(F.regexp_extract(F.lower(link_text), _HALF_YEAR, 0), "([12])")

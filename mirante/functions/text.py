@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterable
 
-from mirante.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mirante.functions.columns import ColumnOrName, as_column
 
 # The characters with Unicode's White_Space property, and the same set as a pattern.
 _SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -18,32 +22,17 @@ def without_accents(word: str) -> str:
     return "".join(part for part in unicodedata.normalize("NFD", word) if not unicodedata.combining(part))
 
 
-def trim(text: str) -> str:
+def trim(text: ColumnOrName) -> Column:
     """``text`` without outer white space of any kind, no-break spaces included."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
-
-
-def matches(text: str, pattern: str) -> str:
-    """Whether a Java regular expression is found in ``text``."""
-    return f"regexp_like({text}, {literal(pattern)})"
-
-
-def extract(text: str, pattern: str, group: int = 1) -> str:
-    """A group of the first match, or '' without one."""
-    return f"regexp_extract({text}, {literal(pattern)}, {group})"
-
-
-def extract_all(text: str, pattern: str, group: int = 1) -> str:
-    """A group of every match, as an array."""
-    return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def substitute(text: str, pattern: str, replacement: str = "") -> str:
-    """``text`` with every match replaced."""
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+def extract_all(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of every match of a constant pattern, as an array."""
+    return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def contains_any(text: str, words: Iterable[str]) -> str:
+def contains_any(text: ColumnOrName, words: Iterable[str]) -> Column:
     """Whether any of ``words`` occurs in ``text``, exactly as written."""
-    quoted = ["\\Q" + word.replace("\\E", "\\E\\\\E\\Q") + "\\E" for word in words]
-    return matches(text, "|".join(quoted)) if quoted else "false"
+    patterns = [re.escape(word) for word in words]
+    return as_column(text).rlike("|".join(patterns)) if patterns else F.lit(False)

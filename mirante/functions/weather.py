@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mirante.functions.columns import ColumnOrName, as_column, classify, decode
 from mirante.functions.numbers import rounded
-from mirante.functions.sql import classify, decode
 
 # WMO weather interpretation codes.
 WEATHER_LABELS = {
@@ -36,40 +42,39 @@ WEATHER_LABELS = {
 # The wind speeds, in km/h, at which Beaufort forces 1 to 12 begin.
 BEAUFORT_STEPS = (1, 6, 12, 20, 29, 39, 50, 62, 75, 89, 103, 118)
 
-# Classes of daily rain in mm and of the UV index, mildest first. What passes no test is "extreme".
-_PRECIPITATION_TESTS = {"dry": "= 0", "light": "< 5", "moderate": "< 20", "heavy": "< 50"}
-_UV_TESTS = {"low": "< 3", "moderate": "< 6", "high": "< 8", "very_high": "< 11"}
-PRECIPITATION_CLASSES = (*_PRECIPITATION_TESTS, "extreme")
-UV_RISK_LEVELS = (*_UV_TESTS, "extreme")
+# The amount of daily rain in mm, and the UV index, below which each class holds. What is left is "extreme".
+PRECIPITATION_LIMITS = {"light": 5, "moderate": 20, "heavy": 50}
+UV_LIMITS = {"low": 3, "moderate": 6, "high": 8, "very_high": 11}
+PRECIPITATION_CLASSES = ("dry", *PRECIPITATION_LIMITS, "extreme")
+UV_RISK_LEVELS = (*UV_LIMITS, "extreme")
 
 
-def fahrenheit(celsius: str) -> str:
+def fahrenheit(celsius: ColumnOrName) -> Column:
     """Degrees Fahrenheit at two places."""
-    return rounded(f"({celsius}) * 1.8 + 32", 2)
+    return rounded(as_column(celsius) * Decimal("1.8") + 32, 2)
 
 
-def weather_label(code: str) -> str:
+def weather_label(code: ColumnOrName) -> Column:
     """The condition that a WMO code stands for; 'Unknown' for other codes and null."""
-    return decode(code, WEATHER_LABELS, "Unknown")
+    return F.coalesce(decode(code, WEATHER_LABELS), F.lit("Unknown"))
 
 
-def beaufort(speed_kmh: str, keep_null: bool = False) -> str:
+def beaufort(speed_kmh: ColumnOrName, keep_null: bool = False) -> Column:
     """The Beaufort force from 0 to 12. A missing speed counts as the worst case unless ``keep_null``."""
-    tests = {force: f"< {step}" for force, step in enumerate(BEAUFORT_STEPS)}
-    return _grade(speed_kmh, tests, len(BEAUFORT_STEPS), keep_null)
+    return _grade(as_column(speed_kmh), dict(enumerate(BEAUFORT_STEPS)), len(BEAUFORT_STEPS), keep_null)
 
 
-def precipitation_class(millimetres: str, keep_null: bool = False) -> str:
+def precipitation_class(millimetres: ColumnOrName, keep_null: bool = False) -> Column:
     """The class of a day's rain. A missing amount counts as the worst case unless ``keep_null``."""
-    return _grade(millimetres, _PRECIPITATION_TESTS, "extreme", keep_null)
+    amount = as_column(millimetres)
+    return F.when(amount == 0, "dry").otherwise(_grade(amount, PRECIPITATION_LIMITS, "extreme", keep_null))
 
 
-def uv_risk_level(index: str, keep_null: bool = False) -> str:
+def uv_risk_level(index: ColumnOrName, keep_null: bool = False) -> Column:
     """The risk level of a UV index. A missing index counts as the worst case unless ``keep_null``."""
-    return _grade(index, _UV_TESTS, "extreme", keep_null)
+    return _grade(as_column(index), UV_LIMITS, "extreme", keep_null)
 
 
-def _grade(value: str, tests: dict, worst: int | str, keep_null: bool) -> str:
-    if keep_null:
-        tests = {None: "IS NULL", **tests}
-    return classify({grade: f"({value}) {test}" for grade, test in tests.items()}, worst)
+def _grade(value: Column, limits: Mapping, worst: int | str, keep_null: bool) -> Column:
+    grade = classify({label: value < limit for label, limit in limits.items()}, worst)
+    return F.when(value.isNotNull(), grade) if keep_null else grade

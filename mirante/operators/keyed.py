@@ -3,31 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirante.functions.sql import listed
+from mirante.functions.columns import ColumnOrName
 from mirante.sources.store import LOAD_ID
 
 BROADCAST_KEYS = 1_000_000
 """The most fixed-width keys that are sent to every executor: some tens of megabytes."""
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key under a SQL ``order``, taken whole.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each key in ``order``, taken whole.
 
     Spark plans this as a group limit, which drops the losers in each input partition before the shuffle. A key
     with any number of copies therefore sends one row per partition, and unused columns are still pruned.
     """
-    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order}) AS _place")
-    return ranked.where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def latest_write_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The merge rule of a table in which each write replaces the earlier row of a key."""
-    return partial(first_per_key, keys=keys, order=f"{LOAD_ID} DESC")
+    return lambda rows: first_per_key(rows, keys, [F.desc(LOAD_ID)])
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:

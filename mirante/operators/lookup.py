@@ -1,22 +1,31 @@
-"""Lookups by validity period and by substring, done with equi-joins that have at most one partner per row.
-
-Adaptive execution can split the hot keys of such joins, and broadcasts the looked-up side when it measures it as
-small.
-"""
+"""Lookups by key, by validity period and by substring. Each row meets at most one partner in any join here."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from mirante.functions.sql import named
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 _ANCHOR_LENGTH = 6
 
+# Dates as unsigned 32-bit day numbers.
+_DAY_OF_1970 = 2**31
+_LAST_DAY = 2**32 - 1
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` that was just reduced to one row per key.
+
+    Adaptive execution broadcasts the table if it measures it as small, and otherwise splits the hot keys of
+    ``rows`` over many tasks. It splits only when both sides come straight from a shuffle, though, and a table that
+    was grouped by the join key would be joined where it lies. Rebalancing it first keeps the split possible.
+    """
+    return rows.join(table.hint("rebalance"), keys, how)
+
 
 def look_up_key(rows: DataFrame, dimension: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
     """Add the greatest surrogate key stored for each row's natural key, or null."""
-    keys = dimension.groupBy(natural_key).agg(*named(**{surrogate_key: f"max({surrogate_key})"}))
-    return rows.join(keys, natural_key, "left")
+    keys = dimension.groupBy(natural_key).agg(F.max(surrogate_key).alias(surrogate_key))
+    return look_up(rows, keys, natural_key)
 
 
 def look_up_version(
@@ -24,23 +33,47 @@ def look_up_version(
 ) -> DataFrame:
     """Add the greatest surrogate key among the versions valid on each row's ``day``, or null.
 
-    ``validity`` names the first day and the day after the last, which is null while a version is open. Rows never
-    meet versions directly: the answer is worked out once for each distinct day of a key, a list that the calendar
-    bounds however many rows and versions the key has.
+    ``validity`` names the first day and the day after the last, which is null while a version is open. Versions
+    may overlap, and a range join would pair every row of a key with every version of it.
+
+    Instead, time is cut into blocks of 1, 2, 4... days, one size per *level*. At exactly one level a period is the
+    end of an even block followed by the start of the next. Within a block it is then bounded on one side only, so
+    a running maximum, swept towards that open side, answers every day in the block.
     """
     start, end = validity
-    greatest = named(**{surrogate_key: f"max({surrogate_key})"})
-    days = rows.groupBy(natural_key).agg(*named(_days=f"collect_set({day})"))
-    covered = f"filter(_days, asked -> {start} <= asked AND coalesce(asked < {end}, true))"
+    first = _day_number(start)
+    last = F.coalesce(_day_number(end) - 1, F.lit(_LAST_DAY))
+    highest_differing_bit = F.length(F.bin(first.bitwiseXOR(last))) - 1
+    periods = versions.where(first <= last).withColumn("_level", highest_differing_bit)
+    bounds = periods.select(natural_key, "_level", F.explode(F.array(first, last)).alias("_day"), surrogate_key)
+
+    # The calendar bounds the days of a key, and there are 32 levels, however many rows and versions it has.
+    asked = (
+        rows.select(natural_key, day)
+        .unionByName(periods.select(natural_key, "_level"), allowMissingColumns=True)
+        .groupBy(natural_key)
+        .agg(F.collect_set(day).alias("_days"), F.collect_set("_level").alias("_levels"))
+        .select(natural_key, "_levels", F.explode("_days").alias(day))
+        .select(natural_key, F.explode("_levels").alias("_level"), _day_number(day).alias("_day"), day)
+    )
+
+    greatest = F.max(surrogate_key).alias(surrogate_key)
+    block = F.expr("shiftright(_day, _level)")
+    towards_open_side = F.when(block.bitwiseAND(1) == 0, F.col("_day")).otherwise(-F.col("_day"))
+    sweep = Window.partitionBy(natural_key, "_level", block).orderBy(towards_open_side)
     answers = (
-        versions.groupBy(natural_key, start, end)
-        .agg(*greatest)
-        .join(days, natural_key)
-        .selectExpr(natural_key, surrogate_key, f"explode({covered}) AS {day}")
+        bounds.groupBy(natural_key, "_level", "_day")
+        .agg(greatest)
+        .unionByName(asked, allowMissingColumns=True)
+        .withColumn(surrogate_key, F.max(surrogate_key).over(sweep))
         .groupBy(natural_key, day)
-        .agg(*greatest)
+        .agg(greatest)
     )
-    return rows.join(answers, [natural_key, day], "left")
+    return look_up(rows, answers, [natural_key, day])
+
+
+def _day_number(day: str) -> Column:
+    return F.unix_date(day).cast("bigint") + _DAY_OF_1970
 
 
 def containing_any(texts: DataFrame, words: DataFrame) -> DataFrame:
@@ -51,23 +84,18 @@ def containing_any(texts: DataFrame, words: DataFrame) -> DataFrame:
     """
     (name,) = texts.columns
     words = words.toDF("_word").where("_word <> ''")
-    shortest, longest = words.selectExpr("min(length(_word))", "max(length(_word))").first()
+    length = F.length("_word")
+    shortest, longest = words.agg(F.min(length), F.max(length)).first()
     if shortest is None:
         return texts.limit(0)
     width = min(shortest, _ANCHOR_LENGTH)
-    anchors = (
-        words.selectExpr(f"left(_word, {width}) AS _anchor", "length(_word) AS _length")
-        .groupBy("_anchor")
-        .agg(*named(_lengths="collect_set(_length)"))
-    )
+    anchors = words.groupBy(F.substring("_word", 1, width).alias("_anchor")).agg(F.collect_set(length).alias("_sizes"))
+
     # A digest stands for the text, so that a long text is not repeated at each of its positions.
-    texts = texts.selectExpr(name, f"unhex(sha2({name}, 256)) AS _digest")
-    onwards = f"regexp_extract_all({name}, '(?s)(?=(.{{{width},{longest}}})).', 1)"
-    found = (
-        texts.selectExpr("_digest", f"explode({onwards}) AS _onwards")
-        .selectExpr("*", f"left(_onwards, {width}) AS _anchor")
-        .join(anchors, "_anchor")
-        .selectExpr("_digest", "explode(transform(_lengths, length -> left(_onwards, length))) AS _word")
-        .join(words.distinct(), "_word", "left_semi")
-    )
+    texts = texts.withColumn("_digest", F.unhex(F.sha2(name, 256)))
+    from_each_position = F.regexp_extract_all(name, F.lit(f"(?s)(?=(.{{{width},{longest}}}))."), 1)
+    positions = texts.select("_digest", F.explode(from_each_position).alias("_onwards"))
+    anchored = look_up(positions.withColumn("_anchor", F.substring("_onwards", 1, width)), anchors, "_anchor", "inner")
+    substrings = F.transform("_sizes", lambda size: F.left("_onwards", size))
+    found = anchored.select("_digest", F.explode(substrings).alias("_word")).join(words, "_word", "left_semi")
     return texts.join(found, "_digest", "left_semi").select(name).distinct()

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import listed, literal, named, one_of
+from mirante.functions.columns import any_of
+from mirante.operators.rows import union_all
 from mirante.sources.schemas import Schema
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import constant_rows
@@ -23,11 +24,11 @@ FAILING_ROWS = Table("failing_rows", {**_TEST_KEY, "failing_row": "string"})
 
 @dataclass(frozen=True)
 class Rule:
-    """A test of one column; ``broken`` is the SQL condition that a failing row meets."""
+    """A test of one column; ``breaks`` turns the column into the condition that a failing row meets."""
 
     column: str
     test: str
-    broken: str
+    breaks: Callable[[Column], Column]
     severity: str = "error"
 
     def as_warning(self) -> Rule:
@@ -36,22 +37,23 @@ class Rule:
 
 
 def not_null(column: str) -> Rule:
-    return Rule(column, "not_null", f"{column} IS NULL")
+    """Values must be present."""
+    return Rule(column, "not_null", F.isnull)
 
 
 def accepted_range(column: str, low: Any, high: Any) -> Rule:
     """Values must lie within inclusive bounds; nulls pass."""
-    return Rule(column, "accepted_range", f"{column} NOT BETWEEN {literal(low)} AND {literal(high)}")
+    return Rule(column, "accepted_range", lambda value: ~value.between(low, high))
 
 
-def accepted_values(column: str, values: Iterable[Any]) -> Rule:
+def accepted_values(column: str, values: Sequence[Any]) -> Rule:
     """Values must come from a list; nulls pass."""
-    return Rule(column, "accepted_values", f"{column} IS NOT NULL AND NOT {one_of(column, values)}")
+    return Rule(column, "accepted_values", lambda value: value.isNotNull() & ~value.isin(*values))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their ``occurrences``."""
-    return rows.groupBy(*keys).agg(*named(occurrences="count(*)")).where("occurrences > 1")
+    return rows.groupBy(*keys).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
 
 
 def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -70,12 +72,19 @@ def schema_problems(rows: DataFrame, declared: Schema) -> list[str]:
 
 
 class Outcome(NamedTuple):
+    """One test and the number of rows that break it."""
+
     model: str
     column_name: str
     test_name: str
     severity: str
     failures: int = 0
 
+    @property
+    def key(self) -> tuple[str, str, str]:
+        """What tells this test from the others in its suite."""
+        return self.model, self.column_name, self.test_name
+
 
 @dataclass(frozen=True)
 class Report:
@@ -103,28 +112,18 @@ class Suite:
 
     def columns(self, model: str, rows: DataFrame, rules: Sequence[Rule]) -> Suite:
         """Add column rules; however many there are, ``rows`` is scanned once."""
-        if not rules:
-            return self
-        for rule in rules:
-            self._declare(Outcome(model, rule.column, rule.test, rule.severity))
-        verdicts = listed(
-            f"if({rule.broken}, {self._label(model, rule.column, rule.test)}, NULL)" for rule in rules
-        )
-        failing = rows.where(" OR ".join(f"({rule.broken})" for rule in rules))
-        self._keep(failing, f"array_compact(array({verdicts}))")
-        return self
+        tests = [Outcome(model, rule.column, rule.test, rule.severity) for rule in rules]
+        return self._add(rows, tests, [rule.breaks(F.col(rule.column)) for rule in rules]) if rules else self
 
     def expect_none(self, model: str, column: str, test: str, failing: DataFrame, severity: str = "error") -> Suite:
         """Add a test given by its failing rows."""
-        self._declare(Outcome(model, column, test, severity))
-        self._keep(failing, f"array({self._label(model, column, test)})")
-        return self
+        return self._add(failing, [Outcome(model, column, test, severity)], [F.lit(True)])
 
     def run(self, store: Store) -> Report:
         """Store every failing row as JSON, in place of those of the last run, and count them by test."""
-        stored = store.replace(FAILING_ROWS, reduce(DataFrame.unionByName, self._failures))
+        stored = store.replace(FAILING_ROWS, union_all(self._failures))
         count_by_test = {tuple(test): count for *test, count in stored.groupBy(*_TEST_KEY).count().collect()}
-        report = Report([test._replace(failures=count_by_test.get(test[:3], 0)) for test in self._tests])
+        report = Report([test._replace(failures=count_by_test.get(test.key, 0)) for test in self._tests])
         for outcome in report.outcomes:
             if outcome.failures:
                 log.warning("%s.%s: %s (%s) has %d failing rows", *outcome)
@@ -132,14 +131,17 @@ class Suite:
             log.error("Data tests failed; the failing rows are in %s/%s", store.path, FAILING_ROWS.name)
         return report
 
-    def _declare(self, test: Outcome) -> None:
-        if any(test[:3] == other[:3] for other in self._tests):
-            raise ValueError(f"The suite already has a test {test[:3]}")
-        self._tests.append(test)
-
-    def _keep(self, failing: DataFrame, tests: str) -> None:
-        self._failures.append(failing.selectExpr(f"inline({tests})", "to_json(struct(*)) AS failing_row"))
-
-    @staticmethod
-    def _label(*test: str) -> str:
-        return f"struct({listed(f'{literal(part)} AS {name}' for name, part in zip(_TEST_KEY, test, strict=True))})"
+    def _add(self, rows: DataFrame, tests: Sequence[Outcome], conditions: Sequence[Column]) -> Suite:
+        """Add tests of the same rows, each with the condition that breaks it."""
+        verdicts = []
+        for test, is_broken in zip(tests, conditions, strict=True):
+            if any(test.key == other.key for other in self._tests):
+                raise ValueError(f"The suite already has a test {test.key}")
+            self._tests.append(test)
+            verdicts.append(F.when(is_broken, F.lit(list(test.key))))
+        failures = rows.where(any_of(conditions)).select(
+            F.explode(F.array_compact(F.array(*verdicts))).alias("test"), F.to_json(F.struct("*")).alias("failing_row")
+        )
+        test_key = (F.get("test", index).alias(name) for index, name in enumerate(_TEST_KEY))
+        self._failures.append(failures.select(*test_key, "failing_row"))
+        return self

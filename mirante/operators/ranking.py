@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirante.functions.sql import literal
+from mirante.functions.columns import ColumnOrName
 from mirante.session import materialize
 
-# monotonically_increasing_id() counts the rows of a partition in its low 33 bits, under the partition's number.
-_ROW_BITS = 33
+# monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
+_ROW_IN_PARTITION = 2**33 - 1
 
 
 def ready_to_sort(rows: DataFrame) -> DataFrame:
@@ -24,34 +25,40 @@ def ready_to_sort(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def last_number(rows: DataFrame, name: str) -> int:
+    """The greatest value of an integer column; 0 if it has none."""
+    return rows.agg(F.max(name)).first()[0] or 0
+
+
 def number_rows(
-    rows: DataFrame, name: str, order: Sequence[Column | str] = (), after: DataFrame | None = None
+    rows: DataFrame, name: str, order: Sequence[ColumnOrName] = (), after: DataFrame | None = None
 ) -> DataFrame:
     """Number all rows without gaps, in ``order`` if one is given: from 1, or on from the column ``name`` of ``after``.
 
-    Each partition numbers its own range of rows and is then shifted by the sizes of the ranges before it. The
-    result is materialized, so the numbers hold when an executor is lost or the rows are used again.
+    Each partition numbers its own range of rows and is then shifted by the sizes of the ranges before it; only
+    those sizes, one per partition, are collected. The result is materialized, so the numbers hold when an executor
+    is lost or the rows are used again.
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _position"))
-    partition = f"cast(shiftright(_position, {_ROW_BITS}) AS int)"
-    size_by_partition = dict(placed.groupBy(F.expr(partition)).count().collect())
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    placed = materialize(rows.withColumns({"_partition": F.spark_partition_id(), "_row": row_in_partition}))
+
+    size_by_partition = dict(placed.groupBy("_partition").count().collect())
     sizes = (size_by_partition.get(index, 0) for index in range(max(size_by_partition, default=0)))
-    last_used = 0 if after is None else after.selectExpr(f"coalesce(max({name}), 0)").first()[0]
-    first_numbers = literal(list(accumulate(sizes, initial=last_used + 1)))
-    number = f"{first_numbers}[{partition}] + (_position & {2**_ROW_BITS - 1})"
-    return placed.selectExpr("*", f"{number} AS {name}").drop("_position")
+    start = 1 if after is None else last_number(after, name) + 1
+    first_numbers = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=start)))), "array<bigint>")
+    return placed.withColumn(name, F.get(first_numbers, "_partition") + F.col("_row")).drop("_partition", "_row")
 
 
-def top_rows(rows: DataFrame, limit: int, order: Sequence[Column | str]) -> DataFrame:
+def top_rows(rows: DataFrame, limit: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first ``limit`` rows, led by ``rank_no``. Each partition hands on only its own best."""
     rank = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(limit).select(rank.alias("rank_no"), "*")
 
 
-def top_rows_per_group(rows: DataFrame, group: str, limit: int, order: Sequence[Column | str]) -> DataFrame:
+def top_rows_per_group(rows: DataFrame, group: str, limit: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first ``limit`` rows of each group, with ``rank_no``. Spark applies the limit before the shuffle too."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     others = [name for name in rows.columns if name != group]
-    return rows.select(group, rank.alias("rank_no"), *others).where(f"rank_no <= {limit:d}")
+    return rows.select(group, rank.alias("rank_no"), *others).where(F.col("rank_no") <= limit)

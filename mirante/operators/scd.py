@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirante.functions.sql import listed, named
+from mirante.operators.lookup import look_up
 from mirante.operators.ranking import top_rows_per_group
 from mirante.operators.sequence import KeyOrder, in_key_order
 
@@ -15,8 +15,13 @@ from mirante.operators.sequence import KeyOrder, in_key_order
 _BOTH = 3
 
 
-def _attribute_set(first: str, second: str) -> str:
-    return f"if({first}, 1, 0) + if({second}, 2, 0)"
+def _attribute_set(has_first: Column, has_second: Column) -> Column:
+    return F.when(has_first, 1).otherwise(0) + F.when(has_second, 2).otherwise(0)
+
+
+def _value_range(least: Column, greatest: Column) -> Column:
+    """A key may have several current versions. A value differs from one of them unless it is both of these ends."""
+    return F.when(least.isNotNull(), F.array(least, greatest))
 
 
 def effective_changes(
@@ -34,39 +39,33 @@ def effective_changes(
     *certain* if it departs in both attributes, or follows a change without nulls that departed in another way.
     Any other change counts if it departs in the same attribute as the latest certain one.
     """
-    first, second = tracked
+    ranges = dict(zip(("_first", "_second"), tracked, strict=True))
     # What is stored leads each key's changes as a row without ``order``, and is carried forward to them. A join
     # would bring all changes of a key to one task.
-    stored = current.where(f"{key} IS NOT NULL").groupBy(key).agg(
-        *named(
-            _filled=_attribute_set(f"count({first}) > 0", f"count({second}) > 0"),
-            _firsts=f"if(count({first}) > 0, array(min({first}), max({first})), NULL)",
-            _seconds=f"if(count({second}) > 0, array(min({second}), max({second})), NULL)",
-        )
-    )
-    sent = changes.where(f"{key} IS NOT NULL").selectExpr(
-        "*",
-        f"if({first} IS NULL, NULL, array({first}, {first})) AS _firsts",
-        f"if({second} IS NULL, NULL, array({second}, {second})) AS _seconds",
+    stored = current.groupBy(key).agg(
+        *(_value_range(F.min(attribute), F.max(attribute)).alias(name) for name, attribute in ranges.items())
     )
-    departs = _attribute_set("_firsts <> _last_firsts", "_seconds <> _last_seconds")
-    filled = _attribute_set(f"{first} IS NOT NULL", f"{second} IS NOT NULL")
-    certain = (
-        f"_departs = {_BOTH} OR"
-        f" (coalesce(_last_filled, _stored) = {_BOTH} AND _departs <> coalesce(_last_departs, _stored))"
+    sent = changes.withColumns(
+        {name: _value_range(F.col(attribute), F.col(attribute)) for name, attribute in ranges.items()}
     )
+    timeline = sent.unionByName(stored, allowMissingColumns=True).where(F.isnotnull(key))
+
+    first, second, departs = F.col("_first"), F.col("_second"), F.col("_departs")
+    filled = _attribute_set(first.isNotNull(), second.isNotNull())
+    departures = _attribute_set(first != F.col("_last_first"), second != F.col("_last_second"))
+    follows_full_change = F.coalesce("_last_filled", "_stored") == _BOTH
+    is_certain = (departs == _BOTH) | (follows_full_change & (departs != F.coalesce("_last_departs", "_stored")))
 
     def walk(rows: DataFrame, along: KeyOrder) -> DataFrame:
-        rows = along.before(rows, _stored="_filled", _last_firsts="_firsts", _last_seconds="_seconds")
-        rows = rows.selectExpr("*", f"{departs} AS _departs").where("_stored > 0 AND _departs > 0")
-        rows = along.before(rows, _last_departs="_departs", _last_filled=filled)
-        rows = rows.selectExpr("*", f"{certain} AS _certain")
-        rows = along.before(rows, _last_certain="if(_certain, _departs, NULL)")
-        rows = rows.where("_certain OR _departs = coalesce(_last_certain, _stored)")
-        return along.after(rows, _next=f"struct({effective_on})")
-
-    return in_key_order(sent.unionByName(stored, allowMissingColumns=True), [key], [order], walk).selectExpr(
-        *changes.columns, "_next IS NULL AS is_last", f"_next.{effective_on} AS closed_on"
+        rows = along.before(rows, _stored=F.when(F.isnull(order), filled), _last_first=first, _last_second=second)
+        rows = rows.withColumn("_departs", departures).where("_stored > 0 AND _departs > 0")
+        rows = along.before(rows, _last_departs=departs, _last_filled=filled)
+        rows = along.before(rows, _last_certain=F.when(is_certain, departs))
+        rows = rows.where(is_certain | (departs == F.coalesce("_last_certain", "_stored")))
+        return along.after(rows, _next=F.struct(effective_on))
+
+    return in_key_order(timeline, [key], [order], walk, sized_by=changes.where(F.isnotnull(key))).select(
+        *changes.columns, F.isnull("_next").alias("is_last"), F.col("_next")[effective_on].alias("closed_on")
     )
 
 
@@ -77,34 +76,39 @@ def keep_previous_value(
 
     Only the two distinct values sent last for a key can survive, so the changes are reduced to those first.
     """
-    sent = changes.groupBy(key, value).agg(*named(_sent=f"max({order})"))
+    sent = changes.groupBy(key, value).agg(F.max(order).alias("_sent"))
     newest = (
         top_rows_per_group(sent, key, 2, [F.desc("_sent")])
         .groupBy(key)
-        .agg(*named(_values="count(*)", _final=f"min_by({value}, rank_no)", _earlier=f"max_by({value}, rank_no)"))
+        .agg(
+            F.count("*").alias("_values"),
+            F.min_by(value, "rank_no").alias("_final"),
+            F.max_by(value, "rank_no").alias("_earlier"),
+        )
     )
-    updates = {
-        value: f"if(_values > 0, _final, {value})",
-        previous: f"""CASE WHEN _values = 2 THEN _earlier
-                           WHEN _values = 1 AND _final IS DISTINCT FROM {value} THEN {value}
-                           ELSE {previous} END""",
-    }
-    return dimension.join(newest, key, "left").selectExpr(
-        *(f"{updates.get(name, name)} AS {name}" for name in dimension.columns)
+    stored, final, values_sent = F.col(value), F.col("_final"), F.col("_values")
+    new_previous = (
+        F.when(values_sent == 2, F.col("_earlier"))
+        .when((values_sent == 1) & ~final.eqNullSafe(stored), stored)
+        .otherwise(F.col(previous))
     )
+    updates = {value: F.when(values_sent > 0, final).otherwise(stored), previous: new_previous}
+    return look_up(dimension, newest, key).withColumns(updates).select(dimension.columns)
 
 
-def snapshot_versions(rows: DataFrame, keys: Sequence[str], seen_at: str, tracked: Sequence[str]) -> DataFrame:
+def snapshot_versions(
+    rows: DataFrame, keys: Sequence[str], seen_at: str, tracked: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
     """The sightings of each key that differ from the one before, with ``version_no``, ``valid_from``, ``valid_to``.
 
-    Null differs from any value and equals null. A key must have one row per ``seen_at``.
+    Null differs from any value and equals null. A key must have one row per ``seen_at``. For ``sized_by`` see
+    ``in_key_order``.
     """
-    state = f"struct({listed(tracked)})"
+    state = F.struct(*tracked)
 
     def walk(sightings: DataFrame, along: KeyOrder) -> DataFrame:
-        openings = along.before(sightings, _before=state).where(f"{state} IS DISTINCT FROM _before")
-        return along.after(along.number(openings, "version_no"), valid_to=seen_at)
+        openings = along.before(sightings, _before=state).where(~state.eqNullSafe(F.col("_before"))).drop("_before")
+        return along.after(along.number(openings, "version_no"), valid_to=F.col(seen_at))
 
-    return in_key_order(rows, keys, [seen_at], walk).selectExpr(
-        *rows.columns, "version_no", f"{seen_at} AS valid_from", "valid_to"
-    )
+    versions = in_key_order(rows, keys, [seen_at], walk, sized_by)
+    return versions.select(*rows.columns, "version_no", F.col(seen_at).alias("valid_from"), "valid_to")

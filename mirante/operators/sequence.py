@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mirante.functions.sql import listed, named
+from mirante.functions.columns import ColumnOrName
 from mirante.session import materialize
 
 HOT_KEY_ROWS = 100_000
@@ -16,29 +16,34 @@ HOT_KEY_ROWS = 100_000
 HOT_KEYS = 10_000
 """The most keys that are spread. Any further key holds under 1/10,000 of the rows, and takes the plain window."""
 
+_SLICE = ["_key", "_slice"]
+
+
+def _shifted(shift: str, names: Iterable[str], window: WindowSpec) -> dict[str, Column]:
+    """Each column's nearest non-null value in the direction of ``shift``, which is 'lag' or 'lead'."""
+    return {name: F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(window) for name in names}
+
 
 class KeyOrder:
     """Looks along the rows of each key with plain windows, which sort a key in one task."""
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        self._order = listed(order)
-        self._over = f"OVER (PARTITION BY {listed(keys)} ORDER BY {self._order})"
+    def __init__(self, keys: Sequence[str], order: Sequence[ColumnOrName]):
+        self._window = Window.partitionBy(*keys).orderBy(*order)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position within its key, from 1."""
-        return rows.selectExpr("*", f"row_number() {self._over} AS {name}")
+        return rows.withColumn(name, F.row_number().over(self._window))
 
-    def before(self, rows: DataFrame, **values: str) -> DataFrame:
-        """Add, for each expression, its nearest non-null value among the key's earlier rows."""
-        return self._nearest(rows, "lag", values)
+    def before(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add, for each value, the nearest non-null one among the key's earlier rows."""
+        return self._nearest(rows.withColumns(values), "lag", list(values))
 
-    def after(self, rows: DataFrame, **values: str) -> DataFrame:
-        """Add, for each expression, its nearest non-null value among the key's later rows."""
-        return self._nearest(rows, "lead", values)
+    def after(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add, for each value, the nearest non-null one among the key's later rows."""
+        return self._nearest(rows.withColumns(values), "lead", list(values))
 
-    def _nearest(self, rows: DataFrame, shift: str, values: dict[str, str]) -> DataFrame:
-        shifted = (f"{shift}({value}) IGNORE NULLS {self._over} AS {name}" for name, value in values.items())
-        return rows.selectExpr("*", *shifted)
+    def _nearest(self, rows: DataFrame, shift: str, names: list[str]) -> DataFrame:
+        return rows.withColumns(_shifted(shift, names, self._window))
 
 
 class _SlicedKeyOrder(KeyOrder):
@@ -48,62 +53,61 @@ class _SlicedKeyOrder(KeyOrder):
     key and slice: at most ``HOT_KEYS`` rows plus one per shuffle partition, hence safe to broadcast.
     """
 
-    _SLICE = ["_key", "_slice"]
-    _ACROSS_SLICES = "OVER (PARTITION BY _key ORDER BY _slice)"
-
-    def __init__(self, order: Sequence[str]):
-        super().__init__(self._SLICE, order)
+    def __init__(self, order: Sequence[ColumnOrName]):
+        super().__init__(_SLICE, order)
+        self._position = F.struct(*order)
+        self._across_slices = Window.partitionBy("_key").orderBy("_slice")
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         rows = materialize(rows)
-        sizes = rows.groupBy(self._SLICE).agg(*named(_rows="count(*)"))
-        offsets = sizes.selectExpr(*self._SLICE, f"sum(_rows) {self._ACROSS_SLICES} - _rows AS _offset")
-        local = super().number(rows, name).join(F.broadcast(offsets), self._SLICE)
-        return local.withColumn(name, F.expr(f"cast({name} + _offset AS int)")).drop("_offset")
+        rows_before = F.sum("count").over(self._across_slices) - F.col("count")
+        offsets = rows.groupBy(_SLICE).count().select(*_SLICE, rows_before.alias("_offset"))
+        local = super().number(rows, name).join(F.broadcast(offsets), _SLICE)
+        return local.withColumn(name, (F.col(name) + F.col("_offset")).cast("int")).drop("_offset")
 
-    def _nearest(self, rows: DataFrame, shift: str, values: dict[str, str]) -> DataFrame:
+    def _nearest(self, rows: DataFrame, shift: str, names: list[str]) -> DataFrame:
         rows = materialize(rows)
-        at_edge = "max_by" if shift == "lag" else "min_by"
-        edges = {
-            name: f"{at_edge}({value}, struct({self._order})) FILTER (WHERE ({value}) IS NOT NULL)"
-            for name, value in values.items()
-        }
-        beyond = listed(f"{shift}({name}) IGNORE NULLS {self._ACROSS_SLICES} AS {name}" for name in values)
-        summary = rows.groupBy(self._SLICE).agg(*named(**edges))
-        outside = summary.selectExpr(*self._SLICE, f"struct({beyond}) AS _outside")
-        local = super()._nearest(rows, shift, values).join(F.broadcast(outside), self._SLICE)
-        nearest = {name: F.coalesce(name, f"_outside.{name}") for name in values}
-        return local.withColumns(nearest).drop("_outside")
+        at_edge = F.max_by if shift == "lag" else F.min_by
+        edges = (at_edge(name, F.when(F.isnotnull(name), self._position)).alias(name) for name in names)
+        outside = (
+            rows.groupBy(_SLICE)
+            .agg(*edges)
+            .withColumns(_shifted(shift, names, self._across_slices))
+            .select(*_SLICE, F.struct(*names).alias("_outside"))
+        )
+        local = super()._nearest(rows, shift, names).join(F.broadcast(outside), _SLICE)
+        return local.withColumns({name: F.coalesce(name, f"_outside.{name}") for name in names}).drop("_outside")
 
 
 def in_key_order(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[ColumnOrName],
     walk: Callable[[DataFrame, KeyOrder], DataFrame],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``walk``, which filters rows and adds columns through a ``KeyOrder``, without overloading any task.
 
-    ``order`` lists ascending expressions that tell a key's rows apart. Null is a key like any other. The keys are
-    counted first; the hot ones are range-partitioned into slices, and the rest go through plain windows.
+    ``order`` lists ascending values that tell a key's rows apart. Null is a key like any other. The keys are
+    counted first; the hot ones are range-partitioned into slices, and the rest go through plain windows. They may
+    be counted in ``sized_by``, a table that is cheaper to read and has at least as many rows of each key.
     """
-    key = f"struct({listed(keys)}) AS _key"
-    sizes = rows.groupBy(*keys).count().where(f"count > {HOT_KEY_ROWS}")
-    hot_keys = sizes.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).selectExpr(key)
+    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)
     if sizes.isEmpty():
         return walk(rows, KeyOrder(keys, order))
 
-    hot_keys = F.broadcast(materialize(hot_keys))
-    keyed = rows.selectExpr("*", key)
+    key = F.struct(*keys).alias("_key")
+    hot_keys = F.broadcast(materialize(sizes.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(key)))
+    keyed = rows.select("*", key)
     slices = (
         keyed.join(hot_keys, "_key", "left_semi")
-        .repartitionByRange("_key", *map(F.expr, order))
-        .selectExpr("*", "spark_partition_id() AS _slice")
+        .repartitionByRange("_key", *order)
+        .withColumn("_slice", F.spark_partition_id())
     )
     ordinary = walk(keyed.join(hot_keys, "_key", "left_anti").drop("_key"), KeyOrder(keys, order))
-    return ordinary.unionByName(walk(slices, _SlicedKeyOrder(order)).drop("_key", "_slice"))
+    return ordinary.unionByName(walk(slices, _SlicedKeyOrder(order)).drop(*_SLICE))
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add each row's position within its key, from 1, however large the key."""
     return in_key_order(rows, keys, order, lambda part, along: along.number(part, name))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import listed, named
+from mirante.functions.columns import any_of
 from mirante.operators.quality import schema_problems
-from mirante.plans.crime.tables import CRIME_TABLES, IN_CRIME_TABLE
+from mirante.plans.crime.tables import CRIME_TABLES, in_crime_table
 from mirante.sources.schemas import CRIME_RECORDS
 from mirante.sources.tables import constant_rows
 
@@ -25,34 +26,38 @@ def structure_problems(spark: SparkSession, path: str) -> list[str]:
         records = spark.read.parquet(path)
     except AnalysisException:
         return [f"table {name} is missing" for name in CRIME_TABLES]
-    present = set()
+    present = []
     if ("tabela", "string") in records.dtypes:
-        present = set(records.where(IN_CRIME_TABLE).selectExpr("collect_set(tabela)").first()[0])
+        (present,) = records.where(in_crime_table()).agg(F.collect_set("tabela")).first()
     missing = [f"table {name} is missing" for name in CRIME_TABLES if name not in present]
     return missing + schema_problems(records, CRIME_RECORDS)
 
 
 def inventory(records: DataFrame) -> DataFrame:
     """The rows and overlong rows of each crime table; an empty table is a warning."""
-    overlong = " OR ".join(f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items())
-    counts = records.where(IN_CRIME_TABLE).groupBy("tabela").agg(*named(found="count(*)", long=f"count_if({overlong})"))
-    expected = constant_rows(records.sparkSession, {"tabela": "string"}, zip(CRIME_TABLES))
-    return expected.join(counts, "tabela", "left").selectExpr(
-        "tabela",
-        "coalesce(found, 0) AS row_count",
-        "coalesce(long, 0) AS overlong_rows",
-        "if(found > 0, 'ok', 'warning') AS status",
+    is_overlong = any_of(F.length(name) > limit for name, limit in TEXT_LIMITS.items())
+    counts = (
+        records.where(in_crime_table())
+        .groupBy("tabela")
+        .agg(F.count("*").alias("row_count"), F.count_if(is_overlong).alias("overlong_rows"))
     )
+    expected = constant_rows(records.sparkSession, {"tabela": "string"}, zip(CRIME_TABLES))
+    status = F.when(F.col("row_count") > 0, "ok").otherwise("warning")
+    return expected.join(counts, "tabela", "left").fillna(0).withColumn("status", status)
 
 
 def column_profile(records: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Nulls and estimated distinct values per table and column, from one scan and fixed-size sketches."""
 
-    def figures(name: str) -> str:
+    def figures(name: str) -> Column:
         # The sketch would skip '', so it is given hashes.
-        sketch = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})"
-        return f"""struct('{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
-                          hll_sketch_estimate({sketch}) AS approx_distinct)"""
-
-    profiles = records.groupBy("tabela").agg(*named(profiles=f"array({listed(map(figures, columns))})"))
-    return profiles.selectExpr("tabela", "inline(profiles)")
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+        )
+
+    profiles = records.groupBy("tabela").agg(F.array(*map(figures, columns)).alias("profiles"))
+    return profiles.select("tabela", F.inline("profiles"))

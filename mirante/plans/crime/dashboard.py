@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.sql import listed, literal, named
 from mirante.operators.ranking import top_rows_per_group
 from mirante.operators.sequence import number_within
-from mirante.plans.crime.tables import CATEGORY, CRIME_TABLES, DOMESTIC, IN_CRIME_TABLE
+from mirante.plans.crime.tables import CRIME_TABLES, DOMESTIC, category, in_crime_table
 from mirante.session import materialize
 from mirante.sources.exports import dated_path, read_exported_csv, write_csv
 from mirante.sources.schemas import CRIME_RECORDS
@@ -27,11 +26,11 @@ REPORT_HEADINGS = {
     "quantidade": "Quantidade",
 }
 
-_CASES = "coalesce(sum(quantidade), 0)"
-_FIXED_OPTIONS = {
-    "meses": [str(month) for month in range(1, 13)],
-    "categorias": [table.category for table in CRIME_TABLES.values()],
-}
+_OPTION = {"filter_name": "string", "option_no": "int", "option_value": "string"}
+_FIXED_OPTIONS = [
+    *(("meses", month, str(month)) for month in range(1, 13)),
+    *(("categorias", number, table.category) for number, table in enumerate(CRIME_TABLES.values(), 1)),
+]
 
 
 def selected(
@@ -43,7 +42,7 @@ def selected(
     regiao: str | None = None,
 ) -> DataFrame:
     """The rows of the five crime tables that equal every filter given; a filter of None, 0 or '' is not applied."""
-    rows = records.where(IN_CRIME_TABLE)
+    rows = records.where(in_crime_table())
     for column, wanted in {"tabela": tabela, "ano": ano, "mes": mes, "municipio": municipio, "regiao": regiao}.items():
         if wanted:
             rows = rows.where(F.col(column) == wanted)
@@ -56,19 +55,19 @@ def listing(rows: DataFrame) -> DataFrame:
     Ids break the ties, since a sort cannot spread rows that are equal in all its keys.
     """
 
-    def only_in(table: str, column: str, name: str) -> str:
-        return f"if(tabela = '{table}', {column}, NULL) AS {name}"
+    def only_in(table: str, column: str) -> Column:
+        return F.when(F.col("tabela") == table, F.col(column))
 
-    return rows.selectExpr(
-        f"{CATEGORY} AS categoria",
+    return rows.select(
+        category().alias("categoria"),
         "id",
         "ano",
-        only_in(DOMESTIC, "semestre", "semestre"),
+        only_in(DOMESTIC, "semestre").alias("semestre"),
         "mes",
         "municipio",
         "regiao",
-        *(only_in(name, "tipo", table.type_column) for name, table in CRIME_TABLES.items()),
-        only_in(DOMESTIC, "tipo_registro", "tipo_registro"),
+        *(only_in(name, "tipo").alias(table.type_column) for name, table in CRIME_TABLES.items()),
+        only_in(DOMESTIC, "tipo_registro").alias("tipo_registro"),
         "quantidade",
         "fonte",
         "data_coleta",
@@ -77,13 +76,19 @@ def listing(rows: DataFrame) -> DataFrame:
 
 def as_json(rows: DataFrame) -> DataFrame:
     """Each row as a JSON object without its null fields."""
-    return rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'true')) AS json")
+    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("json"))
+
+
+def totals_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """The ``total`` of cases and the number of ``records`` for each value of columns such as the type or region."""
+    cases = F.coalesce(F.sum("quantidade"), F.lit(0))
+    return rows.groupBy(*columns).agg(cases.alias("total"), F.count("*").alias("records"))
 
 
 def _municipal_totals(rows: DataFrame) -> DataFrame:
     """Cases and records per municipality, within each table and across all of them."""
-    scoped = rows.selectExpr(f"explode(array(tabela, '{ALL_TABLES}')) AS scope", "municipio", "quantidade")
-    return scoped.groupBy("scope", "municipio").agg(*named(total=_CASES, records="count(*)"))
+    scoped = rows.withColumn("scope", F.explode(F.array("tabela", F.lit(ALL_TABLES))))
+    return totals_by(scoped, "scope", "municipio")
 
 
 def statistics(rows: DataFrame) -> DataFrame:
@@ -92,13 +97,18 @@ def statistics(rows: DataFrame) -> DataFrame:
     every_scope = constant_rows(
         rows.sparkSession, dict(totals.dtypes), [(scope, None, 0, 0) for scope in (*CRIME_TABLES, ALL_TABLES)]
     )
-    figures = named(
-        total_ocorrencias="sum(total)",
-        total_registros="sum(records)",
-        municipios_afetados="count(municipio)",
-        media_por_municipio="coalesce(try_divide(sum(if(municipio IS NULL, 0, total)), count(municipio)), 0)",
+    municipal_cases = F.sum(F.when(F.isnotnull("municipio"), F.col("total")))
+    municipalities = F.count("municipio")
+    return (
+        totals.unionByName(every_scope)
+        .groupBy("scope")
+        .agg(
+            F.sum("total").alias("total_ocorrencias"),
+            F.sum("records").alias("total_registros"),
+            municipalities.alias("municipios_afetados"),
+            F.coalesce(F.try_divide(municipal_cases, municipalities), F.lit(0)).alias("media_por_municipio"),
+        )
     )
-    return totals.unionByName(every_scope).groupBy("scope").agg(*figures)
 
 
 def top_municipalities(rows: DataFrame, limit: int = 15) -> DataFrame:
@@ -109,49 +119,40 @@ def top_municipalities(rows: DataFrame, limit: int = 15) -> DataFrame:
 
 def by_category(rows: DataFrame) -> DataFrame:
     """Cases per category, largest first."""
-    totals = rows.groupBy("tabela").agg(*named(total=_CASES))
-    return totals.selectExpr(f"{CATEGORY} AS categoria", "total").orderBy(F.desc("total"))
+    return totals_by(rows, "tabela").select(category().alias("categoria"), "total").orderBy(F.desc("total"))
 
 
 def yearly_comparison(rows: DataFrame) -> DataFrame:
     """Cases per year, for each category and for all together."""
     return (
-        rows.groupBy("ano", "tabela")
-        .agg(*named(total=_CASES))
-        .selectExpr("ano", f"explode(array({CATEGORY}, '{ALL_CATEGORIES}')) AS categoria", "total")
+        totals_by(rows, "ano", "tabela")
+        .withColumn("categoria", F.explode(F.array(category(), F.lit(ALL_CATEGORIES))))
         .groupBy("ano", "categoria")
-        .agg(*named(total="sum(total)"))
+        .agg(F.sum("total").alias("total"))
     )
 
 
-def totals_by(rows: DataFrame, column: str) -> DataFrame:
-    """Cases and records for each value of a column, such as the type or the region."""
-    return rows.groupBy(column).agg(*named(total=_CASES, records="count(*)"))
-
-
 def filter_options(rows: DataFrame) -> DataFrame:
     """The numbered options of the dashboard's five pickers; all are empty if there are no rows."""
-    offered = "stack(3, 'municipios', municipio, 0, 'regioes', regiao, 0, 'anos', cast(ano AS string), ano)"
-    values = rows.selectExpr(f"{offered} AS (filter_name, option_value, year)").dropna().distinct()
-    numbered = number_within(materialize(values), ["filter_name"], ["year", "option_value"], "option_no")
-    fixed = listed(
-        f"struct('{name}' AS filter_name, {number} AS option_no, {literal(value)} AS option_value)"
-        for name, options in _FIXED_OPTIONS.items()
-        for number, value in enumerate(options, 1)
-    )
-    fixed_options = numbered.where("filter_name = 'anos' AND option_no = 1").selectExpr(f"inline(array({fixed}))")
-    return fixed_options.unionByName(numbered.drop("year"))
+    if rows.isEmpty():
+        return empty_table(rows.sparkSession, _OPTION)
+    pickers = rows.selectExpr("municipio AS municipios", "regiao AS regioes", "cast(ano AS string) AS anos")
+    values = pickers.unpivot([], pickers.columns, "filter_name", "option_value").dropna().distinct()
+    year = F.when(F.col("filter_name") == "anos", F.col("option_value").cast("int"))
+    numbered = number_within(materialize(values), ["filter_name"], [year, "option_value"], "option_no")
+    return constant_rows(rows.sparkSession, _OPTION, _FIXED_OPTIONS).unionByName(numbered)
 
 
 def export_report(rows: DataFrame, folder: str) -> str | None:
-    """Write the CSV report under a dated name in ``folder`` and return its path; None if there are no rows."""
+    """Write the CSV report under a dated name in ``folder`` and return its path; None if there are no rows.
+
+    Empty text, and a year or month of 0, are left blank. A missing quantity is 0.
+    """
     if rows.isEmpty():
         return None
-    blank = {"string": "''", "int": "0"}
-    values = {name: f"nullif({name}, {blank[CRIME_RECORDS[name]]})" for name in REPORT_HEADINGS}
-    values["quantidade"] = "coalesce(quantidade, 0)"
+    report = rows.select(*REPORT_HEADINGS).replace("", None).replace(0, None, ["ano", "mes"]).fillna({"quantidade": 0})
     path = dated_path(folder, "relatorio")
-    write_csv(rows.selectExpr(*(f"{values[name]} AS `{heading}`" for name, heading in REPORT_HEADINGS.items())), path)
+    write_csv(report.withColumnsRenamed(REPORT_HEADINGS), path)
     return path
 
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import decode, one_of
+from mirante.functions.columns import decode
+from mirante.operators.rows import union_all
 from mirante.sources.schemas import CRIME_RECORDS
 from mirante.sources.store import Table
 from mirante.sources.tables import conform
 
 
 class CrimeTable(NamedTuple):
+    """What the dashboard calls a crime table, and what the table calls its type column."""
+
     category: str
     type_column: str
 
@@ -33,14 +36,21 @@ DOMESTIC_ONLY = ("semestre", "tipo_registro")
 ORIGIN = {"fetch_id": "bigint", **dict.fromkeys(["page_no", "table_no", "row_no", "line_no", "col_no"], "int")}
 CRIMES = Table("crime_records", {**CRIME_RECORDS, **ORIGIN}, partition_by=("tabela",))
 
-IN_CRIME_TABLE = one_of("tabela", CRIME_TABLES)
-CATEGORY = decode("tabela", {name: table.category for name, table in CRIME_TABLES.items()})
+
+def in_crime_table() -> Column:
+    """Whether a row belongs to one of the five tables."""
+    return F.col("tabela").isin(*CRIME_TABLES)
+
+
+def category() -> Column:
+    """The dashboard's label for a row's table."""
+    return decode("tabela", {name: table.category for name, table in CRIME_TABLES.items()})
 
 
 def split_tables(records: DataFrame) -> dict[str, DataFrame]:
     """Each crime table on its own, with its own name for the type column."""
     return {
-        name: records.where(f"tabela = '{name}'")
+        name: records.where(F.col("tabela") == name)
         .drop("tabela", *(() if name == DOMESTIC else DOMESTIC_ONLY))
         .withColumnRenamed("tipo", table.type_column)
         for name, table in CRIME_TABLES.items()
@@ -49,8 +59,8 @@ def split_tables(records: DataFrame) -> dict[str, DataFrame]:
 
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Separate crime tables as one; columns that a table lacks are null."""
-    stacked = (
-        rows.withColumnRenamed(CRIME_TABLES[name].type_column, "tipo").selectExpr("*", f"'{name}' AS tabela")
+    stacked = union_all(
+        rows.withColumnRenamed(CRIME_TABLES[name].type_column, "tipo").withColumn("tabela", F.lit(name))
         for name, rows in tables.items()
     )
-    return reduce(DataFrame.unionByName, (conform(rows, CRIME_RECORDS, fill_missing=True) for rows in stacked))
+    return conform(stacked, CRIME_RECORDS, fill_missing=True)

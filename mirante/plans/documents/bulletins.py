@@ -7,34 +7,26 @@ join. The optimizer drops those that nothing uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mirante.functions.columns import starting_at
 from mirante.functions.periods import bulletin_month, bulletin_year, file_name
-from mirante.functions.sql import listed
 from mirante.functions.text import trim
+from mirante.operators.rows import unnest
 
 
 def bulletins(downloads: DataFrame) -> DataFrame:
     """All bulletin downloads, failed ones too, with the ``ano`` and ``mes`` that their address names."""
-    return downloads.where("kind = 'bulletin'").selectExpr(
-        "*",
-        f"{file_name('url')} AS file_name",
-        f"{bulletin_year('url', 'link_text')} AS ano",
-        f"{bulletin_month('url')} AS mes",
+    return downloads.where("kind = 'bulletin'").withColumns(
+        {"file_name": file_name("url"), "ano": bulletin_year("url", "link_text"), "mes": bulletin_month("url")}
     )
 
 
-def unnest(rows: DataFrame, items: str, name: str, number: str, first: int = 1) -> DataFrame:
-    """One row per element of the array ``items``, with the element as ``name`` and its position as ``number``."""
-    exploded = rows.selectExpr("*", f"posexplode({items}) AS (_place, {name})")
-    return exploded.selectExpr("*", f"_place + {first} AS {number}").drop("_place")
-
-
 def pages(documents: DataFrame, *layers: str, first: int = 1, last: int | None = None) -> DataFrame:
     """The pages ``first`` to ``last`` of the bulletins that arrived; only the named ``layers`` are read."""
-    count = f"size({layers[0]})" if last is None else last - first + 1
-    arrived = documents.where("http_status = 200").selectExpr("*", *(f"doc_pages.{name} AS {name}" for name in layers))
-    wanted = f"slice(arrays_zip({listed(layers)}), {first}, {count})"
-    return unnest(arrived, wanted, "page", "page_no", first).drop(*layers).selectExpr("*", "page.*")
+    arrived = documents.where("http_status = 200").withColumns({name: F.col(f"doc_pages.{name}") for name in layers})
+    wanted = F.slice(F.arrays_zip(*layers), first, F.size(layers[0]) if last is None else last - first + 1)
+    return unnest(arrived, wanted, "page", "page_no", first).drop(*layers).select("*", "page.*")
 
 
 def tables(page_rows: DataFrame) -> DataFrame:
@@ -45,12 +37,11 @@ def tables(page_rows: DataFrame) -> DataFrame:
 def table_rows(table_grids: DataFrame, with_header: bool = False) -> DataFrame:
     """The rows of each table: ``raw_cells`` as decoded, and ``cells`` trimmed and without nulls."""
     first = 1 if with_header else 2
-    rows = unnest(table_grids, f"slice(grid, {first}, size(grid))", "raw_cells", "row_no", first)
-    return rows.selectExpr("*", f"transform(array_compact(raw_cells), cell -> {trim('cell')}) AS cells")
+    rows = unnest(table_grids, starting_at("grid", first), "raw_cells", "row_no", first)
+    return rows.withColumn("cells", F.transform(F.array_compact("raw_cells"), trim))
 
 
 def scanned_lines(documents: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
     """The lines of the scanned text of pages ``first`` to ``last``: ``raw_line``, and ``line`` trimmed."""
     scanned = pages(documents, "ocr_text", first=first, last=last)
-    lines = unnest(scanned, r"split(ocr_text, '\n')", "raw_line", "line_no")
-    return lines.selectExpr("*", f"{trim('raw_line')} AS line")
+    return unnest(scanned, F.split("ocr_text", "\n"), "raw_line", "line_no").withColumn("line", trim("raw_line"))

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mirante.functions.columns import classify, first_of, last_of, starting_at, with_value
 from mirante.functions.numbers import integer_in, plain_integer
-from mirante.functions.sql import classify, evaluate_once, let, one_of
-from mirante.functions.text import SPACE, contains_any, matches, substitute, trim
+from mirante.functions.text import SPACE, contains_any, trim
+from mirante.operators.rows import evaluate_once
 from mirante.plans.crime.tables import DEATHS, HOMICIDE, ROBBERY, THEFT
 from mirante.plans.documents.bulletins import pages, table_rows, tables
 
@@ -34,103 +36,117 @@ LARGEST_MUNICIPAL_COUNT = 99_999
 _BRACKETED_FIGURES = rf"{SPACE}*+\([^)0-9]*+[0-9][^)]*+\)"
 
 
-def _text_cells(shortest: int = 4, ignoring: Sequence[str] = ()) -> str:
-    is_text = f"length(cell) >= {shortest} AND " + matches("cell", r"\p{L}")
-    return f"filter(cells, cell -> {is_text} AND NOT {one_of('upper(cell)', ignoring)})"
-
-
-def _mentioning(cells: str, words: Sequence[str]) -> str:
-    return f"filter({cells}, cell -> {contains_any('lower(cell)', words)})"
-
-
-def _header_mentions(*words: str) -> str:
-    return contains_any("lower(array_join(get(grid, 0), ' '))", words)
-
-
-def _last_number(number_in_cell: str, usable: str = "number IS NOT NULL") -> str:
-    return f"try_element_at(filter(transform(cells, cell -> {number_in_cell}), number -> {usable}), -1)"
-
-
-_WITHOUT_SEPARATORS = "replace(replace(cell, '.'), ',')"
-_PLAIN_QUANTITY = _last_number(plain_integer("cell"))
-_STATE_QUANTITY = _last_number(plain_integer(_WITHOUT_SEPARATORS))
-_MUNICIPAL_QUANTITY = _last_number(
-    integer_in(_WITHOUT_SEPARATORS, r"\A0*([0-9]{1,9})\z"), f"number >= 1 AND number <= {LARGEST_MUNICIPAL_COUNT}"
-)
-
-
-def _read(rows: DataFrame, required: str = "true", **figures: str) -> DataFrame:
-    found = evaluate_once(rows, **figures).where(f"quantidade > 0 AND ({required})")
-    return found.selectExpr("*", "to_json(raw_cells) AS dados_brutos")
-
-
 def state_totals(documents: DataFrame) -> DataFrame:
     """The state-wide totals on page 1: rows that mention either robbery or theft, but not both."""
-    robbery, theft = (f"contains(upper(array_join(raw_cells, ' ')), '{word}')" for word in ("ROUBO", "FURTO"))
+    text = F.upper(F.array_join("raw_cells", " "))
+    robbery, theft = text.contains("ROUBO"), text.contains("FURTO")
     grids = tables(pages(documents, "cell_tables", last=1)).where("size(grid) >= 2")
-    rows = table_rows(grids, with_header=True).where(f"{robbery} <> {theft}")
-    totals = _read(rows, tabela=classify({ROBBERY: robbery}, THEFT), quantidade=_STATE_QUANTITY)
-    return totals.selectExpr(
-        "*", "cast(NULL AS string) AS municipio", f"'{WHOLE_STATE}' AS regiao", "initcap(tabela) AS tipo"
+    numbers = F.transform("cells", lambda cell: plain_integer(_without_separators(cell)))
+    totals = _read(
+        table_rows(grids, with_header=True).where(robbery != theft),
+        tabela=F.when(robbery, ROBBERY).otherwise(THEFT),
+        municipio=F.lit(None).cast("string"),
+        quantidade=last_of(F.array_compact(numbers)),
     )
+    return totals.withColumns({"regiao": F.lit(WHOLE_STATE), "tipo": F.initcap("tabela")})
 
 
 def death_rows(documents: DataFrame) -> DataFrame:
     """Violent deaths by municipality in any table on page 2. Figures in brackets are cut from the names."""
-    rows = table_rows(tables(pages(documents, "cell_tables", first=2, last=2)))
 
-    def cleaned(cell: str) -> str:
-        return trim(substitute(cell, _BRACKETED_FIGURES))
+    def from_the_name_on(texts: Column) -> Column:
+        named_places = F.transform(texts, lambda cell, place: F.when(clean_name(cell) != "", place + 1))
+        return starting_at(texts, F.array_min(named_places))
 
-    first_named = f"array_min(transform(texts, (cell, place) -> if({cleaned('cell')} = '', NULL, place + 1)))"
-    from_the_name_on = let("texts", _text_cells(), f"slice(texts, {first_named}, size(texts))")
-    later_types = _mentioning("slice(named_cells, 2, size(named_cells))", DEATH_TYPE_WORDS)
-    return _read(
-        rows.selectExpr("*", f"{from_the_name_on} AS named_cells"),
-        required="municipio IS NOT NULL",
-        tabela=f"'{DEATHS}'",
-        municipio=cleaned("get(named_cells, 0)"),
-        tipo=f"coalesce(get({later_types}, 0), '{ANY_DEATH}')",
-        quantidade=_PLAIN_QUANTITY,
+    rows = table_rows(tables(pages(documents, "cell_tables", first=2, last=2)))
+    deaths = _read(
+        rows.withColumn("texts", with_value(_text_cells(), from_the_name_on)),
+        tabela=F.lit(DEATHS),
+        municipio=clean_name(first_of("texts")),
+        tipo=F.coalesce(first_of(_later_texts_mentioning(DEATH_TYPE_WORDS)), F.lit(ANY_DEATH)),
+        quantidade=_plain_quantity(),
     )
+    return deaths.where("municipio IS NOT NULL")
 
 
 def homicide_rows(documents: DataFrame) -> DataFrame:
     """The rows of homicide tables on any page whose text is about homicides."""
-    about_homicides = pages(documents, "text", "cell_tables").where(contains_any("lower(text)", HOMICIDE_PAGE_WORDS))
+    about_homicides = pages(documents, "text", "cell_tables").where(contains_any(F.lower("text"), HOMICIDE_PAGE_WORDS))
     rows = table_rows(tables(about_homicides).where(_header_mentions("homicid")))
-    later_types = _mentioning("slice(texts, 2, size(texts))", HOMICIDE_TYPE_WORDS)
     return _read(
-        rows.selectExpr("*", f"{_text_cells()} AS texts"),
-        tabela=f"'{HOMICIDE}'",
-        municipio="get(texts, 0)",
-        tipo=f"coalesce(try_element_at({later_types}, -1), '{ANY_HOMICIDE}')",
-        quantidade=_PLAIN_QUANTITY,
+        rows.withColumn("texts", _text_cells()),
+        tabela=F.lit(HOMICIDE),
+        municipio=first_of("texts"),
+        tipo=F.coalesce(last_of(_later_texts_mentioning(HOMICIDE_TYPE_WORDS)), F.lit(ANY_HOMICIDE)),
+        quantidade=_plain_quantity(),
     )
 
 
 def property_crime_rows(documents: DataFrame) -> DataFrame:
     """Robberies and thefts by municipality, from the tables on page 1 whose header names the crime."""
     crime = classify({name: _header_mentions(name) for name in (ROBBERY, THEFT)})
-    grids = tables(pages(documents, "cell_tables", last=1)).selectExpr("*", f"{crime} AS tabela")
-    return _read(
+    grids = tables(pages(documents, "cell_tables", last=1)).withColumn("tabela", crime)
+    crimes = _read(
         table_rows(grids.where("tabela IS NOT NULL")),
-        required="municipio IS NOT NULL",
-        municipio=f"get({_text_cells(shortest=3, ignoring=NOT_A_PLACE)}, 0)",
-        tipo="initcap(tabela)",
-        quantidade=_MUNICIPAL_QUANTITY,
+        municipio=first_of(_text_cells(shortest=3, ignoring=NOT_A_PLACE)),
+        tipo=F.initcap("tabela"),
+        quantidade=_municipal_quantity(),
     )
+    return crimes.where("municipio IS NOT NULL")
 
 
 def death_type_rows(documents: DataFrame) -> DataFrame:
     """Deaths by municipality, and totals by type, from the tables on page 2 whose header is about deaths."""
     grids = tables(pages(documents, "cell_tables", first=2, last=2)).where(_header_mentions(*DEATH_HEADER_WORDS))
-    is_type = contains_any("upper(cell)", DEATH_TYPE_STEMS)
+    rows = evaluate_once(table_rows(grids), texts=_text_cells(ignoring=(*NOT_A_PLACE, "CVLI")))
     return _read(
-        evaluate_once(table_rows(grids), texts=_text_cells(ignoring=(*NOT_A_PLACE, "CVLI"))),
-        required="size(texts) > 0",
-        tabela=f"'{DEATHS}'",
-        municipio=f"get(filter(texts, cell -> NOT {is_type}), 0)",
-        tipo=f"coalesce(get(filter(texts, cell -> {is_type}), 0), '{ANY_DEATH}')",
-        quantidade=_MUNICIPAL_QUANTITY,
+        rows.where("size(texts) > 0"),
+        tabela=F.lit(DEATHS),
+        municipio=first_of(F.filter("texts", lambda cell: ~is_death_type(cell))),
+        tipo=F.coalesce(first_of(F.filter("texts", is_death_type)), F.lit(ANY_DEATH)),
+        quantidade=_municipal_quantity(),
     )
+
+
+def clean_name(name: Column) -> Column:
+    """A place name without the bracketed figures that bulletins put after it, as in 'Itá (2 - 6)'."""
+    return trim(F.regexp_replace(name, _BRACKETED_FIGURES, ""))
+
+
+def is_death_type(text: Column) -> Column:
+    """Whether a text names a type of violent death, and so no place."""
+    return contains_any(F.upper(text), DEATH_TYPE_STEMS)
+
+
+def _read(rows: DataFrame, **figures: Column) -> DataFrame:
+    """The rows that have a positive quantity, with their ``figures`` and their raw cells."""
+    return evaluate_once(rows, **figures).where("quantidade > 0").withColumn("dados_brutos", F.to_json("raw_cells"))
+
+
+def _text_cells(shortest: int = 4, ignoring: Sequence[str] = ()) -> Column:
+    def is_text(cell: Column) -> Column:
+        has_words = (F.length(cell) >= shortest) & cell.rlike(r"\p{L}")
+        return has_words & ~F.upper(cell).isin(*ignoring) if ignoring else has_words
+
+    return F.filter("cells", is_text)
+
+
+def _later_texts_mentioning(words: Sequence[str]) -> Column:
+    return F.filter(starting_at("texts", 2), lambda cell: contains_any(F.lower(cell), words))
+
+
+def _header_mentions(*words: str) -> Column:
+    return contains_any(F.lower(F.array_join(first_of("grid"), " ")), words)
+
+
+def _without_separators(cell: Column) -> Column:
+    return F.replace(F.replace(cell, F.lit(".")), F.lit(","))
+
+
+def _plain_quantity() -> Column:
+    return last_of(F.array_compact(F.transform("cells", plain_integer)))
+
+
+def _municipal_quantity() -> Column:
+    numbers = F.transform("cells", lambda cell: integer_in(_without_separators(cell), r"\A0*([0-9]{1,9})\z"))
+    return last_of(F.filter(numbers, lambda number: number.between(1, LARGEST_MUNICIPAL_COUNT)))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirante.functions.sql import named
 from mirante.operators.ranking import top_rows
 from mirante.plans.crime.tables import DEATHS, HOMICIDE, ROBBERY, THEFT
 from mirante.sources.store import Table
@@ -36,18 +35,21 @@ HISTORY = Table(
 )
 
 
-def summary_by_portal(history: DataFrame) -> DataFrame:
-    """Files by outcome, and rows inserted, for each portal and kind of document."""
+def summary_by(history: DataFrame, *columns: str) -> DataFrame:
+    """Files by outcome, and rows inserted, for each value of ``columns``; without any, over the whole history."""
     outcomes = {"succeeded": SUCCEEDED, "skipped": SKIPPED, "failed": FAILED}
-    return history.groupBy("portal", "tipo_dados").agg(
-        *named(
-            files="count(*)",
-            **{name: f"count_if(status = '{status}')" for name, status in outcomes.items()},
-            registros_inseridos="sum(registros_inseridos)",
-        )
+    return history.groupBy(*columns).agg(
+        F.count("*").alias("files"),
+        *(F.count_if(F.col("status") == status).alias(name) for name, status in outcomes.items()),
+        F.coalesce(F.sum("registros_inseridos"), F.lit(0)).alias("registros_inseridos"),
     )
 
 
+def summary_by_portal(history: DataFrame) -> DataFrame:
+    """Files by outcome, and rows inserted, for each portal and kind of document."""
+    return summary_by(history, "portal", "tipo_dados")
+
+
 def latest_entries(history: DataFrame, limit: int = 50) -> DataFrame:
     """The most recent entries over all portals."""
     shown = history.select(

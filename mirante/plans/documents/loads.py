@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import UTC_NOW
-from mirante.functions.sql import classify, named, one_of
-from mirante.operators.ranking import number_rows
+from mirante.functions.columns import classify
+from mirante.functions.dates import utc_now
+from mirante.operators.lookup import look_up
+from mirante.operators.ranking import last_number
+from mirante.operators.rows import union_all
 from mirante.plans.crime.tables import CRIMES
 from mirante.plans.documents import cells, scans
 from mirante.plans.documents.bulletins import bulletins
@@ -20,7 +21,7 @@ from mirante.plans.documents.history import FAILED, HISTORY, ROW_COUNTS, SKIPPED
 from mirante.plans.documents.names import Gazetteer
 from mirante.plans.documents.sheets import sheets, violence_rows
 from mirante.plans.portals import links
-from mirante.session import materialize
+from mirante.session import cached, materialize
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import conform, empty_table, read_table, spread
 
@@ -56,7 +57,17 @@ class Method:
     def crime_rows(self, files: DataFrame) -> DataFrame:
         """What the readers find in ``files``, in the columns of the crime tables."""
         found = (read(files).withColumnsRenamed(_STORED_NAMES) for read in self.readers)
-        return reduce(DataFrame.unionByName, (conform(rows, _NEW_ROW, fill_missing=True) for rows in found))
+        return union_all(conform(rows, _NEW_ROW, fill_missing=True) for rows in found)
+
+    def problem(self) -> Column:
+        """Why a file cannot be loaded; null if it can."""
+        status = F.col("http_status")
+        return (
+            F.when(status.isNull(), "no response")
+            .when(status != 200, F.format_string("HTTP status %d", status))
+            .when(F.expr(self.decoded), None)
+            .otherwise("the file could not be decoded")
+        )
 
 
 _HAS_PAGE_LIST = "doc_pages.text IS NOT NULL"
@@ -89,36 +100,33 @@ def scanned_years(gazetteer: Gazetteer) -> Method:
 def outcomes(method: Method, files: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The history entry of each file, given the ``rows`` found in them and the crime rows ``stored`` before."""
     counts = rows.groupBy("fetch_id").agg(
-        *named(
-            **{name: f"count_if(tabela = '{table}')" for table, name in ROW_COUNTS.items()},
-            registros_inseridos="count(*)",
-            years="concat_ws('-', min(ano), nullif(max(ano), min(ano)))",
-        )
+        *(F.count_if(F.col("tabela") == table).alias(name) for table, name in ROW_COUNTS.items()),
+        F.count("*").alias("registros_inseridos"),
+        F.concat_ws("-", F.min("ano"), F.nullif(F.max("ano"), F.min("ano"))).alias("years"),
     )
-    problem = f"""CASE WHEN http_status IS NULL THEN 'no response'
-                       WHEN http_status <> 200 THEN concat('HTTP status ', http_status)
-                       WHEN ({method.decoded}) IS NOT TRUE THEN 'the file could not be decoded' END"""
-    entries = files.selectExpr("fetch_id", "portal", "url", "fetched_at", "ano", "mes", f"{problem} AS problem")
+    entries = files.select("fetch_id", "portal", "url", "fetched_at", "ano", "mes", method.problem().alias("problem"))
     entries = entries.join(counts, "fetch_id", "left")
     if method.once_per_period:
         entries = _mark_loaded_periods(materialize(entries), stored)
     else:
-        entries = entries.selectExpr("*", "false AS is_loaded")
-    status = classify({SKIPPED: "is_loaded", FAILED: "problem IS NOT NULL"}, SUCCEEDED)
-    return entries.selectExpr(
+        entries = entries.withColumn("is_loaded", F.lit(False))
+
+    is_loaded = F.col("is_loaded")
+    inserted = [*ROW_COUNTS.values(), "registros_inseridos"]
+    return entries.select(
         "fetch_id",
         "portal",
-        f"'{method.data_type}' AS tipo_dados",
-        "url AS fonte",
+        F.lit(method.data_type).alias("tipo_dados"),
+        F.col("url").alias("fonte"),
         "ano",
         "mes",
-        "fetched_at AS started_at",
-        f"{UTC_NOW} AS finished_at",
-        f"{status} AS status",
-        *(f"if(is_loaded, 0, coalesce({name}, 0)) AS {name}" for name in [*ROW_COUNTS.values(), "registros_inseridos"]),
-        "if(is_loaded, 1, 0) AS registros_ignorados",
-        "if(is_loaded, NULL, years) AS anos_processados",
-        "if(is_loaded, 'the period is already loaded', coalesce(problem, 'loaded')) AS mensagem",
+        F.col("fetched_at").alias("started_at"),
+        utc_now().alias("finished_at"),
+        classify({SKIPPED: is_loaded, FAILED: F.isnotnull("problem")}, SUCCEEDED).alias("status"),
+        *(F.zeroifnull(F.when(~is_loaded, F.col(name))).alias(name) for name in inserted),
+        is_loaded.cast("int").alias("registros_ignorados"),
+        F.when(~is_loaded, F.col("years")).alias("anos_processados"),
+        F.coalesce(F.when(is_loaded, "the period is already loaded"), "problem", F.lit("loaded")).alias("mensagem"),
     )
 
 
@@ -130,19 +138,18 @@ def _mark_loaded_periods(entries: DataFrame, stored: DataFrame) -> DataFrame:
     claimant of its whole year.
     """
     period = ["portal", "ano", "part"]
-    from_bulletins = stored.where(one_of("tabela", ROW_COUNTS))
-    claims = from_bulletins.selectExpr("portal", "ano", "mes", "NULL AS fetch_id").unionByName(
-        entries.where("registros_inseridos > 0").select("portal", "ano", "mes", "fetch_id")
-    )
+    month, whole_year = F.col("mes").cast("string"), F.lit("year")
+    stored_claims = stored.where(F.col("tabela").isin(*ROW_COUNTS)).select("portal", "ano", "mes")
+    new_claims = entries.where("registros_inseridos > 0").select("portal", "ano", "mes", "fetch_id")
     claimants = (
-        claims.selectExpr("*", "explode(array('year', cast(mes AS string))) AS part")
+        union_all([stored_claims, new_claims])
+        .withColumn("part", F.explode(F.array(whole_year, month)))
         .groupBy(period)
-        .agg(*named(was_stored="bool_or(fetch_id IS NULL)", claimant="min(fetch_id)"))
-    )
-    asked = entries.selectExpr("*", "coalesce(cast(mes AS string), 'year') AS part")
-    return asked.join(claimants, period, "left").selectExpr(
-        "*", "coalesce(was_stored OR claimant < fetch_id, false) AS is_loaded"
+        .agg(F.bool_or(F.isnull("fetch_id")).alias("was_stored"), F.min("fetch_id").alias("claimant"))
     )
+    is_loaded = F.coalesce(F.col("was_stored") | (F.col("claimant") < F.col("fetch_id")), F.lit(False))
+    asked = entries.withColumn("part", F.coalesce(month, whole_year))
+    return look_up(asked, claimants, period).withColumn("is_loaded", is_loaded)
 
 
 def load_documents(
@@ -156,20 +163,25 @@ def load_documents(
     stored, history = (
         empty_table(store.spark, table.schema) if full_reload else store.read(table) for table in (CRIMES, HISTORY)
     )
-    handled = history.where(f"tipo_dados = '{method.data_type}'").select("fetch_id")
-
-    def pending(candidates: DataFrame) -> DataFrame:
-        files = method.files(candidates)
-        if limit is not None:
-            newest = method.files(downloads).orderBy(F.desc("ano"), "fetch_id").select("fetch_id").limit(limit)
-            files = files.join(newest, "fetch_id", "left_semi")
-        return files.join(handled, "fetch_id", "left_anti")
-
-    rows = number_rows(method.crime_rows(pending(spread(downloads, "fetch_id"))), "id", after=stored)
-    entries = outcomes(method, pending(downloads), rows, stored)
+    handled = history.where(F.col("tipo_dados") == method.data_type).select("fetch_id")
+    files = method.files(spread(downloads, "fetch_id"))
+    if limit is not None:
+        newest = files.orderBy(F.desc("ano"), "fetch_id").select("fetch_id").limit(limit)
+        files = files.join(newest, "fetch_id", "left_semi")
+    files = files.join(handled, "fetch_id", "left_anti")
+
+    # Like a database sequence this gives new, distinct ids and leaves gaps. It needs no pass of its own.
+    new_id = F.monotonically_increasing_id() + (last_number(stored, "id") + 1)
     if method.once_per_period:
-        entries = materialize(entries)
-        rows = rows.join(entries.where(f"status = '{SUCCEEDED}'"), "fetch_id", "left_semi")
+        # Which files count is known only when all have been read.
+        found = materialize(method.crime_rows(files))
+        entries = store.write(HISTORY, outcomes(method, files, found, stored))
+        succeeded = store.read_back(entries).where(F.col("status") == SUCCEEDED)
+        rows = store.write(CRIMES, found.join(succeeded, "fetch_id", "left_semi").withColumn("id", new_id))
+    else:
+        rows = store.write(CRIMES, method.crime_rows(files).withColumn("id", new_id))
+        entries = store.write(HISTORY, outcomes(method, files, store.read_back(rows), stored))
+
     tables = {CRIMES: rows, HISTORY: entries}
     written = store.publish(replace=tables) if full_reload else store.publish(append=tables)
     log.info("%s: %d files handled, %d rows inserted", method.data_type, written[HISTORY], written[CRIMES])
@@ -188,8 +200,8 @@ def extract_documents(spark: SparkSession, source: str, target: str) -> Store:
     """The whole extraction: list the documents that the pages link to, then load bulletins and spreadsheets."""
     store = open_crime_tables(spark, source, target)
     downloads = read_table(spark, source, "portal_fetches")
-    found = materialize(links.page_links(spread(downloads, "fetch_id")))
-    store.publish(replace={BULLETIN_LINKS: links.bulletin_links(found), SHEET_LINKS: links.sheet_links(found)})
+    with cached(links.page_links(spread(downloads, "fetch_id"))) as found:
+        store.publish(replace={BULLETIN_LINKS: links.bulletin_links(found), SHEET_LINKS: links.sheet_links(found)})
     for method in (BY_POSITION, VIOLENCE_SHEETS):
         load_documents(store, downloads, method)
     return store

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import classify, evaluate_once, named
-from mirante.functions.text import contains_any, extract, trim, without_accents
-from mirante.operators.lookup import containing_any
+from mirante.functions.columns import classify
+from mirante.functions.text import contains_any, trim, without_accents
+from mirante.operators.lookup import containing_any, look_up
+from mirante.operators.rows import evaluate_once
 from mirante.plans.documents.bulletins import scanned_lines
 from mirante.session import materialize
 from mirante.sources.tables import read_table
@@ -42,24 +44,24 @@ class Gazetteer:
         known = self.known_names.toDF("name").selectExpr("upper(name) AS name").where("name <> ''")
         denied = contains_any("name", [form for word in self.deny_words for form in (word, without_accents(word))])
         plain_verdict = classify({"short": "length(name) < 3", "known": "is_known", "denied": denied})
-        marked = names.join(known.distinct().selectExpr("name", "true AS is_known"), "name", "left")
-        judged = materialize(marked.selectExpr(*names.columns, f"{plain_verdict} AS verdict"))
+        marked = names.join(known.distinct().withColumn("is_known", F.lit(True)), "name", "left")
+        judged = materialize(marked.select(*names.columns, plain_verdict.alias("verdict")))
         partly_known = containing_any(judged.where("verdict IS NULL").select("name"), known)
         return (
-            judged.join(partly_known.selectExpr("name", "'contains_known' AS by_part"), "name", "left")
-            .selectExpr(*names.columns, "coalesce(verdict, by_part, 'unknown') AS verdict")
-            .selectExpr("*", "verdict IN ('known', 'contains_known') AS valid")
+            judged.join(partly_known.withColumn("by_part", F.lit("contains_known")), "name", "left")
+            .select(*names.columns, F.coalesce("verdict", "by_part", F.lit("unknown")).alias("verdict"))
+            .withColumn("valid", F.col("verdict").isin("known", "contains_known"))
         )
 
     def municipal(self, lines: DataFrame) -> DataFrame:
         """The lines whose ``municipio`` is valid. Each distinct name is judged once, however often it occurs."""
-        lines = materialize(lines).selectExpr("*", "upper(municipio) AS name")
-        valid = self.judge(lines.select("name").distinct()).where("valid")
-        return lines.join(valid, "name", "left_semi").drop("name")
+        lines = materialize(lines.withColumn("name", F.upper("municipio")))
+        valid = self.judge(lines.select("name").distinct()).where("valid").select("name")
+        return look_up(lines, valid, "name", "left_semi").drop("name")
 
 
 def scanned_names(documents: DataFrame) -> DataFrame:
     """What stands before the first digit of each scanned line, upper-cased, with its ``line_count``."""
-    name = trim(extract("raw_line", r"\A([^0-9]*+)[0-9]"))
-    lines = evaluate_once(scanned_lines(documents), name=f"upper({name})").where("name <> ''")
-    return lines.groupBy("name").agg(*named(line_count="count(*)"))
+    before_digits = F.regexp_extract("raw_line", r"\A([^0-9]*+)[0-9]", 1)
+    lines = evaluate_once(scanned_lines(documents), name=F.upper(trim(before_digits))).where("name <> ''")
+    return lines.groupBy("name").agg(F.count("*").alias("line_count"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import evaluate_once, literal
+from mirante.functions.columns import first_of, length_of, starting_at
 from mirante.functions.text import contains_any, trim
+from mirante.operators.rows import evaluate_once, unnest
 from mirante.plans.documents.bulletins import pages
 
 KEYWORDS = ("ROUBO", "FURTO", "HOMICIDIO", "MUNICIPIO")
@@ -20,65 +22,62 @@ def keyword_report(
 ) -> DataFrame:
     """The pages whose text mentions one of ``municipalities`` or the ``marker``, with what they mention."""
 
-    def mentioned(words: Sequence[str]) -> str:
-        found = "".join(f", if(contains(capitals, {literal(word.upper())}), {literal(word)}, NULL)" for word in words)
-        return f"concat_ws(', '{found})"
+    def mentioned(words: Sequence[str]) -> Column:
+        return F.concat_ws(", ", *(F.when(F.col("capitals").contains(word.upper()), word) for word in words))
 
-    opening = rf"split(substring_index(text, '\n', {PREVIEW_LINES}), '\n')"
-    preview = rf"array_join(array_remove(transform({opening}, line -> {trim('line')}), ''), '\n')"
+    opening_lines = F.split(F.substring_index("text", "\n", PREVIEW_LINES), "\n")
     return (
-        evaluate_once(pages(documents, "text"), capitals="upper(text)")
+        evaluate_once(pages(documents, "text"), capitals=F.upper("text"))
         .where(contains_any("capitals", map(str.upper, [*municipalities, marker])))
-        .selectExpr(
+        .select(
             "fetch_id",
             "page_no",
-            f"{mentioned(municipalities)} AS municipalities",
-            f"{mentioned(keywords)} AS keywords",
-            f"{preview} AS preview",
+            mentioned(municipalities).alias("municipalities"),
+            mentioned(keywords).alias("keywords"),
+            F.array_join(F.array_remove(F.transform(opening_lines, trim), ""), "\n").alias("preview"),
         )
     )
 
 
-def _length(items: str) -> str:
-    return f"coalesce(array_size({items}), 0)"
-
-
 def structure_profile(documents: DataFrame) -> DataFrame:
     """The size and header of every table; a page without tables has one row with ``table_no`` 0."""
-    grids = pages(documents, "text", "cell_tables").selectExpr(
-        "*", f"{_length('cell_tables')} AS tables_on_page", "coalesce(text <> '', false) AS has_text"
-    )
-    return grids.selectExpr("*", "posexplode_outer(cell_tables) AS (place, grid)").selectExpr(
-        "fetch_id",
-        "page_no",
-        "coalesce(place + 1, 0) AS table_no",
-        "tables_on_page",
-        f"{_length('grid')} AS row_count",
-        f"{_length('get(grid, 0)')} AS column_count",
-        f"coalesce(array_max(transform(grid, cells -> {_length('cells')})), 0) AS widest_row",
-        "array_join(get(grid, 0), '|', '') AS header",
-        "has_text",
+    return (
+        pages(documents, "text", "cell_tables")
+        .withColumn("tables_on_page", length_of("cell_tables"))
+        .withColumn("has_text", F.coalesce("text", F.lit("")) != "")
+        .select("*", F.posexplode_outer("cell_tables").alias("place", "grid"))
+        .select(
+            "fetch_id",
+            "page_no",
+            F.zeroifnull(F.col("place") + 1).alias("table_no"),
+            "tables_on_page",
+            length_of("grid").alias("row_count"),
+            length_of(first_of("grid")).alias("column_count"),
+            F.zeroifnull(F.array_max(F.transform("grid", length_of))).alias("widest_row"),
+            F.array_join(first_of("grid"), "|", "").alias("header"),
+            "has_text",
+        )
     )
 
 
 def sheet_columns(documents: DataFrame) -> DataFrame:
     """How full and how varied each column of a spreadsheet is; a few distinct values are listed."""
-    column = "transform(data, cells -> get(cells, place))"
-    columns = f"""transform(get(sheet_rows, 0), (header, place) ->
-                      struct(place + 1 AS col_no, header AS header, filter({column}, cell -> cell <> '') AS cells))"""
-    few = f"size(different) BETWEEN 1 AND {MOST_LISTED_VALUES}"
-    return (
-        documents.where("http_status = 200")
-        .selectExpr("*", "slice(sheet_rows, 2, size(sheet_rows)) AS data", "size(sheet_rows) - 1L AS data_rows")
-        .selectExpr("fetch_id", "data_rows", f"inline({columns})")
-        .selectExpr("*", "array_distinct(cells) AS different")
-        .selectExpr(
-            "fetch_id",
-            "col_no",
-            "header",
-            "data_rows",
-            "cast(size(cells) AS bigint) AS filled",
-            "cast(size(different) AS bigint) AS distinct_values",
-            f"if({few}, array_join(sort_array(different), '|'), NULL) AS value_list",
-        )
+
+    def filled_column(header: Column, place: Column) -> Column:
+        cells = F.transform("data", lambda row: F.get(row, place))
+        return F.struct(header.alias("header"), F.filter(cells, lambda cell: cell != "").alias("cells"))
+
+    arrived = documents.where("http_status = 200").withColumn("data", starting_at("sheet_rows", 2))
+    sized = arrived.withColumn("data_rows", F.size("data").cast("bigint"))
+    columns = unnest(sized, F.transform(first_of("sheet_rows"), filled_column), "column", "col_no")
+    variety = F.size("different")
+    value_list = F.when(variety.between(1, MOST_LISTED_VALUES), F.array_join(F.sort_array("different"), "|"))
+    return columns.withColumn("different", F.array_distinct("column.cells")).select(
+        "fetch_id",
+        "col_no",
+        "column.header",
+        "data_rows",
+        F.size("column.cells").cast("bigint").alias("filled"),
+        variety.cast("bigint").alias("distinct_values"),
+        value_list.alias("value_list"),
     )

@@ -5,14 +5,16 @@ The rows found have ``tabela``, ``municipio``, ``tipo``, ``quantidade`` and thei
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mirante.functions.columns import classify, decode, fill_forward
 from mirante.functions.numbers import integer_in
-from mirante.functions.sql import classify, decode, evaluate_once, one_of
-from mirante.functions.text import SPACE, contains_any, extract, extract_all, matches, substitute, trim
+from mirante.functions.text import SPACE, extract_all, trim
+from mirante.operators.rows import evaluate_once, unnest
 from mirante.plans.crime.tables import DEATHS, HOMICIDE, ROBBERY, THEFT
-from mirante.plans.documents.bulletins import scanned_lines, unnest
-from mirante.plans.documents.cells import ANY_DEATH, ANY_HOMICIDE, DEATH_TYPE_STEMS
+from mirante.plans.documents.bulletins import pages, scanned_lines
+from mirante.plans.documents.cells import ANY_DEATH, ANY_HOMICIDE, is_death_type
 from mirante.plans.documents.names import Gazetteer
 
 YEAR_COLUMNS = 5
@@ -28,71 +30,34 @@ _NAME_AND_NUMBERS = rf"\A([{_NAME_CHARACTERS}]++)(?<={SPACE})([0-9][0-9{SPACE}]*
 _NAME_AND_MISREAD_NUMBERS = rf"\A([{_NAME_CHARACTERS}'-]+?){SPACE}([0-9Oo){SPACE}]++)\z"
 _MISREAD_ZERO = r"O\)?|\)"
 
-_TYPE_OF_TABLE = decode("tabela", {ROBBERY: "Roubo", THEFT: "Furto", DEATHS: ANY_DEATH, HOMICIDE: ANY_HOMICIDE})
-_LINE_AS_JSON = "to_json(named_struct('linha', line)) AS dados_brutos"
-
-
-def _count(digits: str) -> str:
-    """The value of a leading run of digits, if it is below one billion."""
-    return integer_in(digits, r"\A0*([0-9]{1,9})(?![0-9])")
-
-
-def _front_page_lines(documents: DataFrame) -> DataFrame:
-    """The data lines of pages 1 and 2, with ``name``, ``figures`` and the ``section`` that they stand in.
-
-    Page 2 is all violent deaths. On page 1 a line that mentions theft or robbery is a ``heading``, which holds until
-    the next. A bulletin comes from one input row, so its window is bounded.
-    """
-    heading = classify({name: f"page_no = 1 AND contains(lower(line), '{name}')" for name in (THEFT, ROBBERY)})
-    so_far = "OVER (PARTITION BY fetch_id ORDER BY page_no, line_no ROWS UNBOUNDED PRECEDING)"
-    return (
-        scanned_lines(documents, last=2)
-        .selectExpr("*", f"{heading} AS heading")
-        .selectExpr("*", f"if(page_no = 2, '{DEATHS}', last(heading, true) {so_far}) AS section")
-        .where(matches("line", _NAME_AND_NUMBERS))
-        .selectExpr(
-            "*",
-            f"{trim(extract('line', _NAME_AND_NUMBERS, 1))} AS name",
-            f"{extract('line', _NAME_AND_NUMBERS, 2)} AS figures",
-        )
-    )
+_TYPE_BY_TABLE = {ROBBERY: "Roubo", THEFT: "Furto", DEATHS: ANY_DEATH, HOMICIDE: ANY_HOMICIDE}
 
 
 def section_rows(documents: DataFrame) -> DataFrame:
     """The first number of each data line under a heading. On page 2 a line may name a type of death, not a place."""
-    is_summary = f"{one_of('upper(name)', SUMMARY_NAMES)} OR (page_no = 2 AND upper(name) = 'CVLI')"
-    is_type = f"page_no = 2 AND {contains_any('upper(name)', DEATH_TYPE_STEMS)}"
+    name, about_deaths = F.col("name"), F.col("page_no") == 2
+    is_summary = F.upper(name).isin(*SUMMARY_NAMES) | (about_deaths & (F.upper(name) == "CVLI"))
+    is_type = about_deaths & is_death_type(name)
     lines = _front_page_lines(documents).withColumnRenamed("section", "tabela")
     figures = evaluate_once(
-        lines.where("heading IS NULL AND tabela IS NOT NULL"),
-        municipio=f"if({is_type}, NULL, name)",
-        tipo=f"if({is_type}, name, {_TYPE_OF_TABLE})",
-        quantidade=f"if({is_summary}, NULL, {_count('figures')})",
-    )
-    return figures.where("quantidade > 0").selectExpr("*", _LINE_AS_JSON)
-
-
-def _yearly_lines(lines: DataFrame, table: str) -> DataFrame:
-    numbers = f"slice({extract_all('figures', '[0-9]++', 0)}, 1, {YEAR_COLUMNS})"
-    origin = ["fetch_id", "portal", "url", "fetched_at", "page_no", "line_no", "line"]
-    return evaluate_once(lines, numbers=numbers).selectExpr(
-        *origin, "ano AS last_year", "mes", f"{table} AS tabela", "name AS municipio", "numbers"
+        lines.where(F.isnotnull("tabela") & (about_deaths | _heading(F.col("line")).isNull())),
+        municipio=F.when(~is_type, name),
+        tipo=F.when(is_type, name).otherwise(decode("tabela", _TYPE_BY_TABLE)),
+        quantidade=F.when(~is_summary, _count("figures")),
     )
+    return figures.where("quantidade > 0").withColumn("dados_brutos", _line_as_json())
 
 
 def front_page_years(documents: DataFrame) -> DataFrame:
     """The lines of pages 1 and 2 with their yearly columns, for ``spread_years``. Page 1 starts with robberies."""
-    return _yearly_lines(_front_page_lines(documents), f"coalesce(section, '{ROBBERY}')")
+    return _yearly_lines(_front_page_lines(documents), F.coalesce("section", F.lit(ROBBERY)))
 
 
 def homicide_page_years(documents: DataFrame) -> DataFrame:
     """The lines of pages 4 to 11 that have all yearly columns once misread zeros are repaired, for ``spread_years``."""
-    lines = scanned_lines(documents, first=4, last=11).selectExpr(
-        "*",
-        f"{trim(extract('line', _NAME_AND_MISREAD_NUMBERS, 1))} AS name",
-        f"{substitute(extract('line', _NAME_AND_MISREAD_NUMBERS, 2), _MISREAD_ZERO, '0')} AS figures",
-    )
-    return _yearly_lines(lines, f"'{HOMICIDE}'").where(f"size(numbers) = {YEAR_COLUMNS}")
+    lines = _data_lines(scanned_lines(documents, first=4, last=11), _NAME_AND_MISREAD_NUMBERS)
+    repaired = lines.withColumn("figures", F.regexp_replace("figures", _MISREAD_ZERO, "0"))
+    return _yearly_lines(repaired, F.lit(HOMICIDE)).where(F.size("numbers") == YEAR_COLUMNS)
 
 
 def spread_years(lines: DataFrame, gazetteer: Gazetteer) -> DataFrame:
@@ -100,8 +65,55 @@ def spread_years(lines: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
     Homicide counts are all kept, zeros too. Elsewhere a zero is no record and a huge number is a misreading.
     """
-    columns = unnest(gazetteer.municipal(lines).selectExpr("*", _LINE_AS_JSON), "numbers", "digits", "column_no")
-    years = evaluate_once(columns, quantidade=_count("digits")).selectExpr(
-        "*", f"last_year - {YEAR_COLUMNS} + column_no AS ano", f"{_TYPE_OF_TABLE} AS tipo"
+    quantity = F.col("quantidade")
+    is_record = quantity.between(1, LARGEST_YEARLY_COUNT) | ((F.col("tabela") == HOMICIDE) & (quantity >= 0))
+    described = gazetteer.municipal(lines).withColumns(
+        {"tipo": decode("tabela", _TYPE_BY_TABLE), "dados_brutos": _line_as_json()}
+    )
+    return (
+        unnest(described, "numbers", "quantidade", "column_no")
+        .where(is_record)
+        .withColumn("ano", F.col("last_year") - YEAR_COLUMNS + F.col("column_no"))
     )
-    return years.where(f"if(tabela = '{HOMICIDE}', quantidade >= 0, quantidade BETWEEN 1 AND {LARGEST_YEARLY_COUNT})")
+
+
+def _heading(line: Column) -> Column:
+    """The table that a line on page 1 starts a section of, if it does."""
+    return classify({table: F.lower(line).contains(table) for table in (THEFT, ROBBERY)})
+
+
+def _front_page_lines(documents: DataFrame) -> DataFrame:
+    """The data lines of pages 1 and 2, with the ``section`` that they stand in.
+
+    Page 2 is all violent deaths. On page 1 a heading holds until the next. It is carried forward while the page
+    is still one row, so no line is shuffled.
+    """
+    lines = F.split("ocr_text", "\n")
+    all_deaths = F.array_repeat(F.lit(DEATHS), F.size(lines))
+    sections = F.when(F.col("page_no") == 2, all_deaths).otherwise(fill_forward(F.transform(lines, _heading)))
+    entries = F.arrays_zip(lines.alias("raw_line"), sections.alias("section"))
+    placed = unnest(pages(documents, "ocr_text", last=2), entries, "entry", "line_no")
+    return _data_lines(placed.select("*", "entry.section", trim("entry.raw_line").alias("line")), _NAME_AND_NUMBERS)
+
+
+def _data_lines(lines: DataFrame, pattern: str) -> DataFrame:
+    """The lines that match ``pattern``, with its two groups as ``name`` and ``figures``."""
+    name, figures = (F.regexp_extract("line", pattern, group) for group in (1, 2))
+    return evaluate_once(lines, name=trim(name), figures=figures).where("figures <> ''")
+
+
+def _yearly_lines(lines: DataFrame, table: Column) -> DataFrame:
+    numbers = F.transform(F.slice(extract_all("figures", "[0-9]++", 0), 1, YEAR_COLUMNS), _count)
+    origin = ["fetch_id", "portal", "url", "fetched_at", "page_no", "line_no", "line"]
+    return evaluate_once(lines, tabela=table, numbers=numbers).selectExpr(
+        *origin, "ano AS last_year", "mes", "tabela", "name AS municipio", "numbers"
+    )
+
+
+def _count(digits: Column | str) -> Column:
+    """The value of a leading run of digits, if it is below one billion."""
+    return integer_in(digits, r"\A0*([0-9]{1,9})(?![0-9])")
+
+
+def _line_as_json() -> Column:
+    return F.to_json(F.struct(F.col("line").alias("linha")))

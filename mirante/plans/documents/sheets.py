@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mirante.functions.columns import starting_at
 from mirante.functions.csv import csv_cells, csv_records
-from mirante.functions.dates import as_utc, month_number
+from mirante.functions.dates import month_number
 from mirante.functions.numbers import integer_in
-from mirante.functions.periods import file_name, half_year, month_mentioned, sheet_year
-from mirante.functions.sql import evaluate_once, literal, one_of
+from mirante.functions.periods import half_year, month_mentioned, sheet_year
 from mirante.functions.text import trim
+from mirante.operators.rows import evaluate_once, unnest
 from mirante.plans.crime.tables import DOMESTIC
-from mirante.plans.documents.bulletins import unnest
-from mirante.sources.schemas import DOWNLOADS
-from mirante.sources.tables import conform
+from mirante.sources.saved import read_saved_downloads
 
 DEFAULT_YEAR = 2025
 
@@ -24,51 +24,41 @@ _FIRST_MONTH_COLUMN = 3
 
 def sheets(downloads: DataFrame) -> DataFrame:
     """All spreadsheet downloads, failed ones too, with the ``ano`` and ``semestre`` that their link names."""
-    return downloads.where("kind = 'sheet'").selectExpr(
-        "*",
-        f"coalesce({sheet_year('url', 'link_text')}, {DEFAULT_YEAR}) AS ano",
-        f"{half_year('link_text')} AS semestre",
-        "cast(NULL AS int) AS mes",
+    return downloads.where("kind = 'sheet'").withColumns(
+        {
+            "ano": F.coalesce(sheet_year("url", "link_text"), F.lit(DEFAULT_YEAR)),
+            "semestre": half_year("link_text"),
+            "mes": F.lit(None).cast("int"),
+        }
     )
 
 
 def violence_rows(documents: DataFrame) -> DataFrame:
     """One row per positive count. A column's month is named in the second row or, failing that, in its header."""
-    header, subheader = (f"coalesce(get(sheet_rows, {index}), array())" for index in (0, 1))
-    month = f"coalesce({month_number(trim('subtitle'))}, {month_mentioned('title')})"
-    arrived = documents.where("http_status = 200").drop("mes")
-    dated = arrived.selectExpr("*", f"zip_with({header}, {subheader}, (title, subtitle) -> {month}) AS months")
+
+    def month_of_column(title: Column, subtitle: Column) -> Column:
+        return F.coalesce(month_number(trim(subtitle)), month_mentioned(title))
+
+    header, subheader = (F.coalesce(F.get("sheet_rows", index), F.array()) for index in (0, 1))
+    dated = documents.where("http_status = 200").withColumn("months", F.zip_with(header, subheader, month_of_column))
     rows = (
-        unnest(dated, "slice(sheet_rows, 2, size(sheet_rows))", "cells", "row_no", first=2)
-        .selectExpr("*", f"{trim('get(cells, 0)')} AS municipio", f"{trim('get(cells, 1)')} AS tipo")
-        .where(f"NOT {one_of('lower(municipio)', _BLANKS)}")
+        unnest(dated, starting_at("sheet_rows", 2), "cells", "row_no", first=2)
+        .withColumns({"municipio": trim(F.get("cells", 0)), "tipo": trim(F.get("cells", 1))})
+        .where(~F.lower("municipio").isin(*_BLANKS))
     )
-    counts = unnest(rows, f"slice(cells, {_FIRST_MONTH_COLUMN}, size(cells))", "cell", "col_no", _FIRST_MONTH_COLUMN)
-    whole_part = integer_in(trim("cell"), r"\A([0-9]{1,9})(?:\.[0-9]+)?\z")
-    raw_values = "to_json(struct(municipio, tipo, mes, cell AS valor))"
+    counts = unnest(rows, starting_at("cells", _FIRST_MONTH_COLUMN), "valor", "col_no", _FIRST_MONTH_COLUMN)
+    whole_part = integer_in(trim("valor"), r"\A([0-9]{1,9})(?:\.[0-9]+)?\z")
     return (
-        evaluate_once(counts, mes="try_element_at(months, col_no)", quantidade=whole_part)
+        evaluate_once(counts, quantidade=whole_part)
         .where("quantidade > 0")
-        .selectExpr("*", f"'{DOMESTIC}' AS tabela", f"{raw_values} AS dados_brutos")
+        .withColumns({"tabela": F.lit(DOMESTIC), "mes": F.try_element_at("months", "col_no")})
+        .withColumn("dados_brutos", F.to_json(F.struct("municipio", "tipo", "mes", "valor")))
     )
 
 
 def read_csv_sheets(
     spark: SparkSession, path: str, portal: str, title: str | None = None, separator: str = ","
 ) -> DataFrame:
-    """UTF-8 CSV files as spreadsheet downloads. The period is read from ``title``, else from each file's name.
-
-    A file's ``fetch_id`` follows from its path and content, so an unchanged file is recognised when it comes again.
-    """
-    records = csv_records("make_valid_utf8(cast(content AS string))", separator)
-    files = spark.read.load(path, format="binaryFile").selectExpr(
-        "xxhash64(path, content) AS fetch_id",
-        f"{literal(portal)} AS portal",
-        "'sheet' AS kind",
-        "path AS url",
-        f"coalesce({literal(title)}, {file_name('path')}) AS link_text",
-        f"{as_utc('modificationTime')} AS fetched_at",
-        "200 AS http_status",
-        f"transform({records}, record -> {csv_cells('record', separator)}) AS sheet_rows",
-    )
-    return conform(files, DOWNLOADS, fill_missing=True)
+    """UTF-8 CSV files as spreadsheet downloads. The period is read from ``title``, else from each file's name."""
+    cells = F.transform(csv_records("body", separator), lambda record: csv_cells(record, separator))
+    return read_saved_downloads(spark, path, portal, "sheet", title).withColumn("sheet_rows", cells)

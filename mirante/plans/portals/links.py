@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirante.functions import html
 from mirante.functions.bodies import unescape_attribute, unescape_text
 from mirante.functions.dates import MONTH_NAMES, first_year
 from mirante.functions.periods import bulletin_year, half_year, sheet_year
-from mirante.functions.sql import evaluate_once, literal, named
 from mirante.functions.text import SPACE, contains_any, extract_all, trim
+from mirante.operators.rows import evaluate_once, unnest
 
 # Words that mark a link or an address as worth following.
 BULLETIN_WORDS = ("boletim", "mensal", "indicador", *MONTH_NAMES)
@@ -23,78 +23,93 @@ ENDPOINT_WORDS = ("api", "dados", "data", "ocorrencia", "estatistica")
 # The endpoints to try on a page whose scripts name none.
 FALLBACK_ENDPOINTS = ("api/dados", "api/estatisticas", "api/ocorrencias", "dados.json", "/api/seguranca/dados")
 
+# The ways in which a script requests an address, and that address in its quotes.
 _REQUEST = rf"""(?:fetch\(|axios\.get\(|(?:url:|\.open\((?:'GET'|"GET"),){SPACE}*+)('[^']++'|"[^"]++")"""
-_ON_PORTAL = "concat('https://', portal, href)"
-_ABSOLUTE = f"if(startswith(href, '/'), {_ON_PORTAL}, href)"
 
 
 def _pages(downloads: DataFrame) -> DataFrame:
     return downloads.where("kind = 'page' AND http_status = 200 AND body IS NOT NULL")
 
 
+def _on_portal(path: Column) -> Column:
+    return F.concat(F.lit("https://"), "portal", path)
+
+
+def _absolute(href: Column) -> Column:
+    return F.when(href.startswith("/"), _on_portal(href)).otherwise(href)
+
+
 def page_links(downloads: DataFrame) -> DataFrame:
     """Every link of the downloaded pages, numbered in document order, with its text."""
-    found = _pages(downloads).selectExpr("fetch_id", "portal", f"posexplode({html.anchors('body')}) AS (place, anchor)")
-    decoded = found.withColumns(
-        {
-            "address": unescape_attribute(F.expr(html.href_of("anchor"))),
-            "text": unescape_text(F.expr(html.text_of("anchor"))),
-        }
-    )
-    return evaluate_once(decoded, href="address", anchor_text=trim("text")).selectExpr(
-        "fetch_id", "portal", "place + 1 AS link_no", "href", "anchor_text"
+    anchors = unnest(_pages(downloads), html.anchors("body"), "anchor", "link_no")
+    decoded = anchors.withColumns(
+        {"address": unescape_attribute(html.href_of("anchor")), "text": unescape_text(html.text_of("anchor"))}
     )
+    links = evaluate_once(decoded, href=F.col("address"), anchor_text=trim("text"))
+    return links.select("fetch_id", "portal", "link_no", "href", "anchor_text")
 
 
 def _to_files(links: DataFrame, extensions: Sequence[str], words: Sequence[str]) -> DataFrame:
-    mentioned = f"{contains_any('lower(href)', words)} OR {contains_any('lower(anchor_text)', words)}"
-    return links.where(contains_any("lower(href)", extensions)).where(mentioned)
+    href, text = F.lower("href"), F.lower("anchor_text")
+    return links.where(contains_any(href, extensions) & (contains_any(href, words) | contains_any(text, words)))
 
 
-def _distinct_bulletins(links: DataFrame, words: Sequence[str], year: str, address: str) -> DataFrame:
-    dated = _to_files(links, [".pdf"], words).selectExpr("*", f"{year} AS ano", f"{address} AS bulletin_url")
-    return dated.where("ano IS NOT NULL").groupBy("fetch_id", "ano", "bulletin_url").agg(*named(link_no="min(link_no)"))
+def _distinct_bulletins(links: DataFrame, words: Sequence[str], year: Column, address: Column) -> DataFrame:
+    return (
+        _to_files(links, [".pdf"], words)
+        .withColumns({"ano": year, "bulletin_url": address})
+        .where("ano IS NOT NULL")
+        .groupBy("fetch_id", "ano", "bulletin_url")
+        .agg(F.min("link_no").alias("link_no"))
+    )
 
 
 def bulletin_links(links: DataFrame) -> DataFrame:
     """The monthly bulletins that each page links to, once each, with their year."""
-    return _distinct_bulletins(links, BULLETIN_WORDS, bulletin_year("href", "anchor_text"), _ABSOLUTE)
+    return _distinct_bulletins(links, BULLETIN_WORDS, bulletin_year("href", "anchor_text"), _absolute(F.col("href")))
 
 
 def bulletin_queue(links: DataFrame, limit: int | None = None) -> DataFrame:
-    """Each page's bulletins in scanning order, newest year first. Here a year in a folder name counts too."""
-    year = f"coalesce({first_year('href')}, {first_year('anchor_text')})"
-    bulletins = _distinct_bulletins(links, SCAN_WORDS, year, f"if(startswith(href, 'http'), href, {_ON_PORTAL})")
-    place = "row_number() OVER (PARTITION BY fetch_id ORDER BY ano DESC, link_no)"
-    queued = bulletins.selectExpr("fetch_id", f"{place} AS queue_no", "ano", "bulletin_url")
-    return queued.withColumn("within_limit", F.lit(True) if limit is None else F.col("queue_no") <= limit)
+    """Each page's bulletins in scanning order, newest year first. Here a year in a folder name counts too.
+
+    The links of a page come from one input row, which bounds its window.
+    """
+    href = F.col("href")
+    year = F.coalesce(first_year(href), first_year("anchor_text"))
+    address = F.when(href.startswith("http"), href).otherwise(_on_portal(href))
+    place = F.row_number().over(Window.partitionBy("fetch_id").orderBy(F.desc("ano"), "link_no"))
+    return (
+        _distinct_bulletins(links, SCAN_WORDS, year, address)
+        .select("fetch_id", place.alias("queue_no"), "ano", "bulletin_url")
+        .withColumn("within_limit", F.lit(True) if limit is None else F.col("queue_no") <= limit)
+    )
 
 
 def sheet_links(links: DataFrame) -> DataFrame:
     """The links to domestic-violence spreadsheets, with the year and half-year that they name."""
-    return _to_files(links, [".xls", ".csv"], SHEET_WORDS).selectExpr(
+    return _to_files(links, [".xls", ".csv"], SHEET_WORDS).select(
         "fetch_id",
         "link_no",
-        f"{_ABSOLUTE} AS sheet_url",
+        _absolute(F.col("href")).alias("sheet_url"),
         "anchor_text",
-        f"{sheet_year('href', 'anchor_text')} AS ano",
-        f"{half_year('anchor_text')} AS semestre",
+        sheet_year("href", "anchor_text").alias("ano"),
+        half_year("anchor_text").alias("semestre"),
     )
 
 
 def api_endpoints(downloads: DataFrame) -> DataFrame:
     """The data endpoints that each page's scripts request, or the usual ones if they request none."""
-    quoted = f"flatten(transform({html.scripts('body')}, script -> {extract_all('script', _REQUEST)}))"
-    requested = f"transform({quoted}, text -> substr(text, 2, length(text) - 2))"
-    pages = evaluate_once(
-        _pages(downloads), found=f"filter({requested}, path -> {contains_any('lower(path)', ENDPOINT_WORDS)})"
-    )
-    paths = f"if(size(found) = 0, {literal(FALLBACK_ENDPOINTS)}, found)"
-    resolved = """CASE WHEN startswith(path, '/') THEN concat('https://', portal, path)
-                       WHEN startswith(path, 'http') THEN path
-                       ELSE concat(trim(TRAILING '/' FROM url), '/', path) END"""
-    return pages.selectExpr(
-        "fetch_id",
-        f"explode(array_distinct(transform({paths}, path -> {resolved}))) AS endpoint",
-        "size(found) = 0 AS is_fallback",
+
+    def resolved(path: Column) -> Column:
+        under_page = F.concat(F.rtrim("url", F.lit("/")), F.lit("/"), path)
+        return F.when(path.startswith("/"), _on_portal(path)).when(path.startswith("http"), path).otherwise(under_page)
+
+    quoted = F.flatten(F.transform(html.scripts("body"), lambda script: extract_all(script, _REQUEST)))
+    requested = F.transform(quoted, lambda text: F.substring(text, 2, F.length(text) - 2))
+    found = F.filter(requested, lambda path: contains_any(F.lower(path), ENDPOINT_WORDS))
+    is_fallback = F.size("found") == 0
+    paths = F.when(is_fallback, F.lit(list(FALLBACK_ENDPOINTS))).otherwise(F.col("found"))
+    endpoints = F.array_distinct(F.transform(paths, resolved))
+    return evaluate_once(_pages(downloads), found=found).select(
+        "fetch_id", F.explode(endpoints).alias("endpoint"), is_fallback.alias("is_fallback")
     )

@@ -6,9 +6,11 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import named
+from mirante.functions.columns import classify
+from mirante.operators.lookup import look_up
 from mirante.plans.portals.records import HOLDS_RECORDS, NUMBER_FIELDS, TEXT_FIELDS, extract_records, normalise
 from mirante.session import concurrently, materialize
 from mirante.sources.exports import dated_path, write_csv, write_json
@@ -53,12 +55,12 @@ def load_records(store: Store, downloads: DataFrame, export_folder: str) -> Reco
     tables are published, so a stop in between repeats an export and never loses one.
     """
     loaded = store.read(LOADED_DOWNLOADS)
-    found = extract_records(spread(downloads, "fetch_id").join(loaded, "fetch_id", "left_anti"))
-    found = materialize(normalise(found).withColumnRenamed("fetched_at", "data_coleta").drop("fields"))
-    sources = found.select(*LOADED_DOWNLOADS.schema).distinct()
-    served_by_api = sources.unionByName(loaded).where("kind = 'api'").select("run_id").distinct()
-    from_pages = found.where("kind = 'page'").join(served_by_api, "run_id", "left_anti")
-    taken = materialize(found.where("kind = 'api'").unionByName(from_pages).select(*_RECORD, "accepted"))
+    pending = spread(downloads, "fetch_id").join(loaded, "fetch_id", "left_anti")
+    from_apis = _standard_records(pending.where("kind = 'api'"))
+    served_by_api = from_apis.select("run_id").union(loaded.where("kind = 'api'").select("run_id")).distinct()
+    from_pages = _standard_records(look_up(pending.where("kind = 'page'"), served_by_api, "run_id", "left_anti"))
+    found = from_apis.unionByName(from_pages)
+    sources, taken = found.select(*LOADED_DOWNLOADS.schema).distinct(), found.drop("kind")
     if taken.isEmpty():
         log.warning("No new records were extracted")
         return RecordLoad()
@@ -72,33 +74,52 @@ def load_records(store: Store, downloads: DataFrame, export_folder: str) -> Reco
     return RecordLoad(written[RECORDS], written[REJECTED_RECORDS], (as_csv, as_json))
 
 
+def _standard_records(downloads: DataFrame) -> DataFrame:
+    records = normalise(extract_records(downloads)).withColumnRenamed("fetched_at", "data_coleta")
+    return materialize(records.select(*_RECORD, "accepted", "kind"))
+
+
+def record_totals(records: DataFrame) -> DataFrame:
+    """The cases and stored records of each municipality and of each type of occurrence, from one scan."""
+    return (
+        records.unpivot("quantidade", ["municipio", "tipo_ocorrencia"], "grouped_by", "group_value")
+        .groupBy("grouped_by", "group_value")
+        .agg(F.sum("quantidade").alias("total"), F.count("*").alias("records"))
+    )
+
+
 def run_metrics(downloads: DataFrame) -> DataFrame:
     """For every run: where its records came from, how many were stored and rejected, its failed fetches and status."""
     records = normalise(extract_records(spread(downloads, "fetch_id")))
     verdicts = records.selectExpr("run_id", "kind AS source", "accepted")
     fetches = downloads.selectExpr("run_id", f"{HOLDS_RECORDS} AND http_status IS DISTINCT FROM 200 AS failed")
-
-    def of_source(condition: str) -> str:
-        api, pages = (f"count_if(source = '{kind}' AND {condition})" for kind in ("api", "page"))
-        return f"if(bool_or(source = 'api'), {api}, {pages})"
-
-    figures = named(
-        source_kind="CASE WHEN bool_or(source = 'api') THEN 'api' WHEN bool_or(source = 'page') THEN 'page' END",
-        extracted=of_source("true"),
-        stored=of_source("accepted"),
-        rejected=of_source("NOT accepted"),
-        failed_fetches="count_if(failed)",
-        status="if(count(source) > 0, 'success', 'no_data')",
+    from_api, from_page, accepted = F.col("source") == "api", F.col("source") == "page", F.col("accepted")
+
+    def count_taken(condition: Column) -> Column:
+        of_apis, of_pages = F.count_if(from_api & condition), F.count_if(from_page & condition)
+        return F.when(F.bool_or(from_api), of_apis).otherwise(of_pages)
+
+    return (
+        verdicts.unionByName(fetches, allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(
+            classify({"api": F.bool_or(from_api), "page": F.bool_or(from_page)}).alias("source_kind"),
+            count_taken(accepted.isNotNull()).alias("extracted"),
+            count_taken(accepted).alias("stored"),
+            count_taken(~accepted).alias("rejected"),
+            F.count_if("failed").alias("failed_fetches"),
+            F.when(F.count("source") > 0, "success").otherwise("no_data").alias("status"),
+        )
     )
-    return verdicts.unionByName(fetches, allowMissingColumns=True).groupBy("run_id").agg(*figures)
 
 
 def validate_runs(metrics: DataFrame) -> None:
     """Warn about runs without data; raise if a run has no figures, another status, or success without records."""
-    sound = "extracted IS NOT NULL AND (status = 'no_data' OR (status = 'success' AND extracted > 0))"
-    empty, broken, example = metrics.selectExpr(
-        "count_if(status = 'no_data')", f"count_if(({sound}) IS NOT TRUE)", f"min(if({sound}, NULL, run_id))"
-    ).first()
+    status, extracted = F.col("status"), F.col("extracted")
+    is_sound = extracted.isNotNull() & ((status == "no_data") | ((status == "success") & (extracted > 0)))
+    broken_run = F.when(is_sound, None).otherwise(F.col("run_id"))
+    tally = metrics.agg(F.count_if(status == "no_data"), F.count(broken_run), F.min(broken_run))
+    empty, broken, example = tally.first()
     if broken:
         raise ExtractionError(f"{broken} runs failed, the first being run {example}")
     if empty:

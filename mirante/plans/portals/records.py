@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.bodies import records_in
+from mirante.functions.columns import decode, first_of
 from mirante.functions.numbers import integer_in
-from mirante.functions.sql import decode, evaluate_once, let
 from mirante.functions.text import trim
+from mirante.operators.rows import evaluate_once, unnest
 
 UNSPECIFIED = "Não especificado"
 
@@ -29,18 +30,20 @@ RECORD_KEY = ["fetch_id", "table_no", "row_no"]
 HOLDS_RECORDS = "kind IN ('api', 'page')"
 HAS_TABLE = "body RLIKE '(?i)<table'"
 
+_STANDARD_NAMES = {alias: name for name, aliases in FIELD_ALIASES.items() for alias in aliases}
+
 
 def extract_records(downloads: DataFrame) -> DataFrame:
     """One row per record, with its ``fields`` as (name, value) pairs in written order; JSON has ``table_no`` 0."""
     bodies = downloads.where(f"{HOLDS_RECORDS} AND http_status = 200 AND (kind = 'api' OR {HAS_TABLE})")
-    records = F.inline(records_in("body", F.expr("kind = 'api'")))
+    records = F.inline(records_in("body", F.col("kind") == "api"))
     return bodies.select("fetch_id", "run_id", "portal", "kind", "fetched_at", records)
 
 
 def field_rows(records: DataFrame) -> DataFrame:
     """One row per field of each record."""
-    return records.selectExpr(*RECORD_KEY, "posexplode(fields) AS (place, field)").selectExpr(
-        *RECORD_KEY, "place + 1 AS field_no", "field.name AS field_name", "field.value AS field_value"
+    return unnest(records, "fields", "field", "field_no").selectExpr(
+        *RECORD_KEY, "field_no", "field.name AS field_name", "field.value AS field_value"
     )
 
 
@@ -50,47 +53,63 @@ def normalise(records: DataFrame) -> DataFrame:
     Where several fields map to one name the last stands. A record without a quantity takes its first other number,
     else 1. It is accepted unless it has a quantity, year or month that is not a number.
     """
-    standard_name = decode("field.name", {alias: name for name, aliases in FIELD_ALIASES.items() for alias in aliases})
-    renamed = f"transform(fields, field -> struct(coalesce({standard_name}, field.name) AS name, field.value AS value))"
-    given = evaluate_once(records, given=f"map_from_entries({_last_of_each_name(renamed)})")
-
-    def value(name: str) -> str:
-        return f"try_element_at(given, '{name}')"
-
-    def number(name: str, if_absent: str) -> str:
-        return f"if(map_contains_key(given, '{name}'), {_number(value(name))}, {if_absent})"
-
-    others = "map_values(map_filter(given, (name, text) -> name NOT IN ('ano', 'mes')))"
-    first_number = f"get(array_compact(transform({others}, text -> {_number('text')})), 0)"
+    names = F.transform("fields.name", lambda name: F.coalesce(decode(name, _STANDARD_NAMES), name))
+    named = evaluate_once(records, names_last_first=F.reverse(names))
     typed = evaluate_once(
-        given,
-        quantidade=number("quantidade", if_absent=f"coalesce({first_number}, 1)"),
-        ano=number("ano", if_absent="year(fetched_at)"),
-        month=_number(value("mes")),
+        named,
+        quantidade=_number_field("quantidade", if_absent=F.coalesce(_first_other_number(), F.lit(1))),
+        ano=_number_field("ano", if_absent=F.year("fetched_at")),
+        month=_number(_field("mes")),
     )
-    month_is_usable = f"month IS NOT NULL OR coalesce({value('mes')}, '') = ''"
-    return typed.selectExpr(
+    month_is_usable = F.isnotnull("month") | (F.coalesce(_field("mes"), F.lit("")) == "")
+    return typed.select(
         *records.columns,
-        *(f"coalesce({value(name)}, '{UNSPECIFIED}') AS {name}" for name in TEXT_FIELDS),
+        *(F.coalesce(_field(name), F.lit(UNSPECIFIED)).alias(name) for name in TEXT_FIELDS),
         "quantidade",
         "ano",
-        "nullif(month, 0) AS mes",
-        f"{_as_json('fields')} AS dados_brutos",
-        f"quantidade IS NOT NULL AND ano IS NOT NULL AND ({month_is_usable}) AS accepted",
+        F.nullifzero("month").alias("mes"),
+        _as_json(F.col("fields")).alias("dados_brutos"),
+        (F.isnotnull("quantidade") & F.isnotnull("ano") & month_is_usable).alias("accepted"),
     )
 
 
-def _number(text: str) -> str:
+def _place_of_last(name: Column | str) -> Column:
+    """The index in ``fields`` of the last field that goes by ``name``; past the end if none does."""
+    return F.size("fields") - F.array_position("names_last_first", name).cast("int")
+
+
+def _field(name: str) -> Column:
+    return F.get("fields", _place_of_last(name))["value"]
+
+
+def _number(text: Column) -> Column:
     return integer_in(trim(text), r"\A([+-]?[0-9]{1,9})(?:\.[0-9]+)?\z")
 
 
-def _last_of_each_name(fields: str) -> str:
-    is_last = "array_position(reverse(all_fields.name), field.name) = size(all_fields) - place"
-    return let("all_fields", fields, f"filter(all_fields, (field, place) -> {is_last})")
+def _number_field(name: str, if_absent: Column) -> Column:
+    return F.when(F.array_contains("names_last_first", name), _number(_field(name))).otherwise(if_absent)
+
+
+def _first_other_number() -> Column:
+    """The first number among the fields that stand, other than year and month."""
+
+    def candidate(field: Column, place: Column) -> Column:
+        name = F.element_at("names_last_first", -1 - place)
+        return F.when(~name.isin("ano", "mes") & (_place_of_last(name) == place), _number(field["value"]))
 
+    return first_of(F.array_compact(F.transform("fields", candidate)))
 
-def _as_json(fields: str) -> str:
+
+def _as_json(fields: Column) -> Column:
     """Fields as one JSON object; a name that comes again is followed by its position, so that no value is lost."""
-    name = f"if(array_position({fields}.name, field.name) = place + 1, field.name, concat(field.name, '.', place + 1))"
-    member = let("pair", f"to_json(map({name}, field.value))", "substr(pair, 2, length(pair) - 2)")
-    return f"concat('{{', array_join(transform({fields}, (field, place) -> {member}), ','), '}}')"
+    names = fields["name"]
+
+    def member(field: Column, place: Column) -> Column:
+        is_first = F.array_position(names, field["name"]) == place + 1
+        name = F.when(is_first, field["name"]).otherwise(F.concat_ws(".", field["name"], place + 1))
+        return F.regexp_extract(F.to_json(F.create_map(name, field["value"])), r"(?s)\A\{(.*)\}\z", 1)
+
+    # A map refuses repeated keys, so only a record with distinct names can be written in one piece.
+    member_by_member = F.concat(F.lit("{"), F.array_join(F.transform(fields, member), ","), F.lit("}"))
+    has_distinct_names = F.size(F.array_distinct(names)) == F.size(fields)
+    return F.when(has_distinct_names, F.to_json(F.map_from_entries(fields))).otherwise(member_by_member)

@@ -12,7 +12,8 @@ FROM (SELECT *, if(json_valid(msg_value), msg_value, NULL) AS document FROM safe
 def latest_per_id(consumed: str = "true") -> str:
     """The last valid message of each target and id among those that meet ``consumed``."""
     return f"""
-    SELECT CASE granularidade WHEN 'municipio' THEN 'municipio' WHEN 'estado' THEN 'estado' ELSE 'geral' END AS target, *
+    SELECT CASE granularidade WHEN 'municipio' THEN 'municipio' WHEN 'estado' THEN 'estado' ELSE 'geral' END AS target,
+           *
     FROM ({DECODED_MESSAGES}) WHERE id IS NOT NULL AND {consumed}
     QUALIFY row_number() OVER (PARTITION BY target, id ORDER BY msg_offset DESC) = 1
     """

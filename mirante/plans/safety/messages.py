@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mirante.functions.columns import classify
 from mirante.functions.json import json_object, numbers_as_written
-from mirante.functions.sql import classify, evaluate_once, listed
 from mirante.operators.keyed import first_per_key
+from mirante.operators.rows import evaluate_once, union_all
+from mirante.sources.schemas import ddl
 from mirante.sources.store import Store, Table
 
 MUNICIPAL_FIELDS = ("codigo_municipio", "municipio", "regiao")
@@ -38,17 +41,17 @@ CONTENT_FIELDS = ("dataset_id", "resource_id", "granularidade", *RECORD_FIELDS)
 FIELDS = ("id", *CONTENT_FIELDS, "data_extracao")
 MESSAGE_SCHEMA = dict.fromkeys(FIELDS, "string")
 
-CONTENT_ID = f"sha2(to_json(array({listed(CONTENT_FIELDS)})), 256)"
-"""Equal for two messages exactly when all their content fields are; null and '' differ."""
-
 ACCEPTED, MALFORMED, MISSING_ID = "accepted", "malformed", "missing_id"
 
 
 def _routed_table(target: str, without: tuple[str, ...]) -> Table:
     """A table keyed by id. It also keeps each row's offset, which lets the latest message win in any order."""
     fields = {name: kind for name, kind in MESSAGE_SCHEMA.items() if name not in without}
-    merge = partial(first_per_key, keys=["id"], order="msg_offset DESC")
-    return Table(f"ocorrencias_{target}", {**fields, "msg_offset": "bigint"}, merge=merge)
+    return Table(
+        f"ocorrencias_{target}",
+        {**fields, "msg_offset": "bigint"},
+        merge=lambda rows: first_per_key(rows, ["id"], [F.desc("msg_offset")]),
+    )
 
 
 ROUTED_TABLES = {
@@ -58,23 +61,40 @@ ROUTED_TABLES = {
 }
 
 
-def decode_messages(log: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
+def content_digest() -> Column:
+    """Equal for two messages exactly when all their content fields are; null and '' differ.
+
+    Select it after the fields, not before: otherwise the optimizer infers a constraint for every subset of them.
+    """
+    return F.sha2(F.to_json(F.array(*CONTENT_FIELDS)), 256)
+
+
+def decode_messages(log: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Add each message's ``fields``, which include the id, as written; and its ``verdict``."""
-    record = json_object(numbers_as_written("msg_value"), listed(f"{name} string" for name in fields))
+    record = json_object(numbers_as_written("msg_value"), ddl({name: MESSAGE_SCHEMA[name] for name in fields}))
     verdict = classify({MALFORMED: "record IS NULL", MISSING_ID: "record.id IS NULL"}, ACCEPTED)
-    return evaluate_once(log, record=record).selectExpr(
-        *log.columns, *(f"record.{name}" for name in fields), f"{verdict} AS verdict"
-    )
+    return evaluate_once(log, record=record).select(*log.columns, "record.*", verdict.alias("verdict"))
+
+
+def accepted(decoded: DataFrame) -> DataFrame:
+    """The messages that are JSON objects with an id."""
+    return decoded.where(F.col("verdict") == ACCEPTED).drop("verdict", "msg_value")
+
+
+def dropped(log: DataFrame) -> DataFrame:
+    """The messages that no consumer accepts, once each and as they were sent, with the ``verdict`` on them."""
+    return decode_messages(log, ["id"]).where(F.col("verdict") != ACCEPTED).drop("id").distinct()
 
 
 def route(decoded: DataFrame) -> DataFrame:
     """The latest accepted message of each id in each ``target`` table, which follows from its granularity."""
-    target = "if(granularidade IN ('municipio', 'estado'), granularidade, 'geral')"
-    accepted = decoded.where(f"verdict = '{ACCEPTED}'").selectExpr(f"{target} AS target", *FIELDS, "msg_offset")
-    return first_per_key(accepted, ["target", "id"], "msg_offset DESC")
+    granularity = F.col("granularidade")
+    target = F.when(granularity.isin("municipio", "estado"), granularity).otherwise("geral")
+    return first_per_key(accepted(decoded).withColumn("target", target), ["id", "target"], [F.desc("msg_offset")])
 
 
 def read_routed(store: Store) -> DataFrame:
     """The three routed tables together, led by ``target``; the fields that a table lacks are null."""
-    tables = (store.read(table).selectExpr(f"'{target}' AS target", "*") for target, table in ROUTED_TABLES.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    return union_all(
+        store.read(table).select(F.lit(target).alias("target"), "*") for target, table in ROUTED_TABLES.items()
+    )

@@ -6,15 +6,17 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mirante.functions.columns import classify, first_of, starting_at, with_value
 from mirante.functions.csv import csv_cells, csv_records
-from mirante.functions.dates import UTC_NOW
-from mirante.functions.json import json_object
-from mirante.functions.sql import classify, evaluate_once, let, listed, literal
+from mirante.functions.dates import iso_seconds, utc_now
+from mirante.functions.json import json_object, numbers_as_written
 from mirante.operators.keyed import first_per_key, latest_write_wins
 from mirante.operators.ranking import number_rows
-from mirante.plans.safety.messages import CONTENT_ID, FIELDS, MUNICIPAL_FIELDS, RECORD_FIELDS
+from mirante.operators.rows import evaluate_once, unnest
+from mirante.plans.safety.messages import FIELDS, MUNICIPAL_FIELDS, RECORD_FIELDS, content_digest
 from mirante.sources.schemas import MESSAGES
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import spread
@@ -48,7 +50,9 @@ BARREN_DOWNLOADS = Table(
 )
 
 # A message's offset is the number of its file followed by 32 bits for its row.
-_ROWS_PER_FILE = 2**32
+_ROW_BITS = 32
+
+_DOWNLOADED_CSV = "kind = 'csv' AND http_status = 200"
 
 
 @dataclass(frozen=True)
@@ -62,14 +66,18 @@ class Publication:
 def choose_resources(downloads: DataFrame) -> DataFrame:
     """Each catalog with the CSV resource to ingest, municipal data first, or with the ``problem`` that rules it out."""
 
-    def municipal(resource: str) -> str:
-        return f"contains(lower({resource}.name), 'municip')"
+    def is_municipal(resource: Column) -> Column:
+        return F.lower(resource["name"]).contains("municip")
 
     # Resources are decoded one by one, so that a malformed entry does not spoil the list.
-    catalog = json_object("body", "id string, resources array<string>")
-    resource = "from_json(entry, 'id string, name string, format string, url string')"
-    tables = f"filter(transform(catalog.resources, entry -> {resource}), resource -> upper(resource.format) = 'CSV')"
-    preferred = f"coalesce(get(filter(tables, resource -> {municipal('resource')}), 0), get(tables, 0))"
+    catalog = json_object(numbers_as_written("body"), "id string, resources array<string>")
+    resources = F.transform(
+        "catalog.resources", lambda entry: F.from_json(entry, "id string, name string, format string, url string")
+    )
+    chosen = with_value(
+        F.filter(resources, lambda resource: F.upper(resource["format"]) == "CSV"),
+        lambda tables: F.coalesce(first_of(F.filter(tables, is_municipal)), first_of(tables)),
+    )
     problem = classify(
         {
             "the catalog was not downloaded": "http_status IS DISTINCT FROM 200",
@@ -79,55 +87,57 @@ def choose_resources(downloads: DataFrame) -> DataFrame:
         }
     )
     catalogs = evaluate_once(downloads.where("kind = 'catalog'"), catalog=catalog)
-    return evaluate_once(catalogs, chosen=let("tables", tables, preferred)).selectExpr(
+    return evaluate_once(catalogs, chosen=chosen).select(
         "fetch_id",
         "run_id",
-        "coalesce(catalog.id, '') AS dataset_id",
-        "coalesce(chosen.id, '') AS resource_id",
-        "coalesce(chosen.name, '') AS resource_name",
-        "chosen.url AS resource_url",
-        f"if({municipal('chosen')}, 'municipio', 'estado') AS granularidade",
-        f"{problem} AS problem",
+        F.coalesce("catalog.id", F.lit("")).alias("dataset_id"),
+        F.coalesce("chosen.id", F.lit("")).alias("resource_id"),
+        F.coalesce("chosen.name", F.lit("")).alias("resource_name"),
+        F.col("chosen.url").alias("resource_url"),
+        F.when(is_municipal(F.col("chosen")), "municipio").otherwise("estado").alias("granularidade"),
+        problem.alias("problem"),
     )
 
 
 def chosen_files(choices: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each run's last choice with the last good download of it; ``fetch_id`` is null if there is none."""
-    last_choices = first_per_key(choices.where("problem IS NULL").drop("problem"), ["run_id"], "fetch_id DESC")
-    files = downloads.where("kind = 'csv' AND http_status = 200").selectExpr(
-        "run_id", "url AS resource_url", "fetch_id", "fetched_at", "body"
+    """Each run's last choice with the ``fetch_id`` of its last good download, or null. No file body is shuffled."""
+    last_choices = first_per_key(choices.where("problem IS NULL").drop("problem"), ["run_id"], [F.desc("fetch_id")])
+    last_files = (
+        downloads.where(_DOWNLOADED_CSV)
+        .groupBy("run_id", F.col("url").alias("resource_url"))
+        .agg(F.max("fetch_id").alias("fetch_id"))
     )
-    last_files = first_per_key(files, ["run_id", "resource_url"], "fetch_id DESC")
     return last_choices.withColumnRenamed("fetch_id", "catalog_id").join(last_files, ["run_id", "resource_url"], "left")
 
 
 def standard_records(files: DataFrame) -> DataFrame:
-    """Every data record of the chosen files with its ``row_no``, its ``topic`` and the 24 message fields.
+    """Every data record in the bodies of the chosen files, with its ``row_no``, ``topic`` and the 24 message fields.
 
     A field is '' if the file has no column for it and null if the record is too short. The id is a digest of the
     content, so a record that is fetched again is sent under the same id.
     """
-    spellings = literal([(name, *HEADER_SPELLINGS.get(name, ())) for name in RECORD_FIELDS])
-    last_column = "array_max(transform(header, (title, at) -> if(title = spelling, at, NULL)))"
-    column = f"get(array_compact(transform(names, spelling -> {last_column})), 0)"
-    columns = let("header", csv_cells("get(lines, 0)", SEPARATOR), f"transform({spellings}, names -> {column})")
-    to_the_second = "replace(substring_index(cast(fetched_at AS string), '.', 1), ' ', 'T')"
-    rows = (
-        files.selectExpr("*", f"{csv_records('body', SEPARATOR)} AS lines")
-        .selectExpr("*", f"{columns} AS columns", f"{to_the_second} AS data_extracao")
-        .selectExpr("*", "posexplode(slice(lines, 2, size(lines))) AS (place, line)")
+    laid_out = (
+        files.withColumn("lines", csv_records("body", SEPARATOR))
+        .withColumn("positions", with_value(csv_cells(first_of("lines"), SEPARATOR), _field_positions))
+        .withColumn("data_extracao", iso_seconds("fetched_at"))
+        .withColumn("topic", F.concat(F.lit(TOPIC_PREFIX), "granularidade"))
     )
-    picked = let("cells", csv_cells("line", SEPARATOR), "transform(columns, at -> if(at IS NULL, '', get(cells, at)))")
+    lines = unnest(laid_out, starting_at("lines", 2), "line", "row_no")
+    rows = evaluate_once(lines, cells=csv_cells("line", SEPARATOR))
+    picked = F.transform("positions", lambda at: F.when(at.isNull(), "").otherwise(F.get("cells", at)))
+    fields = {name: F.get("picked", index) for index, name in enumerate(RECORD_FIELDS)}
+    fields |= {name: F.when(F.col("granularidade") == "municipio", fields[name]) for name in MUNICIPAL_FIELDS}
+    return evaluate_once(rows.withColumn("picked", picked), **fields).withColumn("id", content_digest())
 
-    def field(index: int, name: str) -> str:
-        value = f"picked[{index}]"
-        return f"if(granularidade = 'estado', NULL, {value})" if name in MUNICIPAL_FIELDS else value
 
-    return (
-        evaluate_once(rows, picked=picked)
-        .selectExpr("*", *(f"{field(index, name)} AS {name}" for index, name in enumerate(RECORD_FIELDS)))
-        .selectExpr("*", f"{CONTENT_ID} AS id", "place + 1 AS row_no", f"'{TOPIC_PREFIX}' || granularidade AS topic")
-    )
+def _field_positions(header: Column) -> Column:
+    """For each record field, the last column under the first of its spellings that ``header`` has; else null."""
+
+    def last_column(spelling: Column) -> Column:
+        return F.array_max(F.transform(header, lambda title, at: F.when(title == spelling, at)))
+
+    spellings = F.lit([[name, *HEADER_SPELLINGS.get(name, ())] for name in RECORD_FIELDS])
+    return F.transform(spellings, lambda names: first_of(F.array_compact(F.transform(names, last_column))))
 
 
 def publish_records(
@@ -141,32 +151,36 @@ def publish_records(
     choices = choose_resources(downloads)
     sent_before = store.read(SENT_FILES)
     unsent = chosen_files(choices, downloads).join(sent_before, "fetch_id", "left_anti")
-    numbered = number_rows(unsent, "file_no", ["fetch_id"], after=sent_before)
-    files = spread(numbered.where("fetch_id IS NOT NULL"), "fetch_id")
+    files = number_rows(unsent, "file_no", ["fetch_id", "catalog_id"], after=sent_before)
 
-    records = standard_records(files)
-    messages = records.selectExpr(
-        f"file_no * {_ROWS_PER_FILE} + row_no AS msg_offset",
+    bodies = spread(downloads.where(_DOWNLOADED_CSV).select("fetch_id", "fetched_at", "body"), "fetch_id")
+    records = standard_records(bodies.join(files, "fetch_id"))
+    messages = records.select(
+        (F.shiftleft("file_no", _ROW_BITS) + F.col("row_no")).alias("msg_offset"),
         "topic",
-        f"{UTC_NOW} AS sent_at",
-        f"to_json(struct({listed(FIELDS)})) AS msg_value",
-        "id AS msg_key",
+        utc_now().alias("sent_at"),
+        F.to_json(F.struct(*FIELDS)).alias("msg_value"),
+        F.col("id").alias("msg_key"),
     )
     if forward:
         forward(messages)
+    logged = store.write(MESSAGE_LOG, messages)
     written = store.publish(
-        append={MESSAGE_LOG: messages, SENT_FILES: files, BARREN_DOWNLOADS: _barren(choices, numbered)}
+        append={
+            MESSAGE_LOG: logged,
+            SENT_FILES: files.where("fetch_id IS NOT NULL"),
+            BARREN_DOWNLOADS: _barren(choices, files, store.read_back(logged)),
+        }
     )
-    log.info("Sent %d messages; %d downloads gave nothing", written[MESSAGE_LOG], written[BARREN_DOWNLOADS])
-    return Publication(records.select("fetch_id", "row_no", "topic", *FIELDS), written[MESSAGE_LOG])
+    log.info("Sent %d messages; %d downloads gave nothing", logged.row_count, written[BARREN_DOWNLOADS])
+    return Publication(records.select("fetch_id", "row_no", "topic", *FIELDS), logged.row_count)
 
 
-def _barren(choices: DataFrame, files: DataFrame) -> DataFrame:
-    problem = classify(
-        {
-            "the chosen resource was not downloaded": "fetch_id IS NULL",
-            "the file has no records": f"coalesce(array_size({csv_records('body', SEPARATOR)}), 0) < 2",
-        }
+def _barren(choices: DataFrame, files: DataFrame, messages: DataFrame) -> DataFrame:
+    """The catalogs that offer nothing and the chosen files that gave no message, each with the reason."""
+    fruitful = messages.select(F.shiftright("msg_offset", _ROW_BITS).alias("file_no")).distinct()
+    problem = classify({"the chosen resource was not downloaded": "fetch_id IS NULL"}, "the file has no records")
+    of_files = files.join(fruitful, "file_no", "left_anti").select(
+        F.coalesce("fetch_id", "catalog_id").alias("fetch_id"), "run_id", problem.alias("problem")
     )
-    of_files = files.selectExpr("coalesce(fetch_id, catalog_id) AS fetch_id", "run_id", f"{problem} AS problem")
-    return choices.select(*BARREN_DOWNLOADS.schema).unionByName(of_files).where("problem IS NOT NULL")
+    return choices.where("problem IS NOT NULL").select(*BARREN_DOWNLOADS.schema).unionByName(of_files)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirante.functions.numbers import plain_integer
-from mirante.functions.sql import named
 from mirante.plans.safety.messages import INDICATOR_FIELDS
 
 TYPED_VIEW = "typed_safety_records"
@@ -14,20 +14,18 @@ NUMERIC_FIELDS = ("ano", "mes", "vitimas", "ocorrencias", *INDICATOR_FIELDS)
 
 def typed_view(routed: DataFrame) -> DataFrame:
     """Offer the routed rows to SQL with their counts and periods as numbers; what is not plain digits is null."""
-    numbers = {name: f"{plain_integer(f'trim({name})')} AS {name}" for name in NUMERIC_FIELDS}
-    routed.selectExpr(*(numbers.get(name, name) for name in routed.columns)).createOrReplaceTempView(TYPED_VIEW)
+    numbers = {name: plain_integer(F.trim(name)) for name in NUMERIC_FIELDS}
+    routed.withColumns(numbers).createOrReplaceTempView(TYPED_VIEW)
     return routed.sparkSession.table(TYPED_VIEW)
 
 
 def monthly_totals(typed: DataFrame) -> DataFrame:
     """Occurrences and victims by table, state, month and crime type, and the rows where either is unreadable."""
     return typed.groupBy("target", "uf", "ano", "mes", "tipo_crime").agg(
-        *named(
-            records="count(*)",
-            ocorrencias="sum(ocorrencias)",
-            vitimas="sum(vitimas)",
-            unreadable="count_if(ocorrencias IS NULL OR vitimas IS NULL)",
-        )
+        F.count("*").alias("records"),
+        F.sum("ocorrencias").alias("ocorrencias"),
+        F.sum("vitimas").alias("vitimas"),
+        F.count_if(F.isnull("ocorrencias") | F.isnull("vitimas")).alias("unreadable"),
     )
 
 
@@ -35,5 +33,8 @@ def reconcile(published: DataFrame, routed: DataFrame) -> DataFrame:
     """The messages sent and the rows stored, by table, resource and state."""
     sent = published.selectExpr("granularidade AS target", "resource_id", "uf", "false AS is_stored")
     kept = routed.selectExpr("target", "resource_id", "uf", "true AS is_stored")
-    counts = named(published="count_if(NOT is_stored)", stored="count_if(is_stored)")
-    return sent.unionByName(kept).groupBy("target", "resource_id", "uf").agg(*counts)
+    return (
+        sent.unionByName(kept)
+        .groupBy("target", "resource_id", "uf")
+        .agg(F.count_if(~F.col("is_stored")).alias("published"), F.count_if("is_stored").alias("stored"))
+    )

@@ -6,16 +6,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mirante.operators.keyed import first_per_key
 from mirante.operators.ranking import number_rows
-from mirante.plans.sales.star import CHANNELS, CUSTOMERS, FACT_KEY, INCOMPLETE, PRODUCTS, Calendar, Star
+from mirante.plans.sales.star import CHANNELS, CUSTOMERS, FACT_KEY, MEASURES, PRODUCTS, Calendar, Star, is_incomplete
 from mirante.session import concurrently, materialize
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import conform, read_table
 
 REJECTED_ORDER_LINES = Table("item_rejeitado")
 
+_LINE_KEY = ["l_orderkey", "l_linenumber"]
 _NO_DAYS = Calendar(date(1970, 1, 2), date(1970, 1, 1))
 
 
@@ -40,34 +42,42 @@ def build_star(spark: SparkSession, source: str, target: str) -> Store:
         partial(number_rows, suppliers, "sk_canal", ["id_canal"]),
     )
 
-    keyed_orders = orders.selectExpr("*", f"{calendar.key_of('data_venda')} AS sk_data").join(
-        customers.select("id_cliente", "sk_cliente"), "id_cliente", "left"
+    keyed_orders = orders.join(customers, "id_cliente", "left").select(
+        "l_orderkey", "sk_cliente", calendar.key_of("data_venda").alias("sk_data")
     )
-    sales = materialize(
+    keyed_lines = (
         read("lineitem")
-        .join(keyed_orders.select("l_orderkey", "sk_cliente", "sk_data"), "l_orderkey", "left")
+        .join(keyed_orders, "l_orderkey", "left")
         .join(products.selectExpr("id_produto AS l_partkey", "sk_produto"), "l_partkey", "left")
         .join(channels.selectExpr("id_canal AS l_suppkey", "sk_canal"), "l_suppkey", "left")
-        .selectExpr(
-            "*",
-            "try_cast(round(l_quantity) AS int) AS quantidade",
-            "try_cast(l_extendedprice AS decimal(10,2)) AS valor_venda",
-        )
     )
-    earliest = "l_orderkey, l_linenumber NULLS LAST, quantidade, valor_venda"
-    first_versions = products.selectExpr("*", f"{calendar.date_of('1')} AS data_inicio", "true AS ativo")
+    sales = materialize(_as_sales(keyed_lines))
+
+    earliest = [*map(F.asc_nulls_last, _LINE_KEY), *MEASURES]
+    first_versions = products.withColumns({"data_inicio": F.lit(calendar.start), "ativo": F.lit(True)})
     star = Star(
-        facts=first_per_key(sales.where(f"NOT ({INCOMPLETE})"), FACT_KEY, earliest),
+        facts=first_per_key(sales.where(~is_incomplete()), FACT_KEY, earliest),
         products=conform(first_versions, PRODUCTS.schema, fill_missing=True),
         customers=conform(customers, CUSTOMERS.schema, fill_missing=True),
         channels=conform(channels, CHANNELS.schema, fill_missing=True),
         calendar=calendar,
     )
+    rejected = sales.where(is_incomplete()).select("*", "as_ordered.*").drop("as_ordered")
     store = Store(spark, target)
-    star.publish(store, along_with={REJECTED_ORDER_LINES: sales.where(INCOMPLETE)})
+    star.publish(store, along_with={REJECTED_ORDER_LINES: rejected})
     return store
 
 
 def _calendar_of(orders: DataFrame) -> Calendar:
-    first, last = orders.selectExpr("min(data_venda)", "max(data_venda)").first()
+    first, last = orders.agg(F.min("data_venda"), F.max("data_venda")).first()
     return Calendar(first, last) if first else _NO_DAYS
+
+
+def _as_sales(keyed_lines: DataFrame) -> DataFrame:
+    """The lines with typed measures. Only those that will be rejected carry their own values along."""
+    measures = {
+        "quantidade": F.round("l_quantity").try_cast("int"),
+        "valor_venda": F.col("l_extendedprice").try_cast("decimal(10,2)"),
+    }
+    as_ordered = F.when(is_incomplete(), F.struct("l_partkey", "l_suppkey", "l_quantity", "l_extendedprice"))
+    return keyed_lines.withColumns(measures).select(*_LINE_KEY, *FACT_KEY, *MEASURES, as_ordered.alias("as_ordered"))

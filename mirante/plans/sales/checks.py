@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mirante.functions.columns import any_of
 from mirante.operators.quality import Suite, orphans, repeated_keys
+from mirante.operators.rows import union_all
 from mirante.plans.sales.star import FACT_KEY, FACTS, PRODUCTS, Star
 
 TEXT_LIMIT = 255
@@ -19,20 +20,16 @@ def warehouse_constraints(star: Star) -> Suite:
     dimensions = {"produto": star.products, "cliente": star.customers, "canal": star.channels}
     for name, dimension in dimensions.items():
         suite.expect_none(FACTS.name, f"sk_{name}", f"fk_{name}", orphans(star.facts, dimension, f"sk_{name}"))
-    undated = star.facts.where(f"NOT ({star.calendar.has_key('sk_data')})")
+    undated = star.facts.where(~star.calendar.has_key("sk_data"))
     active = star.products.where("ativo AND id_produto IS NOT NULL")
-    overlong = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True), map(_overlong, dimensions.values())
-    )
     return (
         suite.expect_none(FACTS.name, "sk_data", "fk_data", undated)
         .expect_none(FACTS.name, ", ".join(FACT_KEY), "pk_fato", repeated_keys(star.facts, FACT_KEY))
         .expect_none(PRODUCTS.name, "id_produto", "one_active_version", repeated_keys(active, ["id_produto"]))
-        .expect_none("dimensions", "*", "text_length", overlong)
+        .expect_none("dimensions", "*", "text_length", union_all(map(_overlong, dimensions.values())))
     )
 
 
 def _overlong(dimension: DataFrame) -> DataFrame:
     texts = [name for name, kind in dimension.dtypes if kind == "string"]
-    too_long = (f"length({name}) > {SHORTER_TEXT_LIMITS.get(name, TEXT_LIMIT)}" for name in texts)
-    return dimension.where(" OR ".join(too_long))
+    return dimension.where(any_of(F.length(name) > SHORTER_TEXT_LIMITS.get(name, TEXT_LIMIT) for name in texts))

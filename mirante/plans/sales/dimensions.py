@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import literal, named, one_of
+from mirante.operators.lookup import look_up
 from mirante.operators.ranking import number_rows, ready_to_sort
 from mirante.operators.scd import effective_changes, keep_previous_value
 from mirante.plans.sales.star import CHANNELS, PRODUCTS
@@ -23,18 +24,19 @@ def change_products(products: DataFrame, changes: DataFrame) -> DataFrame:
         products.where("ativo"), requests, "id_produto", "alteracao_id", ("nome", "categoria"), "data_efetiva"
     )
     effective = number_rows(ready_to_sort(effective), "sk_produto", ["alteracao_id"], after=products)
-    version = ["sk_produto", "id_produto", "nome", "categoria"]
-    opened = effective.select(*version, *named(data_inicio="data_efetiva", data_fim="closed_on", ativo="is_last"))
+    opened = effective.withColumnsRenamed({"data_efetiva": "data_inicio", "closed_on": "data_fim", "is_last": "ativo"})
+
     first_changes = effective.groupBy("id_produto").agg(
-        *named(changed="true", changed_on="min_by(data_efetiva, alteracao_id)")
+        F.count("*").alias("changes"), F.min_by("data_efetiva", "alteracao_id").alias("changed_on")
     )
-    stored = products.join(first_changes, "id_produto", "left").selectExpr(
-        *version,
-        "data_inicio",
-        "if(ativo AND changed, changed_on, data_fim) AS data_fim",
-        "if(ativo AND changed, false, ativo) AS ativo",
+    is_closed_now = F.col("ativo") & F.isnotnull("changes")
+    stored = look_up(products, first_changes, "id_produto").withColumns(
+        {
+            "data_fim": F.when(is_closed_now, F.col("changed_on")).otherwise(F.col("data_fim")),
+            "ativo": F.when(is_closed_now, False).otherwise(F.col("ativo")),
+        }
     )
-    return stored.unionByName(opened)
+    return stored.select(products.columns).unionByName(opened.select(products.columns))
 
 
 def change_channels(channels: DataFrame, changes: DataFrame) -> DataFrame:
@@ -54,16 +56,18 @@ def apply_changes(store: Store, changes: DataFrame) -> None:
     The last request applied to each dimension is published with the new rows, so readers see a whole batch or
     none of it, and a restart skips what was applied.
     """
+    dimension, request = F.col("dimensao"), F.col("alteracao_id")
     applied = store.progress.get("last_change", {})
     present = [name for name, (table, _) in _DIMENSIONS.items() if table in store]
-    latest = dict(changes.where(one_of("dimensao", present)).groupBy("dimensao").max("alteracao_id").collect())
+    latest = dict(changes.where(dimension.isin(present)).groupBy(dimension).agg(F.max(request)).collect())
     due = {name: last for name, last in latest.items() if name not in applied or last > applied[name]}
+
     updated = {}
     for name, last in due.items():
         table, change = _DIMENSIONS[name]
-        pending = changes.where(f"dimensao = {literal(name)} AND alteracao_id <= {last}")
+        pending = changes.where((dimension == name) & (request <= last))
         if name in applied:
-            pending = pending.where(f"alteracao_id > {applied[name]}")
+            pending = pending.where(request > applied[name])
         updated[table] = change(store.read(table), pending)
     if updated:
         store.publish(replace=updated, progress={"last_change": applied | due})

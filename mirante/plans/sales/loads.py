@@ -6,14 +6,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import literal, named
+from mirante.functions.columns import classify
 from mirante.operators.keyed import latest_write_wins, not_yet_stored
 from mirante.operators.lookup import look_up_key, look_up_version
 from mirante.plans.sales import reports
 from mirante.plans.sales.dimensions import apply_changes
-from mirante.plans.sales.star import FACT_KEY, FACTS, INCOMPLETE, Star, open_warehouse
-from mirante.session import materialize
+from mirante.plans.sales.star import FACT_KEY, FACTS, MEASURES, Star, is_incomplete, open_warehouse
+from mirante.session import concurrently, materialize
 from mirante.sources import schemas
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import read_table
@@ -43,7 +44,7 @@ def with_surrogate_keys(sales: DataFrame, star: Star) -> DataFrame:
     sales = look_up_version(sales, star.products, "id_produto", "sk_produto", "data_venda", validity)
     sales = look_up_key(sales, star.customers, "id_cliente", "sk_cliente")
     sales = look_up_key(sales, star.channels, "id_canal", "sk_canal")
-    return sales.selectExpr("*", f"{star.calendar.key_of('data_venda')} AS sk_data")
+    return sales.withColumn("sk_data", star.calendar.key_of("data_venda"))
 
 
 def load_sales(store: Store, sales: DataFrame) -> SalesLoad:
@@ -53,31 +54,27 @@ def load_sales(store: Store, sales: DataFrame) -> SalesLoad:
     """
     star = Star.from_store(store)
     keyed = materialize(with_surrogate_keys(sales, star))
-    total, feed = keyed.selectExpr("count(*)", "max(carga_id)").first()
-    firsts = (
-        keyed.where(f"NOT ({INCOMPLETE})")
-        .groupBy(FACT_KEY)
-        .agg(
-            *named(
-                carga_id="min(carga_id)",
-                quantidade="min_by(quantidade, carga_id)",
-                valor_venda="min_by(valor_venda, carga_id)",
-            )
-        )
-    )
-    new_facts = materialize(not_yet_stored(firsts, star.facts, FACT_KEY, most_rows=total))
-    written = store.publish(
-        append={FACTS: new_facts.selectExpr("*", f"{literal(feed)} AS lote"), REJECTED_SALES: keyed.where(INCOMPLETE)}
+    total, feed = keyed.agg(F.count("*"), F.max("carga_id")).first()
+
+    incomplete = is_incomplete()
+    first_sale = (F.min_by(name, "carga_id").alias(name) for name in ["carga_id", *MEASURES])
+    firsts = keyed.where(~incomplete).groupBy(FACT_KEY).agg(*first_sale)
+    new_facts = not_yet_stored(firsts, star.facts, FACT_KEY, most_rows=total).withColumn("lote", F.lit(feed))
+    inserted, rejected = concurrently(
+        store.spark,
+        lambda: store.write(FACTS, new_facts),
+        lambda: store.write(REJECTED_SALES, keyed.where(incomplete)),
     )
+    store.publish(append={FACTS: inserted, REJECTED_SALES: rejected})
 
-    outcome = f"CASE WHEN {INCOMPLETE} THEN 'rejected' WHEN is_new THEN 'inserted' ELSE 'duplicate' END AS outcome"
-    marked = keyed.join(new_facts.selectExpr("carga_id", "true AS is_new"), "carga_id", "left")
+    marked = keyed.join(store.read_back(inserted).select("carga_id", "lote"), "carga_id", "left")
+    outcome = classify({"rejected": incomplete, "inserted": F.isnotnull("lote")}, "duplicate")
     load = SalesLoad(
-        outcomes=marked.selectExpr("carga_id", *schemas.SALES_FACTS, outcome),
+        outcomes=marked.select("carga_id", *schemas.SALES_FACTS, outcome.alias("outcome")),
         feed=feed,
-        inserted=written[FACTS],
-        duplicate=total - sum(written.values()),
-        rejected=written[REJECTED_SALES],
+        inserted=inserted.row_count,
+        duplicate=total - inserted.row_count - rejected.row_count,
+        rejected=rejected.row_count,
     )
     log.info("Sales: %d inserted, %d duplicate, %d rejected", load.inserted, load.duplicate, load.rejected)
     return load

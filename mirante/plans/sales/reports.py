@@ -6,30 +6,57 @@ the sales reaches each join as a few rows. Reports then group by name, which mer
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.numbers import rounded
-from mirante.functions.sql import literal, named
 from mirante.operators.ranking import top_rows
 from mirante.operators.sequence import number_within
-from mirante.plans.sales.star import Star
+from mirante.plans.sales.star import MEASURES, Star
 
 PRODUCT_CHANNEL_VIEW = "sales_by_product_channel"
 CUSTOMER_PERIOD_VIEW = "sales_by_customer_period"
 
-_REVENUE = "cast(sum(valor_venda) AS decimal(20,2))"
-_UNITS = "sum(quantidade)"
+# The year becomes a range of calendar keys, which is pushed down to the scan of the facts.
+_CUSTOMER_REPORT = """
+    CREATE OR REPLACE TEMPORARY FUNCTION {name}(customer_name string DEFAULT NULL, report_year int DEFAULT NULL)
+    RETURNS TABLE RETURN
+    SELECT categoria, nome AS nome_produto, ano, mes,
+           cast(sum(valor_venda) AS decimal(20,2)) AS total_valor_venda, sum(quantidade) AS total_quantidade
+    FROM (
+        SELECT sk_produto, ano, mes, sum(valor_venda) AS valor_venda, sum(quantidade) AS quantidade
+        FROM customer_report_facts f
+        SEMI JOIN customer_report_customers c
+            ON f.sk_cliente = c.sk_cliente AND (customer_name IS NULL OR c.nome = customer_name)
+        WHERE report_year IS NULL OR (
+            sk_data >= datediff(make_date(report_year, 1, 1), DATE'{first_day}') + 1
+            AND sk_data <= datediff(make_date(report_year, 12, 31), DATE'{first_day}') + 1
+        )
+        GROUP BY sk_produto, ano, mes
+    )
+    JOIN customer_report_products USING (sk_produto)
+    GROUP BY categoria, nome, ano, mes
+    {order}
+"""
+_REPORT_ORDER = "ORDER BY categoria NULLS LAST, nome_produto NULLS LAST, ano, mes"
+
+
+def _revenue() -> Column:
+    return F.sum("valor_venda").cast("decimal(20,2)")
+
+
+def _revenue_and_units() -> list[Column]:
+    return [_revenue().alias("total_vendas"), F.sum("quantidade").alias("total_quantidade")]
 
 
-def _totals_by(facts: DataFrame, *keys: str, **more: str) -> DataFrame:
-    return facts.groupBy(*keys).agg(*named(valor_venda="sum(valor_venda)", quantidade=_UNITS, sales="count(*)", **more))
+def _totals_by(facts: DataFrame, *keys: str | Column) -> DataFrame:
+    """The facts with their measures summed under the same names, and counted as ``sales``."""
+    return facts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in MEASURES), F.count("*").alias("sales"))
 
 
 def _dated_facts(star: Star) -> DataFrame:
     day = star.calendar.date_of("sk_data")
-    within_calendar = star.facts.where(star.calendar.has_key("sk_data"))
-    return within_calendar.selectExpr("*", f"year({day}) AS ano", f"month({day}) AS mes")
+    return star.facts.where(star.calendar.has_key("sk_data")).withColumns({"ano": F.year(day), "mes": F.month(day)})
 
 
 def sales_by_product_channel(star: Star) -> DataFrame:
@@ -39,7 +66,7 @@ def sales_by_product_channel(star: Star) -> DataFrame:
         .join(star.products.selectExpr("sk_produto", "nome AS nome_produto"), "sk_produto")
         .join(star.channels.selectExpr("sk_canal", "nome AS nome_canal"), "sk_canal")
         .groupBy("nome_produto", "nome_canal")
-        .agg(*named(total_vendas=_REVENUE, total_quantidade=_UNITS))
+        .agg(*_revenue_and_units())
     )
 
 
@@ -49,7 +76,7 @@ def sales_by_customer_period(star: Star) -> DataFrame:
         _totals_by(_dated_facts(star), "sk_cliente", "ano", "mes")
         .join(star.customers.selectExpr("sk_cliente", "nome AS nome_cliente"), "sk_cliente")
         .groupBy("nome_cliente", "ano", "mes")
-        .agg(*named(total_vendas=_REVENUE, total_quantidade=_UNITS))
+        .agg(*_revenue_and_units())
     )
 
 
@@ -61,12 +88,13 @@ def register_views(star: Star) -> None:
 
 def category_year_summary(star: Star, feed: int | None = None) -> DataFrame:
     """Totals by the category of each fact's own product version and year; ``new_rows`` came with ``feed``."""
-    is_new = "false" if feed is None else f"lote = {feed:d}"
+    is_new = F.lit(False) if feed is None else F.col("lote") == feed
+    new_sales = F.when(F.col("is_new"), F.col("sales")).otherwise(0)
     return (
-        _totals_by(_dated_facts(star), "sk_produto", "ano", new_sales=f"count_if({is_new})")
+        _totals_by(_dated_facts(star), "sk_produto", "ano", is_new.alias("is_new"))
         .join(star.products.select("sk_produto", "categoria"), "sk_produto")
         .groupBy("categoria", "ano")
-        .agg(*named(total_vendas=_REVENUE, total_quantidade=_UNITS, fact_rows="sum(sales)", new_rows="sum(new_sales)"))
+        .agg(*_revenue_and_units(), F.sum("sales").alias("fact_rows"), F.sum(new_sales).alias("new_rows"))
     )
 
 
@@ -74,31 +102,12 @@ def register_customer_report(star: Star) -> None:
     """Offer sales by category, product and month to SQL, for one customer name, one year, both or neither.
 
     ``customer_report(customer_name, report_year)`` gives them in order, and ``customer_sales`` without the sort.
-    The year becomes a range of calendar keys, which is pushed down to the scan of the facts.
     """
     _dated_facts(star).createOrReplaceTempView("customer_report_facts")
     star.products.createOrReplaceTempView("customer_report_products")
     star.customers.createOrReplaceTempView("customer_report_customers")
-    first_key = star.calendar.offset_of("make_date(report_year, 1, 1)")
-    last_key = star.calendar.offset_of("make_date(report_year, 12, 31)")
-    totals = f"""
-        SELECT categoria, nome AS nome_produto, ano, mes,
-               {_REVENUE} AS total_valor_venda, {_UNITS} AS total_quantidade
-        FROM (
-            SELECT sk_produto, ano, mes, sum(valor_venda) AS valor_venda, sum(quantidade) AS quantidade
-            FROM customer_report_facts f
-            SEMI JOIN customer_report_customers c
-                ON f.sk_cliente = c.sk_cliente AND (customer_name IS NULL OR c.nome = customer_name)
-            WHERE report_year IS NULL OR (sk_data >= {first_key} AND sk_data <= {last_key})
-            GROUP BY sk_produto, ano, mes
-        )
-        JOIN customer_report_products USING (sk_produto)
-        GROUP BY categoria, nome, ano, mes
-    """
-    in_order = f"{totals} ORDER BY categoria NULLS LAST, nome_produto NULLS LAST, ano, mes"
-    signature = "(customer_name string DEFAULT NULL, report_year int DEFAULT NULL) RETURNS TABLE"
-    for name, body in {"customer_sales": totals, "customer_report": in_order}.items():
-        star.facts.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{signature} RETURN {body}")
+    for name, order in {"customer_report": _REPORT_ORDER, "customer_sales": ""}.items():
+        star.facts.sparkSession.sql(_CUSTOMER_REPORT.format(name=name, order=order, first_day=star.calendar.start))
 
 
 def customer_report(
@@ -106,17 +115,21 @@ def customer_report(
 ) -> DataFrame:
     """Call the registered report."""
     function = "customer_report" if ordered else "customer_sales"
-    return spark.sql(f"SELECT * FROM {function}({literal(customer_name)}, {literal(year)})")
+    return spark.sql(f"SELECT * FROM {function}(:name, :year)", args={"name": customer_name, "year": year})
 
 
 def product_totals(star: Star) -> DataFrame:
     """Units, revenue and average ticket of the current product versions, highest revenue first."""
-    ticket = rounded("sum(valor_venda) / sum(sales)", 2, precision=12)
+    current = current_products(star.products).selectExpr("sk_produto", "nome AS produto", "categoria")
     return (
         _totals_by(star.facts, "sk_produto")
-        .join(star.products.where("ativo").selectExpr("sk_produto", "nome AS produto", "categoria"), "sk_produto")
+        .join(current, "sk_produto")
         .groupBy("produto", "categoria")
-        .agg(*named(total_unidades=_UNITS, receita_total=_REVENUE, ticket_medio=ticket))
+        .agg(
+            F.sum("quantidade").alias("total_unidades"),
+            _revenue().alias("receita_total"),
+            rounded(F.sum("valor_venda") / F.sum("sales"), 2, precision=12).alias("ticket_medio"),
+        )
         .orderBy(F.desc("receita_total"))
     )
 
@@ -126,7 +139,11 @@ def monthly_sales(star: Star) -> DataFrame:
     return (
         _dated_facts(star)
         .groupBy("ano", "mes")
-        .agg(*named(total_transacoes="count(*)", unidades_vendidas=_UNITS, receita=_REVENUE))
+        .agg(
+            F.count("*").alias("total_transacoes"),
+            F.sum("quantidade").alias("unidades_vendidas"),
+            _revenue().alias("receita"),
+        )
         .orderBy("ano", "mes")
     )
 
@@ -138,22 +155,27 @@ def top_customers(star: Star, limit: int = 10) -> DataFrame:
         _totals_by(star.facts, "sk_cliente")
         .join(star.customers.withColumnRenamed("nome", "cliente"), "sk_cliente")
         .groupBy(identity)
-        .agg(*named(total_compras="sum(sales)", receita_total=_REVENUE))
+        .agg(F.sum("sales").alias("total_compras"), _revenue().alias("receita_total"))
     )
     return top_rows(totals, limit, [F.desc("receita_total"), *map(F.asc_nulls_last, identity)])
 
 
 def sales_per_day(dates: DataFrame, facts: DataFrame) -> DataFrame:
     """The date dimension with the number of facts that refer to each day."""
-    counts = facts.groupBy("sk_data").count()
-    return dates.join(counts, "sk_data", "left").selectExpr(*dates.columns, "coalesce(count, 0) AS fact_rows")
+    counts = facts.groupBy("sk_data").agg(F.count("*").alias("fact_rows"))
+    return dates.join(counts, "sk_data", "left").fillna({"fact_rows": 0})
+
+
+def current_products(products: DataFrame) -> DataFrame:
+    """The product versions that are in force."""
+    return products.where("ativo")
 
 
 def product_history(products: DataFrame) -> DataFrame:
-    """Every product version with ``versao``, its number among the versions of its product."""
-    return number_within(products, ["id_produto"], ["data_inicio IS NULL", "data_inicio", "sk_produto"], "versao")
+    """Every product version with ``versao``, its number among the versions of its product. Undated ones come last."""
+    return number_within(products, ["id_produto"], [F.isnull("data_inicio"), "data_inicio", "sk_produto"], "versao")
 
 
 def channel_moves(channels: DataFrame) -> DataFrame:
     """The channels, with ``has_previous`` marking those that have changed region."""
-    return channels.selectExpr("*", "regiao_anterior IS NOT NULL AS has_previous")
+    return channels.withColumn("has_previous", F.isnotnull("regiao_anterior"))

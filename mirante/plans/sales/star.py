@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import literal
+from mirante.functions.columns import ColumnOrName, any_of, as_column
 from mirante.sources import schemas
 from mirante.sources.store import Store, Table
-from mirante.sources.tables import read_table
+from mirante.sources.tables import conform, read_table
 
 FACT_KEY = ["sk_produto", "sk_cliente", "sk_canal", "sk_data"]
 MEASURES = ["quantidade", "valor_venda"]
-INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in FACT_KEY + MEASURES)
 
 PRODUCTS = Table("dim_produto", schemas.PRODUCTS)
 CUSTOMERS = Table("dim_cliente", schemas.CUSTOMERS)
 CHANNELS = Table("dim_canal", schemas.CHANNELS)
 DATES = Table("dim_data", {"sk_data": "int", "data_completa": "date", "dia": "int", "mes": "int", "ano": "int"})
-# ``lote`` names the feed that inserted a fact; it is null for the facts that the warehouse was opened with.
-FACTS = Table("fato_venda", {**schemas.SALES_FACTS, "lote": "bigint"})
+
+# The incoming sale and the feed that a fact came from; both are null for those that the warehouse was opened with.
+PROVENANCE = {"carga_id": "bigint", "lote": "bigint"}
+FACTS = Table("fato_venda", {**schemas.SALES_FACTS, **PROVENANCE})
+
+
+def is_incomplete() -> Column:
+    """Whether a sale lacks one of the keys or measures that every fact must have."""
+    return any_of(map(F.isnull, FACT_KEY + MEASURES))
 
 
 @dataclass(frozen=True)
@@ -36,29 +44,27 @@ class Calendar:
 
     @property
     def days(self) -> int:
+        """The number of days, which is also the greatest key."""
         return max((self.end - self.start).days + 1, 0)
 
-    def has_key(self, key: str) -> str:
-        return f"{key} BETWEEN 1 AND {self.days}"
-
-    def offset_of(self, day: str) -> str:
-        """The key that a date would have if the calendar had no bounds."""
-        return f"(datediff({day}, {literal(self.start)}) + 1)"
+    def has_key(self, key: ColumnOrName) -> Column:
+        """Whether ``key`` stands for a day of this calendar."""
+        return as_column(key).between(1, self.days)
 
-    def key_of(self, day: str) -> str:
+    def key_of(self, day: ColumnOrName) -> Column:
         """The key of a date; null outside the calendar."""
-        return f"if({self.has_key(self.offset_of(day))}, {self.offset_of(day)}, NULL)"
+        key = F.datediff(day, F.lit(self.start)) + 1
+        return F.when(self.has_key(key), key)
 
-    def date_of(self, key: str) -> str:
-        return f"date_add({literal(self.start)}, {key} - 1)"
+    def date_of(self, key: ColumnOrName) -> Column:
+        """The date that a key stands for."""
+        return F.date_add(F.lit(self.start), as_column(key) - 1)
 
     def dimension(self, spark: SparkSession) -> DataFrame:
         """One row per day."""
+        keys = spark.range(1, self.days + 1, numPartitions=1).select(F.col("id").cast("int").alias("sk_data"))
         day = self.date_of("sk_data")
-        keys = spark.range(1, self.days + 1, numPartitions=1).selectExpr("cast(id AS int) AS sk_data")
-        return keys.selectExpr(
-            "sk_data", f"{day} AS data_completa", f"day({day}) AS dia", f"month({day}) AS mes", f"year({day}) AS ano"
-        )
+        return keys.withColumns({"data_completa": day, "dia": F.day(day), "mes": F.month(day), "ano": F.year(day)})
 
 
 @dataclass(frozen=True)
@@ -79,20 +85,23 @@ class Star:
     @classmethod
     def from_store(cls, store: Store) -> Star:
         """The warehouse as last published."""
+        if "calendar" not in store.progress:
+            raise LookupError(f"{store.path} holds no warehouse")
         calendar = Calendar(*map(date.fromisoformat, store.progress["calendar"]))
         return cls(*map(store.read, (FACTS, PRODUCTS, CUSTOMERS, CHANNELS)), calendar)
 
-    def publish(self, store: Store, along_with: dict[Table, DataFrame] | None = None) -> None:
+    def publish(self, store: Store, along_with: Mapping[Table, DataFrame] | None = None) -> None:
         """Make this star the content of ``store``."""
         tables = {
-            FACTS: self.facts.selectExpr(*schemas.SALES_FACTS, "NULL AS lote"),
+            FACTS: conform(self.facts, FACTS.schema, fill_missing=True),
             PRODUCTS: self.products,
             CUSTOMERS: self.customers,
             CHANNELS: self.channels,
             DATES: self.calendar.dimension(store.spark),
+            **(along_with or {}),
         }
         bounds = [self.calendar.start.isoformat(), self.calendar.end.isoformat()]
-        store.publish(replace=tables | (along_with or {}), progress={"calendar": bounds})
+        store.publish(replace=tables, progress={"calendar": bounds, "last_change": {}})
 
 
 def open_warehouse(spark: SparkSession, source: str, target: str) -> Store:

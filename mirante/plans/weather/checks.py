@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import hours_between
-from mirante.functions.sql import classify, listed, literal, named
+from mirante.functions.columns import classify, starting_at
+from mirante.functions.dates import hours_between, zoneless
 from mirante.functions.weather import PRECIPITATION_CLASSES, UV_RISK_LEVELS
 from mirante.operators.quality import Rule, Suite, accepted_range, accepted_values, not_null, orphans, repeated_keys
 from mirante.operators.ranking import number_rows
+from mirante.operators.rows import union_all
 from mirante.plans.weather.dashboard import Day, last_days, latest_day
 from mirante.plans.weather.marts import ALERT_TYPES, SEVERITIES
 from mirante.plans.weather.staging import DAY_KEY, keyed_copies
@@ -32,7 +32,7 @@ DAILY_RULES = (
 # Tested on rows that went through ``mark_listed``.
 HOURLY_RULES = (
     *map(not_null, ["location_id", "observed_at", "latitude", "longitude", "extracted_at"]),
-    Rule("location_id", "accepted_values", "NOT is_listed"),
+    Rule("location_id", "accepted_values", lambda _: ~F.col("is_listed")),
     accepted_range("latitude", -35, 5),
     accepted_range("longitude", -75, -30),
     accepted_range("temperature_2m", -20, 55),
@@ -87,23 +87,26 @@ def date_gaps(rows: DataFrame, days: int = 30, as_of: Day | None = None) -> Data
     dated = keyed_copies(rows).select(DAY_KEY)
     recent = last_days(dated, days, latest_day(dated) if as_of is None else as_of)
     # The set holds at most ``days + 1`` dates, however often a site is collected.
-    calendars = recent.groupBy("location_id").agg(*named(dates="sort_array(collect_set(obs_date))"))
-    steps = "transform(dates, (day, i) -> struct(day AS gap_start, get(dates, i + 1) AS gap_end))"
-    pairs = calendars.selectExpr("location_id", f"inline({steps})")
-    return pairs.selectExpr("*", "datediff(gap_end, gap_start) AS gap_days").where("gap_days > 1")
+    calendars = recent.groupBy("location_id").agg(F.sort_array(F.collect_set("obs_date")).alias("dates"))
+    steps = F.arrays_zip("dates", starting_at("dates", 2))
+    return (
+        calendars.select("location_id", F.inline(steps).alias("gap_start", "gap_end"))
+        .withColumn("gap_days", F.datediff("gap_end", "gap_start"))
+        .where("gap_days > 1")
+    )
 
 
 def stale_locations(
     copies: DataFrame, locations: DataFrame, checked_at: datetime | None = None, hours: float = STALE_AFTER_HOURS
 ) -> DataFrame:
     """The listed sites that were never loaded, or not for ``hours`` before ``checked_at`` or the latest load."""
-    check_time = F.expr(literal(checked_at)) if checked_at else copies.selectExpr("max(extracted_at)").scalar()
-    status = classify({"never_loaded": "latest_extracted_at IS NULL", "stale": f"age_hours > {hours}"})
+    check_time = zoneless(checked_at) if checked_at else copies.agg(F.max("extracted_at")).scalar()
+    status = classify({"never_loaded": F.isnull("latest_extracted_at"), "stale": F.col("age_hours") > hours})
     return (
         locations.join(load_summary(copies), "location_id", "left")
-        .withColumn("checked_at", check_time)
-        .select("location_id", "latest_extracted_at", *named(age_hours=hours_between("latest_extracted_at", "checked_at")))
-        .selectExpr("*", f"{status} AS status")
+        .select("location_id", "latest_extracted_at")
+        .withColumn("age_hours", hours_between("latest_extracted_at", check_time))
+        .withColumn("status", status)
         .where("status IS NOT NULL")
     )
 
@@ -114,40 +117,49 @@ def source_freshness(
     warn_hours: float = STALE_AFTER_HOURS,
     error_hours: float = FAILED_AFTER_HOURS,
 ) -> DataFrame:
-    """Rate each source, given as one column of load times, 'pass', 'warn' or 'error' at each check time."""
-    latest = listed(
-        f"struct({time} AS checked_at, max(if(loaded_at <= {time}, loaded_at, NULL)) AS latest_loaded_at)"
-        for time in map(literal, check_times)
-    )
-    checks = (
-        times.toDF("loaded_at")
-        .selectExpr(f"array({latest}) AS checks")
-        .selectExpr(f"{literal(source)} AS source_name", "inline(checks)")
+    """Rate each source, given as one column of load times, 'pass', 'warn' or 'error' at each check time.
+
+    A source is scanned once, however many check times there are.
+    """
+    loaded_at, age = F.col("loaded_at"), F.col("age_hours")
+    latest_loads = [
+        F.struct(time.alias("checked_at"), F.max(F.when(loaded_at <= time, loaded_at)).alias("latest_loaded_at"))
+        for time in map(zoneless, check_times)
+    ]
+    sources = union_all(
+        times.toDF("loaded_at").agg(F.lit(source).alias("source_name"), F.array(*latest_loads).alias("checks"))
         for source, times in load_times.items()
     )
-    age = hours_between("latest_loaded_at", "checked_at")
-    status = classify({"pass": f"{age} <= {warn_hours}", "warn": f"{age} <= {error_hours}"}, "error")
-    return reduce(DataFrame.unionByName, checks).selectExpr("*", f"{age} AS age_hours", f"{status} AS status")
+    return (
+        sources.select("source_name", F.inline("checks"))
+        .withColumn("age_hours", hours_between("latest_loaded_at", "checked_at"))
+        .withColumn("status", classify({"pass": age <= warn_hours, "warn": age <= error_hours}, "error"))
+    )
 
 
 def load_summary(copies: DataFrame) -> DataFrame:
     """The rows and the latest extraction of each site in a raw copy."""
-    return copies.groupBy("location_id").agg(*named(row_count="count(*)", latest_extracted_at="max(extracted_at)"))
+    return copies.groupBy("location_id").agg(
+        F.count("*").alias("row_count"), F.max("extracted_at").alias("latest_extracted_at")
+    )
 
 
 def sync_run_health(
     copies: DataFrame, overdue_hours: float = STALE_AFTER_HOURS, fewest_rows: int = FEWEST_ROWS_PER_SYNC
 ) -> DataFrame:
-    """Each sync run, flagged if it came too long after the one before or brought too few rows."""
-    runs = number_rows(copies.groupBy("synced_at").agg(*named(rows_synced="count(*)")), "run_no", ["synced_at"])
+    """Each sync run, flagged if it came too long after the one before or brought too few rows.
+
+    Runs are numbered and joined to their predecessors, since ``lag`` over all of them would use a single task.
+    """
+    runs = number_rows(copies.groupBy("synced_at").agg(F.count("*").alias("rows_synced")), "run_no", ["synced_at"])
     previous = runs.selectExpr("run_no + 1 AS run_no", "synced_at AS previous_at")
     hours = hours_between("previous_at", "synced_at")
-    return runs.join(previous, "run_no", "left").selectExpr(
+    return runs.join(previous, "run_no", "left").select(
         "synced_at",
         "rows_synced",
-        f"{hours} AS hours_since_previous",
-        f"coalesce({hours} > {overdue_hours}, false) AS overdue",
-        f"rows_synced < {fewest_rows} AS too_few_rows",
+        hours.alias("hours_since_previous"),
+        F.coalesce(hours > overdue_hours, F.lit(False)).alias("overdue"),
+        (F.col("rows_synced") < fewest_rows).alias("too_few_rows"),
     )
 
 
@@ -156,7 +168,9 @@ def mart_tests(facts: DataFrame, alerts: DataFrame) -> Suite:
     return Suite().columns("facts", facts, FACT_RULES).columns("alerts", alerts, ALERT_RULES)
 
 
-def all_tests(history: DataFrame, hourly: DataFrame, facts: DataFrame, alerts: DataFrame, locations: DataFrame) -> Suite:
+def all_tests(
+    history: DataFrame, hourly: DataFrame, facts: DataFrame, alerts: DataFrame, locations: DataFrame
+) -> Suite:
     """Every test of a weather build, from the raw tables to the marts."""
     return (
         mart_tests(facts, alerts)

@@ -8,13 +8,13 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mirante.functions.dates import year_month
-from mirante.functions.sql import listed, literal, named
 from mirante.operators.keyed import latest_write_wins
 from mirante.plans.weather.payloads import BLOCKS, DAILY, Block, flatten, parse_payloads
 from mirante.plans.weather.staging import latest_copies
-from mirante.session import materialize
+from mirante.session import cached, materialize
 from mirante.sources.schemas import Schema
 from mirante.sources.store import LOAD_ID, Store, Table
 from mirante.sources.tables import spread
@@ -33,22 +33,25 @@ def _raw_columns(block: Block) -> Schema:
     return {**key, **block.site, **block.variables, "extracted_at": "timestamp_ntz"}
 
 
-def _fold(rows: DataFrame, block: Block, recency: str = "last_seen") -> DataFrame:
+def _with_arrival(records: DataFrame) -> DataFrame:
+    arrival = F.struct("extracted_at", "payload_id", "position")
+    return records.withColumns({"first_seen": arrival, "last_seen": arrival})
+
+
+def _fold(rows: DataFrame, block: Block, recency: Sequence[str] = ("last_seen",)) -> DataFrame:
     """One row per key: the site fields of its first record and the variables of its last."""
-    ends = named(
-        first=f"min_by(struct({listed(block.site)}, first_seen), first_seen)",
-        last=f"max_by(struct({listed(block.variables)}, extracted_at, last_seen), {recency})",
+    return (
+        rows.groupBy(block.key)
+        .agg(
+            F.min_by(F.struct(*block.site, "first_seen"), "first_seen").alias("first"),
+            F.max_by(F.struct(*block.variables, "extracted_at", "last_seen"), F.struct(*recency)).alias("last"),
+        )
+        .select(*block.key, "first.*", "last.*", year_month(block.time_column).alias("year_month"))
     )
-    return _with_month(rows.groupBy(block.key).agg(*ends).select(*block.key, "first.*", "last.*"), block)
 
 
-def _with_month(rows: DataFrame, block: Block) -> DataFrame:
-    return rows.selectExpr("*", f"{year_month(block.time_column)} AS year_month")
-
-
-def _with_arrival(records: DataFrame) -> DataFrame:
-    arrival = "struct(extracted_at, payload_id, position)"
-    return records.selectExpr("*", f"{arrival} AS first_seen", f"{arrival} AS last_seen")
+def _raw_rows(parsed: DataFrame, block: Block) -> DataFrame:
+    return _fold(_with_arrival(flatten(parsed, block)), block)
 
 
 RAW_TABLES = {
@@ -56,7 +59,7 @@ RAW_TABLES = {
         f"raw_{block.name}",
         {**_raw_columns(block), "first_seen": _ARRIVAL, "last_seen": _ARRIVAL, "year_month": "string"},
         partition_by=("year_month",),
-        merge=partial(_fold, block=block, recency=f"struct(last_seen, {LOAD_ID})"),
+        merge=partial(_fold, block=block, recency=("last_seen", LOAD_ID)),
     )
     for block in BLOCKS
 }
@@ -75,8 +78,12 @@ FAILED_PAYLOADS = Table(
 
 def collected_rows(payloads: DataFrame, block: Block) -> DataFrame:
     """The raw table that ``payloads`` would give if it started empty, without storing it."""
-    parsed = parse_payloads(spread(payloads, "payload_id"), [block])
-    return _fold(_with_arrival(flatten(parsed, block)), block).select(*_raw_columns(block))
+    return _raw_rows(parse_payloads(spread(payloads, "payload_id"), [block]), block).select(*_raw_columns(block))
+
+
+def failed_payloads(parsed: DataFrame) -> DataFrame:
+    """The parsed responses that are unusable, each with its reason."""
+    return parsed.where("reason IS NOT NULL").select(*FAILED_PAYLOADS.schema)
 
 
 def read_raw(store: Store, block: Block) -> DataFrame:
@@ -86,8 +93,8 @@ def read_raw(store: Store, block: Block) -> DataFrame:
 
 def collect_payloads(store: Store, payloads: DataFrame, blocks: Sequence[Block] = BLOCKS) -> dict[str, int]:
     """Upsert responses into the raw tables and record the unusable ones; return the rows written by table."""
-    parsed = materialize(parse_payloads(spread(payloads, "payload_id"), blocks))
-    return _publish(store, parsed, {block: _fold(_with_arrival(flatten(parsed, block)), block) for block in blocks})
+    with cached(parse_payloads(spread(payloads, "payload_id"), blocks)) as parsed:
+        return _publish(store, parsed, {block: _raw_rows(parsed, block) for block in blocks})
 
 
 def collection_period(
@@ -110,45 +117,44 @@ def reload_period(
     """Load the days of ``period`` again; return the rows written, each with the outcome 'inserted' or 'updated'.
 
     Unlike in a plain collection, the responses replace stored variables even when they are older. A stored row
-    keeps its site fields.
+    keeps its site fields. Only the stored months of the period are read.
     """
-    parsed = materialize(parse_payloads(spread(payloads, "payload_id"), blocks))
-    start, end = map(literal, period)
+    in_months = F.col("year_month").between(*(year_month(F.lit(day)) for day in period))
     changes = {}
-    for block in blocks:
-        in_period = f"cast({block.time_column} AS date) BETWEEN {start} AND {end}"
-        in_months = f"year_month BETWEEN {year_month(start)} AND {year_month(end)}"
-        incoming = _fold(_with_arrival(flatten(parsed, block).where(in_period)), block)
-        stored = store.read(RAW_TABLES[block], where=f"{in_months} AND {in_period}")
-        changes[block] = materialize(_override(stored, incoming, block))
-    _publish(store, parsed, changes)
+    with cached(parse_payloads(spread(payloads, "payload_id"), blocks)) as parsed:
+        for block in blocks:
+            in_period = F.col(block.time_column).cast("date").between(*period)
+            stored = store.read(RAW_TABLES[block], where=in_months & in_period)
+            changes[block] = materialize(_override(stored, _raw_rows(parsed, block).where(in_period), block))
+        _publish(store, parsed, changes)
     return changes
 
 
 def import_daily_copies(store: Store, copies: DataFrame) -> None:
     """Start the raw daily table, unless it exists, from the latest copy of each day in an append-only history."""
-    days = _with_arrival(latest_copies(copies).selectExpr("*", "NULL AS payload_id", "NULL AS position"))
-    store.seed({RAW_TABLES[DAILY]: _with_month(days, DAILY)})
+    days = latest_copies(copies).withColumns(
+        {"payload_id": F.lit(None), "position": F.lit(None), "year_month": year_month("obs_date")}
+    )
+    store.seed({RAW_TABLES[DAILY]: _with_arrival(days)})
 
 
 def _override(stored: DataFrame, incoming: DataFrame, block: Block) -> DataFrame:
     """The incoming rows, made to outrank the stored ones: equal in arrival, they win as the later write."""
     kept = [*block.site, "first_seen"]
-    before = stored.selectExpr(*block.key, f"struct({listed(kept)}, last_seen) AS stored")
-    return incoming.join(before, block.key, "left").selectExpr(
-        *block.key,
-        *(f"if(stored IS NULL, {name}, stored.{name}) AS {name}" for name in kept),
-        *block.variables,
-        "extracted_at",
-        "greatest(last_seen, stored.last_seen) AS last_seen",
-        "year_month",
-        "if(stored IS NULL, 'inserted', 'updated') AS outcome",
+    before = stored.select(*block.key, F.struct(*kept, "last_seen").alias("stored"))
+    is_new = F.isnull("stored")
+    return (
+        incoming.join(before, block.key, "left")
+        .withColumns({name: F.when(is_new, F.col(name)).otherwise(F.col(f"stored.{name}")) for name in kept})
+        .withColumn("last_seen", F.greatest("last_seen", "stored.last_seen"))
+        .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
+        .drop("stored")
     )
 
 
 def _publish(store: Store, parsed: DataFrame, rows_by_block: dict[Block, DataFrame]) -> dict[str, int]:
     upserts = {RAW_TABLES[block]: rows for block, rows in rows_by_block.items()}
-    written = store.publish(append={**upserts, FAILED_PAYLOADS: parsed.where("reason IS NOT NULL")})
+    written = store.publish(append={**upserts, FAILED_PAYLOADS: failed_payloads(parsed)})
     counts = {table.name: rows for table, rows in written.items()}
     log.info("Weather rows loaded: %s", counts)
     return counts

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import seconds_between
+from mirante.functions.columns import position_in
+from mirante.functions.dates import seconds_between, year_month
 from mirante.functions.numbers import exact_mean, rounded
-from mirante.functions.sql import named, position_in
 from mirante.functions.weather import PRECIPITATION_CLASSES, UV_RISK_LEVELS
 from mirante.operators.ranking import number_rows, ready_to_sort, top_rows, top_rows_per_group
 from mirante.plans.weather.marts import (
@@ -27,12 +27,10 @@ from mirante.plans.weather.staging import DAY_KEY
 
 Day = date | Column
 
-_WET_DAYS = "count_if(precipitation_mm > 0)"
-
 
 def latest_day(days: DataFrame) -> Column:
     """The greatest ``obs_date`` of ``days``, as a subquery that can stand wherever a date is asked for."""
-    return days.selectExpr("max(obs_date)").scalar()
+    return days.agg(F.max("obs_date")).scalar()
 
 
 def _within(days: int, as_of: Day) -> Column:
@@ -42,7 +40,7 @@ def _within(days: int, as_of: Day) -> Column:
 def last_days(rows: DataFrame, days: int, as_of: Day) -> DataFrame:
     """The rows dated from ``days`` days before ``as_of`` up to it. Earlier months of a stored mart are not read."""
     if "year_month" in rows.columns:
-        rows = rows.where(F.col("year_month") >= F.date_format(F.date_sub(F.lit(as_of), days), "yyyy-MM"))
+        rows = rows.where(F.col("year_month") >= year_month(F.date_sub(F.lit(as_of), days)))
     return rows.where(_within(days, as_of))
 
 
@@ -54,56 +52,69 @@ def for_place(rows: DataFrame, location_id: str | None = None, region: str | Non
     return rows
 
 
-def _total_rain(scale: int) -> str:
-    return rounded("sum(precipitation_mm)", scale, precision=20)
+def _total_rain(scale: int) -> Column:
+    return rounded(F.sum("precipitation_mm"), scale, precision=20)
+
+
+def _wet_days() -> Column:
+    return F.count_if(F.col("precipitation_mm") > 0).alias("wet_days")
 
 
 def _alert_counts(*severities: str) -> list[Column]:
-    return named(alerts="count(*)", **{f"{level}_alerts": f"count_if(severity = '{level}')" for level in severities})
+    by_severity = (F.count_if(F.col("severity") == level).alias(f"{level}_alerts") for level in severities)
+    return [F.count("*").alias("alerts"), *by_severity]
 
 
 def overview_totals(
     facts: DataFrame, as_of: Day, alert_days: int = 7, thresholds: AlertThresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """One row of headline figures: coverage, overall means and the alerts of the last ``alert_days`` days."""
-    return with_alerts(facts, thresholds).withColumn("is_recent", _within(alert_days, as_of)).agg(
-        *named(
-            locations="count(DISTINCT location_id)",
-            days="count(DISTINCT obs_date)",
-            first_date="min(obs_date)",
-            last_date="max(obs_date)",
-            mean_temp_c=exact_mean("temp_avg_c", 1),
-            mean_precipitation_mm=exact_mean("precipitation_mm", 1),
-            active_alerts="count_if(is_recent AND alert_type IS NOT NULL)",
-        )
+    is_active = _within(alert_days, as_of) & F.isnotnull("alert_type")
+    days = with_alerts(facts, thresholds).withColumn("is_active", is_active)
+    return days.agg(
+        F.count_distinct("location_id").alias("locations"),
+        F.count_distinct("obs_date").alias("days"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        exact_mean("temp_avg_c", 1).alias("mean_temp_c"),
+        exact_mean("precipitation_mm", 1).alias("mean_precipitation_mm"),
+        F.count_if("is_active").alias("active_alerts"),
     )
 
 
 def national_temperature(facts: DataFrame) -> DataFrame:
     """The mean maximum, average and minimum temperature of all sites, day by day."""
-    means = named(
-        mean_max_c=exact_mean("temp_max_c", 1),
-        mean_temp_c=exact_mean("temp_avg_c", 1),
-        mean_min_c=exact_mean("temp_min_c", 1),
+    return (
+        facts.groupBy("obs_date")
+        .agg(
+            exact_mean("temp_max_c", 1).alias("mean_max_c"),
+            exact_mean("temp_avg_c", 1).alias("mean_temp_c"),
+            exact_mean("temp_min_c", 1).alias("mean_min_c"),
+        )
+        .orderBy("obs_date")
     )
-    return facts.groupBy("obs_date").agg(*means).orderBy("obs_date")
 
 
 def region_summary(facts: DataFrame) -> DataFrame:
     """Temperature, rain and anomaly by region, warmest first."""
-    figures = named(
-        locations="count(DISTINCT location_id)",
-        mean_temp_c=exact_mean("temp_avg_c", 1),
-        mean_precipitation_mm=exact_mean("precipitation_mm", 1),
-        mean_anomaly_c=exact_mean("temp_anomaly_c", 2),
+    return (
+        facts.groupBy("region")
+        .agg(
+            F.count_distinct("location_id").alias("locations"),
+            exact_mean("temp_avg_c", 1).alias("mean_temp_c"),
+            exact_mean("precipitation_mm", 1).alias("mean_precipitation_mm"),
+            exact_mean("temp_anomaly_c", 2).alias("mean_anomaly_c"),
+        )
+        .orderBy(F.desc("mean_temp_c"))
     )
-    return facts.groupBy("region").agg(*figures).orderBy(F.desc("mean_temp_c"))
 
 
 def latest_updates(facts: DataFrame, limit: int = 10) -> DataFrame:
     """The cities whose data was collected most recently."""
     city = ["city_name", "state_code"]
-    latest = facts.groupBy(city).agg(*named(last_date="max(obs_date)", last_extracted_at="max(extracted_at)"))
+    latest = facts.groupBy(city).agg(
+        F.max("obs_date").alias("last_date"), F.max("extracted_at").alias("last_extracted_at")
+    )
     return top_rows(latest, limit, [F.desc("last_extracted_at"), *map(F.asc_nulls_last, city)])
 
 
@@ -150,28 +161,24 @@ def city_summary(facts: DataFrame) -> DataFrame:
     """The key climate figures of each site."""
     daylight = seconds_between("sunrise_at", "sunset_at")
     return facts.groupBy("location_id", "city_name", "state_name", "region").agg(
-        *named(
-            mean_max_c=exact_mean("temp_max_c", 1),
-            mean_min_c=exact_mean("temp_min_c", 1),
-            mean_temp_c=exact_mean("temp_avg_c", 1),
-            record_max_c=rounded("max(temp_max_c)", 1),
-            record_min_c=rounded("min(temp_min_c)", 1),
-            total_precipitation_mm=_total_rain(0),
-            wet_days=_WET_DAYS,
-            mean_daylight_hours=rounded(f"try_divide(sum({daylight}), count({daylight}) * 3600)", 1),
-            mean_anomaly_c=exact_mean("temp_anomaly_c", 2),
-        )
+        exact_mean("temp_max_c", 1).alias("mean_max_c"),
+        exact_mean("temp_min_c", 1).alias("mean_min_c"),
+        exact_mean("temp_avg_c", 1).alias("mean_temp_c"),
+        rounded(F.max("temp_max_c"), 1).alias("record_max_c"),
+        rounded(F.min("temp_min_c"), 1).alias("record_min_c"),
+        _total_rain(0).alias("total_precipitation_mm"),
+        _wet_days(),
+        rounded(F.try_divide(F.sum(daylight), F.count(daylight) * 3600), 1).alias("mean_daylight_hours"),
+        exact_mean("temp_anomaly_c", 2).alias("mean_anomaly_c"),
     )
 
 
 def monthly_anomaly(facts: DataFrame) -> DataFrame:
     """The mean anomaly, temperature and baseline of each site and month."""
     return facts.groupBy("location_id", "year_month").agg(
-        *named(
-            mean_anomaly_c=exact_mean("temp_anomaly_c", 2),
-            mean_temp_c=exact_mean("temp_avg_c", 1),
-            mean_baseline_c="avg(temp_avg_30d_c)",
-        )
+        exact_mean("temp_anomaly_c", 2).alias("mean_anomaly_c"),
+        exact_mean("temp_avg_c", 1).alias("mean_temp_c"),
+        F.avg("temp_avg_30d_c").alias("mean_baseline_c"),
     )
 
 
@@ -180,54 +187,61 @@ def anomaly_ranking(facts: DataFrame, day: Day) -> DataFrame:
     shown = ["obs_date", "city_name", "state_code", "region", "temp_avg_c", "temp_anomaly_c", "temp_avg_30d_c"]
     that_day = ready_to_sort(last_days(facts, 0, day).select("location_id", *shown))
     ranked = number_rows(that_day, "rank_no", [F.desc_nulls_last("temp_anomaly_c"), "location_id"])
-    return ranked.selectExpr("location_id", "cast(rank_no AS int) AS rank_no", *shown)
+    return ranked.select("location_id", F.col("rank_no").cast("int"), *shown)
 
 
 def uv_distribution(facts: DataFrame) -> DataFrame:
     """The days that each site spent at each UV risk level."""
-    level = named(level_no=position_in("uv_risk_level", UV_RISK_LEVELS))
-    figures = named(days="count(*)", mean_uv=exact_mean("uv_index_max", 1))
-    return facts.groupBy("location_id", "uv_risk_level", *level).agg(*figures)
+    level_no = position_in("uv_risk_level", UV_RISK_LEVELS).alias("level_no")
+    return facts.groupBy("location_id", "uv_risk_level").agg(
+        level_no, F.count("*").alias("days"), exact_mean("uv_index_max", 1).alias("mean_uv")
+    )
 
 
 def rain_by_city(facts: DataFrame) -> DataFrame:
     """Rain totals and wet, heavy and extreme days for the cities of each region."""
-    figures = named(
-        total_mm=_total_rain(1),
-        mean_mm=exact_mean("precipitation_mm", 1),
-        wet_days=_WET_DAYS,
-        heavy_days="count_if(precipitation_class = 'heavy')",
-        extreme_days="count_if(precipitation_class = 'extreme')",
-        mean_anomaly_mm=exact_mean("precip_anomaly_mm", 2),
+    return (
+        facts.where("region IS NOT NULL")
+        .groupBy("region", "city_name", "state_code")
+        .agg(
+            _total_rain(1).alias("total_mm"),
+            exact_mean("precipitation_mm", 1).alias("mean_mm"),
+            _wet_days(),
+            F.count_if(F.col("precipitation_class") == "heavy").alias("heavy_days"),
+            F.count_if(F.col("precipitation_class") == "extreme").alias("extreme_days"),
+            exact_mean("precip_anomaly_mm", 2).alias("mean_anomaly_mm"),
+        )
     )
-    return facts.where("region IS NOT NULL").groupBy("region", "city_name", "state_code").agg(*figures)
 
 
 def rain_class_shares(facts: DataFrame) -> DataFrame:
     """The share of each region's days in each precipitation class."""
-    days = facts.where("region IS NOT NULL").groupBy("region", "precipitation_class").agg(*named(days="count(*)"))
-    return days.selectExpr(
-        "region",
-        "precipitation_class",
-        f"{position_in('precipitation_class', PRECIPITATION_CLASSES)} AS class_no",
-        "days",
-        f"{rounded('100.0 * days / sum(days) OVER (PARTITION BY region)', 1)} AS share_pct",
+    class_no = position_in("precipitation_class", PRECIPITATION_CLASSES).alias("class_no")
+    share = F.col("days").cast("decimal(20,0)") * 100 / F.sum("days").over(Window.partitionBy("region"))
+    return (
+        facts.where("region IS NOT NULL")
+        .groupBy("region", "precipitation_class")
+        .agg(class_no, F.count("*").alias("days"))
+        .withColumn("share_pct", rounded(share, 1))
     )
 
 
 def monthly_rain(facts: DataFrame) -> DataFrame:
     """Rain and wet days by region, month and city."""
-    figures = named(total_mm=_total_rain(1), wet_days=_WET_DAYS)
-    return facts.where("region IS NOT NULL").groupBy("region", "year_month", "city_name").agg(*figures)
+    return (
+        facts.where("region IS NOT NULL")
+        .groupBy("region", "year_month", "city_name")
+        .agg(_total_rain(1).alias("total_mm"), _wet_days())
+    )
 
 
 def strongest_rain_anomalies(facts: DataFrame, limit: int = 50, beyond_mm: float = 5) -> DataFrame:
     """The days of each region whose rain was furthest from the baseline, either way."""
-    strong = facts.where(f"region IS NOT NULL AND abs(precip_anomaly_mm) > {beyond_mm}").select(
+    strength = F.abs("precip_anomaly_mm")
+    strong = facts.where(F.isnotnull("region") & (strength > beyond_mm)).select(
         "region", *DAY_KEY, "city_name", "precipitation_mm", "precip_avg_30d_mm", "precip_anomaly_mm"
     )
-    order = [F.abs("precip_anomaly_mm").desc(), F.desc("obs_date"), "location_id"]
-    return top_rows_per_group(strong, "region", limit, order)
+    return top_rows_per_group(strong, "region", limit, [strength.desc(), F.desc("obs_date"), "location_id"])
 
 
 def alert_feed(alerts: DataFrame, as_of: Day, days: int = 90, recent_days: int = 30) -> DataFrame:
@@ -236,7 +250,7 @@ def alert_feed(alerts: DataFrame, as_of: Day, days: int = 90, recent_days: int =
         last_days(alerts, days, as_of)
         .select(*DAY_KEY, "city_name", "state_name", "region", "alert_type", "severity", *ALERT_MEASURES)
         .withColumn("is_recent", _within(recent_days, as_of))
-        .selectExpr("*", "is_recent AND severity = 'critical' AS is_critical")
+        .withColumn("is_critical", F.col("is_recent") & (F.col("severity") == "critical"))
     )
     return ready_to_sort(feed).orderBy(F.desc("obs_date"), F.desc("severity"), "location_id")
 
@@ -248,9 +262,8 @@ def alerts_by_type(alerts: DataFrame) -> DataFrame:
 
 def alerts_by_severity(alerts: DataFrame) -> DataFrame:
     """Alert counts by severity, gravest first."""
-    counts = alerts.groupBy("severity").agg(*_alert_counts())
-    ranked = counts.selectExpr("severity", f"{position_in('severity', SEVERITIES)} AS severity_no", "alerts")
-    return ranked.orderBy("severity_no")
+    severity_no = position_in("severity", SEVERITIES).alias("severity_no")
+    return alerts.groupBy("severity").agg(severity_no, *_alert_counts()).orderBy("severity_no")
 
 
 def alert_history(alerts: DataFrame) -> DataFrame:
@@ -259,8 +272,8 @@ def alert_history(alerts: DataFrame) -> DataFrame:
 
 
 def top_alert_cities(alerts: DataFrame, limit: int = 15) -> DataFrame:
-    """The cities with the most alerts, with the types seen there."""
+    """The cities with the most alerts, with the types seen there, of which there are at most eight."""
     city = ["city_name", "state_code", "region"]
-    types = named(alert_types="array_join(sort_array(collect_set(alert_type)), ', ')")
-    counts = alerts.groupBy(city).agg(*_alert_counts("critical"), *types)
+    types = F.array_join(F.sort_array(F.collect_set("alert_type")), ", ")
+    counts = alerts.groupBy(city).agg(*_alert_counts("critical"), types.alias("alert_types"))
     return top_rows(counts, limit, [F.desc("alerts"), *map(F.asc_nulls_last, city)])

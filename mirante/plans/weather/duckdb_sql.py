@@ -239,7 +239,8 @@ WITH loads AS (
 )
 SELECT checks.source_name, checked_at, max(loaded_at) AS latest_loaded_at,
        {_hours("max(loaded_at)", "checked_at")} AS age_hours,
-       CASE WHEN age_hours IS NULL OR age_hours > 49 THEN 'error' WHEN age_hours > 25 THEN 'warn' ELSE 'pass' END AS status
+       CASE WHEN age_hours IS NULL OR age_hours > 49 THEN 'error'
+            WHEN age_hours > 25 THEN 'warn' ELSE 'pass' END AS status
 FROM checks LEFT JOIN loads ON loads.source_name = checks.source_name AND loaded_at <= checked_at
 GROUP BY checks.source_name, checked_at
 """

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from mirante.functions.dates import UTC_NOW, hours_between, year_month
+from mirante.functions.columns import any_of, classify
+from mirante.functions.dates import hours_between, utc_now, year_month
 from mirante.functions.numbers import nearest_quotient, rounded
-from mirante.functions.sql import classify, literal
 from mirante.functions.weather import precipitation_class, uv_risk_level
 from mirante.operators.keyed import first_per_key
 from mirante.operators.scd import snapshot_versions
@@ -20,21 +22,24 @@ from mirante.sources.store import Store, Table
 BASELINE_ROWS = 30
 
 PLACE_COLUMNS = ["city_name", "state_name", "state_code", "country", "region", "latitude", "longitude", "altitude_m"]
-ALERT_MEASURES = ["temp_max_c", "temp_min_c", "temp_anomaly_c", "precipitation_mm", "wind_speed_max_kmh", "uv_index_max"]
+ALERT_MEASURES = [
+    "temp_max_c",
+    "temp_min_c",
+    "temp_anomaly_c",
+    "precipitation_mm",
+    "wind_speed_max_kmh",
+    "uv_index_max",
+]
 AUDIT_COLUMNS = ["loaded_at", "built_at"]
 
 FACTS = Table("daily_facts", partition_by=("year_month",), cluster_by=("location_id", "obs_date"))
 ALERTS = Table("alerts", cluster_by=("obs_date", "severity"))
 REVISIONS = Table("daily_revisions")
 
-_CALENDAR_COLUMNS = {
-    "year": "year(obs_date)",
-    "month": "month(obs_date)",
-    "day": "day(obs_date)",
-    "year_month": year_month("obs_date"),
-    "day_of_week": "dayofweek(obs_date) - 1",
-    "is_weekend": "dayofweek(obs_date) IN (1, 7)",
-    "quarter": "quarter(obs_date)",
+# The measures that have a rolling baseline, with the names of the baseline and of the anomaly.
+_BASELINES = {
+    "temp_avg_c": ("temp_avg_30d_c", "temp_anomaly_c"),
+    "precipitation_mm": ("precip_avg_30d_mm", "precip_anomaly_mm"),
 }
 
 # Severity does not depend on the type of an alert. Gravest first; what meets no rule is "low".
@@ -76,38 +81,22 @@ ALERT_TYPES = tuple(DEFAULT_THRESHOLDS.rules())
 def with_baselines(days: DataFrame, window_rows: int = BASELINE_ROWS) -> DataFrame:
     """Add the mean temperature and rain of each site's last ``window_rows`` rows, and the day's anomalies.
 
-    ``days`` has one row per site and day, so the calendar bounds each window partition. A window's total is the
-    difference of two running totals, which costs the same for any length, and is kept in whole thousandths so
-    that an anomaly is exact before it is rounded.
+    ``days`` has one row per site and day, so the calendar bounds each window partition. The sums are kept in whole
+    thousandths, which is faster than decimals and leaves an anomaly exact until it is rounded.
     """
     if window_rows < 1:
         raise ValueError("A baseline needs at least one row")
-    by_date = "PARTITION BY location_id ORDER BY obs_date"
-    totals = {"_temp_sum": "sum(_temp)", "_temp_n": "count(_temp)", "_rain_sum": "sum(_rain)", "_rain_n": "count(_rain)"}
-    running = days.selectExpr(
-        "*", "cast(temp_avg_c * 1000 AS bigint) AS _temp", "cast(precipitation_mm * 1000 AS bigint) AS _rain"
-    ).selectExpr("*", *(f"{total} OVER ({by_date} ROWS UNBOUNDED PRECEDING) AS {name}" for name, total in totals.items()))
-    windowed = running.selectExpr(
-        *days.columns,
-        "_temp",
-        "_rain",
-        *(f"{name} - coalesce(lag({name}, {window_rows:d}) OVER ({by_date}), 0) AS {name}" for name in totals),
-    )
-
-    def mean(value: str) -> str:
-        return f"try_divide({value}_sum, {value}_n * 1000)"
-
-    def anomaly(value: str) -> str:
-        hundredths = nearest_quotient(f"{value} * {value}_n - {value}_sum", f"greatest({value}_n, 1) * 10")
-        return rounded(f"cast({hundredths} AS int) * 0.01", 2)
-
-    return windowed.selectExpr(
-        *days.columns,
-        f"{mean('_temp')} AS temp_avg_30d_c",
-        f"{anomaly('_temp')} AS temp_anomaly_c",
-        f"{mean('_rain')} AS precip_avg_30d_mm",
-        f"{anomaly('_rain')} AS precip_anomaly_mm",
-    )
+    recent = Window.partitionBy("location_id").orderBy("obs_date").rowsBetween(1 - window_rows, Window.currentRow)
+    scaled, totals, results = {}, {}, {}
+    for measure, (baseline, anomaly) in _BASELINES.items():
+        value, total, count = (F.col(f"{measure}_{part}") for part in ("milli", "sum", "count"))
+        scaled[f"{measure}_milli"] = (F.col(measure) * 1000).cast("bigint")
+        totals[f"{measure}_sum"] = F.sum(value).over(recent)
+        totals[f"{measure}_count"] = F.count(value).over(recent)
+        results[baseline] = F.try_divide(total, count * 1000)
+        hundredths = nearest_quotient(value * count - total, F.greatest(count, F.lit(1)) * 10)
+        results[anomaly] = rounded(hundredths.cast("int") * Decimal("0.01"), 2)
+    return days.withColumns(scaled).withColumns(totals).withColumns(results).drop(*scaled, *totals)
 
 
 def daily_facts(staged: DataFrame, locations: DataFrame | None = None, window_rows: int = BASELINE_ROWS) -> DataFrame:
@@ -118,44 +107,52 @@ def daily_facts(staged: DataFrame, locations: DataFrame | None = None, window_ro
     days = with_baselines(staged.drop(*COORDINATES), window_rows)
     if locations is not None:
         days = days.join(locations, "location_id", "left")
-    return days.selectExpr(
+    day = F.col("obs_date")
+    days_since_sunday = F.dayofweek(day) - 1
+    return days.select(
         *DAY_KEY,
-        *(f"{value} AS {name}" for name, value in _CALENDAR_COLUMNS.items()),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.day(day).alias("day"),
+        year_month(day).alias("year_month"),
+        days_since_sunday.alias("day_of_week"),
+        days_since_sunday.isin(0, 6).alias("is_weekend"),
+        F.quarter(day).alias("quarter"),
         *(PLACE_COLUMNS if locations is not None else []),
         "temp_max_c",
         "temp_min_c",
         "temp_avg_c",
-        f"{rounded('temp_max_c - temp_min_c', 2)} AS temp_amplitude_c",
+        rounded(F.col("temp_max_c") - F.col("temp_min_c"), 2).alias("temp_amplitude_c"),
         "temp_anomaly_c",
         "temp_avg_30d_c",
         "precipitation_mm",
         "rain_mm",
         "precip_avg_30d_mm",
         "precip_anomaly_mm",
-        f"{precipitation_class('precipitation_mm')} AS precipitation_class",
+        precipitation_class("precipitation_mm").alias("precipitation_class"),
         "wind_speed_max_kmh",
         "uv_index_max",
-        f"{uv_risk_level('uv_index_max')} AS uv_risk_level",
+        uv_risk_level("uv_index_max").alias("uv_risk_level"),
         "sunrise_at",
         "sunset_at",
-        f"{hours_between('sunrise_at', 'sunset_at')} AS daylight_hours",
+        hours_between("sunrise_at", "sunset_at").alias("daylight_hours"),
         "extracted_at",
         "loaded_at",
-        f"{UTC_NOW} AS built_at",
+        utc_now().alias("built_at"),
     )
 
 
 def with_alerts(facts: DataFrame, thresholds: AlertThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Add ``alert_type`` and ``severity``; both are null on a day without an extreme event."""
-    typed = facts.selectExpr("*", f"{classify(thresholds.rules())} AS alert_type")
-    return typed.selectExpr("*", f"if(alert_type IS NULL, NULL, {classify(_SEVERITY_RULES, 'low')}) AS severity")
+    typed = facts.withColumn("alert_type", classify(thresholds.rules()))
+    return typed.withColumn("severity", F.when(F.isnotnull("alert_type"), classify(_SEVERITY_RULES, "low")))
 
 
 def alerts(facts: DataFrame, thresholds: AlertThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The days with an extreme event, with their place if the facts have one."""
     place = [name for name in ("city_name", "state_name", "state_code", "region") if name in facts.columns]
-    events = with_alerts(facts.where(" OR ".join(thresholds.rules().values())), thresholds)
-    return events.selectExpr(*DAY_KEY, *place, "alert_type", "severity", *ALERT_MEASURES, f"{UTC_NOW} AS built_at")
+    events = with_alerts(facts.where(any_of(thresholds.rules().values())), thresholds)
+    return events.select(*DAY_KEY, *place, "alert_type", "severity", *ALERT_MEASURES, utc_now().alias("built_at"))
 
 
 def build_marts(
@@ -165,16 +162,18 @@ def build_marts(
     window_rows: int = BASELINE_ROWS,
     thresholds: AlertThresholds = DEFAULT_THRESHOLDS,
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace the stored facts, then the alerts made from them; return both as stored."""
-    facts = store.replace(FACTS, daily_facts(staged, locations, window_rows))
-    return facts, store.replace(ALERTS, alerts(facts, thresholds))
+    """Replace the stored facts and the alerts made from them in one step; return both as stored."""
+    facts = store.write(FACTS, daily_facts(staged, locations, window_rows))
+    store.publish(replace={FACTS: facts, ALERTS: alerts(store.read_back(facts), thresholds)})
+    return store.read(FACTS), store.read(ALERTS)
 
 
 def revision_history(copies: DataFrame) -> DataFrame:
     """A version of a site's day for every extraction that changed any of its data columns."""
     tracked = [*COORDINATES, *DAILY_VARIABLES]
-    sightings = first_per_key(keyed_copies(copies), [*DAY_KEY, "extracted_at"], "copy_id DESC")
-    versions = snapshot_versions(sightings, DAY_KEY, "extracted_at", tracked)
+    copies = keyed_copies(copies)
+    sightings = first_per_key(copies, [*DAY_KEY, "extracted_at"], [F.desc("copy_id")])
+    versions = snapshot_versions(sightings, DAY_KEY, "extracted_at", tracked, sized_by=copies)
     return versions.select(*DAY_KEY, "version_no", "valid_from", "valid_to", "copy_id", *tracked)
 
 
@@ -182,9 +181,8 @@ def date_spine(staged: DataFrame, locations: DataFrame, start: date, end: date)
     """A row for every listed site and day from ``start`` up to, but not including, ``end``; gaps stay empty."""
     if start >= end:
         raise ValueError("The end of a date spine must be after its start")
-    first, last = literal(start), f"date_sub({literal(end)}, 1)"
-    grid = locations.selectExpr("location_id", f"explode(sequence({first}, {last})) AS obs_date")
-    observed = staged.where(f"obs_date BETWEEN {first} AND {last}").selectExpr("*", "true AS observed")
-    return grid.join(observed, DAY_KEY, "left").selectExpr(
-        *DAY_KEY, "observed IS NOT NULL AS has_data", "temp_max_c", "temp_min_c", "precipitation_mm"
-    )
+    last = end - timedelta(days=1)
+    grid = locations.select("location_id", F.explode(F.sequence(F.lit(start), F.lit(last))).alias("obs_date"))
+    observed = staged.where(F.col("obs_date").between(start, last)).withColumn("has_data", F.lit(True))
+    days = grid.join(observed, DAY_KEY, "left").fillna({"has_data": False})
+    return days.select(*DAY_KEY, "has_data", "temp_max_c", "temp_min_c", "precipitation_mm")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mirante.functions.columns import classify
 from mirante.functions.json import json_object
-from mirante.functions.sql import classify, evaluate_once, listed
-from mirante.functions.text import matches
-from mirante.sources.schemas import COORDINATES, DAILY_VARIABLES, HOURLY_VARIABLES, Schema
+from mirante.operators.rows import evaluate_once
+from mirante.sources.schemas import COORDINATES, DAILY_VARIABLES, HOURLY_VARIABLES, Schema, ddl
 
 # How the API writes dates and local times.
 _TIME_PATTERNS = {"date": r"\A\d{4}-\d\d-\d\d\z", "timestamp_ntz": r"\A\d{4}-\d\d-\d\dT\d\d:\d\d\z"}
@@ -29,6 +30,7 @@ class Block:
 
     @property
     def key(self) -> list[str]:
+        """The columns that identify a record."""
         return ["location_id", self.time_column]
 
 
@@ -43,79 +45,75 @@ def parse_payloads(payloads: DataFrame, blocks: Sequence[Block] = BLOCKS) -> Dat
     Numbers are decoded as numbers, which is several times faster than going through text. Only a body with
     something else among them is decoded again, as text, so that the odd value is lost and not its whole array.
     """
-    typed, textual = _body_fields("double"), _body_fields("string")
-    framed = f"struct<{typed}, _complete boolean>"
-    fallback = f"try_cast({json_object('body', textual)} AS {framed})"
-    content = f"if(http_status = 200, coalesce({json_object('body', typed, exact_types=True)}, {fallback}), NULL)"
-    short_arrays = (
-        f"array_size(content.{block.name}.{variable}) < array_size(content.{block.name}.time)"
-        for block in BLOCKS
-        for variable in block.variables
+    numeric, textual = _body_fields("double"), _body_fields("string")
+    content = F.coalesce(
+        json_object("body", numeric, exact_types=True), json_object("body", textual).try_cast(f"struct<{numeric}>")
     )
     reason = classify(
         {
             "no response": "http_status IS NULL",
             "error status": "http_status <> 200",
             "body is not a JSON object": "content IS NULL",
-            "a variable has fewer values than there are times": " OR ".join(short_arrays),
+            "a variable has fewer values than there are times": _has_short_array(DAILY) | _has_short_array(HOURLY),
         }
     )
-    return evaluate_once(payloads, content=content).selectExpr(
+    return evaluate_once(payloads, content=F.when(F.col("http_status") == 200, content)).select(
         "payload_id",
         "location_id",
         "fetched_at",
         "http_status",
-        f"{reason} AS reason",
-        *(f"content.{name}" for name in [*_SITE_FIELDS, *(block.name for block in blocks)]),
+        reason.alias("reason"),
+        *(f"content.{name}" for name in _SITE_FIELDS),
+        *(f"content.{block.name}" for block in blocks),
     )
 
 
 def flatten(parsed: DataFrame, block: Block) -> DataFrame:
     """One typed record per position of a block in each usable response, with its ``payload_id`` and ``position``."""
-    arrays = listed(f"coalesce({block.name}.{name}, array()) AS {name}" for name in ["time", *block.variables])
+    site = {name: _typed(name, kind) for name, kind in block.site.items()}
+    # Zipping pads an empty array with nulls, but gives nothing at all if an array is null.
+    arrays = {name: F.coalesce(f"{block.name}.{name}", F.array()) for name in ["time", *block.variables]}
     return (
         parsed.where("reason IS NULL")
-        .selectExpr(
-            "payload_id",
-            "location_id",
-            "fetched_at AS extracted_at",
-            *(f"{_typed(name, kind)} AS {name}" for name, kind in block.site.items()),
-            f"struct({arrays}) AS arrays",
-        )
-        .selectExpr("*", "posexplode(arrays_zip(arrays.*)) AS (position, reading)")
-        .selectExpr(
+        .withColumns(site | arrays)
+        .select("*", F.posexplode(F.arrays_zip(*arrays)).alias("position", "reading"))
+        .select(
             "location_id",
-            f"{_typed('reading.time', block.time_type)} AS {block.time_column}",
+            _typed("reading.time", block.time_type).alias(block.time_column),
             *block.site,
-            *(f"{_typed(f'reading.{name}', kind)} AS {name}" for name, kind in block.variables.items()),
-            "extracted_at",
+            *(_typed(f"reading.{name}", kind).alias(name) for name, kind in block.variables.items()),
+            F.col("fetched_at").alias("extracted_at"),
             "payload_id",
             "position",
         )
-        .where(f"{block.time_column} IS NOT NULL")
+        .where(F.isnotnull(block.time_column))
     )
 
 
-def _is_text(kind: str) -> bool:
-    return kind == "string" or kind in _TIME_PATTERNS
+def _body_fields(number_type: str) -> str:
+    """The members of a response as DDL, with its numbers read as ``number_type``."""
+
+    def json_type(kind: str) -> str:
+        return "string" if kind == "string" or kind in _TIME_PATTERNS else number_type
 
+    fields = {name: json_type(kind) for name, kind in _SITE_FIELDS.items()}
+    for block in BLOCKS:
+        arrays = {name: f"array<{json_type(kind)}>" for name, kind in {"time": "string", **block.variables}.items()}
+        fields[block.name] = f"struct<{ddl(arrays)}>"
+    return ddl(fields)
 
-def _body_fields(number: str) -> str:
-    def field(name: str, kind: str, shape: str) -> str:
-        return f"{name} {shape.format('string' if _is_text(kind) else number)}"
 
-    site = [field(name, kind, "{}") for name, kind in _SITE_FIELDS.items()]
-    blocks = [
-        f"{block.name} struct<time array<string>, {listed(field(*item, 'array<{}>') for item in block.variables.items())}>"
-        for block in BLOCKS
-    ]
-    return listed(site + blocks)
+def _has_short_array(block: Block) -> Column:
+    times, *variables = (F.array_size(f"content.{block.name}.{name}") for name in ["time", *block.variables])
+    return F.least(*variables) < times
 
 
-def _typed(value: str, kind: str) -> str:
-    """``value`` as ``kind``, numbers rounding half away from zero; null if it is unreadable or does not fit."""
+def _typed(name: str, kind: str) -> Column:
+    """A column as ``kind``, numbers rounding half away from zero; null if it is unreadable or does not fit."""
+    value = F.col(name)
     if kind in _TIME_PATTERNS:
-        return f"if({matches(value, _TIME_PATTERNS[kind])}, try_cast({value} AS {kind}), NULL)"
+        return F.when(value.rlike(_TIME_PATTERNS[kind]), value.try_cast(kind))
     if kind == "int":
-        return f"try_cast(if({value} = rint({value}), {value}, round({value})) AS int)"
-    return f"try_cast({value} AS {kind})"
+        # Rounding a double is slow, and nearly all of these are whole already.
+        value = F.when(value == F.rint(value), value).otherwise(F.round(value))
+    return value.try_cast(kind)

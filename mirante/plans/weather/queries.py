@@ -11,13 +11,13 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.sql import literal
+from mirante.functions.dates import zoneless
 from mirante.operators.quality import Suite
 from mirante.plans.weather import checks, collect, dashboard, marts, staging
 from mirante.plans.weather.payloads import DAILY, HOURLY, Block
 from mirante.plans.weather.refresh import Layers, refresh_weather
 from mirante.plans.weather.sync import HISTORY, sync
-from mirante.session import materialize, scratch_folder
+from mirante.session import cached, scratch_folder
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import read_table
 
@@ -43,7 +43,8 @@ def _latest_day(spark: SparkSession, folder: str) -> Column:
 
 def _facts(spark: SparkSession, folder: str, days: int | None = None, places: bool = False) -> DataFrame:
     """The facts of all time or of the last ``days`` days; the list of sites is joined only for ``places``."""
-    facts = marts.daily_facts(staging.stage_daily(_copies(spark, folder)), _locations(spark, folder) if places else None)
+    staged = staging.stage_daily(_copies(spark, folder))
+    facts = marts.daily_facts(staged, _locations(spark, folder) if places else None)
     return facts if days is None else dashboard.last_days(facts, days, _latest_day(spark, folder))
 
 
@@ -94,7 +95,7 @@ def incremental_sync(spark: SparkSession, folder: str, earlier_runs: Sequence[da
     """Sync what was visible at each of ``earlier_runs``, then everything; show which run copied each row, if any."""
     store, source = Store.scratch(spark, "history"), _copies(spark, folder)
     for run_at in earlier_runs:
-        sync(store, source.where(f"synced_at < {literal(run_at)}"))
+        sync(store, source.where(F.col("synced_at") < zoneless(run_at)))
     sync(store, source)
     copied = store.read(HISTORY).select("copy_id", "sync_run")
     return source.select("copy_id", *staging.DAY_KEY, "extracted_at").join(copied, "copy_id", "left")
@@ -173,8 +174,8 @@ def hourly_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Run the column tests of the facts and alerts marts."""
-    facts = materialize(_facts(spark, folder, places=True).drop(*marts.AUDIT_COLUMNS))
-    return _test_results(spark, checks.mart_tests(facts, marts.alerts(facts)))
+    with cached(_facts(spark, folder, places=True).drop(*marts.AUDIT_COLUMNS)) as facts:
+        return _test_results(spark, checks.mart_tests(facts, marts.alerts(facts)))
 
 
 def duplicate_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,9 +226,16 @@ def city_directory(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.city_directory(staging.keyed_copies(_copies(spark, folder)), _locations(spark, folder))
 
 
-def city_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The last 90 days of every site."""
-    return dashboard.city_series(_facts(spark, folder, places=True), _latest_day(spark, folder))
+def city_series(
+    spark: SparkSession,
+    folder: str,
+    location_id: str | None = None,
+    region: str | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """The 90 days up to ``as_of`` or the latest day, for every site or for one site or region."""
+    facts, last_day = _facts(spark, folder, places=True), as_of or _latest_day(spark, folder)
+    return dashboard.city_series(facts, last_day, location_id=location_id, region=region)
 
 
 def city_summary(spark: SparkSession, folder: str) -> DataFrame:

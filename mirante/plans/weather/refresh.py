@@ -7,7 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import UTC_NOW
+from mirante.functions.dates import utc_now
 from mirante.operators.quality import Report
 from mirante.operators.ranking import number_rows
 from mirante.plans.weather import marts, staging
@@ -75,8 +75,8 @@ def refresh_weather(
     facts, alerts = marts.build_marts(Store(spark, layers.marts), staged, locations, window_rows, thresholds)
     report = all_tests(history, hourly, facts, alerts, locations).run(Store(spark, layers.quality))
 
-    opening_cursor = warehouse.read(SYNC_RUNS).where(f"target = '{HISTORY.name}' AND sync_run = 1").select("cursor")
-    is_new = F.coalesce(F.col("extracted_at") > opening_cursor.scalar(), F.lit(True))
+    first_sync = warehouse.read(SYNC_RUNS).where((F.col("target") == HISTORY.name) & (F.col("sync_run") == 1))
+    is_new = F.coalesce(F.col("extracted_at") > first_sync.select("cursor").scalar(), F.lit(True))
     return Refresh(marts.with_alerts(facts, thresholds).withColumn("is_new", is_new), report)
 
 
@@ -88,4 +88,4 @@ def _open_history(warehouse: Store, source: str) -> None:
 def _extend_history(warehouse: Store, raw_daily: DataFrame) -> None:
     """Sync the newly collected days, giving them the next copy ids."""
     copies = number_rows(beyond_cursor(warehouse, raw_daily), "copy_id", after=warehouse.read(HISTORY))
-    sync(warehouse, conform(copies.selectExpr("*", f"{UTC_NOW} AS synced_at"), DAILY_COPIES))
+    sync(warehouse, conform(copies.withColumn("synced_at", utc_now()), DAILY_COPIES))

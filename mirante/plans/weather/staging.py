@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mirante.functions.dates import UTC_NOW
+from mirante.functions.dates import utc_now
 from mirante.functions.weather import beaufort, fahrenheit, weather_label
 from mirante.operators.keyed import first_per_key
 
@@ -20,12 +21,12 @@ def keyed_copies(copies: DataFrame) -> DataFrame:
 
 def latest_copies(copies: DataFrame) -> DataFrame:
     """The most recently extracted copy of each site's day."""
-    return first_per_key(keyed_copies(copies), DAY_KEY, "extracted_at DESC, copy_id DESC")
+    return first_per_key(keyed_copies(copies), DAY_KEY, [F.desc("extracted_at"), F.desc("copy_id")])
 
 
 def stage_daily(copies: DataFrame) -> DataFrame:
     """The latest copy of each day under the standard names, with its mean temperature and ``loaded_at``."""
-    return latest_copies(copies).selectExpr(
+    staged = latest_copies(copies).selectExpr(
         *DAY_KEY,
         "latitude",
         "longitude",
@@ -39,13 +40,13 @@ def stage_daily(copies: DataFrame) -> DataFrame:
         "sunrise AS sunrise_at",
         "sunset AS sunset_at",
         "extracted_at",
-        f"{UTC_NOW} AS loaded_at",
     )
+    return staged.withColumn("loaded_at", utc_now())
 
 
 def stage_hourly(raw_hourly: DataFrame) -> DataFrame:
     """The raw hourly rows under the standard names, with ``loaded_at``."""
-    return raw_hourly.where("location_id IS NOT NULL AND observed_at IS NOT NULL").selectExpr(
+    staged = raw_hourly.where("location_id IS NOT NULL AND observed_at IS NOT NULL").selectExpr(
         "location_id",
         "observed_at",
         "latitude",
@@ -62,8 +63,8 @@ def stage_hourly(raw_hourly: DataFrame) -> DataFrame:
         "visibility AS visibility_m",
         "weather_code AS wmo_weather_code",
         "extracted_at",
-        f"{UTC_NOW} AS loaded_at",
     )
+    return staged.withColumn("loaded_at", utc_now())
 
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:
@@ -74,13 +75,13 @@ def as_view(rows: DataFrame, name: str) -> DataFrame:
 
 def hourly_conditions(staged_hourly: DataFrame) -> DataFrame:
     """Each hour with its temperature in Fahrenheit, its Beaufort force and the name of its weather."""
-    return staged_hourly.selectExpr(
+    return staged_hourly.select(
         "location_id",
         "observed_at",
         "temperature_c",
-        f"{fahrenheit('temperature_c')} AS temperature_f",
+        fahrenheit("temperature_c").alias("temperature_f"),
         "wind_speed_kmh",
-        f"{beaufort('wind_speed_kmh')} AS beaufort",
+        beaufort("wind_speed_kmh").alias("beaufort"),
         "wmo_weather_code",
-        f"{weather_label('wmo_weather_code')} AS weather_label",
+        weather_label("wmo_weather_code").alias("weather_label"),
     )

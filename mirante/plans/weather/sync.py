@@ -6,8 +6,9 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import literal
+from mirante.functions.dates import zoneless
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import constant_rows
 
@@ -20,7 +21,7 @@ SYNC_RUNS = Table("sync_runs", {"target": "string", "sync_run": "int", "rows": "
 def beyond_cursor(store: Store, source: DataFrame, target: Table = HISTORY) -> DataFrame:
     """The source rows extracted after everything in ``target``; all of them while it is empty."""
     cursor = store.progress.get(target.name, {}).get("cursor")
-    return source.where(f"extracted_at > {literal(datetime.fromisoformat(cursor))}") if cursor else source
+    return source.where(F.col("extracted_at") > zoneless(datetime.fromisoformat(cursor))) if cursor else source
 
 
 def sync(store: Store, source: DataFrame, target: Table = HISTORY) -> int:
@@ -31,15 +32,11 @@ def sync(store: Store, source: DataFrame, target: Table = HISTORY) -> int:
     """
     previous = store.progress.get(target.name, {"run": 0, "cursor": None})
     run = previous["run"] + 1
-    due = beyond_cursor(store, source, target)
-    rows, newest = due.selectExpr("count(*)", "max(extracted_at)").first()
+    copied = store.write(target, beyond_cursor(store, source, target).withColumn("sync_run", F.lit(run)))
+    # The cursor comes from what was written, so it holds even if the source has changed since.
+    (newest,) = store.read_back(copied).agg(F.max("extracted_at")).first()
     cursor = newest.isoformat() if newest else previous["cursor"]
-    store.publish(
-        append={
-            target: due.selectExpr("*", f"{run} AS sync_run"),
-            SYNC_RUNS: constant_rows(store.spark, SYNC_RUNS.schema, [(target.name, run, rows, cursor)]),
-        },
-        progress={target.name: {"run": run, "cursor": cursor}},
-    )
-    log.info("Sync run %d copied %d rows to %s", run, rows, target.name)
-    return rows
+    entry = constant_rows(store.spark, SYNC_RUNS.schema, [(target.name, run, copied.row_count, cursor)])
+    store.publish(append={target: copied, SYNC_RUNS: entry}, progress={target.name: {"run": run, "cursor": cursor}})
+    log.info("Sync run %d copied %d rows to %s", run, copied.row_count, target.name)
+    return copied.row_count

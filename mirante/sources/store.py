@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import named
 from mirante.session import concurrently, scratch_folder
 from mirante.sources.files import Folder
 from mirante.sources.schemas import Schema, ddl
@@ -25,6 +25,9 @@ from mirante.sources.tables import conform, empty_table
 LOAD_ID = "load_id"
 """The column that tells a table's ``merge`` which write a row came from; later writes sort higher."""
 
+MOST_FOLDERS = 64
+"""A table with a ``merge`` has its newest folders rewritten as one when it gets more than this."""
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -41,6 +44,16 @@ class Table:
     merge: Callable[[DataFrame], DataFrame] | None = None
 
 
+@dataclass(frozen=True)
+class Load:
+    """Rows that were written for a table, and that readers do not see until they are published."""
+
+    table: Table
+    folder: str
+    schema: Schema
+    row_count: int
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the store after this one opened it."""
 
@@ -69,7 +82,7 @@ class Store:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
-    def read(self, table: Table, where: str | None = None, merged: bool = True) -> DataFrame:
+    def read(self, table: Table, where: Column | None = None, merged: bool = True) -> DataFrame:
         """The rows of a table; none if it was never written.
 
         ``where`` applies before keys are merged, so it may only test columns on which the rows of a key agree.
@@ -77,51 +90,55 @@ class Store:
         """
         if table not in self and table.schema is None:
             raise LookupError(f"{self.path} has no table {table.name}")
-        entry = self._state["tables"].get(table.name, {"schema": table.schema, "loads": []})
+        entry = self._state["tables"].get(table.name, {"schema": table.schema, "loads": {}})
         if not entry["loads"]:
             return empty_table(self.spark, entry["schema"])
-        base = f"{self.path}/{table.name}"
-        reader = self.spark.read.schema(ddl({**entry["schema"], LOAD_ID: "string"})).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{load}" for load in entry["loads"]))
-        if where:
+        rows = self._scan(table, entry["schema"], entry["loads"])
+        if where is not None:
             rows = rows.where(where)
         if merged and table.merge and len(entry["loads"]) > 1:
             rows = table.merge(rows)
-        return rows.select(*entry["schema"])
+        return conform(rows, entry["schema"])
+
+    def write(self, table: Table, rows: DataFrame) -> Load:
+        """Write rows for the next ``publish``. For a table with a ``merge`` they must hold each key once."""
+        if table.schema:
+            rows = conform(rows, table.schema)
+        if table.cluster_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
+        folder = f"{self._next_load_prefix()}-{uuid.uuid4().hex[:12]}"
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*table.partition_by)
+        writer.parquet(f"{self.path}/{table.name}/{folder}")
+        return Load(table, folder, dict(rows.dtypes), written.get["rows"])
+
+    def read_back(self, load: Load) -> DataFrame:
+        """The rows of one write, for working out what has to be published along with them."""
+        return conform(self._scan(load.table, load.schema, [load.folder]), load.schema)
 
     def publish(
         self,
-        append: Mapping[Table, DataFrame] | None = None,
-        replace: Mapping[Table, DataFrame] | None = None,
+        append: Mapping[Table, DataFrame | Load] | None = None,
+        replace: Mapping[Table, DataFrame | Load] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> dict[Table, int]:
-        """Change several tables and the progress marks in one step; return the rows written to each table.
-
-        The rows given for a table with a ``merge`` must hold each key once.
-        """
+        """Change several tables and the progress marks in one step; return the rows written to each table."""
         append, replace = append or {}, replace or {}
-        version = self._state["version"] + 1
-        load = f"{LOAD_ID}={version:010d}-{uuid.uuid4().hex[:12]}"
-        writes = {
-            table: conform(rows, table.schema) if table.schema else rows
-            for table, rows in {**append, **replace}.items()
-        }
-        counts = concurrently(self.spark, *(partial(self._write, table, rows, load) for table, rows in writes.items()))
-
-        tables = dict(self._state["tables"])
-        for (table, rows), count in zip(writes.items(), counts, strict=True):
-            kept = tables[table.name] if table in append and table in self else {"schema": {}, "loads": []}
-            tables[table.name] = {
-                "schema": {**kept["schema"], **dict(rows.dtypes)},
-                "loads": [*kept["loads"], load] if count else kept["loads"],
-            }
-        state = {"version": version, "tables": tables, "progress": {**self.progress, **(progress or {})}}
-        try:
-            self.folder.write_new(f"_published/{version:010d}.json", json.dumps(state))
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again") from taken
-        self._state = state
-        return dict(zip(writes, counts, strict=True))
+        changes = {**append, **replace}
+        writes = [partial(self.write, table, rows) for table, rows in changes.items() if isinstance(rows, DataFrame)]
+        loads = [*(load for load in changes.values() if isinstance(load, Load)), *concurrently(self.spark, *writes)]
+
+        entries = {}
+        for load in loads:
+            is_kept = load.table in append and load.table in self
+            kept = self._state["tables"][load.table.name] if is_kept else {"schema": {}, "loads": {}}
+            added = {load.folder: load.row_count} if load.row_count else {}
+            entries[load.table.name] = {"schema": {**kept["schema"], **load.schema}, "loads": kept["loads"] | added}
+        self._commit(entries, progress or {})
+        for table in append:
+            if table.merge and len(entries[table.name]["loads"]) > MOST_FOLDERS:
+                self._merge_newest(table)
+        return {load.table: load.row_count for load in loads}
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -140,16 +157,39 @@ class Store:
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of stopped runs, for a retention policy to expire."""
         return [
-            f"{self.path}/{name}/{load}"
+            f"{self.path}/{name}/{folder}"
             for name, entry in self._state["tables"].items()
-            for load in self.folder.names(f"{name}/{LOAD_ID}=*")
-            if load not in entry["loads"] and load < f"{LOAD_ID}={self._state['version'] + 1:010d}"
+            for folder in self.folder.names(f"{name}/{LOAD_ID}=*")
+            if folder not in entry["loads"] and folder < self._next_load_prefix()
         ]
 
-    def _write(self, table: Table, rows: DataFrame, load: str) -> int:
-        if table.cluster_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
-        written = Observation()
-        writer = rows.observe(written, *named(rows="count(*)")).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self.path}/{table.name}/{load}")
-        return written.get["rows"]
+    def _commit(self, entries: Mapping[str, Any], progress: Mapping[str, Any]) -> None:
+        state = {
+            "version": self._state["version"] + 1,
+            "tables": {**self._state["tables"], **entries},
+            "progress": {**self.progress, **progress},
+        }
+        try:
+            self.folder.write_new(f"_published/{state['version']:010d}.json", json.dumps(state))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again") from taken
+        self._state = state
+
+    def _merge_newest(self, table: Table) -> None:
+        """Keep a stream from piling up folders. One with more rows than all later ones together is left alone."""
+        entry = self._state["tables"][table.name]
+        kept, newest = {}, dict(entry["loads"])
+        for folder, rows in entry["loads"].items():
+            if len(newest) == 2 or 2 * rows <= sum(newest.values()):
+                break
+            kept[folder] = newest.pop(folder)
+        merged = self.write(table, table.merge(self._scan(table, entry["schema"], newest)).drop(LOAD_ID))
+        self._commit({table.name: {**entry, "loads": {**kept, merged.folder: merged.row_count}}}, progress={})
+
+    def _next_load_prefix(self) -> str:
+        return f"{LOAD_ID}={self._state['version'] + 1:010d}"
+
+    def _scan(self, table: Table, schema: Schema, folders: Iterable[str]) -> DataFrame:
+        base = f"{self.path}/{table.name}"
+        reader = self.spark.read.schema(ddl({**schema, LOAD_ID: "string"})).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders))

@@ -6,8 +6,8 @@ import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import literal
 from mirante.sources.schemas import INPUT_TABLES, Schema, ddl
 
 
@@ -41,7 +41,8 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
 def constant_rows(spark: SparkSession, schema: Schema, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A handful of constant rows. Unlike ``createDataFrame`` this starts no Python workers."""
     records = json.dumps([dict(zip(schema, row, strict=True)) for row in rows], default=lambda time: time.isoformat())
-    return spark.sql(f"SELECT inline(from_json({literal(records)}, 'array<struct<{ddl(schema)}>>'))")
+    parsed = F.from_json(F.lit(records), f"array<struct<{ddl(schema)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirante.functions.sql import literal
+from mirante.functions.dates import zoneless
 from mirante.plans.safety.messages import read_routed
 from mirante.plans.weather.collect import read_raw
 from mirante.plans.weather.payloads import DAILY
@@ -48,18 +49,19 @@ def appended_messages(
     """Replay the log to a consumer that first starts in append mode, stops, and then catches up."""
     store, messages = Store.scratch(spark, "safety"), read_table(spark, folder, "safety_messages")
     source = FileSource(scratch_folder(spark, "replay-safety_messages"), MESSAGES)
+    after_start, after_stop = (F.col("sent_at") >= zoneless(moment) for moment in (started_at, stopped_at))
 
-    def deliver(period: str) -> None:
+    def deliver(period: Column) -> None:
         messages.where(period).write.mode("append").parquet(source.path)
 
-    deliver(f"sent_at < {literal(started_at)}")
+    deliver(~after_start)
     running = safety.start_routing(store, source, "append", interval="0 seconds")
     try:
-        deliver(f"sent_at >= {literal(started_at)} AND sent_at < {literal(stopped_at)}")
+        deliver(after_start & ~after_stop)
         running.processAllAvailable()
     finally:
         running.stop()
-    deliver(f"sent_at >= {literal(stopped_at)}")
+    deliver(after_stop)
     safety.start_routing(store, source, "append").awaitTermination()
     shown = ["ano", "mes", "uf", "tipo_crime", "vitimas", "ocorrencias"]
     return read_routed(store).select("target", "id", "msg_offset", *shown)

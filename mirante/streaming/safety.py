@@ -6,25 +6,26 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mirante.functions.sql import named
+from mirante.functions.dates import hour_start
 from mirante.operators.keyed import first_per_key, latest_write_wins
 from mirante.plans.safety.messages import (
     ACCEPTED,
-    CONTENT_ID,
-    FIELDS,
     MALFORMED,
     MESSAGE_SCHEMA,
     MISSING_ID,
     ROUTED_TABLES,
+    accepted,
+    content_digest,
     decode_messages,
     read_routed,
     route,
 )
 from mirante.plans.safety.producer import MESSAGE_LOG, publish_records
 from mirante.plans.safety.totals import reconcile
-from mirante.session import materialize
+from mirante.session import cached
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import read_table, spread
 from mirante.streaming.runner import start_stream
@@ -36,11 +37,13 @@ MODES = ("initial", "append")
 
 DISTINCT_RECORDS = Table(
     "distinct_records",
-    {"content_id": "string", "msg_offset": "bigint", **MESSAGE_SCHEMA},
-    merge=partial(first_per_key, keys=["content_id"], order="msg_offset"),
+    {"msg_offset": "bigint", **MESSAGE_SCHEMA, "content_id": "binary"},
+    merge=lambda rows: first_per_key(rows, ["content_id"], ["msg_offset"]),
 )
 SIGHTINGS = Table(
-    "record_sightings", {"msg_offset": "bigint", "content_id": "string"}, merge=latest_write_wins("msg_offset")
+    "record_sightings",
+    {"msg_offset": "bigint", "content_id": "binary"},
+    merge=lambda rows: rows.select("msg_offset", "content_id").distinct(),
 )
 
 _VERDICTS = (ACCEPTED, MALFORMED, MISSING_ID)
@@ -72,8 +75,10 @@ def start_routing(store: Store, source: Source, mode: str = "initial", interval:
 
 def route_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Publish one batch of messages to the routed tables."""
-    routed = materialize(route(decode_messages(spread(batch, "msg_offset"))))
-    written = store.publish(append={table: routed.where(f"target = '{name}'") for name, table in ROUTED_TABLES.items()})
+    with cached(route(decode_messages(spread(batch, "msg_offset")))) as routed:
+        written = store.publish(
+            append={table: routed.where(F.col("target") == target) for target, table in ROUTED_TABLES.items()}
+        )
     upserted = {table.name: rows for table, rows in written.items()}
     log.info("Batch %d: %d messages; rows upserted: %s", batch_id, batch.count(), upserted)
 
@@ -89,16 +94,15 @@ def start_deduplication(store: Store, source: Source, interval: str | None = Non
 
 def deduplicate_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Publish the distinct records of one batch."""
-    accepted = decode_messages(spread(batch, "msg_offset")).where(f"verdict = '{ACCEPTED}'")
-    records = materialize(accepted.selectExpr("msg_offset", *FIELDS, f"{CONTENT_ID} AS content_id"))
-    sightings = records.select(*SIGHTINGS.schema).distinct()
-    written = store.publish(append={DISTINCT_RECORDS: DISTINCT_RECORDS.merge(records), SIGHTINGS: sightings})
+    messages = accepted(decode_messages(spread(batch.select("msg_offset", "msg_value"), "msg_offset")))
+    with cached(messages.withColumn("content_id", F.unhex(content_digest()))) as records:
+        written = store.publish(append={table: table.merge(records) for table in (DISTINCT_RECORDS, SIGHTINGS)})
     log.info("Batch %d: %d messages with %d contents", batch_id, written[SIGHTINGS], written[DISTINCT_RECORDS])
 
 
 def read_distinct_records(store: Store) -> DataFrame:
     """One row per distinct content, with the number of ``copies`` sent; a redelivery is not a copy."""
-    copies = store.read(SIGHTINGS).groupBy("content_id").agg(*named(copies="count(*)"))
+    copies = store.read(SIGHTINGS).groupBy("content_id").agg(F.count("*").alias("copies"))
     return store.read(DISTINCT_RECORDS).join(copies, "content_id")
 
 
@@ -108,10 +112,11 @@ def start_counting(store: Store, source: Source, interval: str | None = None) ->
     The totals live in stream state, one small row per topic and hour. Each batch stores the new totals of the hours
     that it touched, so a batch that is replayed writes the same figures again.
     """
-    decoded = decode_messages(source.open(store.spark), fields=("id",))
-    hour = "cast(left(cast(sent_at AS string), 13) AS timestamp_ntz)"
-    counts = decoded.groupBy("topic", *named(hour_start=hour)).agg(
-        *named(received="count(*)", **{verdict: f"count_if(verdict = '{verdict}')" for verdict in _VERDICTS})
+    by_verdict = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS)
+    counts = (
+        decode_messages(source.open(store.spark), fields=["id"])
+        .groupBy("topic", hour_start("sent_at").alias("hour_start"))
+        .agg(F.count("*").alias("received"), *by_verdict)
     )
     return start_stream(
         counts, store, "counting", lambda batch, _: store.publish(append={COUNTERS: batch}), interval, "update"

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mirante.functions.columns import position_in
 from mirante.functions.dates import as_utc
-from mirante.functions.sql import position_in
 from mirante.session import scratch_folder
 from mirante.sources.files import Folder
 from mirante.sources.schemas import INPUT_TABLES, Schema, ddl
@@ -77,12 +78,12 @@ class KafkaSource:
         Kafka counts offsets per partition, so the topic and partition go into the low 20 bits. That keeps offsets
         distinct, and ordered among the messages of one key.
         """
-        lane = f"shiftleft({position_in('topic', self.topics)}, 14) + partition"
-        return records.selectExpr(
-            f"shiftleft(offset, 20) + {lane} AS msg_offset",
+        lane = F.shiftleft(position_in("topic", self.topics), 14) + F.col("partition")
+        return records.select(
+            (F.shiftleft("offset", 20) + lane).alias("msg_offset"),
             "topic",
-            f"{as_utc('timestamp')} AS sent_at",
-            "cast(value AS string) AS msg_value",
+            as_utc("timestamp").alias("sent_at"),
+            F.col("value").cast("string").alias("msg_value"),
         )
 
 

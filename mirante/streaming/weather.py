@@ -5,47 +5,45 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mirante.functions.dates import year_month
-from mirante.functions.sql import named, one_of
 from mirante.operators.keyed import latest_write_wins
 from mirante.plans.weather.collect import collect_payloads
 from mirante.plans.weather.marts import BASELINE_ROWS, DEFAULT_THRESHOLDS, AlertThresholds, with_alerts, with_baselines
-from mirante.plans.weather.staging import DAY_KEY, latest_copies, stage_daily
-from mirante.session import materialize
-from mirante.sources.schemas import DAILY_COPIES
+from mirante.plans.weather.staging import latest_copies, stage_daily
+from mirante.session import cached
+from mirante.sources.schemas import DAILY_COPIES, ddl
 from mirante.sources.store import Store, Table
+from mirante.sources.tables import conform
 from mirante.streaming.runner import start_stream
 from mirante.streaming.sources import FileSource
 
 log = logging.getLogger(__name__)
 
 _SITE_MONTH = ["location_id", "year_month"]
-_MONTH = f"{year_month('obs_date')} AS year_month"
+_NOT_USED_BY_ALERTS = ("latitude", "longitude", "rain_sum", "sunrise", "sunset", "synced_at")
+_ALERT = {
+    "obs_date": "date",
+    "alert_type": "string",
+    "severity": "string",
+    "temp_anomaly_c": "decimal(10,2)",
+    "precip_anomaly_mm": "decimal(10,2)",
+}
 
 SEEN_DAYS = Table(
-    "seen_days", {**DAILY_COPIES, "year_month": "string"}, partition_by=("year_month",), merge=latest_copies
+    "seen_days",
+    {name: kind for name, kind in DAILY_COPIES.items() if name not in _NOT_USED_BY_ALERTS} | {"year_month": "string"},
+    partition_by=("year_month",),
+    merge=latest_copies,
 )
-# Which days of a month a site has rows for, one bit per day: an index a thirtieth the length of the history.
-COVERAGE = Table(
-    "day_coverage",
-    {"location_id": "string", "year_month": "string", "day_bits": "bigint"},
-    merge=lambda rows: rows.groupBy(_SITE_MONTH).agg(*named(day_bits="bit_or(day_bits)")),
-)
-# The verdict on each day. One without an alert type withdraws any earlier alert.
-VERDICTS = Table(
-    "alert_verdicts",
-    {
-        "location_id": "string",
-        "obs_date": "date",
-        "alert_type": "string",
-        "severity": "string",
-        "temp_anomaly_c": "decimal(10,2)",
-        "precip_anomaly_mm": "decimal(10,2)",
-    },
-    merge=latest_write_wins(*DAY_KEY),
+# The alerts of a site's month, and how many days of it have rows. Replacing a month withdraws its old alerts.
+MONTHLY_ALERTS = Table(
+    "monthly_alerts",
+    {"location_id": "string", "year_month": "string", "days": "bigint", "alerts": f"array<struct<{ddl(_ALERT)}>>"},
+    merge=latest_write_wins(*_SITE_MONTH),
 )
 
 
@@ -69,7 +67,7 @@ def start_alerting(
 
 def read_alerts(store: Store) -> DataFrame:
     """The alerts that stand after the last batch."""
-    return store.read(VERDICTS).where("alert_type IS NOT NULL")
+    return store.read(MONTHLY_ALERTS).select("location_id", F.inline("alerts"))
 
 
 def update_alerts(
@@ -79,45 +77,51 @@ def update_alerts(
     window_rows: int = BASELINE_ROWS,
     thresholds: AlertThresholds = DEFAULT_THRESHOLDS,
 ) -> None:
-    """Judge again the days whose baseline a batch can change, reading no more history than that takes.
+    """Judge again the months whose baselines a batch can change, reading no more history than that takes.
 
     A day reaches the baselines of its site's next rows, and those need the rows before them, however far away in
-    time. The coverage index turns these row distances into months, and only those months are read.
+    time. The stored day counts turn these row distances into months, and only those months are read.
     """
-    arrived = materialize(latest_copies(batch).selectExpr(*DAILY_COPIES, _MONTH))
-    touched = arrived.groupBy(_SITE_MONTH).agg(
-        *named(day_bits="bit_or(shiftleft(1L, day(obs_date)))", first_arrived="min(obs_date)")
-    )
-    in_reach = materialize(_months_in_reach(store.read(COVERAGE, merged=False), touched, window_rows))
-    (months,) = in_reach.selectExpr("collect_set(year_month)").first()
-    known = store.read(SEEN_DAYS, where=one_of("year_month", months), merged=False)
-    context = stage_daily(known.join(in_reach, _SITE_MONTH, "left_semi").unionByName(arrived))
-    judged = with_alerts(with_baselines(context, window_rows), thresholds).selectExpr("*", _MONTH)
-    verdicts = judged.join(in_reach, _SITE_MONTH).where("obs_date >= affected_from")
-    written = store.publish(append={SEEN_DAYS: arrived, COVERAGE: touched, VERDICTS: verdicts})
-    log.info("Batch %d: %d days arrived, %d were judged", batch_id, written[SEEN_DAYS], written[VERDICTS])
-
-
-def _months_in_reach(coverage: DataFrame, touched: DataFrame, window_rows: int) -> DataFrame:
-    """The months of each site that lie within a window's rows of a touched month.
-
-    The days from ``affected_from`` on must be judged again. It is null for a month that is only needed as context.
+    month = year_month("obs_date").alias("year_month")
+    load = store.write(SEEN_DAYS, latest_copies(batch).select("*", month))
+    arrived = store.read_back(load)
+    with cached(_months_in_reach(store.read(MONTHLY_ALERTS, merged=False), arrived, window_rows)) as in_reach:
+        (calendar_months,) = in_reach.agg(F.collect_set("year_month")).first()
+        known = store.read(SEEN_DAYS, where=F.col("year_month").isin(calendar_months), merged=False)
+        copies = known.join(in_reach, _SITE_MONTH, "left_semi").unionByName(arrived)
+        days = with_baselines(stage_daily(conform(copies, DAILY_COPIES, fill_missing=True)), window_rows)
+        alert = F.when(F.isnotnull("alert_type"), F.struct(*_ALERT))
+        judged = (
+            with_alerts(days, thresholds)
+            .groupBy("location_id", month)
+            .agg(F.count("*").alias("days"), F.collect_list(alert).alias("alerts"))
+            .join(in_reach.where("is_affected"), _SITE_MONTH, "left_semi")
+        )
+        written = store.publish(append={SEEN_DAYS: load, MONTHLY_ALERTS: judged})
+    log.info("Batch %d: %d days arrived, %d months were judged", batch_id, load.row_count, written[MONTHLY_ALERTS])
+
+
+def _months_in_reach(stored_months: DataFrame, arrived: DataFrame, window_rows: int) -> DataFrame:
+    """The months of each site that lie within a window's rows of a month in which days arrived.
+
+    That month and those after it are ``is_affected``. Those before it are only needed for their baselines.
     """
     months = (
-        coverage.unionByName(touched, allowMissingColumns=True)
+        stored_months.selectExpr(*_SITE_MONTH, "days", "false AS is_touched")
+        .unionByName(arrived.selectExpr(*_SITE_MONTH, "1L AS days", "true AS is_touched"))
         .groupBy(_SITE_MONTH)
-        .agg(*named(days="bit_count(bit_or(day_bits))", first_arrived="min(first_arrived)"))
+        .agg(F.max("days").alias("days"), F.bool_or("is_touched").alias("is_touched"))
     )
     so_far, from_here = (
-        f"OVER (PARTITION BY location_id ORDER BY year_month {direction} ROWS UNBOUNDED PRECEDING)"
-        for direction in ("ASC", "DESC")
+        Window.partitionBy("location_id").orderBy(direction("year_month")) for direction in (F.asc, F.desc)
     )
-    placed = months.selectExpr("*", f"sum(days) {so_far} - days + 1 AS first_row", f"sum(days) {so_far} AS last_row")
-    rows_since_touch = f"first_row - max(if(first_arrived IS NULL, NULL, last_row)) {so_far}"
-    rows_until_touch = f"min(if(first_arrived IS NULL, NULL, first_row)) {from_here} - last_row"
-    reach = placed.selectExpr(
-        *_SITE_MONTH,
-        f"if({rows_since_touch} < {window_rows}, min(first_arrived) {so_far}, NULL) AS affected_from",
-        f"{rows_until_touch} < {window_rows} AS is_context",
+    is_touched, last_row = F.col("is_touched"), F.col("last_row")
+    first_row = last_row - F.col("days") + 1
+    rows_since_touch = first_row - F.max(F.when(is_touched, last_row)).over(so_far)
+    rows_until_touch = F.min(F.when(is_touched, first_row)).over(from_here) - last_row
+    return (
+        months.withColumn("last_row", F.sum("days").over(so_far))
+        .withColumns({"is_affected": rows_since_touch < window_rows, "is_context": rows_until_touch < window_rows})
+        .where("is_affected OR is_context")
+        .select(*_SITE_MONTH, "is_affected")
     )
-    return reach.where("affected_from IS NOT NULL OR is_context").drop("is_context")

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,9 +49,9 @@ def rows_of(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.columns), strict=True))
 
 
-def values_of(spark, expression: str, kind: str, inputs) -> list:
+def values_of(spark, expression: Column, kind: str, inputs) -> list:
     """The value of an expression of ``x`` for each input."""
-    return [value for (value,) in rows_of(frame(spark, {"x": kind}, zip(inputs)), expression)]
+    return [value for (value,) in rows_of(frame(spark, {"x": kind}, zip(inputs)).select(expression))]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

@@ -1,21 +1,24 @@
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import accumulate, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from mirante.functions import dates, periods, weather
+from mirante.functions.columns import fill_forward
 from mirante.functions.csv import csv_cells, csv_records
 from mirante.functions.json import json_object, numbers_as_written
 from mirante.functions.numbers import exact_mean, nearest_quotient, plain_integer
 from mirante.functions.registry import register_functions
-from mirante.functions.sql import literal
 from mirante.functions.text import SPACE, WHITE_SPACE, contains_any, extract_all, trim
 from tests.support import frame, rows_of, values_of
 
 
-def test_literals_come_back_unchanged(spark):
-    values = ["it's", "\\n'); --", "${env:HOME}", "é\n", None, -3, True, date(2024, 2, 29), datetime(2024, 1, 1, 0, 0, 0, 5)]
-    assert rows_of(spark.range(1), *map(literal, values)) == [tuple(values)]
+def test_values_are_carried_forward_within_an_array(spark):
+    arrays = [list(items) for size in range(5) for items in product(["a", "b", None], repeat=size)]
+    expected = [list(accumulate(items, lambda before, item: item or before)) for items in arrays]
+    assert values_of(spark, fill_forward(F.col("x")), "array<string>", [*arrays, None]) == [*expected, None]
 
 
 def test_trim_and_the_space_pattern_agree_on_white_space(spark):
@@ -25,7 +28,8 @@ def test_trim_and_the_space_pattern_agree_on_white_space(spark):
 
 
 def test_words_are_searched_for_literally(spark):
-    assert values_of(spark, contains_any("x", ["a.b", "\\E("]), "string", ["a.b", "axb", "x\\E("]) == [True, False, True]
+    search = contains_any("x", ["a.b", "\\E(", "é #&-"])
+    assert values_of(spark, search, "string", ["a.b", "axb", "x\\E(", "é #&-"]) == [True, False, True, True]
     assert values_of(spark, contains_any("x", []), "string", ["a"]) == [False]
 
 
@@ -35,20 +39,21 @@ def test_only_plain_digits_are_integers(spark):
 
 
 def test_halves_go_away_from_zero(spark):
-    assert values_of(spark, nearest_quotient("x", "10"), "bigint", [14, 15, -14, -15, 0]) == [1, 2, -1, -2, 0]
+    tenths = nearest_quotient(F.col("x"), F.lit(10))
+    assert values_of(spark, tenths, "bigint", [14, 15, -14, -15, 0]) == [1, 2, -1, -2, 0]
 
 
 def test_a_mean_is_rounded_only_once(spark):
     # The mean is 0.0049999, which avg() would first take to 0.005.
     values = spark.range(100_001).selectExpr("cast(if(id = 0, 500, 0) AS decimal(5,2)) AS x")
-    assert rows_of(values, exact_mean("x", 2)) == [(Decimal("0.00"),)]
+    assert rows_of(values.agg(exact_mean("x", 2))) == [(Decimal("0.00"),)]
 
 
 def test_only_one_well_formed_object_is_json(spark):
     # Made-up broken documents.
     broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]}', '{"a": 1}, {}', "{'a': 1}", '{"a": 01}', '{"a": NaN}', "{1.5: 2}"]
     others = ["[]", '[{"a": 1}]', "null", "7", '"{}"', "", None]
-    is_object = f"{json_object(numbers_as_written('x'), 'a string')} IS NOT NULL"
+    is_object = json_object(numbers_as_written("x"), "a string").isNotNull()
     assert values_of(spark, is_object, "string", ["{}", ' {"b": []}\n']) == [True, True]
     assert not any(values_of(spark, is_object, "string", broken + others))
 
@@ -63,15 +68,16 @@ def test_json_numbers_keep_their_spelling(spark):
 def test_csv_with_quotes_breaks_and_a_very_long_cell(spark):
     long_cell = 'x""\n' * 50_000
     text = f'\N{BYTE ORDER MARK}a;b\r\n\r\n"1;""2""";\n"{long_cell}"'
-    cells = f"transform({csv_records('x', ';')}, record -> {csv_cells('record', ';')})"
+    cells = F.transform(csv_records("x", ";"), lambda record: csv_cells(record, ";"))
     assert values_of(spark, cells, "string", [text]) == [[["a", "b"], ['1;"2"', ""], ['x"\n' * 50_000]]]
 
 
 def test_times_do_not_depend_on_the_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    over_a_clock_change = dates.hours_between(literal(datetime(2024, 3, 10, 2, 30)), literal(datetime(2024, 3, 10, 4)))
-    ((hours, now),) = rows_of(spark.range(1), over_a_clock_change, dates.UTC_NOW)
-    assert hours == 1.5
+    skipped, later = dates.zoneless(datetime(2024, 3, 10, 2, 30)), dates.zoneless(datetime(2024, 3, 10, 4))
+    times = dates.hours_between(skipped, later), dates.hour_start(skipped), dates.iso_seconds(skipped), dates.utc_now()
+    ((hours, hour, text, now),) = rows_of(spark.range(1).select(*times))
+    assert (hours, hour, text) == (1.5, datetime(2024, 3, 10, 2), "2024-03-10T02:30:00")
     assert abs(now.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
 
 
@@ -87,7 +93,7 @@ def test_times_do_not_depend_on_the_session_zone(spark, configure):
 )
 def test_period_of_a_bulletin(spark, url, period):
     link = frame(spark, {"url": "string", "text": "string"}, [(url, "Edição de 2020")])
-    assert rows_of(link, periods.bulletin_year("url", "text"), periods.bulletin_month("url")) == [period]
+    assert rows_of(link.select(periods.bulletin_year("url", "text"), periods.bulletin_month("url"))) == [period]
 
 
 def test_weather_classes_at_their_bounds(spark):
@@ -102,3 +108,21 @@ def test_conversions_are_callable_from_sql(spark):
     register_functions(spark)
     calls = "fahrenheit(-17.78), beaufort(30), weather_label(45), weather_label(4), month_name(3), month_number('DEZ')"
     assert rows_of(spark.sql(f"SELECT {calls}")) == [(Decimal("0.00"), 5, "Fog", "Unknown", "Março", 12)]
+
+
+@pytest.mark.parametrize(
+    ("conversion", "kind", "inputs"),
+    [
+        (weather.fahrenheit, "decimal(5,2)", [Decimal(cents) / 100 for cents in range(-2000, 2000, 7)]),
+        (weather.beaufort, "double", range(-1, 120)),
+        (weather.precipitation_class, "double", range(-1, 52)),
+        (weather.uv_risk_level, "double", range(-1, 13)),
+        (weather.weather_label, "int", range(101)),
+        (dates.month_name, "int", range(14)),
+        (dates.month_number, "string", [*dates.MONTH_NAMES, "Out", "marco"]),
+    ],
+)
+def test_a_sql_function_agrees_with_its_column_function(spark, conversion, kind, inputs):
+    register_functions(spark)
+    in_sql = values_of(spark, F.expr(f"{conversion.__name__}(x)"), kind, [*inputs, None])
+    assert in_sql == values_of(spark, conversion("x"), kind, [*inputs, None])

@@ -1,10 +1,11 @@
 import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from mirante.operators import keyed, sequence
-from mirante.operators.lookup import containing_any
+from mirante.operators.lookup import containing_any, look_up_key, look_up_version
 from mirante.operators.quality import FAILING_ROWS, Suite, accepted_range, accepted_values, not_null, schema_problems
 from mirante.operators.ranking import number_rows
 from mirante.operators.scd import snapshot_versions
@@ -35,8 +36,8 @@ def test_numbers_go_on_from_those_in_use(spark):
 @pytest.mark.parametrize("hot_keys", [1, 100])
 def test_sliced_hot_keys_give_the_answers_of_plain_windows(sightings, many_partitions, monkeypatch, hot_keys):
     def walk(rows, along):
-        rare = "if(time % 400 = 0, time, NULL)"
-        rows = along.after(along.before(rows, earlier="value", far_back=rare), later="value", far_ahead=rare)
+        value, rare = F.col("value"), F.expr("if(time % 400 = 0, time, NULL)")
+        rows = along.after(along.before(rows, earlier=value, far_back=rare), later=value, far_ahead=rare)
         return along.number(rows.where("time % 7 > 0"), "place")
 
     plain = sequence.in_key_order(sightings, ["key"], ["time"], walk)
@@ -63,7 +64,7 @@ def test_snapshot_versions_of_hot_keys(sightings, many_partitions, monkeypatch):
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(sightings):
-    plan = plan_of(keyed.first_per_key(sightings, ["key"], "time DESC"))
+    plan = plan_of(keyed.first_per_key(sightings, ["key"], [F.desc("time")]))
     assert "Partial" in plan.partition("Exchange")[2]
 
 
@@ -75,6 +76,48 @@ def test_incoming_keys_are_broadcast_only_when_few(spark, configure, most_rows,
     assert_same_rows(new, [(100,), (101,), (102,)])
 
 
+def test_a_hot_key_is_split_when_the_looked_up_table_is_too_large_to_broadcast(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    sales = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS id", "xxhash64(id)")
+    keyed = look_up_key(sales, spark.range(1000).selectExpr("xxhash64(id) % 1000 AS id", "id AS sk"), "id", "sk")
+    assert len(keyed.collect()) == 90_000
+    assert "skew=true" in plan_of(keyed)
+
+
+def test_version_lookup_matches_brute_force(spark):
+    generator = random.Random(4)
+
+    def day():
+        near = generator.choice([date(1970, 1, 1), date(2024, 1, 1)]) + timedelta(generator.randint(-9, 9))
+        return generator.choice([near] * 20 + [None, date.min, date.max])
+
+    versions = [(generator.choice([None, *range(60)]), number, day(), day()) for number in range(400)]
+    rows = [(generator.choice([None, *range(62)]), day()) for _ in range(3000)]
+
+    def valid_keys(key, asked):
+        for owner, number, start, end in versions:
+            if None not in (key, asked, start) and owner == key and start <= asked and (end is None or asked < end):
+                yield number
+
+    found = look_up_version(
+        frame(spark, {"key": "int", "day": "date"}, rows),
+        frame(spark, {"key": "int", "sk": "bigint", "start": "date", "end": "date"}, versions),
+        natural_key="key",
+        surrogate_key="sk",
+        day="day",
+        validity=("start", "end"),
+    )
+    assert_same_rows(found, [(*row, max(valid_keys(*row), default=None)) for row in rows])
+
+
 @pytest.mark.parametrize("shortest", [1, 4, 9])
 def test_substring_lookup_matches_brute_force(spark, shortest):
     generator = random.Random(shortest)
@@ -94,9 +137,10 @@ def test_a_suite_counts_and_stores_failing_rows(spark, store):
     report = Suite().columns("t", rows, rules).expect_none("t", "level", "negative", rows.where("level < 0")).run(store)
     assert [outcome.failures for outcome in report.outcomes] == [1, 1, 1, 0]
     assert not report.passed
+    breaks_two = '{"level":6,"code":"z"}'
     assert_same_rows(
         store.read(FAILING_ROWS).select("test_name", "failing_row"),
-        [("not_null", '{"code":"a"}')] + [(test, '{"level":6,"code":"z"}') for test in ("accepted_range", "accepted_values")],
+        [("not_null", '{"code":"a"}'), ("accepted_range", breaks_two), ("accepted_values", breaks_two)],
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from mirante.operators.keyed import latest_write_wins
 from mirante.session import shared_folder
+from mirante.sources import store as store_module
 from mirante.sources.store import ConcurrentWriteError, Store, Table
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -43,6 +44,28 @@ def test_compaction_keeps_the_rows_and_spares_readers_the_merge(spark, store):
     assert len(store.unused_folders()) == 2
 
 
+def test_many_small_upserts_are_merged_without_rewriting_the_bulk(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_FOLDERS", 3)
+    expected = dict.fromkeys(range(100), "opening")
+    store.publish(append={KEYED: frame(spark, SCHEMA, expected.items())})
+    bulk = set(store.read(KEYED).inputFiles())
+    for number in range(7):
+        expected[number % 3] = str(number)
+        store.publish(append={KEYED: frame(spark, SCHEMA, [(number % 3, str(number))])})
+    files = reopened(store).read(KEYED).inputFiles()
+    assert bulk <= set(files)
+    assert len({file.rpartition("/")[0] for file in files}) <= 3
+    assert_same_rows(reopened(store).read(KEYED), expected.items())
+
+
+def test_written_rows_are_seen_only_once_published(spark, store):
+    load = store.write(LOG, frame(spark, SCHEMA, [(1, "a")]))
+    assert (load.row_count, rows_of(store.read_back(load))) == (1, [(1, "a")])
+    assert reopened(store).read(LOG).isEmpty()
+    store.publish(append={LOG: load})
+    assert rows_of(reopened(store).read(LOG)) == [(1, "a")]
+
+
 def test_readers_keep_the_old_rows_of_a_replaced_table(spark, store):
     before = store.replace(MART, frame(spark, SCHEMA, [(1, "2024-01")]))
     after = store.replace(MART, frame(spark, {"value": "string", "other": "double"}, [("2024-02", 0.5)]))

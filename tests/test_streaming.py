@@ -148,21 +148,21 @@ def test_a_revision_withdraws_an_alert(spark, store, tmp_path, monkeypatch):
     assert rows_of(weather.read_alerts(store), "alert_type") == [("extreme_heat",)]
 
 
-def test_the_verdicts_are_right_after_every_batch(spark, store):
-    generator, seen = random.Random(3), []
+@pytest.mark.parametrize("heat_c", [-1, 40], ids=["every day alerts", "anomalies alert"])
+def test_the_alerts_are_right_after_every_batch(spark, store, heat_c):
+    pick, seen, thresholds = random.Random(3).randrange, [], marts.AlertThresholds(heat_c=heat_c)
     for number, size in enumerate([300, 10, 10, 10]):
-        batch = [
-            day(len(seen) + row, generator.randrange(700), generator.randrange(30), str(generator.randrange(8)), row % 3)
-            for row in range(size)
-        ]
+        batch = [day(len(seen) + row, pick(700), pick(30), str(pick(8)), row % 3) for row in range(size)]
         seen += batch
-        weather.update_alerts(store, frame(spark, "weather_daily", batch), number, window_rows=4)
-        from_scratch = marts.with_alerts(marts.with_baselines(stage_daily(frame(spark, "weather_daily", seen)), 4))
-        assert_same_rows(store.read(weather.VERDICTS), from_scratch.select(*weather.VERDICTS.schema))
+        weather.update_alerts(store, frame(spark, "weather_daily", batch), number, 4, thresholds)
+        days = marts.with_baselines(stage_daily(frame(spark, "weather_daily", seen)), window_rows=4)
+        from_scratch = marts.with_alerts(days, thresholds).where("alert_type IS NOT NULL")
+        stored = weather.read_alerts(store)
+        assert_same_rows(stored, from_scratch.select(stored.columns))
 
 
-def test_a_batch_reworks_only_the_days_within_its_reach(spark, store, caplog):
+def test_a_batch_reworks_only_the_months_within_its_reach(spark, store, caplog):
     weather.update_alerts(store, frame(spark, "weather_daily", [day(offset, offset, 20) for offset in range(1000)]), 0)
     with caplog.at_level("INFO", "mirante"):
         weather.update_alerts(store, frame(spark, "weather_daily", [day(1000, 1000, 20)]), 1)
-    assert "1 days arrived, 1 were judged" in caplog.text
+    assert "1 days arrived, 1 months were judged" in caplog.text
