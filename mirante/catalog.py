@@ -1,4 +1,4 @@
-"""Every ready-made query by name, such as ``sales.top_customers``, and the tables that gain from compaction."""
+"""Every ready-made query by name, such as ``sales.top_customers``, and every stored table as a view."""
 
 from __future__ import annotations
 
@@ -7,16 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirante.functions.registry import register_functions
 from mirante.plans.crime import queries as crime
 from mirante.plans.documents import queries as documents
 from mirante.plans.portals import queries as portals
 from mirante.plans.safety import queries as safety
-from mirante.plans.safety.messages import ROUTED_TABLES
+from mirante.plans.safety.messages import ROUTED_TABLES, read_routed
 from mirante.plans.safety.producer import BARREN_DOWNLOADS
+from mirante.plans.safety.totals import typed_view
 from mirante.plans.sales import queries as sales
 from mirante.plans.sales.loads import REJECTED_SALES
+from mirante.plans.sales.reports import register_customer_report, register_views
+from mirante.plans.sales.star import FACTS, Star
 from mirante.plans.weather import queries as weather
 from mirante.plans.weather.collect import FAILED_PAYLOADS, RAW_TABLES
+from mirante.sources.store import Store, Table
 from mirante.streaming import queries as streaming
 from mirante.streaming.safety import COUNTERS, DISTINCT_RECORDS, SIGHTINGS
 from mirante.streaming.weather import MONTHLY_ALERTS, SEEN_DAYS
@@ -40,3 +45,18 @@ KEYED_TABLES = (
     SIGHTINGS,
     COUNTERS,
 )
+"""The tables that are upserted. Reading one takes its merge rule, and compacting it makes that cheaper."""
+
+
+def offer_to_sql(store: Store) -> None:
+    """Register the tables of a store as views of their names, with the views and functions that go with them."""
+    register_functions(store.spark)
+    keyed = {table.name: table for table in KEYED_TABLES}
+    for name in store.table_names:
+        store.read(keyed.get(name, Table(name))).createOrReplaceTempView(name)
+    if FACTS in store:
+        star = Star.from_store(store)
+        register_views(star)
+        register_customer_report(star)
+    if any(table in store for table in ROUTED_TABLES.values()):
+        typed_view(read_routed(store))

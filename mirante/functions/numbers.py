@@ -25,6 +25,12 @@ def rounded(value: Column, scale: int, precision: int = 10) -> Column:
     return value.cast(f"decimal({precision},{scale})")
 
 
+def nearest_integer(value: Column) -> Column:
+    """A double as an int, halves going away from zero; null if it does not fit."""
+    # Rounding a double goes through its text, so whole values skip it.
+    return F.when(value == F.rint(value), value).otherwise(F.round(value)).try_cast("int")
+
+
 def exact_mean(value: ColumnOrName, scale: int) -> Column:
     """The mean of a decimal column at ``scale`` places.
 

@@ -13,6 +13,15 @@ from mirante.sources.store import LOAD_ID
 BROADCAST_KEYS = 1_000_000
 """The most fixed-width keys that are sent to every executor: some tens of megabytes."""
 
+HOT_KEYS = 10_000
+"""The most keys that are treated as hot. Any further key holds under 1/10,000 of the rows."""
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_rows_than: int) -> DataFrame:
+    """The keys that need special care for their size. There are at most ``HOT_KEYS``, so they can be broadcast."""
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > more_rows_than)
+    return sizes.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).drop("count")
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key in ``order``, taken whole.

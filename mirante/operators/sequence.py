@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mirante.functions.columns import ColumnOrName
+from mirante.operators.keyed import hot_keys
 from mirante.session import materialize
 
 HOT_KEY_ROWS = 100_000
 """A key with more rows than this is spread over many tasks."""
 
-HOT_KEYS = 10_000
-"""The most keys that are spread. Any further key holds under 1/10,000 of the rows, and takes the plain window."""
-
 _SLICE = ["_key", "_slice"]
 
 
@@ -50,7 +48,7 @@ class _SlicedKeyOrder(KeyOrder):
     """The same answers for keys cut into consecutive slices.
 
     Each slice is a window of its own. What it needs from the other slices comes from a summary with one row per
-    key and slice: at most ``HOT_KEYS`` rows plus one per shuffle partition, hence safe to broadcast.
+    key and slice: at most one per hot key plus one per shuffle partition, hence safe to broadcast.
     """
 
     def __init__(self, order: Sequence[ColumnOrName]):
@@ -92,19 +90,19 @@ def in_key_order(
     counted first; the hot ones are range-partitioned into slices, and the rest go through plain windows. They may
     be counted in ``sized_by``, a table that is cheaper to read and has at least as many rows of each key.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)
-    if sizes.isEmpty():
+    hot = hot_keys(rows if sized_by is None else sized_by, keys, HOT_KEY_ROWS)
+    if hot.isEmpty():
         return walk(rows, KeyOrder(keys, order))
 
     key = F.struct(*keys).alias("_key")
-    hot_keys = F.broadcast(materialize(sizes.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(key)))
+    hot = F.broadcast(materialize(hot.select(key)))
     keyed = rows.select("*", key)
     slices = (
-        keyed.join(hot_keys, "_key", "left_semi")
+        keyed.join(hot, "_key", "left_semi")
         .repartitionByRange("_key", *order)
         .withColumn("_slice", F.spark_partition_id())
     )
-    ordinary = walk(keyed.join(hot_keys, "_key", "left_anti").drop("_key"), KeyOrder(keys, order))
+    ordinary = walk(keyed.join(hot, "_key", "left_anti").drop("_key"), KeyOrder(keys, order))
     return ordinary.unionByName(walk(slices, _SlicedKeyOrder(order)).drop(*_SLICE))
 
 

@@ -143,6 +143,19 @@ def filter_options(rows: DataFrame) -> DataFrame:
     return constant_rows(rows.sparkSession, _OPTION, _FIXED_OPTIONS).unionByName(numbered)
 
 
+def all_figures(rows: DataFrame) -> dict[str, DataFrame]:
+    """Every figure of the dashboard by name."""
+    return {
+        "statistics": statistics(rows),
+        "by_category": by_category(rows),
+        "top_municipalities": top_municipalities(rows),
+        "yearly_comparison": yearly_comparison(rows),
+        "by_type": totals_by(rows, "tipo"),
+        "by_region": totals_by(rows, "regiao"),
+        "filter_options": filter_options(rows),
+    }
+
+
 def export_report(rows: DataFrame, folder: str) -> str | None:
     """Write the CSV report under a dated name in ``folder`` and return its path; None if there are no rows.
 

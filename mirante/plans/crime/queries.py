@@ -25,6 +25,11 @@ def listing(
     return dashboard.listing(_rows(spark, folder, ano=ano, regiao=regiao, **filters))
 
 
+def json_rows(spark: SparkSession, folder: str, **filters) -> DataFrame:
+    """The rows of all five tables as the JSON objects that the dashboard is served, without null fields."""
+    return dashboard.as_json(dashboard.listing(_rows(spark, folder, **filters)))
+
+
 def statistics(spark: SparkSession, folder: str, **filters) -> DataFrame:
     """Headline figures, overall and for each table."""
     return dashboard.statistics(_rows(spark, folder, **filters))

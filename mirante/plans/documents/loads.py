@@ -85,6 +85,7 @@ BY_HEADER = Method(
 )
 SCANNED_SECTIONS = Method("boletim_digitalizado", bulletins, _HAS_SCANNED_PAGES, (scans.section_rows,))
 VIOLENCE_SHEETS = Method("violencia_domestica", sheets, "size(sheet_rows) >= 2", (violence_rows,))
+REGULAR_METHODS = (BY_POSITION, VIOLENCE_SHEETS)
 
 
 def scanned_years(gazetteer: Gazetteer) -> Method:
@@ -164,22 +165,25 @@ def load_documents(
         empty_table(store.spark, table.schema) if full_reload else store.read(table) for table in (CRIMES, HISTORY)
     )
     handled = history.where(F.col("tipo_dados") == method.data_type).select("fetch_id")
-    files = method.files(spread(downloads, "fetch_id"))
-    if limit is not None:
-        newest = files.orderBy(F.desc("ano"), "fetch_id").select("fetch_id").limit(limit)
-        files = files.join(newest, "fetch_id", "left_semi")
-    files = files.join(handled, "fetch_id", "left_anti")
 
+    def pending(candidates: DataFrame) -> DataFrame:
+        unhandled = method.files(candidates).join(handled, "fetch_id", "left_anti")
+        if limit is None:
+            return unhandled
+        newest = method.files(downloads).orderBy(F.desc("ano"), "fetch_id").select("fetch_id").limit(limit)
+        return unhandled.join(newest, "fetch_id", "left_semi")
+
+    files, found = pending(downloads), method.crime_rows(pending(spread(downloads, "fetch_id")))
     # Like a database sequence this gives new, distinct ids and leaves gaps. It needs no pass of its own.
     new_id = F.monotonically_increasing_id() + (last_number(stored, "id") + 1)
     if method.once_per_period:
         # Which files count is known only when all have been read.
-        found = materialize(method.crime_rows(files))
+        found = materialize(found)
         entries = store.write(HISTORY, outcomes(method, files, found, stored))
         succeeded = store.read_back(entries).where(F.col("status") == SUCCEEDED)
         rows = store.write(CRIMES, found.join(succeeded, "fetch_id", "left_semi").withColumn("id", new_id))
     else:
-        rows = store.write(CRIMES, method.crime_rows(files).withColumn("id", new_id))
+        rows = store.write(CRIMES, found.withColumn("id", new_id))
         entries = store.write(HISTORY, outcomes(method, files, store.read_back(rows), stored))
 
     tables = {CRIMES: rows, HISTORY: entries}
@@ -192,7 +196,8 @@ def open_crime_tables(spark: SparkSession, source: str, target: str) -> Store:
     """The crime tables at ``target``. On first use they start as a copy of the rows in the ``source`` folder."""
     store = Store(spark, target)
     if CRIMES not in store:
-        store.replace(CRIMES, conform(read_table(spark, source, CRIMES.name), CRIMES.schema, fill_missing=True))
+        records = spread(read_table(spark, source, CRIMES.name), "id")
+        store.seed({CRIMES: conform(records, CRIMES.schema, fill_missing=True)})
     return store
 
 
@@ -202,6 +207,16 @@ def extract_documents(spark: SparkSession, source: str, target: str) -> Store:
     downloads = read_table(spark, source, "portal_fetches")
     with cached(links.page_links(spread(downloads, "fetch_id"))) as found:
         store.publish(replace={BULLETIN_LINKS: links.bulletin_links(found), SHEET_LINKS: links.sheet_links(found)})
-    for method in (BY_POSITION, VIOLENCE_SHEETS):
+    for method in REGULAR_METHODS:
         load_documents(store, downloads, method)
     return store
+
+
+def dry_run(spark: SparkSession, source: str) -> DataFrame:
+    """The history that ``extract_documents`` would record on its first run, without loading anything."""
+    downloads, stored = read_table(spark, source, "portal_fetches"), read_table(spark, source, CRIMES.name)
+    shared_out = spread(downloads, "fetch_id")
+    return union_all(
+        outcomes(method, method.files(downloads), method.crime_rows(method.files(shared_out)), stored)
+        for method in REGULAR_METHODS
+    )

@@ -149,10 +149,9 @@ def extraction_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_history(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 latest entries that the extraction records, worked out without loading anything."""
-    downloads, stored = _downloads(spark, folder), read_table(spark, folder, CRIMES.name)
+    return history.latest_entries(loads.dry_run(spark, folder))
 
-    def entries(method: loads.Method) -> DataFrame:
-        rows = method.crime_rows(method.files(spread(downloads, "fetch_id")))
-        return loads.outcomes(method, method.files(downloads), rows, stored)
 
-    return history.latest_entries(entries(loads.BY_POSITION).unionByName(entries(loads.VIOLENCE_SHEETS)))
+def history_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many files the extraction would load, skip and fail on, for each kind of document and year."""
+    return history.summary_by(loads.dry_run(spark, folder), "tipo_dados", "ano")

@@ -63,6 +63,11 @@ def loaded_records(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(load.RECORDS)
 
 
+def record_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the records of every run, and total them by municipality and by type of occurrence."""
+    return load.record_totals(loaded_records(spark, folder))
+
+
 def validated_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Store the figures of every run, validate them and return them."""
     metrics = load.run_metrics(read_table(spark, folder, "portal_fetches"))

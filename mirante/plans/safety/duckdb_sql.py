@@ -46,3 +46,9 @@ SELECT fetch_id, run_id, coalesce(document ->> 'id', '') AS dataset_id, coalesce
 FROM resources WHERE upper(entry ->> 'format') = 'CSV'
 QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY granularidade = 'estado', place) = 1 AND resource_url <> ''
 """
+
+DROPPED_MESSAGES = f"""
+SELECT DISTINCT log.*, if(is_object, 'missing_id', 'malformed') AS verdict
+FROM safety_messages log JOIN ({DECODED_MESSAGES}) decoded USING (msg_offset)
+WHERE id IS NULL
+"""

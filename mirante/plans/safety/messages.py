@@ -86,11 +86,16 @@ def dropped(log: DataFrame) -> DataFrame:
     return decode_messages(log, ["id"]).where(F.col("verdict") != ACCEPTED).drop("id").distinct()
 
 
-def route(decoded: DataFrame) -> DataFrame:
-    """The latest accepted message of each id in each ``target`` table, which follows from its granularity."""
+def with_target(messages: DataFrame) -> DataFrame:
+    """Add ``target``, the table that a message goes to by its granularity."""
     granularity = F.col("granularidade")
     target = F.when(granularity.isin("municipio", "estado"), granularity).otherwise("geral")
-    return first_per_key(accepted(decoded).withColumn("target", target), ["id", "target"], [F.desc("msg_offset")])
+    return messages.withColumn("target", target)
+
+
+def route(decoded: DataFrame) -> DataFrame:
+    """What the three tables would hold after these messages: the latest accepted one of each ``target`` and id."""
+    return first_per_key(with_target(accepted(decoded)), ["id", "target"], [F.desc("msg_offset")])
 
 
 def read_routed(store: Store) -> DataFrame:

@@ -9,6 +9,10 @@ from mirante.sources.store import Store
 from mirante.sources.tables import read_table, spread
 
 
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "safety_messages"), "msg_offset")
+
+
 def chosen_resources(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV resource to ingest from each catalog that has one."""
     choices = producer.choose_resources(read_table(spark, folder, "portal_fetches"))
@@ -21,7 +25,12 @@ def published_records(spark: SparkSession, folder: str) -> DataFrame:
     return producer.publish_records(store, read_table(spark, folder, "portal_fetches")).records
 
 
+def dropped_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that the consumers drop, as they were sent and with the reason."""
+    return messages.dropped(_log(spark, folder))
+
+
 def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences and victims by state, month and crime type, counting the latest message of each id."""
-    log = spread(read_table(spark, folder, "safety_messages"), "msg_offset")
-    return totals.monthly_totals(totals.typed_view(messages.route(messages.decode_messages(log))))
+    routed = messages.route(messages.decode_messages(_log(spark, folder)))
+    return totals.monthly_totals(totals.typed_view(routed))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirante.functions.numbers import nearest_integer
 from mirante.operators.keyed import first_per_key
 from mirante.operators.ranking import number_rows
 from mirante.plans.sales.star import CHANNELS, CUSTOMERS, FACT_KEY, MEASURES, PRODUCTS, Calendar, Star, is_incomplete
@@ -76,7 +77,7 @@ def _calendar_of(orders: DataFrame) -> Calendar:
 def _as_sales(keyed_lines: DataFrame) -> DataFrame:
     """The lines with typed measures. Only those that will be rejected carry their own values along."""
     measures = {
-        "quantidade": F.round("l_quantity").try_cast("int"),
+        "quantidade": nearest_integer(F.col("l_quantity")),
         "valor_venda": F.col("l_extendedprice").try_cast("decimal(10,2)"),
     }
     as_ordered = F.when(is_incomplete(), F.struct("l_partkey", "l_suppkey", "l_quantity", "l_extendedprice"))

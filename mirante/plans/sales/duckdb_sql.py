@@ -140,6 +140,8 @@ GROUP BY nome, cidade, estado
 QUALIFY rank_no <= 10
 """
 
+CURRENT_PRODUCTS = "SELECT * FROM dim_produto WHERE ativo"
+
 PRODUCT_HISTORY = """
 SELECT *, row_number() OVER (PARTITION BY id_produto ORDER BY data_inicio NULLS LAST, sk_produto)::INT AS versao
 FROM dim_produto

@@ -106,6 +106,11 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_customers(Star.from_folder(spark, folder))
 
 
+def current_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product versions that are in force."""
+    return reports.current_products(read_table(spark, folder, PRODUCTS.name))
+
+
 def product_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every product version with its version number."""
     return reports.product_history(read_table(spark, folder, PRODUCTS.name))

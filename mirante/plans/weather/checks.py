@@ -29,6 +29,11 @@ DAILY_RULES = (
     accepted_range("precipitation_sum", 0, 500),
     accepted_range("uv_index_max", 0, 20),
 )
+STAGED_DAILY_RULES = (
+    *map(not_null, ["location_id", "obs_date"]),
+    accepted_range("precipitation_mm", 0, 500),
+    accepted_range("uv_index_max", 0, 20),
+)
 # Tested on rows that went through ``mark_listed``.
 HOURLY_RULES = (
     *map(not_null, ["location_id", "observed_at", "latitude", "longitude", "extracted_at"]),

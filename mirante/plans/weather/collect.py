@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.dates import year_month
 from mirante.operators.keyed import latest_write_wins
-from mirante.plans.weather.payloads import BLOCKS, DAILY, Block, flatten, parse_payloads
+from mirante.plans.weather.payloads import BLOCKS, DAILY, Block, flatten, parse_payloads, with_declared_types
 from mirante.plans.weather.staging import latest_copies
 from mirante.session import cached, materialize
 from mirante.sources.schemas import Schema
@@ -46,12 +46,21 @@ def _fold(rows: DataFrame, block: Block, recency: Sequence[str] = ("last_seen",)
             F.min_by(F.struct(*block.site, "first_seen"), "first_seen").alias("first"),
             F.max_by(F.struct(*block.variables, "extracted_at", "last_seen"), F.struct(*recency)).alias("last"),
         )
-        .select(*block.key, "first.*", "last.*", year_month(block.time_column).alias("year_month"))
+        .select(*block.key, "first.*", "last.*")
     )
 
 
+def _with_month(rows: DataFrame, block: Block) -> DataFrame:
+    return rows.withColumn("year_month", year_month(block.time_column))
+
+
 def _raw_rows(parsed: DataFrame, block: Block) -> DataFrame:
-    return _fold(_with_arrival(flatten(parsed, block)), block)
+    """The raw rows that some responses give. Typing is costly, so only the records that win are typed."""
+    return _with_month(with_declared_types(_fold(_with_arrival(flatten(parsed, block)), block), block), block)
+
+
+def _merge_upserts(rows: DataFrame, block: Block) -> DataFrame:
+    return _with_month(_fold(rows, block, recency=("last_seen", LOAD_ID)), block)
 
 
 RAW_TABLES = {
@@ -59,7 +68,7 @@ RAW_TABLES = {
         f"raw_{block.name}",
         {**_raw_columns(block), "first_seen": _ARRIVAL, "last_seen": _ARRIVAL, "year_month": "string"},
         partition_by=("year_month",),
-        merge=partial(_fold, block=block, recency=("last_seen", LOAD_ID)),
+        merge=partial(_merge_upserts, block=block),
     )
     for block in BLOCKS
 }
@@ -132,10 +141,8 @@ def reload_period(
 
 def import_daily_copies(store: Store, copies: DataFrame) -> None:
     """Start the raw daily table, unless it exists, from the latest copy of each day in an append-only history."""
-    days = latest_copies(copies).withColumns(
-        {"payload_id": F.lit(None), "position": F.lit(None), "year_month": year_month("obs_date")}
-    )
-    store.seed({RAW_TABLES[DAILY]: _with_arrival(days)})
+    days = latest_copies(copies).withColumns({"payload_id": F.lit(None), "position": F.lit(None)})
+    store.seed({RAW_TABLES[DAILY]: _with_month(_with_arrival(days), DAILY)})
 
 
 def _override(stored: DataFrame, incoming: DataFrame, block: Block) -> DataFrame:

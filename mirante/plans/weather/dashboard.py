@@ -277,3 +277,35 @@ def top_alert_cities(alerts: DataFrame, limit: int = 15) -> DataFrame:
     types = F.array_join(F.sort_array(F.collect_set("alert_type")), ", ")
     counts = alerts.groupBy(city).agg(*_alert_counts("critical"), types.alias("alert_types"))
     return top_rows(counts, limit, [F.desc("alerts"), *map(F.asc_nulls_last, city)])
+
+
+def all_figures(facts: DataFrame, alerts: DataFrame, as_of: Day | None = None) -> dict[str, DataFrame]:
+    """Every figure of the dashboard by name, from the two marts, for periods that end on ``as_of`` or the last day."""
+    as_of = latest_day(facts) if as_of is None else as_of
+    directory = city_directory(facts, facts.select("location_id", *PLACE_COLUMNS).distinct())
+    month, two_months, quarter = (last_days(facts, days, as_of) for days in (30, 60, 90))
+    recent_alerts = last_days(alerts, 30, as_of)
+    active_alerts = last_days(alerts, 7, as_of).agg(F.count("*")).scalar()
+    return {
+        # The alerts mart may have been built with other thresholds, so its own rows are counted.
+        "overview_totals": overview_totals(facts, as_of).withColumn("active_alerts", active_alerts),
+        "national_temperature": national_temperature(month),
+        "region_summary": region_summary(month),
+        "latest_updates": latest_updates(facts),
+        "city_directory": directory,
+        "regions": regions(facts),
+        "city_series": city_series(facts, as_of),
+        "city_summary": city_summary(quarter),
+        "monthly_anomaly": monthly_anomaly(facts),
+        "latest_day_ranking": anomaly_ranking(facts, as_of),
+        "uv_distribution": uv_distribution(quarter),
+        "rain_by_city": rain_by_city(quarter),
+        "rain_class_shares": rain_class_shares(quarter),
+        "monthly_rain": monthly_rain(facts),
+        "strongest_rain_anomalies": strongest_rain_anomalies(two_months),
+        "alert_feed": alert_feed(alerts, as_of),
+        "alerts_by_type": alerts_by_type(recent_alerts),
+        "alerts_by_severity": alerts_by_severity(recent_alerts),
+        "alert_history": alert_history(last_days(alerts, 60, as_of)),
+        "top_alert_cities": top_alert_cities(recent_alerts),
+    }

@@ -35,21 +35,26 @@ def _typed(text: str, kind: str) -> str:
     return f"try_cast({text} AS {kind})"
 
 
-def _collected(block: Block) -> str:
-    def array(of: Block, name: str) -> str:
-        path = f"$.{of.name}.{name}"
-        return f"if(json_type(body, '{path}') = 'ARRAY', json_extract_string(body, '{path}[*]'), NULL)"
+def _array(block: Block, name: str) -> str:
+    path = f"$.{block.name}.{name}"
+    return f"if(json_type(body, '{path}') = 'ARRAY', json_extract_string(body, '{path}[*]'), NULL)"
+
+
+_HAS_SHORT_ARRAY = " OR ".join(
+    f"len({_array(block, name)}) < len({_array(block, 'time')})" for block in BLOCKS for name in block.variables
+)
 
-    short = " OR ".join(f"len({array(b, name)}) < len({array(b, 'time')})" for b in BLOCKS for name in b.variables)
+
+def _collected(block: Block) -> str:
     site = {name: _typed(f"(body ->> '{name}')", kind) for name, kind in block.site.items()}
     return f"""
     WITH responses AS (
         SELECT * REPLACE (if(json_valid(body), body, NULL) AS body) FROM weather_payloads WHERE http_status = 200
     ), readings AS (
         SELECT location_id, fetched_at, payload_id, {", ".join(f"{value} AS {name}" for name, value in site.items())},
-               generate_subscripts({array(block, "time")}, 1) AS place,
-               {", ".join(f"unnest({array(block, name)}) AS {name}" for name in ["time", *block.variables])}
-        FROM responses WHERE ({short}) IS NOT TRUE
+               generate_subscripts({_array(block, "time")}, 1) AS place,
+               {", ".join(f"unnest({_array(block, name)}) AS {name}" for name in ["time", *block.variables])}
+        FROM responses WHERE ({_HAS_SHORT_ARRAY}) IS NOT TRUE
     ), timed AS (
         SELECT *, {_typed("time", block.time_type)} AS {block.time_column} FROM readings
     )
@@ -245,6 +250,28 @@ FROM checks LEFT JOIN loads ON loads.source_name = checks.source_name AND loaded
 GROUP BY checks.source_name, checked_at
 """
 
+FAILED_PAYLOADS = f"""
+SELECT payload_id, location_id, fetched_at, http_status,
+       CASE WHEN http_status IS NULL THEN 'no response' WHEN http_status <> 200 THEN 'error status'
+            WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'body is not a JSON object'
+            WHEN {_HAS_SHORT_ARRAY} THEN 'a variable has fewer values than there are times' END AS reason
+FROM (SELECT * REPLACE (if(json_valid(body), body, NULL) AS body) FROM weather_payloads)
+WHERE reason IS NOT NULL
+"""
+
+STAGED_HOURLY = f"""
+SELECT location_id, observed_at, latitude, longitude, elevation AS elevation_m, timezone,
+       temperature_2m AS temperature_c, relative_humidity_2m AS relative_humidity_pct,
+       precipitation AS precipitation_mm, wind_speed_10m AS wind_speed_kmh, wind_direction_10m AS wind_direction_deg,
+       surface_pressure AS surface_pressure_hpa, cloud_cover AS cloud_cover_pct, visibility AS visibility_m,
+       weather_code AS wmo_weather_code, extracted_at
+FROM ({COLLECTED_HOURLY})
+"""
+
+STAGING_TESTS = _MARTS + _column_tests(
+    "staged", not_null="location_id obs_date", ranges={"precipitation_mm": (0, 500), "uv_index_max": (0, 20)}, lists={}
+)
+
 DAILY_SOURCE_TESTS = _column_tests(
     "weather_daily",
     not_null="location_id obs_date extracted_at",
@@ -351,6 +378,8 @@ SELECT DISTINCT location_id, city_name, state_name, state_code, country, region,
 FROM facts ORDER BY region, city_name
 """
 
+REGIONS = f"{_MARTS} SELECT DISTINCT region FROM facts WHERE region IS NOT NULL ORDER BY region"
+
 CITY_SERIES = f"""{_MARTS}
 SELECT location_id, obs_date, city_name, region, temp_max_c, temp_min_c, temp_avg_c, temp_avg_30d_c, temp_anomaly_c,
        temp_amplitude_c, precipitation_mm, precip_avg_30d_mm, precip_anomaly_mm, precipitation_class,

@@ -81,18 +81,23 @@ ALERT_TYPES = tuple(DEFAULT_THRESHOLDS.rules())
 def with_baselines(days: DataFrame, window_rows: int = BASELINE_ROWS) -> DataFrame:
     """Add the mean temperature and rain of each site's last ``window_rows`` rows, and the day's anomalies.
 
-    ``days`` has one row per site and day, so the calendar bounds each window partition. The sums are kept in whole
-    thousandths, which is faster than decimals and leaves an anomaly exact until it is rounded.
+    ``days`` has one row per site and day, so the calendar bounds each window partition. Spark adds up a sliding
+    frame anew for every row, so a window's total is taken as the difference of two running totals instead. Those
+    are kept in whole thousandths, which leaves an anomaly exact until it is rounded.
     """
     if window_rows < 1:
         raise ValueError("A baseline needs at least one row")
-    recent = Window.partitionBy("location_id").orderBy("obs_date").rowsBetween(1 - window_rows, Window.currentRow)
+    by_date = Window.partitionBy("location_id").orderBy("obs_date")
+    up_to_here = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_window = by_date.rowsBetween(Window.unboundedPreceding, -window_rows)
+
     scaled, totals, results = {}, {}, {}
     for measure, (baseline, anomaly) in _BASELINES.items():
         value, total, count = (F.col(f"{measure}_{part}") for part in ("milli", "sum", "count"))
         scaled[f"{measure}_milli"] = (F.col(measure) * 1000).cast("bigint")
-        totals[f"{measure}_sum"] = F.sum(value).over(recent)
-        totals[f"{measure}_count"] = F.count(value).over(recent)
+        expired = F.coalesce(F.sum(value).over(before_window), F.lit(0))
+        totals[f"{measure}_sum"] = F.sum(value).over(up_to_here) - expired
+        totals[f"{measure}_count"] = F.count(value).over(up_to_here) - F.count(value).over(before_window)
         results[baseline] = F.try_divide(total, count * 1000)
         hundredths = nearest_quotient(value * count - total, F.greatest(count, F.lit(1)) * 10)
         results[anomaly] = rounded(hundredths.cast("int") * Decimal("0.01"), 2)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mirante.functions.columns import classify
 from mirante.functions.json import json_object
+from mirante.functions.numbers import nearest_integer
 from mirante.operators.rows import evaluate_once
 from mirante.sources.schemas import COORDINATES, DAILY_VARIABLES, HOURLY_VARIABLES, Schema, ddl
 
@@ -69,27 +70,29 @@ def parse_payloads(payloads: DataFrame, blocks: Sequence[Block] = BLOCKS) -> Dat
 
 
 def flatten(parsed: DataFrame, block: Block) -> DataFrame:
-    """One typed record per position of a block in each usable response, with its ``payload_id`` and ``position``."""
-    site = {name: _typed(name, kind) for name, kind in block.site.items()}
+    """One record per position of a block in each usable response, with its ``payload_id`` and ``position``.
+
+    The values are still as decoded. A time has only one readable spelling, so records can be grouped by it.
+    """
     # Zipping pads an empty array with nulls, but gives nothing at all if an array is null.
     arrays = {name: F.coalesce(f"{block.name}.{name}", F.array()) for name in ["time", *block.variables]}
     return (
         parsed.where("reason IS NULL")
-        .withColumns(site | arrays)
+        .withColumns(arrays)
         .select("*", F.posexplode(F.arrays_zip(*arrays)).alias("position", "reading"))
-        .select(
-            "location_id",
-            _typed("reading.time", block.time_type).alias(block.time_column),
-            *block.site,
-            *(_typed(f"reading.{name}", kind).alias(name) for name, kind in block.variables.items()),
-            F.col("fetched_at").alias("extracted_at"),
-            "payload_id",
-            "position",
-        )
-        .where(F.isnotnull(block.time_column))
+        .select("location_id", *block.site, "reading.*", "fetched_at", "payload_id", "position")
+        .withColumnsRenamed({"time": block.time_column, "fetched_at": "extracted_at"})
     )
 
 
+def with_declared_types(records: DataFrame, block: Block) -> DataFrame:
+    """Flattened records with every value in its column's type; those whose time is unreadable are left out."""
+    values = {name: _typed(name, kind) for name, kind in {**block.site, **block.variables}.items()}
+    time = {block.time_column: _typed("time", block.time_type)}
+    timed = evaluate_once(records.withColumnRenamed(block.time_column, "time"), **time).drop("time")
+    return timed.where(F.isnotnull(block.time_column)).withColumns(values)
+
+
 def _body_fields(number_type: str) -> str:
     """The members of a response as DDL, with its numbers read as ``number_type``."""
 
@@ -113,7 +116,4 @@ def _typed(name: str, kind: str) -> Column:
     value = F.col(name)
     if kind in _TIME_PATTERNS:
         return F.when(value.rlike(_TIME_PATTERNS[kind]), value.try_cast(kind))
-    if kind == "int":
-        # Rounding a double is slow, and nearly all of these are whole already.
-        value = F.when(value == F.rint(value), value).otherwise(F.round(value))
-    return value.try_cast(kind)
+    return nearest_integer(value) if kind == "int" else value.try_cast(kind)

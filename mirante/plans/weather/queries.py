@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from mirante.functions.dates import zoneless
 from mirante.operators.quality import Suite
 from mirante.plans.weather import checks, collect, dashboard, marts, staging
-from mirante.plans.weather.payloads import DAILY, HOURLY, Block
+from mirante.plans.weather.payloads import DAILY, HOURLY, Block, parse_payloads
 from mirante.plans.weather.refresh import Layers, refresh_weather
 from mirante.plans.weather.sync import HISTORY, sync
-from mirante.session import cached, scratch_folder
+from mirante.session import materialize, scratch_folder
 from mirante.sources.store import Store, Table
-from mirante.sources.tables import read_table
+from mirante.sources.tables import read_table, spread
 
 _SYNC_TIMES = (datetime(2024, 2, 1), datetime(2024, 4, 1))
 _CHECK_TIMES = tuple(datetime(2024, 5, day, 12) for day in range(1, 5))
@@ -41,9 +41,16 @@ def _latest_day(spark: SparkSession, folder: str) -> Column:
     return dashboard.latest_day(staging.keyed_copies(_copies(spark, folder)))
 
 
-def _facts(spark: SparkSession, folder: str, days: int | None = None, places: bool = False) -> DataFrame:
-    """The facts of all time or of the last ``days`` days; the list of sites is joined only for ``places``."""
-    staged = staging.stage_daily(_copies(spark, folder))
+def _facts(
+    spark: SparkSession, folder: str, days: int | None = None, places: bool = False, baselines: bool = True
+) -> DataFrame:
+    """The facts of all time or of the last ``days`` days.
+
+    The list of sites is joined only for ``places``. Days are gathered by site only for a figure that uses the
+    ``baselines``; for the others the optimizer drops that window.
+    """
+    copies = _copies(spark, folder)
+    staged = staging.stage_daily(staging.gathered_by_site(copies) if baselines else copies)
     facts = marts.daily_facts(staged, _locations(spark, folder) if places else None)
     return facts if days is None else dashboard.last_days(facts, days, _latest_day(spark, folder))
 
@@ -79,6 +86,11 @@ def collected_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return _collected(spark, folder, HOURLY)
 
 
+def failed_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses that collection cannot use, each with the reason."""
+    return collect.failed_payloads(parse_payloads(spread(_payloads(spark, folder), "payload_id"), blocks=[]))
+
+
 def backfilled_daily(
     spark: SparkSession, folder: str, start: date = date(2024, 2, 25), end: date = date(2024, 4, 30)
 ) -> DataFrame:
@@ -106,10 +118,15 @@ def staged_daily(spark: SparkSession, folder: str) -> DataFrame:
     return staging.as_view(staging.stage_daily(_copies(spark, folder)), staging.DAILY_VIEW).drop("loaded_at")
 
 
+def staged_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each collected hour with all its variables under the standard names, also offered as a view."""
+    staged = staging.stage_hourly(collect.collected_rows(_payloads(spark, folder), HOURLY))
+    return staging.as_view(staged, staging.HOURLY_VIEW).drop("loaded_at")
+
+
 def hourly_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Each collected hour with Fahrenheit, Beaufort force and weather label."""
-    staged = staging.stage_hourly(collect.collected_rows(_payloads(spark, folder), HOURLY))
-    return staging.hourly_conditions(staging.as_view(staged, staging.HOURLY_VIEW))
+    return staging.hourly_conditions(staged_hourly(spark, folder))
 
 
 def daily_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,6 +183,12 @@ def daily_source_tests(spark: SparkSession, folder: str) -> DataFrame:
     return _test_results(spark, Suite().columns("daily", _copies(spark, folder), checks.DAILY_RULES)).drop("model")
 
 
+def staging_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the column tests of the staged days, where faults that a later copy corrected no longer count."""
+    suite = Suite().columns("staged_daily", staging.stage_daily(_copies(spark, folder)), checks.STAGED_DAILY_RULES)
+    return _test_results(spark, suite).drop("model")
+
+
 def hourly_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Run the column tests of the collected hours."""
     hours = checks.mark_listed(collect.collected_rows(_payloads(spark, folder), HOURLY), _locations(spark, folder))
@@ -174,8 +197,9 @@ def hourly_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Run the column tests of the facts and alerts marts."""
-    with cached(_facts(spark, folder, places=True).drop(*marts.AUDIT_COLUMNS)) as facts:
-        return _test_results(spark, checks.mart_tests(facts, marts.alerts(facts)))
+    needed = {rule.column for rule in checks.FACT_RULES} | {*marts.ALERT_MEASURES, "precip_anomaly_mm"}
+    facts = materialize(_facts(spark, folder, places=True).select(sorted(needed)))
+    return _test_results(spark, checks.mart_tests(facts, marts.alerts(facts)))
 
 
 def duplicate_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +232,7 @@ def overview_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def national_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean temperatures across all sites for the last 30 days."""
-    return dashboard.national_temperature(_facts(spark, folder, days=30))
+    return dashboard.national_temperature(_facts(spark, folder, days=30, baselines=False))
 
 
 def region_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +242,7 @@ def region_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cities whose data was collected most recently."""
-    return dashboard.latest_updates(_facts(spark, folder, places=True))
+    return dashboard.latest_updates(_facts(spark, folder, places=True, baselines=False))
 
 
 def city_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,6 +250,11 @@ def city_directory(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.city_directory(staging.keyed_copies(_copies(spark, folder)), _locations(spark, folder))
 
 
+def regions(spark: SparkSession, folder: str) -> DataFrame:
+    """The regions that have data, in the order of the dashboard's picker."""
+    return dashboard.regions(city_directory(spark, folder))
+
+
 def city_series(
     spark: SparkSession,
     folder: str,
@@ -255,7 +284,7 @@ def latest_day_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def uv_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Days per UV risk level over the last 90 days for every site."""
-    return dashboard.uv_distribution(_facts(spark, folder, days=90))
+    return dashboard.uv_distribution(_facts(spark, folder, days=90, baselines=False))
 
 
 def rain_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,12 +294,12 @@ def rain_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def rain_class_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's share of days per precipitation class over the last 90 days."""
-    return dashboard.rain_class_shares(_facts(spark, folder, days=90, places=True))
+    return dashboard.rain_class_shares(_facts(spark, folder, days=90, places=True, baselines=False))
 
 
 def monthly_rain(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rain and wet days for the cities of each region."""
-    return dashboard.monthly_rain(_facts(spark, folder, places=True))
+    return dashboard.monthly_rain(_facts(spark, folder, places=True, baselines=False))
 
 
 def strongest_rain_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ def refresh_weather(
     _extend_history(warehouse, read_raw(raw, DAILY))
 
     history, hourly = warehouse.read(HISTORY), read_raw(raw, HOURLY)
-    staged = staging.as_view(staging.stage_daily(history), staging.DAILY_VIEW)
+    staged = staging.as_view(staging.stage_daily(staging.gathered_by_site(history)), staging.DAILY_VIEW)
     staging.as_view(staging.stage_hourly(hourly), staging.HOURLY_VIEW)
     facts, alerts = marts.build_marts(Store(spark, layers.marts), staged, locations, window_rows, thresholds)
     report = all_tests(history, hourly, facts, alerts, locations).run(Store(spark, layers.quality))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from mirante.functions.dates import utc_now
 from mirante.functions.weather import beaufort, fahrenheit, weather_label
-from mirante.operators.keyed import first_per_key
+from mirante.operators.keyed import first_per_key, hot_keys
 
 DAY_KEY = ["location_id", "obs_date"]
 DAILY_VIEW = "staged_weather_daily"
 HOURLY_VIEW = "staged_weather_hourly"
 
+BUSY_SITE_ROWS = 10_000
+"""A site with more copies than this is thinned out before its days are brought to one task."""
+
 
 def keyed_copies(copies: DataFrame) -> DataFrame:
     """The daily rows that say which site and day they are about."""
@@ -24,6 +27,18 @@ def latest_copies(copies: DataFrame) -> DataFrame:
     return first_per_key(keyed_copies(copies), DAY_KEY, [F.desc("extracted_at"), F.desc("copy_id")])
 
 
+def gathered_by_site(copies: DataFrame) -> DataFrame:
+    """The copies partitioned by site, so that staging, baselines and the join to the sites share one shuffle.
+
+    A site that is collected over and over would overload its task. Such sites are found from the key columns
+    alone, and are first reduced to their latest copies, which the calendar bounds.
+    """
+    copies = keyed_copies(copies)
+    busy_sites = F.broadcast(hot_keys(copies, ["location_id"], BUSY_SITE_ROWS))
+    thinned = latest_copies(copies.join(busy_sites, "location_id", "left_semi"))
+    return copies.join(busy_sites, "location_id", "left_anti").unionByName(thinned).repartition("location_id")
+
+
 def stage_daily(copies: DataFrame) -> DataFrame:
     """The latest copy of each day under the standard names, with its mean temperature and ``loaded_at``."""
     staged = latest_copies(copies).selectExpr(

@@ -79,6 +79,11 @@ class Store:
         """The cursors and marks that jobs published with their rows."""
         return self._state["progress"]
 
+    @property
+    def table_names(self) -> list[str]:
+        """The tables that have been published."""
+        return sorted(self._state["tables"])
+
     def __contains__(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 

@@ -21,7 +21,7 @@ from mirante.plans.safety.messages import (
     content_digest,
     decode_messages,
     read_routed,
-    route,
+    with_target,
 )
 from mirante.plans.safety.producer import MESSAGE_LOG, publish_records
 from mirante.plans.safety.totals import reconcile
@@ -75,10 +75,9 @@ def start_routing(store: Store, source: Source, mode: str = "initial", interval:
 
 def route_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Publish one batch of messages to the routed tables."""
-    with cached(route(decode_messages(spread(batch, "msg_offset")))) as routed:
-        written = store.publish(
-            append={table: routed.where(F.col("target") == target) for target, table in ROUTED_TABLES.items()}
-        )
+    with cached(with_target(accepted(decode_messages(spread(batch, "msg_offset"))))) as messages:
+        shares = {table: messages.where(F.col("target") == target) for target, table in ROUTED_TABLES.items()}
+        written = store.publish(append={table: table.merge(share) for table, share in shares.items()})
     upserted = {table.name: rows for table, rows in written.items()}
     log.info("Batch %d: %d messages; rows upserted: %s", batch_id, batch.count(), upserted)
 

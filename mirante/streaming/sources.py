@@ -15,7 +15,7 @@ from mirante.session import scratch_folder
 from mirante.sources.files import Folder
 from mirante.sources.schemas import INPUT_TABLES, Schema, ddl
 from mirante.sources.store import LOAD_ID, Store, Table
-from mirante.sources.tables import read_table, table_path
+from mirante.sources.tables import read_table, spread, table_path
 
 
 @dataclass(frozen=True)
@@ -45,15 +45,17 @@ class FileSource:
     def replaying(cls, spark: SparkSession, folder: str, name: str, batches: int = 3) -> FileSource:
         """An input table in about ``batches`` micro-batches.
 
-        A table of many files is read where it lies. One of too few is first split in the shared folder.
+        A table of many files is read where it lies. One of too few is first split in the shared folder, where
+        each core writes one file per batch.
         """
         table, path = read_table(spark, folder, name), table_path(folder, name)
         files = len(table.inputFiles())
         if files < max(batches, 2):
             path = scratch_folder(spark, f"replay-{name}")
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+            rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+            spread(table, table.columns[0]).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
             files = len(Folder(spark, path).names("*.parquet"))
-        return cls(path, INPUT_TABLES[name], max(round(files / batches), 1))
+        return cls(path, INPUT_TABLES[name], max(math.ceil(files / batches), 1))
 
 
 @dataclass(frozen=True)

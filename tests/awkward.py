@@ -15,7 +15,8 @@ NAMES = ["Ana", "Ana", "ana", "Ana ", "Zé", "", None, 'a "b", c\r\nd', "x" * 30
 CITIES = ["Porto Drulés", "Zuveçaia", "São Flexim", "Itá", "Ipê d'Oeste", "Rio-Mirim", "Bo", "", None]
 PLACES = ["Zuveçaia", "PORTO DRULÉS", "Nova Itá", "Itá", "Ipê d'Oeste", "Rio-Mirim", "Total Itá", "Cabo O", "Xyz", "SC"]
 LABELS = ["TOTAL", "subtotal", "Município", "CVLI", "Estado", "Roubo", "FURTO", "roubo e furto", "Homicidio doloso"]
-KINDS = ["Homicídio", "Latrocinio", "Lesão", "morte súbita", "Feminicidio", "culposo", "(ano 2020)", "Itá (2 - 6) (sul)"]
+BRACKETED = ["(ano 2020)", "Itá (2 - 6) (sul)"]
+KINDS = ["Homicídio", "Latrocinio", "Lesão", "morte súbita", "Feminicidio", "culposo", *BRACKETED]
 FIGURES = ["0", "7", "007", "12", "1.204", "1,5", "2.7", "0.4", "-1", "10001", "99999", "100000", "1234567890", "٣"]
 
 
@@ -61,11 +62,14 @@ class Awkward:
     def dim_alteracoes(self):
         for number in self._random.sample(range(-50, 5000), 400):
             product = self._number(1, 15, 0.05), self._word(), self._word()
-            yield number, self._any(*["produto"] * 12, "canal", "outra"), *product, self._number(1, 10, 0.1), self._word(), self._day()
+            dimension = self._any(*["produto"] * 12, "canal", "outra")
+            yield number, dimension, *product, self._number(1, 10, 0.1), self._word(), self._day()
 
     def fato_venda(self):
         days = [0, 1, 1096, 1097, 1098, 1130, 4017, 4018]
-        keys = {(3 * self._number(1, 42), self._number(1, 21), self._number(1, 16), self._any(*days)) for _ in range(900)}
+        keys = {
+            (3 * self._number(1, 42), self._number(1, 21), self._number(1, 16), self._any(*days)) for _ in range(900)
+        }
         return [(*key, self._any(0, -1, 3, 2**31 - 1), self._decimal(-9, 9, 0) / 25) for key in sorted(keys)]
 
     def venda_carga(self):
@@ -96,14 +100,16 @@ class Awkward:
 
     def weather_locations(self):
         for number, city in enumerate([*CITIES, "Zuveçaia"]):
-            yield {"location_id": f"site_{9 - number}", "city_name": city, "state_code": self._word(), "region": self._word()}
+            place = {"city_name": city, "state_code": self._word(), "region": self._word()}
+            yield {"location_id": f"site_{9 - number}", **place}
 
     def weather_daily(self):
         for number in self._random.sample(range(9000), 1500):
             day = date(2024, 4, 30) - timedelta(self._number(0, 130))
             extracted = datetime.combine(day, datetime.min.time()) + timedelta(hours=self._any(20, 20, 21, 45))
             sunrise = extracted.replace(hour=6)
-            row = {"copy_id": number, "extracted_at": extracted, "synced_at": extracted + timedelta(self._any(0, 0, 40))}
+            synced = extracted + timedelta(self._any(0, 0, 40))
+            row = {"copy_id": number, "extracted_at": extracted, "synced_at": synced}
             row |= {"location_id": self._site() if number % 50 else None, "obs_date": day if number % 51 else None}
             if number % 3:
                 row |= {"temperature_2m_max": self._decimal(15, 47), "temperature_2m_min": self._decimal(-2, 20)}
@@ -151,7 +157,8 @@ class Awkward:
         tables = ["roubo", "mortes_violentas", "homicidio", "violencia_domestica", "Roubo"]
         for number in range(150):
             row = {"id": number, "tabela": self._any(*tables), "portal": self._any(*["c.example"] * 20, "a.example")}
-            row |= {"ano": self._any(0, 999, 2024, 2024), "semestre": self._any(1, None), "mes": self._number(0, 3, 0.2)}
+            row |= {"ano": self._any(0, 999, 2024, 2024), "semestre": self._any(1, None)}
+            row |= {"mes": self._number(0, 3, 0.2)}
             row |= {"municipio": self._any(*NAMES, *PLACES), "regiao": self._any("Norte Alto", "norte alto", "", None)}
             row |= {"tipo": self._any(*NAMES, '""', "#x", "a\rb", "\\", '\\"', "\n"), "tipo_registro": self._word()}
             yield row | {"quantidade": self._any(None, 0, 2, -1, 2**31 - 1), "fonte": self._any("", "f" * 501, None)}
@@ -174,7 +181,9 @@ class Awkward:
 
     def _markup(self):
         address, caption = self._address(), self._caption()
-        request = self._any("fetch('/api/x')", 'url: "Dados/1"', ".open(\"GET\",'http://d/data')", "fetch( '/api')", "url:''")
+        request = self._any(
+            "fetch('/api/x')", 'url: "Dados/1"', ".open(\"GET\",'http://d/data')", "fetch( '/api')", "url:''"
+        )
         return self._any(
             f'<a href="{address}">{caption}</a>',
             f"<A title='a > b' data-href=no HREF = '{address}&amp;b=2'><i>{caption}</i>&nbsp;</A>",
@@ -223,9 +232,11 @@ class Awkward:
     def _catalog(self):
         def resource():
             name, url = self._any("Municipal", "Município", None), self._any(*["u1", "u2"] * 4, "", None)
-            return {"id": self._any("r", 7, None), "name": name, "format": self._any(*["CSV", "csv"] * 3, " CSV"), "url": url}
+            key, kind = self._any("r", 7, None), self._any(*["CSV", "csv"] * 3, " CSV")
+            return {"id": key, "name": name, "format": kind, "url": url}
 
-        text = json.dumps({"id": self._any("d", None), "resources": [*self._some(resource, 3), self._any(None, 1), resource()]})
+        key, resources = self._any("d", None), [*self._some(resource, 3), self._any(None, 1), resource()]
+        text = json.dumps({"id": key, "resources": resources})
         return self._any(*[text] * 9, text[:-1], '{"resources": 3}', None)
 
     def _csv(self):

@@ -170,7 +170,8 @@ class Documents:
 
     def sheet_load(self):
         for sheet in arrived(self.downloads, "sheet"):
-            rows = [{at: cell and cell.strip() for at, cell in enumerate(row or [], 1)} for row in sheet["sheet_rows"] or []]
+            grid = sheet["sheet_rows"] or []
+            rows = [{at: cell and cell.strip() for at, cell in enumerate(row or [], 1)} for row in grid]
             period = year_in(sheet["link_text"], sheet["url"], "2025"), semester_in(sheet["link_text"])
             for row_no, row in enumerate(rows[1:], 2):
                 for col_no, cell in list(row.items())[2:]:
@@ -248,14 +249,26 @@ class Documents:
             elif row["fetch_id"] in outcome:
                 yield row, *outcome[row["fetch_id"]]
 
-    def extraction_summary(self):
+    def _summary(self, group_of):
         totals = {}
         for row, kind, status, inserted in self._history():
-            totals.setdefault((row["portal"], kind), Counter()).update({"files": 1, status: 1, "rows": inserted})
+            totals.setdefault(group_of(row, kind), Counter()).update({"files": 1, status: 1, "rows": inserted})
         figures = ("files", "sucesso", "ignorado", "erro", "rows")
         return [(*key, *(counts[name] for name in figures)) for key, counts in totals.items()]
 
+    def extraction_summary(self):
+        return self._summary(lambda row, kind: (row["portal"], kind))
+
+    def history_totals(self):
+        def year_of(row):
+            if row["kind"] == "bulletin":
+                return self.period[row["fetch_id"]][0]
+            return int(re.search("20[0-9]{2}", f"{row['link_text']} {row['url']} 2025")[0])
+
+        return self._summary(lambda row, kind: (kind, year_of(row)))
+
     def latest_history(self):
-        entries = sorted(self._history(), key=lambda entry: (entry[0]["fetched_at"], entry[0]["fetch_id"]), reverse=True)
-        for rank, (row, kind, status, inserted) in enumerate(entries[:50], 1):
-            yield rank, row["fetch_id"], row["fetched_at"], status, kind, row["url"], inserted, int(status == "ignorado")
+        entries = sorted(self._history(), key=lambda entry: (entry[0]["fetched_at"], entry[0]["fetch_id"]))
+        for rank, (row, kind, status, inserted) in enumerate(reversed(entries[-50:]), 1):
+            skipped = int(status == "ignorado")
+            yield rank, row["fetch_id"], row["fetched_at"], status, kind, row["url"], inserted, skipped

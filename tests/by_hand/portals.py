@@ -1,5 +1,6 @@
 import json
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 MONTHS = "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro".split()
@@ -198,6 +199,14 @@ def loaded_records(downloads):
                 yield *record[:3], run_id, download["portal"], *record[3:], download["fetched_at"]
 
 
+def record_totals(downloads):
+    quantities = defaultdict(list)
+    for *_, kind, municipality, _, _, quantity, _, _, _ in loaded_records(downloads):
+        quantities["municipio", municipality].append(quantity)
+        quantities["tipo_ocorrencia", kind].append(quantity)
+    return [(*group, sum(found), len(found)) for group, found in quantities.items()]
+
+
 def validated_runs(downloads):
     for run_id, rows, source, records in _runs(downloads):
         stored = sum(record[-1] for record in records)

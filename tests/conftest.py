@@ -17,7 +17,11 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -31,7 +35,8 @@ def tables(request, spark, tmp_path_factory) -> str:
         return write_tables(tmp_path_factory.mktemp(name))
     if name == "awkward":
         awkward = Awkward(request.config.getoption("--awkward-seed", 1))
-        return write_tables(tmp_path_factory.mktemp(name), **{table: getattr(awkward, table)() for table in INPUT_TABLES})
+        rows_by_table = {table: getattr(awkward, table)() for table in INPUT_TABLES}
+        return write_tables(tmp_path_factory.mktemp(name), **rows_by_table)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

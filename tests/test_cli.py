@@ -1,13 +1,23 @@
+import json
+import shlex
+
 import pytest
 
+from mirante.catalog import QUERIES
 from mirante.cli import main
 from mirante.plans.crime.tables import CRIMES
+from mirante.plans.documents.loads import open_crime_tables
+from mirante.plans.portals.load import RECORDS
 from mirante.plans.safety.messages import read_routed
 from mirante.plans.sales.loads import SUMMARY
+from mirante.plans.weather import duckdb_sql as weather_sql
 from mirante.plans.weather.collect import read_raw
+from mirante.plans.weather.marts import build_marts
 from mirante.plans.weather.payloads import DAILY
-from mirante.sources.store import Store
-from tests.support import assert_same_rows, rows_of
+from mirante.plans.weather.staging import stage_daily
+from mirante.sources.store import Store, Table
+from mirante.sources.tables import read_table
+from tests.support import assert_same_rows, duckdb_over, rows_of
 
 TABLES = "awkward"
 
@@ -15,7 +25,7 @@ TABLES = "awkward"
 @pytest.fixture
 def run(spark, tables, store):
     """Run a command line in which {source} and {target} stand for the test's folders; return its status."""
-    return lambda line: main([word.format(source=tables, target=store.path) for word in line.split()])
+    return lambda line: main([word.format(source=tables, target=store.path) for word in shlex.split(line)])
 
 
 def test_a_query_is_shown_or_written(spark, run, store, capsys):
@@ -25,11 +35,16 @@ def test_a_query_is_shown_or_written(spark, run, store, capsys):
     assert spark.read.parquet(store.path).count() == 6
 
 
-def test_a_built_warehouse_passes_its_checks(spark, run, store):
+def test_a_built_warehouse_passes_its_checks_and_answers_sql(spark, run, store):
     for line in ("build-star --source {source}", "refresh-summary", "check-warehouse"):
         assert run(line + " --target {target}") == 0
     assert SUMMARY in Store(spark, store.path)
 
+    totals = "SELECT (SELECT sum(total_vendas) FROM resumo_vendas), sum(total_valor_venda) FROM customer_report()"
+    run(f"sql '{totals}' --store {{target}} --output {{target}}/totals")
+    ((summarised, reported),) = rows_of(spark.read.parquet(f"{store.path}/totals"))
+    assert summarised == reported > 0
+
 
 def test_failing_data_tests_fail_the_program(run):
     assert run("refresh-weather --source {source} --target {target} --heat-c 35.5 --window-rows 7") == 1
@@ -62,3 +77,39 @@ def test_loaded_documents_can_be_exported(spark, run, store, capsys):
     run("export-crimes --store {target} --exports {target}/exports --table homicidio")
     exported = spark.read.csv(capsys.readouterr().out.strip(), header=True)
     assert exported.count() == Store(spark, store.path).read(CRIMES).where("tabela = 'homicidio'").count() > 0
+
+
+def test_the_weather_dashboard_is_published_from_the_stored_marts(spark, tables, run, store):
+    staged = stage_daily(read_table(spark, tables, "weather_daily"))
+    build_marts(store, staged, read_table(spark, tables, "weather_locations"))
+    run("publish-weather-dashboard --marts {target} --target {target}/dashboard")
+    figures, database = Store(spark, f"{store.path}/dashboard"), duckdb_over(tables)
+    assert len(figures.table_names) == 20
+    for name in figures.table_names:
+        assert_same_rows(figures.read(Table(name)), database.sql(getattr(weather_sql, name.upper())).fetchall())
+
+
+def test_the_crime_dashboard_is_published_from_the_stored_tables(spark, tables, run, store):
+    open_crime_tables(spark, tables, store.path)
+    run("publish-crime-dashboard --store {target} --target {target}/dashboard")
+    figures = Store(spark, f"{store.path}/dashboard")
+    assert len(figures.table_names) == 7
+    for name in figures.table_names:
+        assert_same_rows(figures.read(Table(name)), QUERIES[f"crime.{name}"](spark, tables))
+
+
+def test_forecasts_can_come_as_saved_files(spark, run, store, tmp_path):
+    site = tmp_path / "saved" / "rio do sul"
+    site.mkdir(parents=True)
+    (site / "monday.json").write_text(json.dumps({"daily": {"time": ["2024-01-01"], "rain_sum": [3]}}))
+    period = "--mode backfill --start 2024-01-01 --end 2024-01-01"
+    run(f"collect-weather --saved --source {site.parent} --target {{target}} {period}")
+    assert rows_of(read_raw(Store(spark, store.path), DAILY), "location_id", "rain_sum") == [("rio do sul", 3)]
+
+
+def test_a_saved_response_is_loaded_only_once(spark, run, store, tmp_path):
+    path = tmp_path / "dados.json"
+    path.write_text(json.dumps({"results": [{"cidade": "Itá", "total": 4}]}))
+    for _ in range(2):
+        run(f"load-saved-records {path} --kind api --portal p.example --target {{target}} --exports {{target}}/exports")
+    assert rows_of(Store(spark, store.path).read(RECORDS), "municipio", "quantidade") == [("Itá", 4)]

@@ -1,4 +1,4 @@
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from itertools import accumulate, product
 
@@ -51,7 +51,8 @@ def test_a_mean_is_rounded_only_once(spark):
 
 def test_only_one_well_formed_object_is_json(spark):
     # Made-up broken documents.
-    broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]}', '{"a": 1}, {}', "{'a': 1}", '{"a": 01}', '{"a": NaN}', "{1.5: 2}"]
+    broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]}', '{"a": 1}, {}', "{'a': 1}"]
+    broken += ['{"a": 01}', '{"a": NaN}', "{1.5: 2}"]
     others = ["[]", '[{"a": 1}]', "null", "7", '"{}"', "", None]
     is_object = json_object(numbers_as_written("x"), "a string").isNotNull()
     assert values_of(spark, is_object, "string", ["{}", ' {"b": []}\n']) == [True, True]

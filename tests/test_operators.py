@@ -42,7 +42,7 @@ def test_sliced_hot_keys_give_the_answers_of_plain_windows(sightings, many_parti
 
     plain = sequence.in_key_order(sightings, ["key"], ["time"], walk)
     monkeypatch.setattr(sequence, "HOT_KEY_ROWS", 50)
-    monkeypatch.setattr(sequence, "HOT_KEYS", hot_keys)
+    monkeypatch.setattr(keyed, "HOT_KEYS", hot_keys)
     sliced = sequence.in_key_order(sightings, ["key"], ["time"], walk)
     assert "_slice" in plan_of(sliced)
     assert "_slice" not in plan_of(plain)

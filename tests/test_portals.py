@@ -21,7 +21,8 @@ def downloads(spark, *bodies, kind="page"):
 
 
 def fields_of(spark, body, kind="page"):
-    return rows_of(records.field_rows(records.extract_records(downloads(spark, body, kind=kind))).drop("fetch_id", "field_no"))
+    found = records.extract_records(downloads(spark, body, kind=kind))
+    return rows_of(records.field_rows(found).drop("fetch_id", "field_no"))
 
 
 # The markup in these tests is made up, and sloppy on purpose.
@@ -45,7 +46,8 @@ def test_a_link_at_the_end_of_a_very_long_page(spark):
 
 
 def test_an_unreadable_table_keeps_its_number_and_spoils_no_other(spark):
-    page = "<table><tr><th>a<tr><td colspan=wide>1</table><table></table><table><tr><th>B<tr><td>2<td>surplus<tr></table>"
+    unreadable = "<table><tr><th>a<tr><td colspan=wide>1</table>"
+    page = unreadable + "<table></table><table><tr><th>B<tr><td>2<td>surplus<tr></table>"
     assert fields_of(spark, page) == [(3, 1, "b", "2"), (3, 2, "b", None)]
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from mirante.catalog import QUERIES
 from mirante.plans.crime.checks import PROFILED_COLUMNS
+from mirante.plans.crime.tables import CRIME_TABLES
 from mirante.plans.safety import duckdb_sql as safety_sql
 from mirante.plans.sales import duckdb_sql as sales_sql
 from tests.by_hand import portals, safety, sales
@@ -92,10 +93,23 @@ def test_ingested_catalogs(spark, tables, published):
     assert_same_rows(QUERIES["streaming.ingested_catalogs"](spark, tables), expected)
 
 
+def test_json_rows_hold_the_values_of_the_crime_tables(spark, tables):
+    served = [json.loads(text) for (text,) in rows_of(QUERIES["crime.json_rows"](spark, tables))]
+    assert not any(None in row.values() for row in served)
+    shared = ["id", "ano", "mes", "municipio", "regiao", "quantidade", "fonte"]
+    for name, table in CRIME_TABLES.items():
+        stored = (row for row in read_rows(tables, "crime_records") if row["tabela"] == name)
+        assert_same_rows(
+            (tuple(map(row.get, [*shared, table.type_column])) for row in served if row["categoria"] == table.category),
+            (tuple(map(row.get, [*shared, "tipo"])) for row in stored),
+        )
+
+
 def test_column_profile_is_within_five_percent(spark, tables):
     records = read_rows(tables, "crime_records")
     profile = rows_of(QUERIES["crime.column_profile"](spark, tables))
-    assert_same_rows((row[:2] for row in profile), {(row["tabela"], name) for row in records for name in PROFILED_COLUMNS})
+    profiled = {(row["tabela"], name) for row in records for name in PROFILED_COLUMNS}
+    assert_same_rows((row[:2] for row in profile), profiled)
     for table, column, row_count, null_count, estimate in profile:
         values = [row[column] for row in records if row["tabela"] == table]
         distinct = len(set(values) - {None})

@@ -19,6 +19,7 @@ SORTED_BY = {
     "weather.national_temperature": ["obs_date"],
     "weather.region_summary": ["mean_temp_c"],
     "weather.city_directory": ["region", "city_name"],
+    "weather.regions": ["region"],
     "weather.alert_feed": ["obs_date", "severity"],
     "weather.alerts_by_type": ["alerts"],
     "weather.alerts_by_severity": ["severity_no"],

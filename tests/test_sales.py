@@ -13,7 +13,7 @@ from mirante.sources.store import Store
 from mirante.sources.tables import read_table
 from tests.awkward import Awkward
 from tests.by_hand import sales as by_hand
-from tests.support import Stopped, arrow_table, assert_same_rows, frame, plan_of, rows_of, stop_at_publication, write_tables
+from tests.support import Stopped, arrow_table, assert_same_rows, plan_of, rows_of, stop_at_publication, write_tables
 
 OPENED, CHANGED = date(2021, 1, 1), date(2026, 1, 10)
 
@@ -49,7 +49,8 @@ def assert_changed_one_by_one(spark, change, slow_change, name, dimension, chang
 def test_every_short_run_of_product_changes(spark):
     states = list(product(["a", "b", None], repeat=2))
     starts = [pair for pair in combinations_with_replacement(states, 2) if "b" not in pair[0]]
-    cases = [*product(starts, product(states, repeat=2)), *product([[("a", "a")], [("a", None)]], product(states, repeat=4))]
+    cases = [*product(starts, product(states, repeat=2))]
+    cases += product([[("a", "a")], [("a", None)]], product(states, repeat=4))
     products, changes = [], []
     for number, (active, sent) in enumerate(cases):
         for state in active:
@@ -69,7 +70,8 @@ def test_products_with_very_many_changes(spark, many_partitions, monkeypatch):
 
 def test_every_short_run_of_channel_changes(spark):
     channels, changes = [], []
-    for number, (stored, *sent) in enumerate(run for size in range(1, 6) for run in product(["a", "b", None], repeat=size)):
+    runs = (run for size in range(1, 6) for run in product(["a", "b", None], repeat=size))
+    for number, (stored, *sent) in enumerate(runs):
         channels.append((number, number, "Loja", stored, "before"))
         for region in sent:
             changes.append({"alteracao_id": len(changes), "dimensao": "canal", "id_canal": number, "regiao": region})
@@ -83,7 +85,11 @@ def test_only_new_requests_are_applied(spark, source, store):
         apply_changes(store, batch)
     assert_same_rows(
         store.read(PRODUCTS).drop("id_produto", "nome"),
-        [(1, "Acessórios", OPENED, CHANGED, False), (2, "Outros", CHANGED, CHANGED, False), (3, "Periféricos", CHANGED, None, True)],
+        [
+            (1, "Acessórios", OPENED, CHANGED, False),
+            (2, "Outros", CHANGED, CHANGED, False),
+            (3, "Periféricos", CHANGED, None, True),
+        ],
     )
     assert rows_of(store.read(CHANNELS)) == [(1, 300, "Loja", "Norte", "Sul")]
 
@@ -135,6 +141,7 @@ def test_a_built_star_keeps_its_own_calendar_and_its_rejects(spark, tmp_path):
     lines = [(order, 1, 9, 7, 2.5, 1.005), (order, 2, 404, 7, 1.0, 1.0)]
     tables = {name: getattr(awkward, name)() for name in ("part", "customer", "supplier")}
     store = build_star(spark, write_tables(tmp_path, orders=orders, lineitem=lines, **tables), str(tmp_path / "star"))
-    assert rows_of(reports.monthly_sales(Star.from_store(store))) == [(ordered_at.year, ordered_at.month, 1, 3, Decimal("1.01"))]
+    months = reports.monthly_sales(Star.from_store(store))
+    assert rows_of(months) == [(ordered_at.year, ordered_at.month, 1, 3, Decimal("1.01"))]
     assert_same_rows(store.read(PRODUCTS).select("sk_produto", "id_produto"), [(1, -2), (2, 5), (3, 9)])
     assert rows_of(store.read(REJECTED_ORDER_LINES), "l_partkey") == [(404,)]

@@ -49,7 +49,8 @@ def raw_daily(store):
 
 
 def test_a_late_older_response_gives_the_coordinates_but_not_the_values(spark, store):
-    newer, older = payload(1, fetched=2, temperature=30, latitude=-2), payload(2, fetched=1, temperature=10, latitude=-1)
+    newer = payload(1, fetched=2, temperature=30, latitude=-2)
+    older = payload(2, fetched=1, temperature=10, latitude=-1)
     for response in (newer, older, newer):
         collect.collect_payloads(store, frame(spark, "weather_payloads", [response]))
     assert raw_daily(store) == [(30, 30, -1)]
@@ -107,10 +108,21 @@ def test_a_baseline_counts_rows_not_days_and_skips_nulls(spark):
     assert rows_of(facts.orderBy("obs_date"), "temp_avg_30d_c", "temp_anomaly_c") == expected
 
 
+def test_a_busy_site_is_thinned_out_before_it_is_gathered(spark, monkeypatch):
+    monkeypatch.setattr(staging, "BUSY_SITE_ROWS", 20)
+    busy = [copy(number, number % 3, number % 40, extracted=number % 7) for number in range(200)]
+    quiet = [copy(200 + number, number % 3, number, site="b") for number in range(6)]
+    copies = frame(spark, "weather_daily", busy + quiet)
+    gathered = staging.gathered_by_site(copies)
+    assert_same_rows(gathered.groupBy("location_id").count(), [("a", 3), ("b", 6)])
+    assert_same_rows(staging.latest_copies(gathered).select(copies.columns), staging.latest_copies(copies))
+
+
 def test_alert_thresholds_are_parameters(spark):
     facts = facts_of(spark, [copy(1, 0, 36)])
     assert marts.alerts(facts).isEmpty()
-    assert rows_of(marts.alerts(facts, marts.AlertThresholds(heat_c=35)), "alert_type", "severity") == [("extreme_heat", "low")]
+    stricter = marts.alerts(facts, marts.AlertThresholds(heat_c=35))
+    assert rows_of(stricter, "alert_type", "severity") == [("extreme_heat", "low")]
 
 
 def test_a_dashboard_reads_only_its_months_of_the_stored_mart(spark, store):
@@ -146,7 +158,8 @@ def test_the_whole_job_appends_nothing_twice(spark, tmp_path, monkeypatch):
     refresh = refresh_weather(spark, source, layers, str(sites))
 
     expected = [(None, False), ("extreme_heat", True), ("extreme_heat", True)]
-    assert_same_rows(refresh.days.select("city_name", "alert_type", "is_new"), [("Joaçaba, centro", *row) for row in expected])
+    days = refresh.days.select("city_name", "alert_type", "is_new")
+    assert_same_rows(days, [("Joaçaba, centro", *row) for row in expected])
     assert_same_rows(Store(spark, layers.history).read(HISTORY).select("copy_id"), zip(range(1, 5)))
     assert Store(spark, str(tmp_path / "elsewhere")).read(marts.ALERTS).count() == 2
     assert [spark.table(view).count() for view in (staging.DAILY_VIEW, staging.HOURLY_VIEW)] == [3, 1]
