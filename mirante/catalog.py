@@ -24,7 +24,7 @@ from mirante.plans.weather.collect import FAILED_PAYLOADS, RAW_TABLES
 from mirante.sources.store import Store, Table
 from mirante.streaming import queries as streaming
 from mirante.streaming.safety import COUNTERS, DISTINCT_RECORDS, SIGHTINGS
-from mirante.streaming.weather import MONTHLY_ALERTS, SEEN_DAYS
+from mirante.streaming.weather import MONTHLY_ALERTS, SEEN_DAYS, read_alerts
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     f"{module.__name__.split('.')[-2]}.{name}": query
@@ -60,3 +60,5 @@ def offer_to_sql(store: Store) -> None:
         register_customer_report(star)
     if any(table in store for table in ROUTED_TABLES.values()):
         typed_view(read_routed(store))
+    if MONTHLY_ALERTS in store:
+        read_alerts(store).createOrReplaceTempView("current_alerts")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
+from contextlib import suppress
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +25,26 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=40)
 
 
-@command(option("name", "the query: %(choices)s", choices=QUERIES, metavar="NAME"), SOURCE, OUTPUT)
+def _parameter(setting: str) -> tuple[str, Any]:
+    """A ``name=value`` pair, with the value as a number, a date or a time if it reads as one."""
+    name, equals, text = setting.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{setting} is not of the form name=value")
+    for convert in (int, float, date.fromisoformat, datetime.fromisoformat):
+        with suppress(ValueError):
+            return name, convert(text)
+    return name, text
+
+
+@command(
+    option("name", "the query: %(choices)s", choices=QUERIES, metavar="NAME"),
+    option("--set", "parameters of the query, such as ano=2024", type=_parameter, nargs="+", default=[]),
+    SOURCE,
+    OUTPUT,
+)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
-    _deliver(QUERIES[args.name](spark, args.source), args.output)
+    _deliver(QUERIES[args.name](spark, args.source, **dict(args.set)), args.output)
 
 
 @command(

@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from mirante.functions.columns import classify
 from mirante.operators.lookup import look_up
-from mirante.plans.portals.records import HOLDS_RECORDS, NUMBER_FIELDS, TEXT_FIELDS, extract_records, normalise
+from mirante.operators.ranking import top_rows
+from mirante.plans.portals.records import (
+    HOLDS_RECORDS,
+    NUMBER_FIELDS,
+    RECORD_KEY,
+    TEXT_FIELDS,
+    extract_records,
+    normalise,
+)
 from mirante.session import concurrently, materialize
 from mirante.sources.exports import dated_path, write_csv, write_json
 from mirante.sources.store import Store, Table
-from mirante.sources.tables import spread
+from mirante.sources.tables import empty_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -48,18 +56,27 @@ class RecordLoad:
     exports: tuple[str, ...] = ()
 
 
-def load_records(store: Store, downloads: DataFrame, export_folder: str) -> RecordLoad:
-    """Load the records of each run: those of its API responses or, only if they hold none, of its page tables.
+def records_to_load(downloads: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """The records of each run: those of its API responses or, only if they hold none, of its page tables.
 
-    Downloads that gave records before are skipped, so the load can be repeated. The exports are written before the
-    tables are published, so a stop in between repeats an export and never loses one.
+    The downloads in ``loaded`` gave records before and are skipped. Pages that are not needed are never parsed.
     """
-    loaded = store.read(LOADED_DOWNLOADS)
+    if loaded is None:
+        loaded = empty_table(downloads.sparkSession, LOADED_DOWNLOADS.schema)
     pending = spread(downloads, "fetch_id").join(loaded, "fetch_id", "left_anti")
     from_apis = _standard_records(pending.where("kind = 'api'"))
     served_by_api = from_apis.select("run_id").union(loaded.where("kind = 'api'").select("run_id")).distinct()
     from_pages = _standard_records(look_up(pending.where("kind = 'page'"), served_by_api, "run_id", "left_anti"))
-    found = from_apis.unionByName(from_pages)
+    return from_apis.unionByName(from_pages)
+
+
+def load_records(store: Store, downloads: DataFrame, export_folder: str) -> RecordLoad:
+    """Store the accepted records of new downloads, set the others aside, and export them all as CSV and JSON.
+
+    The load can be repeated. The exports are written before the tables are published, so a stop in between repeats
+    an export and never loses one.
+    """
+    found = records_to_load(downloads, store.read(LOADED_DOWNLOADS))
     sources, taken = found.select(*LOADED_DOWNLOADS.schema).distinct(), found.drop("kind")
     if taken.isEmpty():
         log.warning("No new records were extracted")
@@ -88,6 +105,12 @@ def record_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def largest_records(records: DataFrame, limit: int = 100) -> DataFrame:
+    """The records with the greatest quantities, where misread numbers show first."""
+    shown = records.select(*RECORD_KEY, "portal", "tipo_ocorrencia", "municipio", "ano", "quantidade")
+    return top_rows(shown, limit, [F.desc("quantidade"), *RECORD_KEY])
+
+
 def run_metrics(downloads: DataFrame) -> DataFrame:
     """For every run: where its records came from, how many were stored and rejected, its failed fetches and status."""
     records = normalise(extract_records(spread(downloads, "fetch_id")))

@@ -63,9 +63,18 @@ def loaded_records(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(load.RECORDS)
 
 
+def _accepted_records(spark: SparkSession, folder: str) -> DataFrame:
+    return load.records_to_load(read_table(spark, folder, "portal_fetches")).where("accepted")
+
+
 def record_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the records of every run, and total them by municipality and by type of occurrence."""
-    return load.record_totals(loaded_records(spark, folder))
+    """The records that a load stores, totalled by municipality and by type of occurrence."""
+    return load.record_totals(_accepted_records(spark, folder))
+
+
+def largest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 records with the greatest quantities among those that a load stores."""
+    return load.largest_records(_accepted_records(spark, folder))
 
 
 def validated_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +57,11 @@ def category_year_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.drop("fact_rows", "new_rows")
 
 
-def calendar_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the date dimension and count the sales of each day."""
-    dates = Store.scratch(spark, "calendar").replace(DATES, Calendar().dimension(spark))
+def calendar_sales(
+    spark: SparkSession, folder: str, start: date = Calendar.start, end: date = Calendar.end
+) -> DataFrame:
+    """Write the date dimension, whose keys count the days from ``start``, and count the sales of each day."""
+    dates = Store.scratch(spark, "calendar").replace(DATES, Calendar(start, end).dimension(spark))
     return reports.sales_per_day(dates, read_table(spark, folder, FACTS.name))
 
 

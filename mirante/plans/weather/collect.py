@@ -102,7 +102,12 @@ def read_raw(store: Store, block: Block) -> DataFrame:
 
 def collect_payloads(store: Store, payloads: DataFrame, blocks: Sequence[Block] = BLOCKS) -> dict[str, int]:
     """Upsert responses into the raw tables and record the unusable ones; return the rows written by table."""
-    with cached(parse_payloads(spread(payloads, "payload_id"), blocks)) as parsed:
+    return upsert_parsed(store, parse_payloads(spread(payloads, "payload_id"), blocks), blocks)
+
+
+def upsert_parsed(store: Store, parsed: DataFrame, blocks: Sequence[Block] = BLOCKS) -> dict[str, int]:
+    """``collect_payloads`` for responses that have already been through ``parse_payloads``."""
+    with cached(parsed):
         return _publish(store, parsed, {block: _raw_rows(parsed, block) for block in blocks})
 
 

@@ -279,9 +279,9 @@ def top_alert_cities(alerts: DataFrame, limit: int = 15) -> DataFrame:
     return top_rows(counts, limit, [F.desc("alerts"), *map(F.asc_nulls_last, city)])
 
 
-def all_figures(facts: DataFrame, alerts: DataFrame, as_of: Day | None = None) -> dict[str, DataFrame]:
+def all_figures(facts: DataFrame, alerts: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:
     """Every figure of the dashboard by name, from the two marts, for periods that end on ``as_of`` or the last day."""
-    as_of = latest_day(facts) if as_of is None else as_of
+    as_of = as_of or facts.agg(F.max("obs_date")).first()[0] or date.today()
     directory = city_directory(facts, facts.select("location_id", *PLACE_COLUMNS).distinct())
     month, two_months, quarter = (last_days(facts, days, as_of) for days in (30, 60, 90))
     recent_alerts = last_days(alerts, 30, as_of)

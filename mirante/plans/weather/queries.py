@@ -42,7 +42,12 @@ def _latest_day(spark: SparkSession, folder: str) -> Column:
 
 
 def _facts(
-    spark: SparkSession, folder: str, days: int | None = None, places: bool = False, baselines: bool = True
+    spark: SparkSession,
+    folder: str,
+    days: int | None = None,
+    places: bool = False,
+    baselines: bool = True,
+    window_rows: int = marts.BASELINE_ROWS,
 ) -> DataFrame:
     """The facts of all time or of the last ``days`` days.
 
@@ -51,7 +56,7 @@ def _facts(
     """
     copies = _copies(spark, folder)
     staged = staging.stage_daily(staging.gathered_by_site(copies) if baselines else copies)
-    facts = marts.daily_facts(staged, _locations(spark, folder) if places else None)
+    facts = marts.daily_facts(staged, _locations(spark, folder) if places else None, window_rows)
     return facts if days is None else dashboard.last_days(facts, days, _latest_day(spark, folder))
 
 
@@ -129,14 +134,16 @@ def hourly_conditions(spark: SparkSession, folder: str) -> DataFrame:
     return staging.hourly_conditions(staged_hourly(spark, folder))
 
 
-def daily_facts(spark: SparkSession, folder: str) -> DataFrame:
+def daily_facts(spark: SparkSession, folder: str, window_rows: int = marts.BASELINE_ROWS) -> DataFrame:
     """Build the daily climate mart."""
-    return _stored(marts.FACTS, _facts(spark, folder, places=True)).drop(*marts.AUDIT_COLUMNS)
+    facts = _facts(spark, folder, places=True, window_rows=window_rows)
+    return _stored(marts.FACTS, facts).drop(*marts.AUDIT_COLUMNS)
 
 
-def alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart of extreme weather events."""
-    return _stored(marts.ALERTS, marts.alerts(_facts(spark, folder, places=True))).drop(*marts.AUDIT_COLUMNS)
+def alerts(spark: SparkSession, folder: str, **thresholds: float) -> DataFrame:
+    """Build the mart of extreme weather events; ``thresholds`` are those of ``AlertThresholds``."""
+    events = marts.alerts(_facts(spark, folder, places=True), marts.AlertThresholds(**thresholds))
+    return _stored(marts.ALERTS, events).drop(*marts.AUDIT_COLUMNS)
 
 
 def date_spine(
@@ -163,9 +170,9 @@ def sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     return checks.sync_run_health(_copies(spark, folder))
 
 
-def location_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def location_freshness(spark: SparkSession, folder: str, checked_at: datetime | None = None) -> DataFrame:
     """Store and return the sites without fresh data: never loaded first, then oldest first."""
-    stale = checks.stale_locations(_copies(spark, folder), _locations(spark, folder))
+    stale = checks.stale_locations(_copies(spark, folder), _locations(spark, folder), checked_at)
     return _stored(Table("stale_locations"), stale).orderBy(F.desc_nulls_first("age_hours"), "location_id")
 
 
@@ -220,9 +227,9 @@ def minimum_above_maximum(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(Table("minimum_above_maximum"), inverted)
 
 
-def date_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and return the gaps in the last 30 days of each site."""
-    return _stored(Table("date_gaps"), checks.date_gaps(_copies(spark, folder)))
+def date_gaps(spark: SparkSession, folder: str, days: int = 30, as_of: date | None = None) -> DataFrame:
+    """Store and return each site's gaps in the ``days`` days up to ``as_of`` or the latest day."""
+    return _stored(Table("date_gaps"), checks.date_gaps(_copies(spark, folder), days, as_of))
 
 
 def overview_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from mirante.plans.weather.payloads import DAILY
 from mirante.session import scratch_folder
 from mirante.sources.schemas import MESSAGES
 from mirante.sources.store import Store
-from mirante.sources.tables import read_table
+from mirante.sources.tables import read_table, spread
 from mirante.streaming import safety, weather
 from mirante.streaming.sources import FileSource
 
@@ -52,7 +52,7 @@ def appended_messages(
     after_start, after_stop = (F.col("sent_at") >= zoneless(moment) for moment in (started_at, stopped_at))
 
     def deliver(period: Column) -> None:
-        messages.where(period).write.mode("append").parquet(source.path)
+        spread(messages.where(period), "msg_offset").write.mode("append").parquet(source.path)
 
     deliver(~after_start)
     running = safety.start_routing(store, source, "append", interval="0 seconds")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +27,7 @@ from mirante.plans.safety.producer import MESSAGE_LOG, publish_records
 from mirante.plans.safety.totals import reconcile
 from mirante.session import cached
 from mirante.sources.store import Store, Table
-from mirante.sources.tables import read_table, spread
+from mirante.sources.tables import read_table
 from mirante.streaming.runner import start_stream
 from mirante.streaming.sources import FileSource, KafkaSource
 
@@ -56,6 +56,17 @@ COUNTERS = Table(
 Source = FileSource | KafkaSource
 
 
+def _valid_messages(stream: DataFrame) -> DataFrame:
+    """The fields and offset of each valid message. Each batch's progress report counts the messages by verdict."""
+    decoded = decode_messages(stream.select("msg_offset", "msg_value"))
+    return accepted(decoded.observe("messages", *_message_counts()))
+
+
+def _message_counts() -> list[Column]:
+    by_verdict = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS)
+    return [F.count("*").alias("received"), *by_verdict]
+
+
 def start_routing(store: Store, source: Source, mode: str = "initial", interval: str | None = None) -> StreamingQuery:
     """Upsert valid messages into the three routed tables by id, dropping the others.
 
@@ -64,7 +75,7 @@ def start_routing(store: Store, source: Source, mode: str = "initial", interval:
     """
     if mode not in MODES:
         raise ValueError(f"Unknown consumer mode: {mode}")
-    stream = source.open(store.spark, from_start=mode == "initial").select("msg_offset", "msg_value")
+    stream = with_target(_valid_messages(source.open(store.spark, from_start=mode == "initial")))
     if "routing_mode" not in store.progress:
         if mode == "append" and isinstance(source, FileSource):
             # Batches that do nothing mark the present files as seen without reading them.
@@ -74,12 +85,13 @@ def start_routing(store: Store, source: Source, mode: str = "initial", interval:
 
 
 def route_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
-    """Publish one batch of messages to the routed tables."""
-    with cached(with_target(accepted(decode_messages(spread(batch, "msg_offset"))))) as messages:
-        shares = {table: messages.where(F.col("target") == target) for target, table in ROUTED_TABLES.items()}
+    """Publish one batch of valid messages to the routed tables."""
+    with cached(batch):
+        received = batch.count()
+        shares = {table: batch.where(F.col("target") == target) for target, table in ROUTED_TABLES.items()}
         written = store.publish(append={table: table.merge(share) for table, share in shares.items()})
     upserted = {table.name: rows for table, rows in written.items()}
-    log.info("Batch %d: %d messages; rows upserted: %s", batch_id, batch.count(), upserted)
+    log.info("Batch %d: %d valid messages; rows upserted: %s", batch_id, received, upserted)
 
 
 def start_deduplication(store: Store, source: Source, interval: str | None = None) -> StreamingQuery:
@@ -88,14 +100,14 @@ def start_deduplication(store: Store, source: Source, interval: str | None = Non
     A repeat may come after any length of time, so nothing could ever be evicted from stream state. What has been
     seen is kept in the two tables instead, and a batch costs only as much as its own messages.
     """
-    return start_stream(source.open(store.spark), store, "deduplication", partial(deduplicate_batch, store), interval)
+    records = _valid_messages(source.open(store.spark)).withColumn("content_id", F.unhex(content_digest()))
+    return start_stream(records, store, "deduplication", partial(deduplicate_batch, store), interval)
 
 
 def deduplicate_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Publish the distinct records of one batch."""
-    messages = accepted(decode_messages(spread(batch.select("msg_offset", "msg_value"), "msg_offset")))
-    with cached(messages.withColumn("content_id", F.unhex(content_digest()))) as records:
-        written = store.publish(append={table: table.merge(records) for table in (DISTINCT_RECORDS, SIGHTINGS)})
+    with cached(batch):
+        written = store.publish(append={table: table.merge(batch) for table in (DISTINCT_RECORDS, SIGHTINGS)})
     log.info("Batch %d: %d messages with %d contents", batch_id, written[SIGHTINGS], written[DISTINCT_RECORDS])
 
 
@@ -111,12 +123,8 @@ def start_counting(store: Store, source: Source, interval: str | None = None) ->
     The totals live in stream state, one small row per topic and hour. Each batch stores the new totals of the hours
     that it touched, so a batch that is replayed writes the same figures again.
     """
-    by_verdict = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS)
-    counts = (
-        decode_messages(source.open(store.spark), fields=["id"])
-        .groupBy("topic", hour_start("sent_at").alias("hour_start"))
-        .agg(F.count("*").alias("received"), *by_verdict)
-    )
+    decoded = decode_messages(source.open(store.spark), fields=["id"])
+    counts = decoded.groupBy("topic", hour_start("sent_at").alias("hour_start")).agg(*_message_counts())
     return start_stream(
         counts, store, "counting", lambda batch, _: store.publish(append={COUNTERS: batch}), interval, "update"
     )

@@ -17,6 +17,9 @@ from mirante.sources.schemas import INPUT_TABLES, Schema, ddl
 from mirante.sources.store import LOAD_ID, Store, Table
 from mirante.sources.tables import read_table, spread, table_path
 
+# A table with fewer files cannot be replayed in several batches of several tasks each.
+_FEWEST_FILES = 24
+
 
 @dataclass(frozen=True)
 class FileSource:
@@ -50,7 +53,7 @@ class FileSource:
         """
         table, path = read_table(spark, folder, name), table_path(folder, name)
         files = len(table.inputFiles())
-        if files < max(batches, 2):
+        if files < max(batches, _FEWEST_FILES):
             path = scratch_folder(spark, f"replay-{name}")
             rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
             spread(table, table.columns[0]).write.option("maxRecordsPerFile", rows_per_file).parquet(path)

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mirante.functions.dates import year_month
 from mirante.operators.keyed import latest_write_wins
-from mirante.plans.weather.collect import collect_payloads
+from mirante.plans.weather.collect import upsert_parsed
 from mirante.plans.weather.marts import BASELINE_ROWS, DEFAULT_THRESHOLDS, AlertThresholds, with_alerts, with_baselines
+from mirante.plans.weather.payloads import parse_payloads
 from mirante.plans.weather.staging import latest_copies, stage_daily
-from mirante.session import cached
+from mirante.session import materialize
 from mirante.sources.schemas import DAILY_COPIES, ddl
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import conform
@@ -49,8 +50,8 @@ MONTHLY_ALERTS = Table(
 
 def start_collection(store: Store, payloads: FileSource, interval: str | None = None) -> StreamingQuery:
     """Upsert each batch of forecast responses into the raw daily and hourly tables."""
-    stream = payloads.open(store.spark)
-    return start_stream(stream, store, "collection", lambda batch, _: collect_payloads(store, batch), interval)
+    parsed = parse_payloads(payloads.open(store.spark))
+    return start_stream(parsed, store, "collection", lambda batch, _: upsert_parsed(store, batch), interval)
 
 
 def start_alerting(
@@ -85,19 +86,20 @@ def update_alerts(
     month = year_month("obs_date").alias("year_month")
     load = store.write(SEEN_DAYS, latest_copies(batch).select("*", month))
     arrived = store.read_back(load)
-    with cached(_months_in_reach(store.read(MONTHLY_ALERTS, merged=False), arrived, window_rows)) as in_reach:
-        (calendar_months,) = in_reach.agg(F.collect_set("year_month")).first()
-        known = store.read(SEEN_DAYS, where=F.col("year_month").isin(calendar_months), merged=False)
-        copies = known.join(in_reach, _SITE_MONTH, "left_semi").unionByName(arrived)
-        days = with_baselines(stage_daily(conform(copies, DAILY_COPIES, fill_missing=True)), window_rows)
-        alert = F.when(F.isnotnull("alert_type"), F.struct(*_ALERT))
-        judged = (
-            with_alerts(days, thresholds)
-            .groupBy("location_id", month)
-            .agg(F.count("*").alias("days"), F.collect_list(alert).alias("alerts"))
-            .join(in_reach.where("is_affected"), _SITE_MONTH, "left_semi")
-        )
-        written = store.publish(append={SEEN_DAYS: load, MONTHLY_ALERTS: judged})
+    in_reach = materialize(_months_in_reach(store.read(MONTHLY_ALERTS, merged=False), arrived, window_rows))
+    (calendar_months,) = in_reach.agg(F.collect_set("year_month")).first()
+    known = store.read(SEEN_DAYS, where=F.col("year_month").isin(calendar_months), merged=False)
+    copies = known.join(in_reach, _SITE_MONTH, "left_semi").unionByName(arrived)
+
+    days = with_baselines(stage_daily(conform(copies, DAILY_COPIES, fill_missing=True)), window_rows)
+    alert = F.when(F.isnotnull("alert_type"), F.struct(*_ALERT))
+    judged = (
+        with_alerts(days, thresholds)
+        .groupBy("location_id", month)
+        .agg(F.count("*").alias("days"), F.collect_list(alert).alias("alerts"))
+        .join(in_reach.where("is_affected"), _SITE_MONTH, "left_semi")
+    )
+    written = store.publish(append={SEEN_DAYS: load, MONTHLY_ALERTS: judged})
     log.info("Batch %d: %d days arrived, %d months were judged", batch_id, load.row_count, written[MONTHLY_ALERTS])
 
 

@@ -207,6 +207,12 @@ def record_totals(downloads):
     return [(*group, sum(found), len(found)) for group, found in quantities.items()]
 
 
+def largest_records(downloads):
+    by_size = sorted(loaded_records(downloads), key=lambda record: (-record[9], record[:3]))
+    for rank, (*key, _, portal, kind, municipality, _, _, quantity, year, _, _) in enumerate(by_size[:100], 1):
+        yield rank, *key, portal, kind, municipality, year, quantity
+
+
 def validated_runs(downloads):
     for run_id, rows, source, records in _runs(downloads):
         stored = sum(record[-1] for record in records)

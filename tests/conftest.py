@@ -64,3 +64,17 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small test inputs in many shuffle partitions, as large inputs are."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def large_joins(configure):
+    """Treat small test inputs as too large to broadcast, and a few kilobytes as a partition worth splitting."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )

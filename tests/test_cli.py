@@ -35,6 +35,11 @@ def test_a_query_is_shown_or_written(spark, run, store, capsys):
     assert spark.read.parquet(store.path).count() == 6
 
 
+def test_a_query_takes_parameters(spark, run, store):
+    run("query sales.calendar_sales --source {source} --output {target} --set start=2024-02-28 end=2024-03-01")
+    assert sorted(rows_of(spark.read.parquet(store.path), "dia")) == [(1,), (28,), (29,)]
+
+
 def test_a_built_warehouse_passes_its_checks_and_answers_sql(spark, run, store):
     for line in ("build-star --source {source}", "refresh-summary", "check-warehouse"):
         assert run(line + " --target {target}") == 0

@@ -76,16 +76,7 @@ def test_incoming_keys_are_broadcast_only_when_few(spark, configure, most_rows,
     assert_same_rows(new, [(100,), (101,), (102,)])
 
 
-def test_a_hot_key_is_split_when_the_looked_up_table_is_too_large_to_broadcast(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
+def test_a_hot_key_is_split_when_the_looked_up_table_is_too_large_to_broadcast(spark, large_joins):
     sales = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS id", "xxhash64(id)")
     keyed = look_up_key(sales, spark.range(1000).selectExpr("xxhash64(id) % 1000 AS id", "id AS sk"), "id", "sk")
     assert len(keyed.collect()) == 90_000

@@ -9,8 +9,9 @@ from mirante.plans.sales import loads, reports
 from mirante.plans.sales.build import REJECTED_ORDER_LINES, build_star
 from mirante.plans.sales.dimensions import apply_changes, change_channels, change_products
 from mirante.plans.sales.star import CHANNELS, DATES, FACTS, PRODUCTS, Calendar, Star, open_warehouse
+from mirante.sources.schemas import DIMENSION_CHANGES
 from mirante.sources.store import Store
-from mirante.sources.tables import read_table
+from mirante.sources.tables import conform, read_table
 from tests.awkward import Awkward
 from tests.by_hand import sales as by_hand
 from tests.support import Stopped, arrow_table, assert_same_rows, plan_of, rows_of, stop_at_publication, write_tables
@@ -68,6 +69,18 @@ def test_products_with_very_many_changes(spark, many_partitions, monkeypatch):
     assert_changed_one_by_one(spark, change_products, by_hand.products_after, "dim_produto", products, changes)
 
 
+def test_a_product_with_very_many_versions_is_split_over_tasks(spark, large_joins):
+    versions = spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS sk_produto", "if(id % 3 = 0, 0, id) AS id_produto", "'old' AS nome", "true AS ativo"
+    )
+    requests = spark.range(5).selectExpr("id AS alteracao_id", "id AS id_produto", "'new' AS nome")
+    changed = change_products(
+        conform(versions, PRODUCTS.schema, fill_missing=True), conform(requests, DIMENSION_CHANGES, fill_missing=True)
+    )
+    assert len(changed.collect()) == 60_004
+    assert "skew=true" in plan_of(changed)
+
+
 def test_every_short_run_of_channel_changes(spark):
     channels, changes = [], []
     runs = (run for size in range(1, 6) for run in product(["a", "b", None], repeat=size))

@@ -82,6 +82,14 @@ def test_routing_survives_failures_and_disorder(store, log, monkeypatch):
     assert [len(store.read(table).drop("msg_offset").columns) for table in ROUTED_TABLES.values()] == [24, 21, 13]
 
 
+def test_the_progress_of_a_batch_counts_its_messages(store, log):
+    log.deliver(message(1, id="a"), message(2, id="a"), message(3, id=None), (4, "topic", SENT_AT, "{"))
+    routing = safety.start_routing(store, log.source)
+    routing.awaitTermination()
+    counts = routing.lastProgress.observedMetrics["messages"].asDict()
+    assert counts == {"received": 4, "accepted": 2, "malformed": 1, "missing_id": 1}
+
+
 @pytest.mark.parametrize("backlog", [0, 2])
 def test_append_mode_skips_the_backlog_at_the_first_start_only(spark, store, log, backlog):
     for offset in range(backlog):
