@@ -33,7 +33,9 @@ WHOLE_STATE = "Estado"
 
 LARGEST_MUNICIPAL_COUNT = 99_999
 
-_BRACKETED_FIGURES = rf"{SPACE}*+\([^)0-9]*+[0-9][^)]*+\)"
+# A bracketed group with a digit, and the white space before it. Any other group is captured so that it can be kept;
+# stepping over it whole, and starting only where white space starts, keeps the search linear.
+_BRACKETED = rf"(?<!{SPACE}){SPACE}*+\([^)0-9]*+[0-9][^)]*+\)|(\([^)]*+)"
 
 
 def state_totals(documents: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def death_type_rows(documents: DataFrame) -> DataFrame:
 
 def clean_name(name: Column) -> Column:
     """A place name without the bracketed figures that bulletins put after it, as in 'Itá (2 - 6)'."""
-    return trim(F.regexp_replace(name, _BRACKETED_FIGURES, ""))
+    return trim(F.regexp_replace(name, _BRACKETED, "$1"))
 
 
 def is_death_type(text: Column) -> Column:

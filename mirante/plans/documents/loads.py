@@ -14,7 +14,7 @@ from mirante.functions.dates import utc_now
 from mirante.operators.lookup import look_up
 from mirante.operators.ranking import last_number
 from mirante.operators.rows import union_all
-from mirante.plans.crime.tables import CRIMES
+from mirante.plans.crime.tables import CRIMES, in_crime_table
 from mirante.plans.documents import cells, scans
 from mirante.plans.documents.bulletins import bulletins
 from mirante.plans.documents.history import FAILED, HISTORY, ROW_COUNTS, SKIPPED, SUCCEEDED
@@ -196,7 +196,7 @@ def open_crime_tables(spark: SparkSession, source: str, target: str) -> Store:
     """The crime tables at ``target``. On first use they start as a copy of the rows in the ``source`` folder."""
     store = Store(spark, target)
     if CRIMES not in store:
-        records = spread(read_table(spark, source, CRIMES.name), "id")
+        records = spread(read_table(spark, source, CRIMES.name).where(in_crime_table()), "id")
         store.seed({CRIMES: conform(records, CRIMES.schema, fill_missing=True)})
     return store
 

@@ -26,8 +26,10 @@ SUMMARY_NAMES = ("TOTAL", "SUBTOTAL", "ESTADO", "SC")
 
 _NAME_CHARACTERS = f"A-Za-z{_ACCENTED}{_ACCENTED.lower()}{SPACE}"
 _NAME_AND_NUMBERS = rf"\A([{_NAME_CHARACTERS}]++)(?<={SPACE})([0-9][0-9{SPACE}]*+)"
-# On homicide pages the scanner reads some zeros as 'O', 'O)' or ')'.
-_NAME_AND_MISREAD_NUMBERS = rf"\A([{_NAME_CHARACTERS}'-]+?){SPACE}([0-9Oo){SPACE}]++)\z"
+# On homicide pages the scanner reads some zeros as 'O', 'O)' or ')'. The name ends with the last word that has any
+# other letter.
+_SURELY_NAME = rf"[{_NAME_CHARACTERS}'\-&&[^Oo{SPACE}]]"
+_NAME_AND_MISREAD_NUMBERS = rf"\A((?:[Oo{SPACE}]*+{_SURELY_NAME})*+[Oo]*+){SPACE}([0-9Oo){SPACE}]++)\z"
 _MISREAD_ZERO = r"O\)?|\)"
 
 _TYPE_BY_TABLE = {ROBBERY: "Roubo", THEFT: "Furto", DEATHS: ANY_DEATH, HOMICIDE: ANY_HOMICIDE}

@@ -107,9 +107,9 @@ def api_endpoints(downloads: DataFrame) -> DataFrame:
     quoted = F.flatten(F.transform(html.scripts("body"), lambda script: extract_all(script, _REQUEST)))
     requested = F.transform(quoted, lambda text: F.substring(text, 2, F.length(text) - 2))
     found = F.filter(requested, lambda path: contains_any(F.lower(path), ENDPOINT_WORDS))
-    is_fallback = F.size("found") == 0
-    paths = F.when(is_fallback, F.lit(list(FALLBACK_ENDPOINTS))).otherwise(F.col("found"))
-    endpoints = F.array_distinct(F.transform(paths, resolved))
-    return evaluate_once(_pages(downloads), found=found).select(
-        "fetch_id", F.explode(endpoints).alias("endpoint"), is_fallback.alias("is_fallback")
+    paths = F.when(F.col("is_fallback"), F.lit(list(FALLBACK_ENDPOINTS))).otherwise(F.col("found"))
+    return (
+        evaluate_once(_pages(downloads), found=found)
+        .withColumn("is_fallback", F.size("found") == 0)
+        .select("fetch_id", F.explode(F.array_distinct(F.transform(paths, resolved))).alias("endpoint"), "is_fallback")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.bodies import records_in
-from mirante.functions.columns import decode, first_of
+from mirante.functions.columns import decode
 from mirante.functions.numbers import integer_in
 from mirante.functions.text import trim
 from mirante.operators.rows import evaluate_once, unnest
@@ -93,11 +93,13 @@ def _number_field(name: str, if_absent: Column) -> Column:
 def _first_other_number() -> Column:
     """The first number among the fields that stand, other than year and month."""
 
-    def candidate(field: Column, place: Column) -> Column:
-        name = F.element_at("names_last_first", -1 - place)
-        return F.when(~name.isin("ano", "mes") & (_place_of_last(name) == place), _number(field["value"]))
+    def first_found(found: Column, place: Column) -> Column:
+        name, number = F.element_at("names_last_first", -1 - place), _number(F.get("fields", place)["value"])
+        stands = number.isNotNull() & ~name.isin("ano", "mes") & (_place_of_last(name) == place)
+        return F.coalesce(found, F.when(stands, number))
 
-    return first_of(F.array_compact(F.transform("fields", candidate)))
+    places = F.sequence(F.lit(0), F.size("fields") - 1)
+    return F.aggregate(places, F.lit(None).cast("int"), first_found)
 
 
 def _as_json(fields: Column) -> Column:

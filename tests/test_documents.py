@@ -1,16 +1,19 @@
 import json
+import re
 from datetime import datetime
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from mirante.plans.crime.tables import CRIMES
-from mirante.plans.documents import loads, profiles
+from mirante.plans.documents import cells, loads, profiles, scans
 from mirante.plans.documents.bulletins import bulletins
 from mirante.plans.documents.history import HISTORY
 from mirante.plans.documents.names import Gazetteer
 from mirante.plans.documents.sheets import read_csv_sheets
 from mirante.sources.store import Store
-from tests.support import Stopped, assert_same_rows, frame, rows_of, stop_at_publication
+from tests.support import Stopped, assert_same_rows, frame, rows_of, stop_at_publication, values_of
 
 ROBBERIES = {"text": "Itá: roubo", "ocr_text": "Roubos\nITÁ 4", "cell_tables": [[["Indicador"], ["ROUBO", "1.204"]]]}
 
@@ -84,3 +87,35 @@ def test_known_names_and_deny_words_are_configurable(spark):
 def test_the_keyword_report_takes_its_own_lists(spark):
     documents = bulletins(frame(spark, "portal_fetches", [bulletin(1, "a.pdf")]))
     assert rows_of(profiles.keyword_report(documents, ["Ipê", "Itá"], keywords=[])) == [(1, 1, "Itá", "", "Itá: roubo")]
+
+
+def every_text(alphabet, longest):
+    return ["".join(letters) for size in range(longest + 1) for letters in product(alphabet, repeat=size)]
+
+
+def homicide_lines(spark, lines):
+    pages = [None] * 3 + [{"ocr_text": "\n".join(lines)}]
+    found = scans.homicide_page_years(bulletins(frame(spark, "portal_fetches", [bulletin(1, "2024.pdf", pages)])))
+    return rows_of(found, "line_no", "municipio")
+
+
+def test_every_short_name_is_cleaned_as_the_plain_pattern_would(spark):
+    names = every_text("a (1)", 6)
+    expected = [re.sub(r"\s*\([^)]*\d[^)]*\)", "", name).strip() for name in names]
+    assert values_of(spark, cells.clean_name(F.col("x")), "string", names) == expected
+
+
+def test_the_name_of_a_homicide_line_is_the_shortest_possible(spark):
+    # Made-up scan errors.
+    lines = [f"{start} 1 2 3 4 5".strip() for start in every_text("aOo -)", 5)]
+    matches = (re.fullmatch(r"([aOo -]+?) [0-9Oo) ]+", line) for line in lines)
+    expected = [(number, found[1].strip()) for number, found in enumerate(matches, 1) if found]
+    assert_same_rows(homicide_lines(spark, lines), expected)
+
+
+def test_very_long_lines_and_cells_are_read_whole(spark):
+    # Made-up noise on which a backtracking pattern would take hours.
+    noise = ["a" + " " * 10**6 + "b", "a" + "(" * 10**6]
+    assert values_of(spark, cells.clean_name(F.col("x")), "string", noise) == noise
+    name = "A " + "O " * 10**6 + "x"
+    assert homicide_lines(spark, [name, f"{name} 1 2 O 4 5"]) == [(2, name)]

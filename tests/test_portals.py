@@ -68,6 +68,13 @@ def test_the_raw_record_keeps_fields_of_the_same_name(spark):
     assert (quantity, json.loads(raw)) == (2, {"total": "1", "total.2": "2", "x": '"'})
 
 
+@pytest.mark.parametrize("filler", ["x", "7"])
+def test_a_very_wide_record_takes_its_first_number(spark, filler):
+    record = {f"k{number}": filler for number in range(50_000)} | {"last": "7"}
+    found = records.extract_records(downloads(spark, json.dumps(record), kind="api"))
+    assert rows_of(records.normalise(found), "quantidade", "size(json_object_keys(dados_brutos))") == [(7, 50_001)]
+
+
 def test_a_load_stores_exports_and_can_be_retried(spark, store, tmp_path, monkeypatch):
     api = json.dumps([{"cidade": 'Itá, "sul"', "qtd": "10"}, {"qtd": "n/d"}])
     visit = downloads(spark, ("api", api), "<table><tr><th>qtd<tr><td>5</table>")
