@@ -52,7 +52,8 @@ def collect_weather(spark: SparkSession, args: Namespace) -> None:
         payloads = read_saved_forecasts(spark, args.source)
     else:
         payloads = read_table(spark, args.source, "weather_payloads")
-    collect.reload_period(Store(spark, args.target), payloads, period)
+    load = collect.backfill if args.mode == "backfill" else collect.reload_period
+    load(Store(spark, args.target), payloads, period)
 
 
 @command(SOURCE, TARGET)

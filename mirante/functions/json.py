@@ -1,7 +1,7 @@
 """Strict JSON parsing.
 
-On its own ``from_json`` accepts single quotes, ignores text after the first value, cannot tell ``{}`` from a broken
-document and rewrites numbers that it reads as text (``1.50`` becomes ``1.5``). These functions close those gaps
+On its own ``from_json`` accepts single quotes, ignores text after the first value, reads on after some syntax
+errors and rewrites numbers that it reads as text (``1.50`` becomes ``1.5``). These functions close those gaps
 without leaving the JVM.
 """
 
@@ -12,30 +12,42 @@ from pyspark.sql import functions as F
 
 from mirante.functions.columns import ColumnOrName, as_column, first_of, with_value
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "problem",
+    # The default locale reads a quoted "1,5" as the decimal 15. This one has a decimal point and no use for commas.
+    "locale": "de-CH",
+}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_NON_INTEGER = rf'\G((?:[^"0-9-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?=\s*+[,}}\]])'
-_MEMBER_IS_NON_INTEGER = r'"\s*+:\s*+(?:-0|-?[0-9]++[.eE])'
+_MAY_HAVE_NON_INTEGER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE][0-9eE+-]*+)\s*+[,}\]]"
 
 
-def json_object(text: ColumnOrName, fields: str, exact_types: bool = False) -> Column:
+def json_object(text: ColumnOrName, fields: str, lenient: bool = False) -> Column:
     """A struct of ``fields`` (DDL) if ``text`` is one well-formed JSON object, else null.
 
-    A member that does not fit its type is null; with ``exact_types`` it makes the whole result null. The text is
-    parsed as the first element of a list whose second element is a marker, which only a complete value reaches.
+    A member that does not fit its type makes the result null too; any member fits a string. With ``lenient`` only
+    that member is null, at the cost of a second pass that checks the syntax alone.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_complete":true}]}'))
-    schema = f"items array<struct<{fields}, _complete boolean>>, problem string"
+    if not lenient:
+        return _parse_whole(text, fields)
+    is_well_formed = _parse_whole(text, "any_member string").isNotNull()
+    return F.when(is_well_formed, F.from_json(text, fields, _STRICT))
+
+
+def _parse_whole(text: ColumnOrName, fields: str) -> Column:
+    """Parse ``text`` inside a frame, which comes out intact only if ``text`` is exactly one complete value."""
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',null],"complete":true}'))
+    schema = f"items array<struct<{fields}>>, complete boolean, problem string"
 
     def unframed(parsed: Column) -> Column:
         items = parsed["items"]
-        usable = (F.size(items) == 2) & F.get(items, 1)["_complete"]
-        if exact_types:
-            usable &= parsed["problem"].isNull()
-        return F.when(usable, first_of(items).dropFields("_complete"))
+        is_intact = parsed["complete"] & (F.size(items) == 2) & F.get(items, 1).isNull()
+        return F.when(is_intact & parsed["problem"].isNull(), first_of(items))
 
     return with_value(F.from_json(framed, schema, _STRICT), unframed)
 
@@ -44,4 +56,4 @@ def numbers_as_written(text: ColumnOrName) -> Column:
     """JSON ``text`` with quotes around each number that parsing would respell."""
     text = as_column(text)
     quoted = F.regexp_replace(text, _NEXT_NON_INTEGER, '$1"$2"')
-    return F.when(text.rlike(_MEMBER_IS_NON_INTEGER), quoted).otherwise(text)
+    return F.when(text.rlike(_MAY_HAVE_NON_INTEGER), quoted).otherwise(text)

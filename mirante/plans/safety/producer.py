@@ -70,7 +70,7 @@ def choose_resources(downloads: DataFrame) -> DataFrame:
         return F.lower(resource["name"]).contains("municip")
 
     # Resources are decoded one by one, so that a malformed entry does not spoil the list.
-    catalog = json_object(numbers_as_written("body"), "id string, resources array<string>")
+    catalog = json_object(numbers_as_written("body"), "id string, resources array<string>", lenient=True)
     resources = F.transform(
         "catalog.resources", lambda entry: F.from_json(entry, "id string, name string, format string, url string")
     )

@@ -107,8 +107,8 @@ def collect_payloads(store: Store, payloads: DataFrame, blocks: Sequence[Block]
 
 def upsert_parsed(store: Store, parsed: DataFrame, blocks: Sequence[Block] = BLOCKS) -> dict[str, int]:
     """``collect_payloads`` for responses that have already been through ``parse_payloads``."""
-    with cached(parsed):
-        return _publish(store, parsed, {block: _raw_rows(parsed, block) for block in blocks})
+    with cached(parsed) as responses:
+        return _publish(store, responses, {block: _raw_rows(responses, block) for block in blocks})
 
 
 def collection_period(
@@ -144,6 +144,16 @@ def reload_period(
     return changes
 
 
+def backfill(
+    store: Store, payloads: DataFrame, period: tuple[date, date], blocks: Sequence[Block] = BLOCKS
+) -> dict[Block, DataFrame]:
+    """Reload a period and write the merged tables. A long period touches too many rows to leave that to readers."""
+    changes = reload_period(store, payloads, period, blocks)
+    for block in blocks:
+        store.compact(RAW_TABLES[block])
+    return changes
+
+
 def import_daily_copies(store: Store, copies: DataFrame) -> None:
     """Start the raw daily table, unless it exists, from the latest copy of each day in an append-only history."""
     days = latest_copies(copies).withColumns({"payload_id": F.lit(None), "position": F.lit(None)})

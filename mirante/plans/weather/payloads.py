@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.columns import classify
-from mirante.functions.json import json_object
-from mirante.functions.numbers import nearest_integer
+from mirante.functions.json import json_object, numbers_as_written
 from mirante.operators.rows import evaluate_once
 from mirante.sources.schemas import COORDINATES, DAILY_VARIABLES, HOURLY_VARIABLES, Schema, ddl
 
@@ -43,13 +42,12 @@ BLOCKS = (DAILY, HOURLY)
 def parse_payloads(payloads: DataFrame, blocks: Sequence[Block] = BLOCKS) -> DataFrame:
     """Each response with its site fields and ``blocks`` decoded; ``reason`` says why it is unusable, if it is.
 
-    Numbers are decoded as numbers, which is several times faster than going through text. Only a body with
-    something else among them is decoded again, as text, so that the odd value is lost and not its whole array.
+    Numbers are decoded straight to their column's scale, which rounds them exactly, halves going away from zero.
+    Only a body with a value that does not fit is decoded again, as text, so that it loses that value and no more.
     """
-    numeric, textual = _body_fields("double"), _body_fields("string")
-    content = F.coalesce(
-        json_object("body", numeric, exact_types=True), json_object("body", textual).try_cast(f"struct<{numeric}>")
-    )
+    numeric, textual = _body_fields(numbers_as_text=False), _body_fields(numbers_as_text=True)
+    through_text = json_object(numbers_as_written("body"), textual, lenient=True).try_cast(f"struct<{numeric}>")
+    content = F.coalesce(json_object("body", numeric), through_text)
     reason = classify(
         {
             "no response": "http_status IS NULL",
@@ -72,7 +70,7 @@ def parse_payloads(payloads: DataFrame, blocks: Sequence[Block] = BLOCKS) -> Dat
 def flatten(parsed: DataFrame, block: Block) -> DataFrame:
     """One record per position of a block in each usable response, with its ``payload_id`` and ``position``.
 
-    The values are still as decoded. A time has only one readable spelling, so records can be grouped by it.
+    Times are still text. Each has only one readable spelling, so records can be grouped before they are typed.
     """
     # Zipping pads an empty array with nulls, but gives nothing at all if an array is null.
     arrays = {name: F.coalesce(f"{block.name}.{name}", F.array()) for name in ["time", *block.variables]}
@@ -93,11 +91,13 @@ def with_declared_types(records: DataFrame, block: Block) -> DataFrame:
     return timed.where(F.isnotnull(block.time_column)).withColumns(values)
 
 
-def _body_fields(number_type: str) -> str:
-    """The members of a response as DDL, with its numbers read as ``number_type``."""
+def _body_fields(numbers_as_text: bool) -> str:
+    """The members of a response as DDL."""
 
     def json_type(kind: str) -> str:
-        return "string" if kind == "string" or kind in _TIME_PATTERNS else number_type
+        if numbers_as_text or kind in _TIME_PATTERNS:
+            return "string"
+        return "decimal(10,0)" if kind == "int" else kind
 
     fields = {name: json_type(kind) for name, kind in _SITE_FIELDS.items()}
     for block in BLOCKS:
@@ -112,8 +112,8 @@ def _has_short_array(block: Block) -> Column:
 
 
 def _typed(name: str, kind: str) -> Column:
-    """A column as ``kind``, numbers rounding half away from zero; null if it is unreadable or does not fit."""
+    """A column as ``kind``; null if it is unreadable or does not fit."""
     value = F.col(name)
     if kind in _TIME_PATTERNS:
         return F.when(value.rlike(_TIME_PATTERNS[kind]), value.try_cast(kind))
-    return nearest_integer(value) if kind == "int" else value.try_cast(kind)
+    return value.try_cast(kind)

@@ -103,7 +103,7 @@ def backfilled_daily(
     store = Store.scratch(spark, "raw-weather")
     collect.import_daily_copies(store, _copies(spark, folder))
     period = collect.collection_period("backfill", start, end)
-    changes = collect.reload_period(store, _payloads(spark, folder), period, [DAILY])[DAILY]
+    changes = collect.backfill(store, _payloads(spark, folder), period, [DAILY])[DAILY]
     table = collect.read_raw(store, DAILY).join(changes.select(*DAILY.key, "outcome"), DAILY.key, "left")
     return table.fillna({"outcome": "kept"})
 

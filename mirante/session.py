@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -66,13 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes use them. It leaves no files, which suits micro-batches.
 
-    The lineage stays, so the share of a lost executor is computed again.
+    The lineage stays, so the share of a lost executor is computed again. Each row is kept as one struct, since
+    compressing every column would cost more than it saves in so short a time.
     """
-    rows.persist()
+    packed = rows.select(F.struct("*").alias("row")).persist()
     try:
-        yield rows
+        yield packed.select("row.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -19,6 +19,7 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
         return self._system.exists(self._locate(name))
 
     def create(self, name: str = "") -> None:
@@ -35,6 +36,7 @@ class Folder:
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()

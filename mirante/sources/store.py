@@ -157,7 +157,8 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one folder with its keys merged, which makes it cheaper to read."""
-        self.replace(table, self.read(table))
+        if table in self and len(self._state["tables"][table.name]["loads"]) > 1:
+            self.publish(replace={table: self.read(table)})
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of stopped runs, for a retention policy to expire."""

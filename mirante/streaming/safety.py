@@ -86,9 +86,9 @@ def start_routing(store: Store, source: Source, mode: str = "initial", interval:
 
 def route_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Publish one batch of valid messages to the routed tables."""
-    with cached(batch):
-        received = batch.count()
-        shares = {table: batch.where(F.col("target") == target) for target, table in ROUTED_TABLES.items()}
+    with cached(batch) as messages:
+        received = messages.count()
+        shares = {table: messages.where(F.col("target") == target) for target, table in ROUTED_TABLES.items()}
         written = store.publish(append={table: table.merge(share) for table, share in shares.items()})
     upserted = {table.name: rows for table, rows in written.items()}
     log.info("Batch %d: %d valid messages; rows upserted: %s", batch_id, received, upserted)
@@ -106,8 +106,8 @@ def start_deduplication(store: Store, source: Source, interval: str | None = Non
 
 def deduplicate_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Publish the distinct records of one batch."""
-    with cached(batch):
-        written = store.publish(append={table: table.merge(batch) for table in (DISTINCT_RECORDS, SIGHTINGS)})
+    with cached(batch) as records:
+        written = store.publish(append={table: table.merge(records) for table in (DISTINCT_RECORDS, SIGHTINGS)})
     log.info("Batch %d: %d messages with %d contents", batch_id, written[SIGHTINGS], written[DISTINCT_RECORDS])
 
 

@@ -11,7 +11,7 @@ from mirante.plans.portals.load import RECORDS
 from mirante.plans.safety.messages import read_routed
 from mirante.plans.sales.loads import SUMMARY
 from mirante.plans.weather import duckdb_sql as weather_sql
-from mirante.plans.weather.collect import read_raw
+from mirante.plans.weather.collect import collect_payloads, read_raw
 from mirante.plans.weather.marts import build_marts
 from mirante.plans.weather.payloads import DAILY
 from mirante.plans.weather.staging import stage_daily
@@ -60,9 +60,9 @@ def test_a_backfill_needs_both_dates(run):
         run("collect-weather --source {source} --target {target} --mode backfill --start 2024-01-01")
 
 
-def test_compaction_changes_no_row(spark, run, store, capsys):
+def test_compaction_changes_no_row(spark, tables, run, store, capsys):
     for _ in range(2):
-        run("collect-weather --source {source} --target {target} --mode backfill --start 2024-01-01 --end 2024-12-31")
+        collect_payloads(store, read_table(spark, tables, "weather_payloads"))
     before = rows_of(read_raw(Store(spark, store.path), DAILY))
     run("compact --target {target}")
     assert_same_rows(read_raw(Store(spark, store.path), DAILY), before)

@@ -1,3 +1,6 @@
+import csv
+import io
+import json
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from itertools import accumulate, product
@@ -52,13 +55,32 @@ def test_a_mean_is_rounded_only_once(spark):
 def test_only_one_well_formed_object_is_json(spark):
     # Made-up broken documents.
     broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]}', '{"a": 1}, {}', "{'a': 1}"]
-    broken += ['{"a": 01}', '{"a": NaN}', "{1.5: 2}"]
+    broken += ['{"a": 01}', '{"a": NaN}', "{1.5: 2}", '{"a": 1}], "b": [2']
     others = ["[]", '[{"a": 1}]', "null", "7", '"{}"', "", None]
     is_object = json_object(numbers_as_written("x"), "a string").isNotNull()
     assert values_of(spark, is_object, "string", ["{}", ' {"b": []}\n']) == [True, True]
     assert not any(values_of(spark, is_object, "string", broken + others))
 
 
+@pytest.mark.parametrize(
+    ("fields", "lenient"), [("id string, n string", False), ("id string, block struct<time array<string>>", True)]
+)
+def test_any_small_damage_is_judged_as_a_strict_parser_would(spark, fields, lenient):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # Made-up damage: the document cut off, or with one character lost, added or replaced, at every position.
+    whole = '{"id": "a\\n", "n": -1.5, "block": {"time": ["x", null], "k": 10}, "other": [true, {"y": "z"}]}'
+    damaged = [whole[:at] for at in range(len(whole))]
+    for at, lost, added in product(range(len(whole) + 1), (0, 1), ["", *'{}[],:"\\\'x0.-\n/']):
+        damaged.append(whole[:at] + added + whole[at + lost :])
+    verdicts = values_of(spark, json_object(numbers_as_written("x"), fields, lenient).isNotNull(), "string", damaged)
+    assert [text for text, verdict in zip(damaged, verdicts, strict=True) if verdict != is_object(text)] == []
+
+
 def test_json_numbers_keep_their_spelling(spark):
     numbers = ["1.50", "1e3", "-0", "-0.0", "12", "123456789012345678901234567890", "0.10000000000000000001"]
     documents = [f'{{"b": "\\": 2.50", "c": [7, 1.0], "a" : {number}}}' for number in numbers]
@@ -73,6 +95,13 @@ def test_csv_with_quotes_breaks_and_a_very_long_cell(spark):
     assert values_of(spark, cells, "string", [text]) == [[["a", "b"], ['1;"2"', ""], ['x"\n' * 50_000]]]
 
 
+def test_every_short_csv_text_is_read_as_the_standard_library_reads_it(spark):
+    texts = ["".join(parts) for size in range(7) for parts in product(["a", ";", '"', "\n", "\r\n"], repeat=size)]
+    expected = [[row for row in csv.reader(io.StringIO(text, newline=""), delimiter=";") if row] for text in texts]
+    cells = F.transform(csv_records("x", ";"), lambda record: csv_cells(record, ";"))
+    assert values_of(spark, cells, "string", texts) == expected
+
+
 def test_times_do_not_depend_on_the_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     skipped, later = dates.zoneless(datetime(2024, 3, 10, 2, 30)), dates.zoneless(datetime(2024, 3, 10, 4))

@@ -67,6 +67,16 @@ def test_unusable_responses_are_recorded_with_a_reason(spark, store):
     assert len(set(rows_of(store.read(collect.FAILED_PAYLOADS), "reason"))) == 4
 
 
+@pytest.mark.parametrize("odd_value", ["null", '"n/d"', '"1,5"', "1e400", "3000000000", "[1]"])
+def test_readings_round_exactly_and_an_odd_one_spoils_no_other(spark, odd_value):
+    times = json.dumps([f"2024-01-30T0{hour}:00" for hour in range(4)])
+    readings = f"[1.004999999999999999, 1.005, -2.5, {odd_value}]"
+    body = f'{{"hourly": {{"time": {times}, "temperature_2m": {readings}, "cloud_cover": {readings}}}}}'
+    hours = collect.collected_rows(frame(spark, "weather_payloads", [(1, "a", at(0), 200, body)]), HOURLY)
+    expected = [(Decimal("1.00"), 1), (Decimal("1.01"), 1), (Decimal("-2.50"), -3), (None, None)]
+    assert rows_of(hours.orderBy("observed_at"), "temperature_2m", "cloud_cover") == expected
+
+
 def test_a_backfill_overrides_newer_values_within_its_period(spark, store):
     def responses(**values):
         return frame(spark, "weather_payloads", [payload(1, **values)])
