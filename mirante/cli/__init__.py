@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 
 from mirante.cli import crime, general, safety, sales, weather
+from mirante.cli.options import name_and_value
 from mirante.session import build_session
 
 
@@ -14,6 +15,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. The parsed arguments hold the chosen ``job``."""
     parser = argparse.ArgumentParser(prog="mirante", description="Run a data job on Spark.")
     parser.add_argument("--master", help="the Spark master; by default the one that Spark is configured with")
+    parser.add_argument(
+        "--conf", help="a Spark setting as name=value; repeatable", type=name_and_value, action="append", default=[]
+    )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for module in (general, sales, weather, safety, crime):
         for job, options in module.command.registered:
@@ -30,4 +34,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mirante").setLevel(logging.INFO)
-    return 1 if args.job(build_session(args.master), args) is False else 0
+    return 1 if args.job(build_session(args.master, dict(args.conf)), args) is False else 0

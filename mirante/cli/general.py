@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentTypeError, Namespace
+from argparse import Namespace
 from contextlib import suppress
 from datetime import date, datetime
 from typing import Any
@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from mirante.catalog import KEYED_TABLES, QUERIES, offer_to_sql
-from mirante.cli.options import SOURCE, TARGET, Commands, option
+from mirante.cli.options import SOURCE, TARGET, Commands, name_and_value, option
 from mirante.sources.store import Store
 
 command = Commands()
@@ -27,9 +27,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _parameter(setting: str) -> tuple[str, Any]:
     """A ``name=value`` pair, with the value as a number, a date or a time if it reads as one."""
-    name, equals, text = setting.partition("=")
-    if not equals:
-        raise ArgumentTypeError(f"{setting} is not of the form name=value")
+    name, text = name_and_value(setting)
     for convert in (int, float, date.fromisoformat, datetime.fromisoformat):
         with suppress(ValueError):
             return name, convert(text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -17,6 +17,14 @@ def option(flag: str, description: str, **settings: Any) -> Option:
     return flag, {"help": description, **settings}
 
 
+def name_and_value(setting: str) -> tuple[str, str]:
+    """The two halves of a ``name=value`` argument."""
+    name, equals, value = setting.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{setting} is not of the form name=value")
+    return name, value
+
+
 class Commands:
     """A decorator that makes each job a subcommand of its name. A job fails the program by returning False."""
 

@@ -23,6 +23,7 @@ MESSAGE_LOG = (
     option("--landing", "the folder in which Parquet files of messages arrive"),
     KAFKA,
     option("--topics", "the Kafka topics", nargs="+", default=[TOPIC_PREFIX + target for target in ROUTED_TABLES]),
+    option("--messages-per-batch", "the most Kafka messages in one batch", type=int),
     *PACE,
 )
 
@@ -31,7 +32,7 @@ def _message_log(args: Namespace) -> FileSource | KafkaSource:
     if bool(args.landing) == bool(args.kafka):
         raise SystemExit("Give either --landing or --kafka")
     if args.kafka:
-        return KafkaSource(args.kafka, args.topics)
+        return KafkaSource(args.kafka, args.topics, args.messages_per_batch)
     return FileSource(args.landing, MESSAGES, args.files_per_batch)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -105,10 +105,22 @@ def collect_payloads(store: Store, payloads: DataFrame, blocks: Sequence[Block]
     return upsert_parsed(store, parse_payloads(spread(payloads, "payload_id"), blocks), blocks)
 
 
-def upsert_parsed(store: Store, parsed: DataFrame, blocks: Sequence[Block] = BLOCKS) -> dict[str, int]:
-    """``collect_payloads`` for responses that have already been through ``parse_payloads``."""
+def collect_new_payloads(store: Store, payloads: DataFrame) -> dict[str, int]:
+    """Collect only the responses that have arrived since the last call, going by ``payload_id``."""
+    if (collected := store.progress.get("last_payload")) is not None:
+        payloads = payloads.where(F.col("payload_id") > collected)
+    (newest,) = payloads.agg(F.max("payload_id")).first()
+    if newest is None:
+        return {}
+    return upsert_parsed(store, parse_payloads(spread(payloads, "payload_id")), progress={"last_payload": newest})
+
+
+def upsert_parsed(
+    store: Store, parsed: DataFrame, blocks: Sequence[Block] = BLOCKS, progress: Mapping[str, int] | None = None
+) -> dict[str, int]:
+    """Upsert responses that have been through ``parse_payloads``, and publish ``progress`` along with them."""
     with cached(parsed) as responses:
-        return _publish(store, responses, {block: _raw_rows(responses, block) for block in blocks})
+        return _publish(store, responses, {block: _raw_rows(responses, block) for block in blocks}, progress)
 
 
 def collection_period(
@@ -174,9 +186,11 @@ def _override(stored: DataFrame, incoming: DataFrame, block: Block) -> DataFrame
     )
 
 
-def _publish(store: Store, parsed: DataFrame, rows_by_block: dict[Block, DataFrame]) -> dict[str, int]:
+def _publish(
+    store: Store, parsed: DataFrame, rows_by_block: dict[Block, DataFrame], progress: Mapping[str, int] | None = None
+) -> dict[str, int]:
     upserts = {RAW_TABLES[block]: rows for block, rows in rows_by_block.items()}
-    written = store.publish(append={**upserts, FAILED_PAYLOADS: failed_payloads(parsed)})
+    written = store.publish(append={**upserts, FAILED_PAYLOADS: failed_payloads(parsed)}, progress=progress)
     counts = {table.name: rows for table, rows in written.items()}
     log.info("Weather rows loaded: %s", counts)
     return counts

@@ -12,7 +12,7 @@ from mirante.operators.quality import Report
 from mirante.operators.ranking import number_rows
 from mirante.plans.weather import marts, staging
 from mirante.plans.weather.checks import all_tests
-from mirante.plans.weather.collect import collect_payloads, read_raw
+from mirante.plans.weather.collect import collect_new_payloads, read_raw
 from mirante.plans.weather.payloads import DAILY, HOURLY
 from mirante.plans.weather.sync import HISTORY, SYNC_RUNS, beyond_cursor, sync
 from mirante.session import concurrently
@@ -64,7 +64,7 @@ def refresh_weather(
     raw, warehouse = Store(spark, layers.raw), Store(spark, layers.history)
     concurrently(
         spark,
-        lambda: collect_payloads(raw, read_table(spark, source, "weather_payloads")),
+        lambda: collect_new_payloads(raw, read_table(spark, source, "weather_payloads")),
         lambda: _open_history(warehouse, source),
     )
     _extend_history(warehouse, read_raw(raw, DAILY))

@@ -20,6 +20,10 @@ SETTINGS = {
     # Lookups are many-to-one joins. Split their hot partitions even when that costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job or micro-batch generates more classes than the default of 100, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars of its own, so sessions can share one class loader and the code compiled for it.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

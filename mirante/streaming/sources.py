@@ -63,10 +63,14 @@ class FileSource:
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """Kafka topics as a message log. The session needs Spark's Kafka connector on its class path."""
+    """Kafka topics as a message log; ``messages_per_batch`` bounds the size of a micro-batch.
+
+    The session needs Spark's Kafka connector on its class path.
+    """
 
     servers: str
     topics: Sequence[str]
+    messages_per_batch: int | None = None
 
     def open(self, spark: SparkSession, from_start: bool = True) -> DataFrame:
         """The messages as a stream; ``from_start`` matters only to a stream without a saved position."""
@@ -74,7 +78,11 @@ class KafkaSource:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(self.topics),
             "startingOffsets": "earliest" if from_start else "latest",
+            # A busy topic partition is read by several tasks.
+            "minPartitions": spark.sparkContext.defaultParallelism,
         }
+        if self.messages_per_batch:
+            options["maxOffsetsPerTrigger"] = self.messages_per_batch
         return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def as_messages(self, records: DataFrame) -> DataFrame:

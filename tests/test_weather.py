@@ -57,6 +57,13 @@ def test_a_late_older_response_gives_the_coordinates_but_not_the_values(spark, s
     assert rows_of(collect.read_raw(store, HOURLY), "temperature_2m", "latitude") == [(30, -1)]
 
 
+def test_responses_that_were_collected_before_are_not_read_again(spark, store):
+    responses = [payload(number, fetched=number, temperature=20, latitude=0, days=[number]) for number in (0, 1)]
+    runs = (frame(spark, "weather_payloads", arrived) for arrived in (responses[:1], responses, responses))
+    assert [collect.collect_new_payloads(store, run).get("raw_daily") for run in runs] == [1, 1, None]
+    assert raw_daily(store) == [(30, 20, 0), (31, 20, 0)]
+
+
 def test_unusable_responses_are_recorded_with_a_reason(spark, store):
     # Made-up broken responses.
     short = '{"daily": {"time": ["2024-01-30"]}, "hourly": {"time": ["2024-01-30T00:00"], "visibility": []}}'
