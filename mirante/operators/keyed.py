@@ -38,14 +38,19 @@ def latest_write_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: first_per_key(rows, keys, [F.desc(LOAD_ID)])
 
 
-def not_yet_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+def not_yet_stored(
+    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], most_rows: int, day_key: str | None = None
+) -> DataFrame:
     """The incoming rows whose numeric ``keys`` do not occur in a far larger stored table.
 
     ``most_rows`` is a counted upper bound on the incoming rows. If it is small enough their keys are broadcast and
-    the stored table is only scanned. Otherwise the keys of both sides are shuffled.
+    the stored table is only scanned. Otherwise the keys of both sides are shuffled. Where one of them is a
+    ``day_key``, whose values the calendar bounds, that spares the stored rows of days on which nothing came in.
     """
     keys = list(keys)
     taken = stored.select(keys)
     if most_rows <= BROADCAST_KEYS:
         taken = taken.join(F.broadcast(incoming.select(keys)), keys, "left_semi")
+    elif day_key:
+        taken = taken.join(F.broadcast(incoming.select(day_key).distinct()), day_key, "left_semi")
     return incoming.join(taken, keys, "left_anti")

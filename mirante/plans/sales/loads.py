@@ -59,10 +59,10 @@ def load_sales(store: Store, sales: DataFrame) -> SalesLoad:
     incomplete = is_incomplete()
     first_sale = (F.min_by(name, "carga_id").alias(name) for name in ["carga_id", *MEASURES])
     firsts = keyed.where(~incomplete).groupBy(FACT_KEY).agg(*first_sale)
-    new_facts = not_yet_stored(firsts, star.facts, FACT_KEY, most_rows=total).withColumn("lote", F.lit(feed))
+    new_facts = not_yet_stored(firsts, star.facts, FACT_KEY, most_rows=total, day_key="sk_data")
     inserted, rejected = concurrently(
         store.spark,
-        lambda: store.write(FACTS, new_facts),
+        lambda: store.write(FACTS, new_facts.withColumn("lote", F.lit(feed))),
         lambda: store.write(REJECTED_SALES, keyed.where(incomplete)),
     )
     store.publish(append={FACTS: inserted, REJECTED_SALES: rejected})

@@ -4,7 +4,7 @@ from itertools import combinations_with_replacement, product
 
 import pytest
 
-from mirante.operators import sequence
+from mirante.operators import keyed, sequence
 from mirante.plans.sales import loads, reports
 from mirante.plans.sales.build import REJECTED_ORDER_LINES, build_star
 from mirante.plans.sales.dimensions import apply_changes, change_channels, change_products
@@ -107,7 +107,9 @@ def test_only_new_requests_are_applied(spark, source, store):
     assert rows_of(store.read(CHANNELS)) == [(1, 300, "Loja", "Norte", "Sul")]
 
 
-def test_loading_a_feed_again_inserts_nothing(spark, source, store):
+@pytest.mark.parametrize("broadcast_keys", [keyed.BROADCAST_KEYS, 0], ids=["small feed", "large feed"])
+def test_loading_a_feed_again_inserts_nothing(spark, source, store, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", broadcast_keys)
     store, sales = open_warehouse(spark, source, store.path), read_table(spark, source, "venda_carga")
     first, second = loads.load_sales(store, sales), loads.load_sales(store, sales)
     assert (first.inserted, first.duplicate, first.rejected) == (1, 2, 1)
