@@ -1,5 +1,6 @@
 import json
 import shlex
+import shutil
 
 import pytest
 
@@ -16,7 +17,8 @@ from mirante.plans.weather.marts import build_marts
 from mirante.plans.weather.payloads import DAILY
 from mirante.plans.weather.staging import stage_daily
 from mirante.sources.store import Store, Table
-from mirante.sources.tables import read_table
+from mirante.sources.tables import read_table, table_path
+from mirante.streaming import duckdb_sql as streams_sql
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
 TABLES = "awkward"
@@ -77,6 +79,23 @@ def test_the_consumer_reads_what_the_producer_wrote(spark, run, store):
         run("route-safety --mode initial --target {target}/consumer")
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "view", "statement"),
+    [
+        ("stream-alerts", "weather_daily", "current_alerts", streams_sql.CURRENT_ALERTS),
+        ("count-safety", "safety_messages", "message_counters", streams_sql.MESSAGE_COUNTERS),
+    ],
+    ids=["alerts", "counters"],
+)
+def test_what_a_stream_stores_can_be_queried(spark, tables, run, tmp_path, command, table, view, statement):
+    landing, answer = tmp_path / "landing", tmp_path / "answer"
+    landing.mkdir()
+    shutil.copy(table_path(tables, table), landing)
+    run(f"{command} --landing {landing} --target {{target}}")
+    run(f"sql 'SELECT * FROM {view}' --store {{target}} --output {answer}")
+    assert_same_rows(spark.read.parquet(str(answer)), duckdb_over(tables).sql(statement).fetchall())
+
+
 def test_loaded_documents_can_be_exported(spark, run, store, capsys):
     run("load-documents --source {source} --target {target} --method years --limit 30")
     run("export-crimes --store {target} --exports {target}/exports --table homicidio")
