@@ -55,7 +55,7 @@ def _with_month(rows: DataFrame, block: Block) -> DataFrame:
 
 
 def _raw_rows(parsed: DataFrame, block: Block) -> DataFrame:
-    """The raw rows that some responses give. Typing is costly, so only the records that win are typed."""
+    """The raw rows that some responses give. Reading a time is costly, so it is done once per key."""
     return _with_month(with_declared_types(_fold(_with_arrival(flatten(parsed, block)), block), block), block)
 
 

@@ -97,6 +97,7 @@ def _body_fields(numbers_as_text: bool) -> str:
     def json_type(kind: str) -> str:
         if numbers_as_text or kind in _TIME_PATTERNS:
             return "string"
+        # A whole-number variable may be sent with a fraction, which an int would refuse instead of rounding.
         return "decimal(10,0)" if kind == "int" else kind
 
     fields = {name: json_type(kind) for name, kind in _SITE_FIELDS.items()}

@@ -74,7 +74,7 @@ def test_unusable_responses_are_recorded_with_a_reason(spark, store):
     assert len(set(rows_of(store.read(collect.FAILED_PAYLOADS), "reason"))) == 4
 
 
-@pytest.mark.parametrize("odd_value", ["null", '"n/d"', '"1,5"', "1e400", "3000000000", "[1]"])
+@pytest.mark.parametrize("odd_value", ["null", '"n/d"', '"1,5"', '""', '"NaN"', "true", "1e400", "3000000000", "[1]"])
 def test_readings_round_exactly_and_an_odd_one_spoils_no_other(spark, odd_value):
     times = json.dumps([f"2024-01-30T0{hour}:00" for hour in range(4)])
     readings = f"[1.004999999999999999, 1.005, -2.5, {odd_value}]"
