@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mirante.sources.store import Store
@@ -26,3 +27,18 @@ def start_stream(
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{store.path}/_streams/{name}").start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that is started in this block ``count`` state stores, in place of one per shuffle partition.
+
+    A stream copies the session's settings when it starts, so the session gets its own value back afterwards.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

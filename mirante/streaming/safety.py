@@ -28,7 +28,7 @@ from mirante.plans.safety.totals import reconcile
 from mirante.session import cached
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import read_table
-from mirante.streaming.runner import start_stream
+from mirante.streaming.runner import start_stream, state_partitions
 from mirante.streaming.sources import FileSource, KafkaSource
 
 log = logging.getLogger(__name__)
@@ -53,6 +53,9 @@ COUNTERS = Table(
     merge=latest_write_wins("topic", "hour_start"),
 )
 
+# Messages are counted before the shuffle, so a few state stores do for any volume.
+COUNTER_PARTITIONS = 8
+
 Source = FileSource | KafkaSource
 
 
@@ -125,9 +128,10 @@ def start_counting(store: Store, source: Source, interval: str | None = None) ->
     """
     decoded = decode_messages(source.open(store.spark), fields=["id"])
     counts = decoded.groupBy("topic", hour_start("sent_at").alias("hour_start")).agg(*_message_counts())
-    return start_stream(
-        counts, store, "counting", lambda batch, _: store.publish(append={COUNTERS: batch}), interval, "update"
-    )
+    with state_partitions(store.spark, COUNTER_PARTITIONS):
+        return start_stream(
+            counts, store, "counting", lambda batch, _: store.publish(append={COUNTERS: batch}), interval, "update"
+        )
 
 
 def ingest_catalogs(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -116,6 +116,15 @@ def test_no_batch_is_counted_twice(store, log, monkeypatch):
     assert rows_of(store.read(safety.COUNTERS)) == [("topic", datetime(2025, 3, 9, 2), 4, 2, 1, 1)]
 
 
+def test_the_counters_keep_few_state_stores_in_a_large_session(spark, store, log, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    log.deliver(message(1, id="a"))
+    counting = safety.start_counting(store, log.source)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    counting.awaitTermination()
+    assert counting.lastProgress.stateOperators[0].numShufflePartitions == safety.COUNTER_PARTITIONS
+
+
 def test_kafka_records_become_messages_with_distinct_offsets(spark):
     schema = {"topic": "string", "partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
     places = [("a", 0, 5), ("a", 1, 5), ("b", 0, 5), ("a", 0, 6)]
