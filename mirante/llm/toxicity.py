@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirante.llm.rows import annotate, class_sample, uniform
+from mirante.llm.rows import annotate, class_sample, text_fold, uniform
 from mirante.llm.words import ALPHANUMERIC, Ragged, find_words, fold_case, struct_of, text_function
 from mirante.llm.workspace import workspace
 from mirante.operators.keyed import first_per_key
@@ -79,16 +79,33 @@ def _texts_by_word(words: Ragged) -> tuple[np.ndarray, Ragged]:
     return vocabulary[counts > 1], Ragged(holders, np.cumulative_sum(counts[counts > 1], include_initial=True))
 
 
+def _word_totals(holders: Ragged, amounts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(amounts.astype(np.float32)[holders.values], holders.bounds[:-1])
+
+
+def _telling_words(holders: Ragged, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Which words lean towards the positive texts more than chance would make any one of so many words."""
+    hits, misses = _word_totals(holders, used * labels), _word_totals(holders, used * (1 - labels))
+    expected = (hits + misses) * hits.sum() / max(hits.sum() + misses.sum(), 1)
+    outcomes = (hits, expected), (misses, hits + misses - expected)
+    surprise = sum(seen * np.log(seen.clip(1) / due.clip(1e-6)) for seen, due in outcomes)
+    return (hits > expected) & (surprise > np.log(1 + len(hits)))
+
+
 def _fit_link(
     holders: Ragged, inputs: np.ndarray, labels: np.ndarray, used: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lasso logistic regression on the ``used`` rows: word weights, input weights, and the logits of all rows.
 
-    Coordinate descent runs over a working set, to which each round adds the words that would lower the loss most.
+    Coordinate descent runs over a working set, to which each round adds the telling words that would lower the loss
+    most.
     """
     word_weights, link_weights, logits = np.zeros(len(holders.sizes)), np.zeros(len(inputs)), np.zeros(len(labels))
+    is_telling = _telling_words(holders, labels, used)
+    bounds = np.cumulative_sum(holders.sizes[is_telling], include_initial=True)
+    telling = Ragged(holders.values[np.repeat(is_telling, holders.sizes)], bounds)
 
-    def slope_and_curve(rows) -> tuple[np.ndarray, np.ndarray]:
+    def slope_and_curve(rows: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         predicted = _sigmoid(logits[rows])
         return used[rows] * (labels[rows] - predicted), used[rows] * predicted * (1 - predicted)
 
@@ -101,17 +118,17 @@ def _fit_link(
                 step = max(min((slope.sum() - penalty) / (curve.sum() + 0.1), 1), -1, -word_weights[word])
                 word_weights[word] += step
                 logits[rows] += step
-            slope, curve = slope_and_curve(slice(None))
+            slope, curve = slope_and_curve()
             hessian = (inputs * curve) @ inputs.T + 0.1 * np.eye(len(inputs))
             steps = np.linalg.solve(hessian, inputs @ slope - 0.1 * link_weights)
             steps /= max(np.abs(steps).max() / 2, 1)
             link_weights += steps
             logits += steps @ inputs
-        by_row = slope_and_curve(slice(None))
-        slope, curve = (np.add.reduceat(part[holders.values], holders.bounds[:-1]) for part in by_row)
+        slope, curve = (_word_totals(telling, by_row) for by_row in slope_and_curve())
         gain = np.maximum(slope - penalty, 0) ** 2 / (curve + 1)
         best = np.argsort(-gain, kind="stable")[: max(_WORDS_PER_ROUND, np.count_nonzero(word_weights))]
-        working = list(dict.fromkeys([*best[gain[best] > 0], *np.flatnonzero(word_weights)]))
+        added = np.flatnonzero(is_telling)[best[gain[best] > 0]]
+        working = list(dict.fromkeys([*added, *np.flatnonzero(word_weights)]))
     return word_weights, link_weights, logits
 
 
@@ -146,13 +163,13 @@ def fit(
     categories: Mapping[str, Column],
     sample_rows: int = 20_000,
     sample_words: int = 4_000_000,
-    penalty: float = 1.5,
+    penalty: float = 0.5,
 ) -> Chain:
     """Learn the ``categories`` in their order, and then ``labels.toxic``, from the texts of ``docs``.
 
     A category is a condition on ``text`` and the columns of ``labels``, where null counts as false. The bound on
     training is ``sample_rows`` rows, half of them toxic if there are enough, and fewer rows if their distinct words
-    add up to more than ``sample_words``. ``penalty`` is about how many texts a word must explain to get a weight.
+    add up to more than ``sample_words``. ``penalty`` is the lasso's price for a unit of word weight.
 
     Rows without an id, or with a label other than 0 and 1, are ignored. An id counts once, as toxic if any of its
     labels says so. Without any labels, every probability is 0.5 and nothing is toxic.
