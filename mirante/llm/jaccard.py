@@ -39,7 +39,7 @@ class Similar(NamedTuple):
     """The result of a similarity join."""
 
     groups: DataFrame
-    """``doc_id``, ``n_shingles``, ``set_id`` (the smallest id with the same set) and ``component_id``."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (the smallest id with the same non-empty set) and ``component_id``."""
 
     links: DataFrame
     """``left``, ``right`` and ``jaccard``: verified links between set ids, enough to connect every component."""
@@ -95,7 +95,8 @@ def _distinct_sets(docs: DataFrame, width: int, threshold: _Threshold, save: Sav
         sets = members.groupBy(_IDENTITY).agg(F.min("doc_id").alias("set_id")).join(private, "checksum", "left")
         may_link = (F.col("size") > 0) & threshold.may_link(F.col("size") - F.zeroifnull("private"), F.col("size"))
         sets = save_briefly(sets.select(*_IDENTITY, "set_id", may_link.alias("may_link")))
-        return save(members.join(sets, _IDENTITY).select("doc_id", "key", "size", "set_id", "may_link"))
+        set_id = F.when(F.col("size") > 0, F.col("set_id")).otherwise(F.col("doc_id"))
+        return save(members.join(sets, _IDENTITY).select("doc_id", "key", "size", set_id.alias("set_id"), "may_link"))
 
 
 def _cheapest_matches(holders: Column, shortest: Column) -> Column:
