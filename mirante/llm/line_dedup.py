@@ -71,7 +71,9 @@ def _trace_lines(hashes: list[int], widths: list[int], partners: list[dict], lea
         # An alignment keeps the order of both sides. Blocks that were moved show when the rest is aligned again.
         while common := [place for place in common if filled[place] not in origins]:
             own, before = [hashes[filled[place]] for place in common], len(origins)
-            aligned = [common[i] for i in patience_diff(own, list(filter(set(own).__contains__, partner["hashes"])))]
+            matched = {own[i] for i in patience_diff(own, list(filter(set(own).__contains__, partner["hashes"])))}
+            # A line is aligned once, but is a copy wherever else the later document repeats it.
+            aligned = [place for place, line in zip(common, own, strict=True) if line in matched]
             for _, run in groupby(enumerate(aligned), lambda step: step[1] - step[0]):
                 block = [filled[place] for _, place in run]
                 if sum(widths[line_no] for line_no in block) >= least_chars:
