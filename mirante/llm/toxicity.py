@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.llm.rows import annotate, class_sample, text_fold, uniform
-from mirante.llm.words import ALPHANUMERIC, Ragged, find_words, fold_case, struct_of, text_function
+from mirante.llm.words import ALPHANUMERIC, Ragged, byte_windows, find_words, fold_case, struct_of, text_function
 from mirante.llm.workspace import workspace
 from mirante.operators.keyed import first_per_key
 
@@ -28,6 +28,7 @@ SEED_WORDS = {
     "threat": ("kill", "murder", "strangle", "shoot", "stab", "die"),
 }
 
+STEM_BYTES = (4, 6)
 FOLDS = 3
 
 _ROUNDS, _SWEEPS, _WORDS_PER_ROUND = 8, 6, 100
@@ -38,8 +39,12 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
-    words = find_words(fold_case(texts), ALPHANUMERIC).hashes
-    return Ragged(words.values.view(np.int64), words.bounds)
+    """Each word's hash, and its stems as words of their own, which let a form that was never seen count too."""
+    data, starts, ends, words = find_words(fold_case(texts), ALPHANUMERIC)
+    beginnings = byte_windows(data, 8)[starts]
+    stems = (np.where(ends - starts >= size, beginnings & 256**size - 1, words.values) for size in STEM_BYTES)
+    hashes = np.column_stack([words.values, *stems])
+    return Ragged(hashes.ravel().view(np.int64), words.bounds * hashes.shape[1])
 
 
 @dataclass(frozen=True)
@@ -134,7 +139,7 @@ def _fit_link(
 
 def _best_threshold(logits: np.ndarray, labels: np.ndarray, row_weights: np.ndarray) -> float:
     """The probability that misjudges the least weight of rows; the middle one if several do."""
-    cuts = np.linspace(-4, 4, 81)
+    cuts = np.linspace(-2, 2, 41)
     errors = np.array([row_weights[(logits > cut) != labels].sum() for cut in cuts])
     return float(_sigmoid(np.median(cuts[errors == errors.min()])))
 
