@@ -56,7 +56,7 @@ class LanguageModel:
     """``embeddings`` has a column per bucket, and ``weights`` takes their mean to a logit per language.
 
     A mean says nothing of how much text is behind it, so logits are multiplied by ``scale * subwords ** growth``
-    before the ``priors`` are weighed in. Predictions that are less likely than ``least_score`` are rejected.
+    before the ``priors`` are weighed in.
     """
 
     languages: list[str]
@@ -65,7 +65,6 @@ class LanguageModel:
     weights: np.ndarray
     scale: float = 1.0
     growth: float = 0.0
-    least_score: float = 0.0
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         means, counts = _averages(self.embeddings, *_subwords(texts))
@@ -106,20 +105,15 @@ def _descend(texts: list[list[str]], dimensions: int, steps: int, random: Genera
     return embeddings, weights
 
 
-def _calibrate(model: LanguageModel, texts: list[list[str]], precision: float, random: Generator) -> LanguageModel:
-    """Fit the temperature by likelihood, then reject from below until what is accepted reaches ``precision``."""
+def _calibrate(model: LanguageModel, texts: list[list[str]], random: Generator) -> LanguageModel:
+    """Choose the scale and growth by their likelihood on phrases of ``texts``, allowing for a few wrong labels."""
     labels = random.choice(len(texts), _CALIBRATION_ROWS, p=model.priors)
     evidence = model.evidence(_phrases(texts, labels, random))
     grid = product(np.geomspace(0.05, 5, 21), np.linspace(0, 0.7, 8))
-    model = max(
+    return max(
         (replace(model, scale=scale, growth=growth) for scale, growth in grid),
         key=lambda trial: np.log(trial.probabilities(*evidence)[np.arange(len(labels)), labels] + 1e-3).sum(),
     )
-    probabilities = model.probabilities(*evidence)
-    order = np.argsort(-probabilities.max(axis=1), kind="stable")
-    right = np.cumsum((probabilities.argmax(axis=1) == labels)[order])
-    precise = order[right >= precision * np.arange(1, len(order) + 1)]
-    return replace(model, least_score=float(probabilities[precise[-1]].max()) if len(precise) else 1.0)
 
 
 def _has_letter() -> Column:
@@ -132,14 +126,12 @@ def fit(
     sample_chars: int = 1000,
     dimensions: int = 16,
     steps_per_language: int = 200,
-    precision: float = 0.98,
     seed: int = 0,
 ) -> LanguageModel | None:
     """Learn ``lang`` from ``text``; None if no row has both a language and a letter.
 
     The bound on training is ``sample_rows`` rows, shared equally among the languages, and ``sample_chars`` characters
-    from a random place in each. Every fifth is held back to calibrate the scores, and to set the rejection threshold
-    at which accepted phrases of 1 to 64 words are right with ``precision``.
+    from a random place in each. Every fifth is held back to calibrate the scores.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     start = uniform("doc_id") * F.greatest(F.length("text") - sample_chars + 1, F.lit(1)) + 1
@@ -156,12 +148,13 @@ def fit(
     held_back = [texts[4::5] or texts for texts in by_language.values()]
     sizes = np.array([counts[language] for language in by_language])
     layers = _descend(training, dimensions, steps_per_language * len(training), random)
-    return _calibrate(LanguageModel(list(by_language), sizes / sizes.sum(), *layers), held_back, precision, random)
+    return _calibrate(LanguageModel(list(by_language), sizes / sizes.sum(), *layers), held_back, random)
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.9) -> DataFrame:
     """``docs`` with the likeliest language as ``lang_pred``, its probability as ``score``, and if it is ``rejected``.
 
+    Scores are calibrated, so ``least_score`` is how often the most doubtful prediction that is not rejected is right.
     Only ``text`` is read, so repeated rows get the same answer. A null text, one without a letter, and any text when
     there is no model, is ``und`` with score 0 and rejected. Of equally likely languages the first by name wins.
     """
@@ -169,7 +162,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         probabilities = model.probabilities(*model.evidence(texts))
         best, scores = pa.array(model.languages).take(probabilities.argmax(axis=1)), probabilities.max(axis=1)
-        return struct_of(lang_pred=best, score=scores, rejected=scores < model.least_score)
+        return struct_of(lang_pred=best, score=scores, rejected=scores < least_score)
 
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     predicted = text_function(predict, "lang_pred string, score double, rejected boolean", batch_bytes=2**16)

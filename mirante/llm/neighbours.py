@@ -141,7 +141,7 @@ class _Search:
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 20, relaxation: float = 1.5, block_rows: int = 4096
+    index: DataFrame, queries: DataFrame, k: int = 20, relaxation: float = 1.25, block_rows: int = 4096
 ) -> DataFrame:
     """The ``k`` best found for each row of ``queries``: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 

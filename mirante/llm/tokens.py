@@ -8,7 +8,8 @@ by bytes.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -27,18 +28,21 @@ _ENTRY_BYTES = 100
 
 # The first bytes, in UTF-8, of the Unicode blocks that hold white space or the word mark of SentencePiece.
 _MAY_BE_BLANK = np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3, 0xEF))
+# A visible character and then a space, in the spellings that vocabularies have for it.
+_ACROSS_A_SPACE = re.compile("[!-~][ ▁Ġ]")
 _PROBE = "In the end, it's 12 345 (or so) of the café's well-known guests . They don't mind : a b"
 
 Encoder = Callable[[list[str]], list[int]]
 
 
-def _load_encoder(kind: str, vocabulary: bytes) -> Encoder:
-    """Each library is imported only for its own files, and kept to the one core that a task has."""
+def _load_encoder(kind: str, vocabulary: bytes) -> tuple[Encoder, Iterable[str]]:
+    """The encoder and its tokens. Each library is imported only for its own files, and kept to the task's one core."""
     if kind == ".model":
         from sentencepiece import SentencePieceProcessor
 
         processor = SentencePieceProcessor(model_proto=vocabulary)
-        return lambda texts: list(map(len, processor.encode(texts, num_threads=1)))
+        tokens = processor.id_to_piece(list(range(len(processor))))
+        return lambda texts: list(map(len, processor.encode(texts, num_threads=1))), tokens
 
     from tokenizers import Tokenizer
 
@@ -46,7 +50,8 @@ def _load_encoder(kind: str, vocabulary: bytes) -> Encoder:
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    tokens = tokenizer.get_vocab()
+    return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))), tokens
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -67,14 +72,18 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, places + np.arange(len(offsets))
 
 
+def _spaces_to_skip(encode: Encoder, tokens: Iterable[str]) -> int | None:
+    """0 if a tokenizer needs the space before a piece, 1 if it puts it there itself, None if no space is safe."""
+    if any(map(_ACROSS_A_SPACE.search, tokens)):
+        return None
+    first, *later = _split(pa.array([_PROBE]))[0].to_pylist()
+    totals = [sum(encode([first, *(piece[skip:] for piece in later)])) for skip in (0, 1)]
+    return next((skip for skip, total in enumerate(totals) if [total] == encode([_PROBE])), None)
+
+
 class _TokenCounter:
-    def __init__(self, encode: Encoder):
-        self._encode, self._known, self._spent = encode, {}, 0
-        # Some tokenizers need the space before a piece, and some put it there themselves. One for which neither way
-        # gives the length of the whole probe has tokens across spaces, and gets its texts unsplit.
-        first, *later = _split(pa.array([_PROBE]))[0].to_pylist()
-        totals = [sum(encode([first, *(piece[skip:] for piece in later)])) for skip in (0, 1)]
-        self._skip = next((skip for skip, total in enumerate(totals) if [total] == encode([_PROBE])), None)
+    def __init__(self, encode: Encoder, tokens: Iterable[str]):
+        self._encode, self._skip, self._known, self._spent = encode, _spaces_to_skip(encode, tokens), {}, 0
 
     def _lengths(self, texts: pa.Array, skip: int = 0) -> list[int]:
         batches = ([text[skip:] for text in batch.to_pylist()] for batch in byte_batches(texts, _ENCODED_BYTES))
@@ -114,7 +123,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, batch_bytes: int = 2**22
     vocabulary = Path(vocabulary_path).read_bytes()
 
     def lengths(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _TokenCounter(_load_encoder(kind, vocabulary))
+        counter = _TokenCounter(*_load_encoder(kind, vocabulary))
         for texts in columns:
             batches = byte_batches(texts.cast(pa.string()).fill_null(""), batch_bytes)
             yield pa.concat_arrays([counter.count(batch) for batch in batches])
