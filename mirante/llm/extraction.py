@@ -78,10 +78,10 @@ def extract_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     in its host, or whose ``url`` is null or has no host, is judged by its markup only; without ``use_markup`` it keeps
     every line. Null and empty HTML give the empty text. Every row comes back, and repeated rows get the same text.
     """
-    lines = _lines(use_markup).alias("lines")
     with workspace(pages.sparkSession) as save:
         hashes = F.transform("lines", lambda line: F.xxhash64(line["text"])).alias("hashes")
-        outlines = pages.select(*_page_key(), lines).select(*_KEY, hashes, F.col("lines.role").alias("roles"))
+        outlines = pages.select(*_page_key(), _lines(use_markup).alias("lines"))
+        outlines = outlines.select(*_KEY, hashes, F.col("lines.role").alias("roles"))
         outlines = save(outlines.where("host <> ''").dropDuplicates(_KEY))
         paired = outlines.join(save(_neighbours(outlines)), ["host", "path"])
         shared = F.arrow_udf(_difference, "array<boolean>")(F.struct("path", "hashes", "roles", "around"))
@@ -90,6 +90,9 @@ def extract_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     def stays(line: Column, line_no: Column) -> Column:
         return (line["role"] == PROSE) | ((line["role"] == UNMARKED) & ~F.get("shared", line_no).eqNullSafe(True))
 
-    # Reading the pages a second time costs less than storing their lines.
-    rows = pages.drop("text").select(*_page_key(), lines, F.struct("*").alias("row")).join(differences, _KEY, "left")
+    # Reading the pages a second time costs less than storing their lines. Furniture keeps its place but not its text.
+    lines = F.transform(_lines(use_markup), lambda line: F.when(line["role"] != FURNITURE, line))
+    rows = pages.drop("text").select(*_page_key(), lines.alias("lines"), F.struct("*").alias("row"))
+    # There is a difference for every page, and its flags take far more room in memory than on disk: never broadcast.
+    rows = rows.join(differences.hint("merge"), _KEY, "left")
     return rows.select("row.*", F.array_join(F.filter("lines", stays)["text"], "\n").alias("text"))
