@@ -25,22 +25,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The members under which an API may wrap its list of records, in order of preference.
 ENVELOPE_KEYS = ("data", "dados", "results", "records", "items")
 
-_WIDEST_SPAN = 1000  # The HTML standard clamps colspan here.
+_WIDEST_HEADER = 2**24
+_LAYER = 400
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
 _ENTITY = re.compile(r"&(?:#\w+;?|(\w+[;=]?))", re.ASCII)
 _FIELDS = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
 _RECORDS = pa.list_(pa.struct({"table_no": pa.int32(), "row_no": pa.int32(), "fields": _FIELDS}))
 
 
-class _Number(str):
-    """A JSON number as it was written."""
+class _Written(str):
+    """JSON text that stays as it is, such as a number."""
+
+
+class _Object(tuple):
+    """The members of a JSON object as (key, value), in written order and with any repeated keys."""
 
 
 def _compact(value) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(member)}" for key, member in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+    pieces, pending = [], [value]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, _Object):
+            members = [part for key, member in value for part in (_Written(","), key, _Written(":"), member)]
+            pending += [_Written("}"), *members[:0:-1], _Written("{")]
+        elif isinstance(value, list):
+            elements = [part for element in value for part in (_Written(","), element)]
+            pending += [_Written("]"), *elements[:0:-1], _Written("[")]
+        else:
+            pieces.append(value if isinstance(value, _Written) else json.dumps(value, ensure_ascii=False))
+    return "".join(pieces)
 
 
 def _member_text(value) -> bytes | None:
@@ -50,19 +63,50 @@ def _member_text(value) -> bytes | None:
     return (value if isinstance(value, str) else _compact(value)).encode(errors="replace")
 
 
-def _refuse_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
+def _load(text: str, inner_values=()):
+    """Parse strict JSON in which each ``NaN`` stands for the next of ``inner_values``."""
+    remaining = list(reversed(inner_values))
+
+    def constant(name: str):
+        if not remaining:
+            raise ValueError(f"{name} is not JSON")
+        return remaining.pop()
+
+    as_written = {"parse_int": _Written, "parse_float": _Written, "object_pairs_hook": _Object}
+    return json.loads(text, parse_constant=constant, **as_written)
+
+
+def _load_in_layers(body: str):
+    """Parse JSON that is too deep for the standard library, from the inside out and ``_LAYER`` levels at a time."""
+    layers, depth, start = [([], [])], 0, 0
+    for token in _STRING_OR_BRACKET.finditer(body):
+        step = (token[0] in "[{") - (token[0] in "]}")
+        if step > 0 and (depth + 1) % _LAYER == 0:
+            layers[-1][0].append(body[start : token.start()] + " NaN ")
+            layers.append(([], []))
+            start = token.start()
+        elif step < 0 and depth % _LAYER == 0 and len(layers) > 1:
+            texts, values = layers.pop()
+            layers[-1][1].append(_load("".join(texts) + body[start : token.end()], values))
+            start = token.end()
+        depth += step
+    ((texts, values),) = layers
+    return _load("".join(texts) + body[start:], values)
 
 
 def _json_records(body: str) -> list[tuple]:
-    document = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_refuse_constant)
-    if isinstance(document, dict):
-        wrapped = (document[key] for key in ENVELOPE_KEYS if isinstance(document.get(key), list))
+    try:
+        document = _load(body)
+    except RecursionError:
+        document = _load_in_layers(body)
+    if isinstance(document, _Object):
+        members = dict(document)
+        wrapped = (members[key] for key in ENVELOPE_KEYS if isinstance(members.get(key), list))
         document = next(wrapped, None) or [document]
     return [
-        (0, row_no, [(_member_text(key.strip(WHITE_SPACE).lower()), _member_text(value)) for key, value in row.items()])
+        (0, row_no, [(_member_text(key.strip(WHITE_SPACE).lower()), _member_text(value)) for key, value in row])
         for row_no, row in enumerate(document if isinstance(document, list) else [], 1)
-        if isinstance(row, dict) and row
+        if isinstance(row, _Object) and row
     ]
 
 
@@ -108,20 +152,27 @@ class _TableReader(HTMLParser):
 
 
 def _grid(rows: list) -> list[dict[int, str]]:
-    """Each row's texts by position; a spanning cell stands in every position that it covers."""
+    """Each row's texts by position. A spanning cell stands in every position that it covers under the header."""
     grid = [{} for _ in rows]
+    header_width = sum(_span(attributes, "colspan") for attributes, _ in rows[0])
+    if header_width > _WIDEST_HEADER:
+        raise ValueError("No row could hold a record of this width")
     for top, cells in enumerate(rows):
         left = 0
         for attributes, pieces in cells:
             while left in grid[top]:
                 left += 1
-            width, height = (max(int(attributes.get(span) or 1), 1) for span in ("colspan", "rowspan"))
-            covered = dict.fromkeys(range(left, left + min(width, _WIDEST_SPAN)), "".join(pieces).strip(WHITE_SPACE))
-            for row in grid[top : top + height]:
+            right = min(left + _span(attributes, "colspan"), header_width)
+            covered = dict.fromkeys(range(left, right), "".join(pieces).strip(WHITE_SPACE))
+            for row in grid[top : top + _span(attributes, "rowspan")]:
                 row.update(covered)
     return grid
 
 
+def _span(attributes: dict, name: str) -> int:
+    return max(int(attributes.get(name) or 1), 1)
+
+
 def _table_records(body: str) -> list[tuple]:
     if "<table" not in body.lower():
         return []
@@ -134,10 +185,12 @@ def _table_records(body: str) -> list[tuple]:
         pass
     records = []
     for table_no, table in enumerate(reader.tables, 1):
+        if len(table.rows) < 2:
+            continue
         try:
             header, *rows = _grid(table.rows)
         except ValueError:
-            # No rows, or a span that is not a number.
+            # A span that is not a number, or that makes the header many millions of fields wide.
             continue
         names = {position: header[position].lower() for position in sorted(header)}
         records += [

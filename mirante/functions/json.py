@@ -7,10 +7,12 @@ without leaving the JVM.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mirante.functions.columns import ColumnOrName, as_column, first_of, with_value
+from mirante.functions.columns import ColumnOrName, any_of, as_column, first_of, with_value
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -21,10 +23,13 @@ _STRICT = {
 }
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
+_INTEGER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_NON_INTEGER = rf'\G((?:[^"0-9-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?=\s*+[,}}\]])'
-_MAY_HAVE_NON_INTEGER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE][0-9eE+-]*+)\s*+[,}\]]"
+_MAY_HAVE_NON_INTEGER = r"[:,\[]\s*+(?:-0|-?[0-9]{1,18}+[0-9.eE][0-9.eE+-]*+)\s*+[,}\]]"
+
+# No text can know this name, so none can close its frame and open another.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def json_object(text: ColumnOrName, fields: str, lenient: bool = False) -> Column:
@@ -41,19 +46,30 @@ def json_object(text: ColumnOrName, fields: str, lenient: bool = False) -> Colum
 
 def _parse_whole(text: ColumnOrName, fields: str) -> Column:
     """Parse ``text`` inside a frame, which comes out intact only if ``text`` is exactly one complete value."""
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',null],"complete":true}'))
-    schema = f"items array<struct<{fields}>>, complete boolean, problem string"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, problem string"
 
     def unframed(parsed: Column) -> Column:
-        items = parsed["items"]
-        is_intact = parsed["complete"] & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(is_intact & parsed["problem"].isNull(), first_of(items))
+        items = parsed[_SEAL]
+        return F.when(F.get(items, 1)[_SEAL] & parsed["problem"].isNull(), first_of(items).dropFields(_SEAL))
 
     return with_value(F.from_json(framed, schema, _STRICT), unframed)
 
 
 def numbers_as_written(text: ColumnOrName) -> Column:
-    """JSON ``text`` with quotes around each number that parsing would respell."""
+    """JSON ``text`` with quotes around each number that parsing would respell, or might refuse for its length."""
     text = as_column(text)
     quoted = F.regexp_replace(text, _NEXT_NON_INTEGER, '$1"$2"')
     return F.when(text.rlike(_MAY_HAVE_NON_INTEGER), quoted).otherwise(text)
+
+
+def has_grouping_mark(text: ColumnOrName) -> Column:
+    """Whether ``text`` holds a mark that ``json_object`` would skip when it reads a quoted value as a decimal."""
+    return any_of(as_column(text).contains(mark) for mark in ("\N{RIGHT SINGLE QUOTATION MARK}", r"\u2019"))
+
+
+def row_as_json(keep_nulls: bool) -> Column:
+    """All columns as one JSON object, with times to the microsecond."""
+    time = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    options = {"timestampNTZFormat": time, "timestampFormat": f"{time}XXX", "ignoreNullFields": str(not keep_nulls)}
+    return F.to_json(F.struct("*"), options)

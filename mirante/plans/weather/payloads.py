@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.columns import classify
-from mirante.functions.json import json_object, numbers_as_written
+from mirante.functions.json import has_grouping_mark, json_object, numbers_as_written
 from mirante.operators.rows import evaluate_once
 from mirante.sources.schemas import COORDINATES, DAILY_VARIABLES, HOURLY_VARIABLES, Schema, ddl
 
@@ -47,7 +47,7 @@ def parse_payloads(payloads: DataFrame, blocks: Sequence[Block] = BLOCKS) -> Dat
     """
     numeric, textual = _body_fields(numbers_as_text=False), _body_fields(numbers_as_text=True)
     through_text = json_object(numbers_as_written("body"), textual, lenient=True).try_cast(f"struct<{numeric}>")
-    content = F.coalesce(json_object("body", numeric), through_text)
+    content = F.coalesce(F.when(~has_grouping_mark("body"), json_object("body", numeric)), through_text)
     reason = classify(
         {
             "no response": "http_status IS NULL",

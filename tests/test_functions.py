@@ -56,6 +56,7 @@ def test_only_one_well_formed_object_is_json(spark):
     # Made-up broken documents.
     broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]}', '{"a": 1}, {}', "{'a': 1}"]
     broken += ['{"a": 01}', '{"a": NaN}', "{1.5: 2}", '{"a": 1}], "b": [2']
+    broken += ['{"a": 1},null],"complete":true} junk', '{"a": 1},null],"b":[1', '{"a": 1},{}', '{"a": 1}]}']
     others = ["[]", '[{"a": 1}]', "null", "7", '"{}"', "", None]
     is_object = json_object(numbers_as_written("x"), "a string").isNotNull()
     assert values_of(spark, is_object, "string", ["{}", ' {"b": []}\n']) == [True, True]
@@ -82,7 +83,7 @@ def test_any_small_damage_is_judged_as_a_strict_parser_would(spark, fields, leni
 
 
 def test_json_numbers_keep_their_spelling(spark):
-    numbers = ["1.50", "1e3", "-0", "-0.0", "12", "123456789012345678901234567890", "0.10000000000000000001"]
+    numbers = ["1.50", "1e3", "-0", "-0.0", "12", "123456789012345678901234567890", "0.10000000000000000001", "9" * 1200]
     documents = [f'{{"b": "\\": 2.50", "c": [7, 1.0], "a" : {number}}}' for number in numbers]
     parsed = values_of(spark, json_object(numbers_as_written("x"), "a string, b string"), "string", documents)
     assert [(row["a"], row["b"]) for row in parsed] == [(number, '": 2.50') for number in numbers]
