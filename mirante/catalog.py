@@ -21,6 +21,7 @@ from mirante.plans.sales.reports import register_customer_report, register_views
 from mirante.plans.sales.star import FACTS, Star
 from mirante.plans.weather import queries as weather
 from mirante.plans.weather.collect import FAILED_PAYLOADS, RAW_TABLES
+from mirante.plans.weather.snapshot import SNAPSHOT
 from mirante.sources.store import Store, Table
 from mirante.streaming import queries as streaming
 from mirante.streaming.safety import COUNTERS, DISTINCT_RECORDS, SIGHTINGS
@@ -37,6 +38,7 @@ KEYED_TABLES = (
     REJECTED_SALES,
     *RAW_TABLES.values(),
     FAILED_PAYLOADS,
+    SNAPSHOT,
     SEEN_DAYS,
     MONTHLY_ALERTS,
     BARREN_DOWNLOADS,

@@ -7,9 +7,11 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from mirante.cli.options import SOURCE, TARGET, Commands, option
+from mirante.operators.structure import check_structure
 from mirante.plans.crime import dashboard
 from mirante.plans.crime.tables import CRIME_TABLES, CRIMES
-from mirante.plans.documents import loads
+from mirante.plans.documents import loads, planning
+from mirante.plans.documents.declarations import DECLARATIONS
 from mirante.plans.documents.history import HISTORY, summary_by_portal
 from mirante.plans.documents.names import Gazetteer
 from mirante.plans.documents.sheets import read_csv_sheets
@@ -67,6 +69,40 @@ def load_saved_records(spark: SparkSession, args: Namespace) -> None:
     _load_and_validate(read_saved_downloads(spark, args.path, args.portal, args.kind), args)
 
 
+@command(
+    option("--store", "the store that holds the generic records", required=True),
+    option("--municipality", "only this municipality"),
+    option("--type", "only this type of occurrence"),
+    option("--year", "only this year", type=int),
+    option("--month", "only this month", type=int),
+    option("--output", "a new folder to write the records to, as Parquet", required=True),
+)
+def list_records(spark: SparkSession, args: Namespace) -> None:
+    """Write out the stored generic records that meet the filters."""
+    store = Store(spark, args.store)
+    record_load.list_records(store, args.municipality, args.type, args.year, args.month).write.parquet(args.output)
+
+
+@command(SOURCE, TARGET)
+def plan_downloads(spark: SparkSession, args: Namespace) -> None:
+    """List the bulletins and spreadsheets that the pages link to and that are neither stored nor downloaded."""
+    store = loads.open_crime_tables(spark, args.source, args.target)
+    planning.plan_downloads(store, read_table(spark, args.source, "portal_fetches"), store.read(CRIMES))
+
+
+@command(
+    option("--store", "the store to check", required=True),
+    option("--tables", "the tables that it should hold", nargs="+", choices=DECLARATIONS, default=list(DECLARATIONS)),
+)
+def check_extraction(spark: SparkSession, args: Namespace) -> bool:
+    """Check the extraction's tables against their declarations; shows each departure, and fails if there is one."""
+    findings = check_structure(Store(spark, args.store), [DECLARATIONS[name] for name in args.tables])
+    departures = findings.where("finding <> 'ok'").collect()
+    for row in departures:
+        print(f"{row.table_name}.{row.column_name}: {row.finding}")
+    return not departures
+
+
 @command(SOURCE, TARGET)
 def extract_documents(spark: SparkSession, args: Namespace) -> None:
     """Load new bulletins and spreadsheets into the crime tables."""

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from mirante.cli.options import PACE, SOURCE, TARGET, Commands, option
 from mirante.plans.safety.messages import ROUTED_TABLES
-from mirante.plans.safety.producer import TOPIC_PREFIX, publish_records
+from mirante.plans.safety.producer import MESSAGE_LOG, TOPIC_PREFIX, publish_records
 from mirante.sources.schemas import MESSAGES
 from mirante.sources.store import Store
 from mirante.sources.tables import read_table
@@ -19,7 +19,8 @@ from mirante.streaming.sources import FileSource, KafkaSource, send_to_kafka
 command = Commands()
 
 KAFKA = option("--kafka", "Kafka bootstrap servers")
-MESSAGE_LOG = (
+MESSAGE_SOURCE = (
+    option("--producer", "the store of publish-safety, for the messages that it has published so far"),
     option("--landing", "the folder in which Parquet files of messages arrive"),
     KAFKA,
     option("--topics", "the Kafka topics", nargs="+", default=[TOPIC_PREFIX + target for target in ROUTED_TABLES]),
@@ -28,9 +29,13 @@ MESSAGE_LOG = (
 )
 
 
-def _message_log(args: Namespace) -> FileSource | KafkaSource:
-    if bool(args.landing) == bool(args.kafka):
-        raise SystemExit("Give either --landing or --kafka")
+def _message_log(spark: SparkSession, args: Namespace) -> FileSource | KafkaSource:
+    if sum(map(bool, (args.producer, args.landing, args.kafka))) != 1:
+        raise SystemExit("Give either --producer, --landing or --kafka")
+    if args.producer:
+        if args.interval:
+            raise SystemExit("A producer's store is consumed in runs that end on their own, without --interval")
+        return FileSource.of_appends(Store(spark, args.producer), MESSAGE_LOG, args.files_per_batch)
     if args.kafka:
         return KafkaSource(args.kafka, args.topics, args.messages_per_batch)
     return FileSource(args.landing, MESSAGES, args.files_per_batch)
@@ -46,23 +51,23 @@ def publish_safety(spark: SparkSession, args: Namespace) -> None:
 @command(
     TARGET,
     option("--mode", "whether the first start reads the backlog or skips it", choices=MODES, required=True),
-    *MESSAGE_LOG,
+    *MESSAGE_SOURCE,
 )
 def route_safety(spark: SparkSession, args: Namespace) -> None:
     """Consume public-safety messages into the municipality, state and general tables."""
-    start_routing(Store(spark, args.target), _message_log(args), args.mode, args.interval).awaitTermination()
+    start_routing(Store(spark, args.target), _message_log(spark, args), args.mode, args.interval).awaitTermination()
 
 
-@command(TARGET, *MESSAGE_LOG)
+@command(TARGET, *MESSAGE_SOURCE)
 def deduplicate_safety(spark: SparkSession, args: Namespace) -> None:
     """Consume public-safety messages, keeping each distinct content once."""
-    start_deduplication(Store(spark, args.target), _message_log(args), args.interval).awaitTermination()
+    start_deduplication(Store(spark, args.target), _message_log(spark, args), args.interval).awaitTermination()
 
 
-@command(TARGET, *MESSAGE_LOG)
+@command(TARGET, *MESSAGE_SOURCE)
 def count_safety(spark: SparkSession, args: Namespace) -> None:
     """Count the public-safety messages received, accepted and dropped."""
-    start_counting(Store(spark, args.target), _message_log(args), args.interval).awaitTermination()
+    start_counting(Store(spark, args.target), _message_log(spark, args), args.interval).awaitTermination()
 
 
 @command(SOURCE, TARGET)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from argparse import Namespace
 from dataclasses import fields
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from mirante.cli.options import PACE, SOURCE, TARGET, Commands, option
 from mirante.plans.weather import collect, dashboard, marts, refresh
+from mirante.plans.weather.hourly_sync import sync_hourly
+from mirante.plans.weather.snapshot import extend_snapshot
 from mirante.plans.weather.sync import sync
 from mirante.sources.saved import read_saved_forecasts
 from mirante.sources.schemas import DAILY_COPIES, PAYLOADS
@@ -21,6 +23,7 @@ from mirante.streaming.weather import start_alerting, start_collection
 command = Commands()
 
 LANDING = option("--landing", "the folder in which Parquet files arrive", required=True)
+AT = option("--at", "the time of the run, in UTC; by default now", type=datetime.fromisoformat)
 ALERT_RULES = (
     option("--window-rows", "the rows in a rolling baseline", type=int, default=marts.BASELINE_ROWS),
     *(
@@ -30,6 +33,10 @@ ALERT_RULES = (
 )
 
 
+def _run_time(args: Namespace) -> datetime:
+    return args.at or datetime.now(UTC).replace(tzinfo=None)
+
+
 def _thresholds(args: Namespace) -> marts.AlertThresholds:
     return marts.AlertThresholds(*(getattr(args, limit.name) for limit in fields(marts.AlertThresholds)))
 
@@ -62,19 +69,34 @@ def sync_weather(spark: SparkSession, args: Namespace) -> None:
     sync(Store(spark, args.target), read_table(spark, args.source, "weather_daily"))
 
 
+@command(SOURCE, TARGET, AT)
+def sync_hourly_weather(spark: SparkSession, args: Namespace) -> None:
+    """Collect new responses and append their hours to the hourly history, for every six-hourly run that is due."""
+    sync_hourly(Store(spark, args.target), read_table(spark, args.source, "weather_payloads"), _run_time(args))
+
+
+@command(SOURCE, TARGET, AT)
+def snapshot_weather(spark: SparkSession, args: Namespace) -> None:
+    """Add the new and changed days to the stored snapshot."""
+    extend_snapshot(Store(spark, args.target), read_table(spark, args.source, "weather_daily"), _run_time(args))
+
+
 @command(
     SOURCE,
     TARGET,
+    AT,
     option("--locations-csv", "a CSV file to read the list of sites from"),
     *(option(f"--{layer.name}", f"another store for the {layer.name} layer") for layer in fields(refresh.Layers)),
     *ALERT_RULES,
 )
 def refresh_weather(spark: SparkSession, args: Namespace) -> bool:
-    """Collect, sync, rebuild the climate marts and test them; fails if a data test does."""
+    """Collect, sync, rebuild the climate marts and test them; fails if a data test does or a source is stale."""
     layers = refresh.Layers.under(
         args.target, raw=args.raw, history=args.history, marts=args.marts, quality=args.quality
     )
-    run = refresh.refresh_weather(spark, args.source, layers, args.locations_csv, args.window_rows, _thresholds(args))
+    run = refresh.refresh_weather(
+        spark, args.source, layers, args.locations_csv, args.window_rows, _thresholds(args), _run_time(args)
+    )
     return run.tests.passed
 
 

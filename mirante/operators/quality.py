@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.columns import any_of
+from mirante.functions.json import row_as_json
 from mirante.operators.rows import union_all
 from mirante.sources.schemas import Schema
 from mirante.sources.store import Store, Table
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 _TEST_KEY = {"model": "string", "column_name": "string", "test_name": "string"}
 FAILING_ROWS = Table("failing_rows", {**_TEST_KEY, "failing_row": "string"})
+TEST_REPORT = Table("test_report", {**_TEST_KEY, "failures": "bigint", "status": "string"})
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,12 @@ class Outcome(NamedTuple):
     test_name: str
     severity: str
     failures: int = 0
+    has_warning: bool = False
+
+    @property
+    def status(self) -> str:
+        """The test's severity if any row breaks it, and otherwise 'warn' or 'pass'."""
+        return self.severity if self.failures else "warn" if self.has_warning else "pass"
 
     @property
     def key(self) -> tuple[str, str, str]:
@@ -95,12 +103,16 @@ class Report:
     @property
     def passed(self) -> bool:
         """Whether no test of severity 'error' has failing rows."""
-        return not any(outcome.failures and outcome.severity == "error" for outcome in self.outcomes)
+        return all(outcome.status != "error" for outcome in self.outcomes)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per test: model, column_name, test_name, failures, passed."""
-        rows = constant_rows(spark, {**_TEST_KEY, "severity": "string", "failures": "bigint"}, self.outcomes)
-        return rows.selectExpr(*_TEST_KEY, "failures", "failures = 0 AS passed")
+        return self.statuses(spark).selectExpr(*_TEST_KEY, "failures", "failures = 0 AS passed")
+
+    def statuses(self, spark: SparkSession) -> DataFrame:
+        """One row per test: model, column_name, test_name, failures, status."""
+        rows = ((*outcome.key, outcome.failures, outcome.status) for outcome in self.outcomes)
+        return constant_rows(spark, TEST_REPORT.schema, rows)
 
 
 class Suite:
@@ -119,6 +131,11 @@ class Suite:
         """Add a test given by its failing rows."""
         return self._add(failing, [Outcome(model, column, test, severity)], [F.lit(True)])
 
+    def rating(self, model: str, test: str, rated: DataFrame) -> Suite:
+        """Add a test of a whole table, given as a few rows whose ``status`` is 'pass', 'warn' or 'error'."""
+        outcome = Outcome(model, "", test, "error", has_warning=not rated.where("status = 'warn'").isEmpty())
+        return self._add(rated, [outcome], [F.col("status") == "error"])
+
     def run(self, store: Store) -> Report:
         """Store every failing row as JSON, in place of those of the last run, and count them by test."""
         stored = store.replace(FAILING_ROWS, union_all(self._failures))
@@ -126,7 +143,7 @@ class Suite:
         report = Report([test._replace(failures=count_by_test.get(test.key, 0)) for test in self._tests])
         for outcome in report.outcomes:
             if outcome.failures:
-                log.warning("%s.%s: %s (%s) has %d failing rows", *outcome)
+                log.warning("%s.%s: %s (%s) has %d failing rows", *outcome.key, outcome.severity, outcome.failures)
         if not report.passed:
             log.error("Data tests failed; the failing rows are in %s/%s", store.path, FAILING_ROWS.name)
         return report
@@ -140,7 +157,8 @@ class Suite:
             self._tests.append(test)
             verdicts.append(F.when(is_broken, F.lit(list(test.key))))
         failures = rows.where(any_of(conditions)).select(
-            F.explode(F.array_compact(F.array(*verdicts))).alias("test"), F.to_json(F.struct("*")).alias("failing_row")
+            F.explode(F.array_compact(F.array(*verdicts))).alias("test"),
+            row_as_json(keep_nulls=True).alias("failing_row"),
         )
         test_key = (F.get("test", index).alias(name) for index, name in enumerate(_TEST_KEY))
         self._failures.append(failures.select(*test_key, "failing_row"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -12,7 +13,12 @@ from mirante.functions.columns import any_of
 from mirante.operators.quality import schema_problems
 from mirante.plans.crime.tables import CRIME_TABLES, in_crime_table
 from mirante.sources.schemas import CRIME_RECORDS
-from mirante.sources.tables import constant_rows
+from mirante.sources.store import Store, Table
+from mirante.sources.tables import conform, constant_rows, empty_table
+
+log = logging.getLogger(__name__)
+
+STRUCTURE_PROBLEMS = Table("structure_problems", {"problem": "string"})
 
 TEXT_LIMITS = {"municipio": 200, "tipo": 200, "regiao": 100, "tipo_registro": 100, "fonte": 500}
 PROFILED_COLUMNS = ("ano", "mes", "municipio", "regiao", "tipo", "quantidade", "fonte", "dados_brutos")
@@ -20,11 +26,17 @@ PROFILED_COLUMNS = ("ano", "mes", "municipio", "regiao", "tipo", "quantidade", "
 _SKETCH_BITS = 14  # A standard error of 0.8%.
 
 
-def structure_problems(spark: SparkSession, path: str) -> list[str]:
-    """Compare the crime rows at ``path`` with their declaration: missing tables, missing or mistyped columns."""
+def _as_stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        records = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def structure_problems(spark: SparkSession, path: str) -> list[str]:
+    """Compare the crime rows at ``path`` with their declaration: missing tables, missing or mistyped columns."""
+    records = _as_stored(spark, path)
+    if records is None:
         return [f"table {name} is missing" for name in CRIME_TABLES]
     present = []
     if ("tabela", "string") in records.dtypes:
@@ -33,6 +45,19 @@ def structure_problems(spark: SparkSession, path: str) -> list[str]:
     return missing + schema_problems(records, CRIME_RECORDS)
 
 
+def check_tables(store: Store, path: str) -> DataFrame:
+    """Store the ``structure_problems`` of the rows at ``path``, and take their inventory from the columns that fit."""
+    problems = structure_problems(store.spark, path)
+    for problem in problems:
+        log.warning("Crime tables: %s", problem)
+    store.replace(STRUCTURE_PROBLEMS, constant_rows(store.spark, STRUCTURE_PROBLEMS.schema, zip(problems)))
+    records = _as_stored(store.spark, path)
+    if records is None:
+        return inventory(empty_table(store.spark, CRIME_RECORDS))
+    fitting = records.select([name for name, kind in records.dtypes if CRIME_RECORDS.get(name) == kind])
+    return inventory(conform(fitting, CRIME_RECORDS, fill_missing=True))
+
+
 def inventory(records: DataFrame) -> DataFrame:
     """The rows and overlong rows of each crime table; an empty table is a warning."""
     is_overlong = any_of(F.length(name) > limit for name, limit in TEXT_LIMITS.items())

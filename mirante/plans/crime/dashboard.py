@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirante.functions.json import row_as_json
 from mirante.operators.ranking import top_rows_per_group
 from mirante.operators.sequence import number_within
 from mirante.plans.crime.tables import CRIME_TABLES, DOMESTIC, category, in_crime_table
@@ -54,6 +55,11 @@ def listing(rows: DataFrame) -> DataFrame:
 
     Ids break the ties, since a sort cannot spread rows that are equal in all its keys.
     """
+    return labelled(rows).orderBy("categoria", F.desc_nulls_first("ano"), F.desc_nulls_first("mes"), "id")
+
+
+def labelled(rows: DataFrame) -> DataFrame:
+    """The columns of the listing, in no order."""
 
     def only_in(table: str, column: str) -> Column:
         return F.when(F.col("tabela") == table, F.col(column))
@@ -71,12 +77,12 @@ def listing(rows: DataFrame) -> DataFrame:
         "quantidade",
         "fonte",
         "data_coleta",
-    ).orderBy("categoria", F.desc_nulls_first("ano"), F.desc_nulls_first("mes"), "id")
+    )
 
 
 def as_json(rows: DataFrame) -> DataFrame:
     """Each row as a JSON object without its null fields."""
-    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("json"))
+    return rows.select(row_as_json(keep_nulls=False).alias("json"))
 
 
 def totals_by(rows: DataFrame, *columns: str) -> DataFrame:

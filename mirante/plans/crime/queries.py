@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mirante.plans.crime import checks, dashboard
 from mirante.plans.crime.tables import CRIMES
 from mirante.session import scratch_folder
+from mirante.sources.store import Store
 from mirante.sources.tables import read_table, table_path
 
-log = logging.getLogger(__name__)
-
 
 def _rows(spark: SparkSession, folder: str, **filters) -> DataFrame:
     return dashboard.selected(read_table(spark, folder, CRIMES.name), **filters)
@@ -27,7 +24,7 @@ def listing(
 
 def json_rows(spark: SparkSession, folder: str, **filters) -> DataFrame:
     """The rows of all five tables as the JSON objects that the dashboard is served, without null fields."""
-    return dashboard.as_json(dashboard.listing(_rows(spark, folder, **filters)))
+    return dashboard.as_json(dashboard.labelled(_rows(spark, folder, **filters)))
 
 
 def statistics(spark: SparkSession, folder: str, **filters) -> DataFrame:
@@ -77,7 +74,5 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Log departures from the declared structure, and count the rows of each table."""
-    for problem in checks.structure_problems(spark, table_path(folder, CRIMES.name)):
-        log.warning("Crime tables: %s", problem)
-    return checks.inventory(read_table(spark, folder, CRIMES.name))
+    """Store the departures from the declared structure, and count the rows of each table."""
+    return checks.check_tables(Store.scratch(spark, "crime-checks"), table_path(folder, CRIMES.name))

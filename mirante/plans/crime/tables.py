@@ -34,7 +34,7 @@ DOMESTIC_ONLY = ("semestre", "tipo_registro")
 
 # Where in which download a loaded row was found. A row has only the positions that its kind of document has.
 ORIGIN = {"fetch_id": "bigint", **dict.fromkeys(["page_no", "table_no", "row_no", "line_no", "col_no"], "int")}
-CRIMES = Table("crime_records", {**CRIME_RECORDS, **ORIGIN}, partition_by=("tabela",))
+CRIMES = Table("crime_records", {**CRIME_RECORDS, **ORIGIN}, partition_by=("tabela", "ano"))
 
 
 def in_crime_table() -> Column:

@@ -33,6 +33,15 @@ HISTORY = Table(
         "mensagem": "string",
     },
 )
+SHOWN_COLUMNS = (
+    "fetch_id",
+    "started_at",
+    "status",
+    "tipo_dados",
+    "fonte",
+    "registros_inseridos",
+    "registros_ignorados",
+)
 
 
 def summary_by(history: DataFrame, *columns: str) -> DataFrame:
@@ -52,7 +61,4 @@ def summary_by_portal(history: DataFrame) -> DataFrame:
 
 def latest_entries(history: DataFrame, limit: int = 50) -> DataFrame:
     """The most recent entries over all portals."""
-    shown = history.select(
-        "fetch_id", "started_at", "status", "tipo_dados", "fonte", "registros_inseridos", "registros_ignorados"
-    )
-    return top_rows(shown, limit, [F.desc("started_at"), F.desc("fetch_id")])
+    return top_rows(history.select(*SHOWN_COLUMNS), limit, [F.desc("started_at"), F.desc("fetch_id")])

@@ -5,24 +5,24 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.columns import classify
 from mirante.functions.dates import utc_now
-from mirante.operators.lookup import look_up
 from mirante.operators.ranking import last_number
 from mirante.operators.rows import union_all
 from mirante.plans.crime.tables import CRIMES, in_crime_table
-from mirante.plans.documents import cells, scans
+from mirante.plans.documents import cells, periods, scans
 from mirante.plans.documents.bulletins import bulletins
 from mirante.plans.documents.history import FAILED, HISTORY, ROW_COUNTS, SKIPPED, SUCCEEDED
 from mirante.plans.documents.names import Gazetteer
 from mirante.plans.documents.sheets import sheets, violence_rows
 from mirante.plans.portals import links
-from mirante.session import cached, materialize
-from mirante.sources.store import Store, Table
+from mirante.session import cached, concurrently, materialize
+from mirante.sources.store import Load, Store, Table
 from mirante.sources.tables import conform, empty_table, read_table, spread
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ SHEET_LINKS = Table("sheet_links")
 Reader = Callable[[DataFrame], DataFrame]
 
 _NEW_ROW = {name: kind for name, kind in CRIMES.schema.items() if name != "id"}
+_LAST_ID = "last_crime_id"
 _STORED_NAMES = {"url": "fonte", "fetched_at": "data_coleta"}
 
 
@@ -98,21 +99,34 @@ def scanned_years(gazetteer: Gazetteer) -> Method:
     return Method("boletim_digitalizado_anual", bulletins, _HAS_SCANNED_PAGES, (read,))
 
 
-def outcomes(method: Method, files: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The history entry of each file, given the ``rows`` found in them and the crime rows ``stored`` before."""
+def _entries(method: Method, downloads: DataFrame) -> DataFrame:
+    """What is known of each file before it is read."""
+    known = ["fetch_id", "portal", "url", "fetched_at", "ano", "mes"]
+    return method.files(downloads).select(*known, method.problem().alias("problem"))
+
+
+def _read(method: Method, downloads: DataFrame, entries: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``entries`` with ``is_stored``, and the crime rows in their files. No reader sees a file that is stored."""
+    entries = materialize(entries)
+    if method.once_per_period:
+        entries = materialize(periods.mark_stored(entries, stored))
+    else:
+        entries = entries.withColumn("is_stored", F.lit(False))
+    wanted = entries.where("problem IS NULL AND NOT is_stored").select("fetch_id")
+    return entries, method.crime_rows(method.files(spread(downloads, "fetch_id")).join(wanted, "fetch_id", "left_semi"))
+
+
+def outcomes(method: Method, entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """The history entry of each file, as if they were handled one by one, given the ``rows`` found in them."""
     counts = rows.groupBy("fetch_id").agg(
         *(F.count_if(F.col("tabela") == table).alias(name) for table, name in ROW_COUNTS.items()),
         F.count("*").alias("registros_inseridos"),
         F.concat_ws("-", F.min("ano"), F.nullif(F.max("ano"), F.min("ano"))).alias("years"),
     )
-    entries = files.select("fetch_id", "portal", "url", "fetched_at", "ano", "mes", method.problem().alias("problem"))
-    entries = entries.join(counts, "fetch_id", "left")
+    entries, is_loaded = entries.join(counts, "fetch_id", "left"), F.col("is_stored")
     if method.once_per_period:
-        entries = _mark_loaded_periods(materialize(entries), stored)
-    else:
-        entries = entries.withColumn("is_loaded", F.lit(False))
+        entries, is_loaded = periods.mark_taken(entries, rows), is_loaded | F.col("is_taken")
 
-    is_loaded = F.col("is_loaded")
     inserted = [*ROW_COUNTS.values(), "registros_inseridos"]
     return entries.select(
         "fetch_id",
@@ -131,28 +145,6 @@ def outcomes(method: Method, files: DataFrame, rows: DataFrame, stored: DataFram
     )
 
 
-def _mark_loaded_periods(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``is_loaded``: whether a file's period has rows by the time its turn comes, in ``fetch_id`` order.
-
-    A period that has no stored rows goes to the first file with rows for it, and that file is never itself
-    skipped. So each period has one claimant, which an aggregate finds; a file without a month answers to the
-    claimant of its whole year.
-    """
-    period = ["portal", "ano", "part"]
-    month, whole_year = F.col("mes").cast("string"), F.lit("year")
-    stored_claims = stored.where(F.col("tabela").isin(*ROW_COUNTS)).select("portal", "ano", "mes")
-    new_claims = entries.where("registros_inseridos > 0").select("portal", "ano", "mes", "fetch_id")
-    claimants = (
-        union_all([stored_claims, new_claims])
-        .withColumn("part", F.explode(F.array(whole_year, month)))
-        .groupBy(period)
-        .agg(F.bool_or(F.isnull("fetch_id")).alias("was_stored"), F.min("fetch_id").alias("claimant"))
-    )
-    is_loaded = F.coalesce(F.col("was_stored") | (F.col("claimant") < F.col("fetch_id")), F.lit(False))
-    asked = entries.withColumn("part", F.coalesce(month, whole_year))
-    return look_up(asked, claimants, period).withColumn("is_loaded", is_loaded)
-
-
 def load_documents(
     store: Store, downloads: DataFrame, method: Method, full_reload: bool = False, limit: int | None = None
 ) -> dict[str, int]:
@@ -165,39 +157,41 @@ def load_documents(
         empty_table(store.spark, table.schema) if full_reload else store.read(table) for table in (CRIMES, HISTORY)
     )
     handled = history.where(F.col("tipo_dados") == method.data_type).select("fetch_id")
+    pending = _entries(method, downloads)
+    if limit is not None:
+        pending = pending.orderBy(F.desc("ano"), "fetch_id").limit(limit)
+    files, found = _read(method, downloads, pending.join(handled, "fetch_id", "left_anti"), stored)
 
-    def pending(candidates: DataFrame) -> DataFrame:
-        unhandled = method.files(candidates).join(handled, "fetch_id", "left_anti")
-        if limit is None:
-            return unhandled
-        newest = method.files(downloads).orderBy(F.desc("ano"), "fetch_id").select("fetch_id").limit(limit)
-        return unhandled.join(newest, "fetch_id", "left_semi")
-
-    files, found = pending(downloads), method.crime_rows(pending(spread(downloads, "fetch_id")))
+    last_id = store.progress[_LAST_ID] if _LAST_ID in store.progress else last_number(stored, "id")
     # Like a database sequence this gives new, distinct ids and leaves gaps. It needs no pass of its own.
-    new_id = F.monotonically_increasing_id() + (last_number(stored, "id") + 1)
+    new_id = F.monotonically_increasing_id() + (last_id + 1)
     if method.once_per_period:
-        # Which files count is known only when all have been read.
+        # Which of the new files count is known only when all have been read.
         found = materialize(found)
-        entries = store.write(HISTORY, outcomes(method, files, found, stored))
+        entries = store.write(HISTORY, outcomes(method, files, found))
         succeeded = store.read_back(entries).where(F.col("status") == SUCCEEDED)
-        rows = store.write(CRIMES, found.join(succeeded, "fetch_id", "left_semi").withColumn("id", new_id))
+        rows = _write_crimes(store, found.join(succeeded, "fetch_id", "left_semi"), new_id)
     else:
-        rows = store.write(CRIMES, found.withColumn("id", new_id))
-        entries = store.write(HISTORY, outcomes(method, files, store.read_back(rows), stored))
+        rows = _write_crimes(store, found, new_id)
+        entries = store.write(HISTORY, outcomes(method, files, store.read_back(rows)))
 
-    tables = {CRIMES: rows, HISTORY: entries}
-    written = store.publish(replace=tables) if full_reload else store.publish(append=tables)
+    tables = {"replace" if full_reload else "append": {CRIMES: rows, HISTORY: entries}}
+    written = store.publish(**tables, progress={_LAST_ID: max(last_id, last_number(store.read_back(rows), "id"))})
     log.info("%s: %d files handled, %d rows inserted", method.data_type, written[HISTORY], written[CRIMES])
     return {table.name: count for table, count in written.items()}
 
 
+def _write_crimes(store: Store, rows: DataFrame, row_id: Column) -> Load:
+    """Rebalancing keeps each task from writing a small file for every table and year."""
+    return store.write(CRIMES, rows.hint("rebalance", *CRIMES.partition_by).withColumn("id", row_id))
+
+
 def open_crime_tables(spark: SparkSession, source: str, target: str) -> Store:
-    """The crime tables at ``target``. On first use they start as a copy of the rows in the ``source`` folder."""
+    """The crime tables at ``target``. On first use they start as a partitioned copy of the rows in ``source``."""
     store = Store(spark, target)
     if CRIMES not in store:
-        records = spread(read_table(spark, source, CRIMES.name).where(in_crime_table()), "id")
-        store.seed({CRIMES: conform(records, CRIMES.schema, fill_missing=True)})
+        records = conform(read_table(spark, source, CRIMES.name), CRIMES.schema, fill_missing=True)
+        store.publish(replace={CRIMES: _write_crimes(store, records.where(in_crime_table()), F.col("id"))})
     return store
 
 
@@ -212,11 +206,19 @@ def extract_documents(spark: SparkSession, source: str, target: str) -> Store:
     return store
 
 
-def dry_run(spark: SparkSession, source: str) -> DataFrame:
-    """The history that ``extract_documents`` would record on its first run, without loading anything."""
+def dry_run(spark: SparkSession, source: str, latest: int | None = None) -> DataFrame:
+    """The history that ``extract_documents`` would record on its first run, without loading anything.
+
+    With ``latest`` it covers only so many of each method's most recent files, and the files that they depend on.
+    """
     downloads, stored = read_table(spark, source, "portal_fetches"), read_table(spark, source, CRIMES.name)
-    shared_out = spread(downloads, "fetch_id")
-    return union_all(
-        outcomes(method, method.files(downloads), method.crime_rows(method.files(shared_out)), stored)
-        for method in REGULAR_METHODS
-    )
+
+    def history_of(method: Method) -> DataFrame:
+        entries = _entries(method, downloads)
+        if latest is not None:
+            recent = entries.orderBy(F.desc("fetched_at"), F.desc("fetch_id")).limit(latest)
+            entries = periods.with_forerunners(recent, entries) if method.once_per_period else recent
+        entries, found = _read(method, downloads, entries, stored)
+        return outcomes(method, entries, materialize(found.select("fetch_id", "portal", "tabela", "ano", "mes")))
+
+    return union_all(concurrently(spark, *(partial(history_of, method) for method in REGULAR_METHODS)))

@@ -17,10 +17,38 @@ from mirante.session import materialize
 from mirante.sources.tables import read_table
 
 # Words of headings and notes. A name that contains one, with or without accents, is not a municipality.
-DENY_WORDS = tuple(
-    """TOTAL MÉDIA ESTADO SC BOLETIM MENSAL INDICADOR CVLI TAXA POR MIL HABITANTES ANO PERÍODO ROUBO FURTO HOMICÍDIO
-    FEMINICÍDIO LATROCÍNIO FONTE DADOS SEGURANÇA PÚBLICA MORTE CIVIL LETAL INTENCIONAL CRIME VIOLENTO VIOLENTA
-    NÚMERO""".split()
+DENY_WORDS = (
+    "TOTAL",
+    "MÉDIA",
+    "ESTADO",
+    "SC",
+    "BOLETIM",
+    "MENSAL",
+    "INDICADOR",
+    "CVLI",
+    "TAXA",
+    "POR",
+    "MIL",
+    "HABITANTES",
+    "ANO",
+    "PERÍODO",
+    "ROUBO",
+    "FURTO",
+    "HOMICÍDIO",
+    "FEMINICÍDIO",
+    "LATROCÍNIO",
+    "FONTE",
+    "DADOS",
+    "SEGURANÇA",
+    "PÚBLICA",
+    "MORTE",
+    "CIVIL",
+    "LETAL",
+    "INTENCIONAL",
+    "CRIME",
+    "VIOLENTO",
+    "VIOLENTA",
+    "NÚMERO",
 )
 
 

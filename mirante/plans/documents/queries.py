@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mirante.operators.rows import union_all
+from mirante.operators.structure import check_structure
 from mirante.plans.crime.tables import CRIMES
 from mirante.plans.documents import cells, history, loads, profiles, scans
 from mirante.plans.documents.bulletins import bulletins
+from mirante.plans.documents.declarations import GENERIC_RECORDS, RUN_HISTORY
 from mirante.plans.documents.names import Gazetteer, scanned_names
+from mirante.plans.documents.planning import plan_downloads
 from mirante.plans.documents.sheets import sheets
+from mirante.plans.portals.load import load_records
 from mirante.session import scratch_folder
 from mirante.sources.store import Store
 from mirante.sources.tables import read_table, spread
@@ -147,9 +153,27 @@ def extraction_summary(spark: SparkSession, folder: str) -> DataFrame:
     return history.summary_by_portal(store.read(history.HISTORY))
 
 
-def latest_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The 50 latest entries that the extraction records, worked out without loading anything."""
-    return history.latest_entries(loads.dry_run(spark, folder))
+def download_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan the downloads that each page's links call for, and return every file with its status."""
+    store = Store.scratch(spark, "download-plan")
+    return plan_downloads(store, _downloads(spark, folder), read_table(spark, folder, CRIMES.name))
+
+
+def store_structure(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the generic records and the run history against their declarations, before and after they are loaded."""
+    target = scratch_folder(spark, "extraction")
+    before = Store(spark, target)
+    after = loads.extract_documents(spark, folder, target)
+    load_records(after, _downloads(spark, folder), f"{target}/exports")
+    return union_all(
+        check_structure(store, [GENERIC_RECORDS, RUN_HISTORY]).select(F.lit(phase).alias("phase"), "*")
+        for phase, store in {"before": before, "after": after}.items()
+    )
+
+
+def latest_history(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
+    """The latest entries that the extraction records, worked out without loading anything."""
+    return history.latest_entries(loads.dry_run(spark, folder, latest=limit), limit)
 
 
 def history_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,8 +42,14 @@ def _absolute(href: Column) -> Column:
 def page_links(downloads: DataFrame) -> DataFrame:
     """Every link of the downloaded pages, numbered in document order, with its text."""
     anchors = unnest(_pages(downloads), html.anchors("body"), "anchor", "link_no")
-    decoded = anchors.withColumns(
-        {"address": unescape_attribute(html.href_of("anchor")), "text": unescape_text(html.text_of("anchor"))}
+    written = evaluate_once(anchors, address=html.href_of("anchor"), text=html.text_of("anchor"))
+
+    def unescaped(name: str, unescape: Callable[[Column], Column]) -> Column:
+        """Only values that hold an ampersand are sent to Python."""
+        return F.coalesce(unescape(F.when(F.col(name).contains("&"), F.col(name))), name)
+
+    decoded = written.withColumns(
+        {"address": unescaped("address", unescape_attribute), "text": unescaped("text", unescape_text)}
     )
     links = evaluate_once(decoded, href=F.col("address"), anchor_text=trim("text"))
     return links.select("fetch_id", "portal", "link_no", "href", "anchor_text")

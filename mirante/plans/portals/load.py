@@ -38,7 +38,7 @@ _RECORD = {
     "data_coleta": "timestamp_ntz",
     "dados_brutos": "string",
 }
-RECORDS = Table("portal_records", _RECORD)
+RECORDS = Table("portal_records", _RECORD, cluster_by=("ano", "municipio"))
 REJECTED_RECORDS = Table("rejected_portal_records", _RECORD)
 LOADED_DOWNLOADS = Table("loaded_downloads", {"fetch_id": "bigint", "run_id": "bigint", "kind": "string"})
 
@@ -56,18 +56,19 @@ class RecordLoad:
     exports: tuple[str, ...] = ()
 
 
-def records_to_load(downloads: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+def records_to_load(downloads: DataFrame, loaded: DataFrame | None = None, with_raw: bool = True) -> DataFrame:
     """The records of each run: those of its API responses or, only if they hold none, of its page tables.
 
-    The downloads in ``loaded`` gave records before and are skipped. Pages that are not needed are never parsed.
+    The downloads in ``loaded`` gave records before and are skipped. Pages that are not needed are never parsed, and
+    ``dados_brutos`` is only built ``with_raw``.
     """
     if loaded is None:
         loaded = empty_table(downloads.sparkSession, LOADED_DOWNLOADS.schema)
     pending = spread(downloads, "fetch_id").join(loaded, "fetch_id", "left_anti")
-    from_apis = _standard_records(pending.where("kind = 'api'"))
+    from_apis = _standard_records(pending.where("kind = 'api'"), with_raw)
     served_by_api = from_apis.select("run_id").union(loaded.where("kind = 'api'").select("run_id")).distinct()
-    from_pages = _standard_records(look_up(pending.where("kind = 'page'"), served_by_api, "run_id", "left_anti"))
-    return from_apis.unionByName(from_pages)
+    pages = look_up(pending.where("kind = 'page'"), served_by_api, "run_id", "left_anti")
+    return from_apis.unionByName(_standard_records(pages, with_raw))
 
 
 def load_records(store: Store, downloads: DataFrame, export_folder: str) -> RecordLoad:
@@ -91,9 +92,25 @@ def load_records(store: Store, downloads: DataFrame, export_folder: str) -> Reco
     return RecordLoad(written[RECORDS], written[REJECTED_RECORDS], (as_csv, as_json))
 
 
-def _standard_records(downloads: DataFrame) -> DataFrame:
+def _standard_records(downloads: DataFrame, with_raw: bool) -> DataFrame:
     records = normalise(extract_records(downloads)).withColumnRenamed("fetched_at", "data_coleta")
-    return materialize(records.select(*_RECORD, "accepted", "kind"))
+    records = records.select(*_RECORD, "accepted", "kind")
+    return materialize(records if with_raw else records.drop("dados_brutos"))
+
+
+def list_records(
+    store: Store,
+    municipio: str | None = None,
+    tipo_ocorrencia: str | None = None,
+    ano: int | None = None,
+    mes: int | None = None,
+) -> DataFrame:
+    """The stored records that equal every filter given. Only None leaves a filter out; '' and 0 are values."""
+    records = store.read(RECORDS).drop("run_id", "dados_brutos")
+    for column, wanted in {"municipio": municipio, "tipo_ocorrencia": tipo_ocorrencia, "ano": ano, "mes": mes}.items():
+        if wanted is not None:
+            records = records.where(F.col(column) == wanted)
+    return records
 
 
 def record_totals(records: DataFrame) -> DataFrame:

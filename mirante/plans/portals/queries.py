@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mirante.operators.rows import union_all
 from mirante.plans.portals import links, load, records
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import read_table, spread
@@ -56,15 +58,41 @@ def normalised_records(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(*records.RECORD_KEY, *records.TEXT_FIELDS, *records.NUMBER_FIELDS, "accepted")
 
 
-def loaded_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and export the records of every run, and return the stored table."""
+def _loaded(spark: SparkSession, folder: str) -> Store:
     store = Store.scratch(spark, "portal-records")
     load.load_records(store, read_table(spark, folder, "portal_fetches"), f"{store.path}/exports")
-    return store.read(load.RECORDS)
+    return store
+
+
+def loaded_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and export the records of every run, and return the stored table."""
+    return _loaded(spark, folder).read(load.RECORDS)
+
+
+def record_listings(
+    spark: SparkSession,
+    folder: str,
+    municipio: str = "Zuveçaia",
+    tipo_ocorrencia: str = "Roubo de carga",
+    ano: int = 2024,
+    mes: int = 1,
+) -> DataFrame:
+    """The stored records of one municipality, of one type, of one year and of one month, labelled by ``variant``."""
+    store = _loaded(spark, folder)
+    variants = {
+        "municipality": {"municipio": municipio},
+        "type": {"tipo_ocorrencia": tipo_ocorrencia},
+        "year": {"ano": ano},
+        "month": {"ano": ano, "mes": mes},
+    }
+    return union_all(
+        load.list_records(store, **filters).select(F.lit(variant).alias("variant"), "*")
+        for variant, filters in variants.items()
+    )
 
 
 def _accepted_records(spark: SparkSession, folder: str) -> DataFrame:
-    return load.records_to_load(read_table(spark, folder, "portal_fetches")).where("accepted")
+    return load.records_to_load(read_table(spark, folder, "portal_fetches"), with_raw=False).where("accepted")
 
 
 def record_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.bodies import records_in
-from mirante.functions.columns import decode
+from mirante.functions.columns import decode, with_value
 from mirante.functions.numbers import integer_in
 from mirante.functions.text import trim
 from mirante.operators.rows import evaluate_once, unnest
@@ -106,12 +106,22 @@ def _as_json(fields: Column) -> Column:
     """Fields as one JSON object; a name that comes again is followed by its position, so that no value is lost."""
     names = fields["name"]
 
-    def member(field: Column, place: Column) -> Column:
-        is_first = F.array_position(names, field["name"]) == place + 1
-        name = F.when(is_first, field["name"]).otherwise(F.concat_ws(".", field["name"], place + 1))
-        return F.regexp_extract(F.to_json(F.create_map(name, field["value"])), r"(?s)\A\{(.*)\}\z", 1)
+    def distinct_names(by_name: Column) -> Column:
+        """Sorting brings equal names together, so finding the repeats takes no search."""
 
+        def renamed(entry: Column, at: Column) -> Column:
+            name, place = entry["name"], entry["place"]
+            is_repeat = F.get(by_name, at - 1)["name"] == name
+            return F.struct(place, F.when(is_repeat, F.concat_ws(".", name, place + 1)).otherwise(name).alias("name"))
+
+        return F.sort_array(F.transform(by_name, renamed))["name"]
+
+    def member(name: Column, value: Column) -> Column:
+        return F.regexp_extract(F.to_json(F.create_map(name, value)), r"(?s)\A\{(.*)\}\z", 1)
+
+    placed = F.transform(names, lambda name, place: F.struct(name.alias("name"), place.alias("place")))
+    members = F.zip_with(with_value(F.sort_array(placed), distinct_names), fields["value"], member)
     # A map refuses repeated keys, so only a record with distinct names can be written in one piece.
-    member_by_member = F.concat(F.lit("{"), F.array_join(F.transform(fields, member), ","), F.lit("}"))
+    member_by_member = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
     has_distinct_names = F.size(F.array_distinct(names)) == F.size(fields)
     return F.when(has_distinct_names, F.to_json(F.map_from_entries(fields))).otherwise(member_by_member)

@@ -16,8 +16,8 @@ from mirante.functions.json import json_object, numbers_as_written
 from mirante.operators.keyed import first_per_key, latest_write_wins
 from mirante.operators.ranking import number_rows
 from mirante.operators.rows import evaluate_once, unnest
-from mirante.plans.safety.messages import FIELDS, MUNICIPAL_FIELDS, RECORD_FIELDS, content_digest
-from mirante.sources.schemas import MESSAGES
+from mirante.plans.safety.messages import FIELDS, MESSAGE_SCHEMA, MUNICIPAL_FIELDS, RECORD_FIELDS, content_digest
+from mirante.sources.schemas import MESSAGES, ddl
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import spread
 
@@ -160,20 +160,31 @@ def publish_records(
         "topic",
         utc_now().alias("sent_at"),
         F.to_json(F.struct(*FIELDS)).alias("msg_value"),
-        F.col("id").alias("msg_key"),
     )
-    if forward:
-        forward(messages)
     logged = store.write(MESSAGE_LOG, messages)
+    sent = store.read_back(logged)
+    if forward:
+        forward(sent.withColumn("msg_key", F.get_json_object("msg_value", "$.id")))
     written = store.publish(
         append={
             MESSAGE_LOG: logged,
             SENT_FILES: files.where("fetch_id IS NOT NULL"),
-            BARREN_DOWNLOADS: _barren(choices, files, store.read_back(logged)),
+            BARREN_DOWNLOADS: _barren(choices, files, sent),
         }
     )
     log.info("Sent %d messages; %d downloads gave nothing", logged.row_count, written[BARREN_DOWNLOADS])
-    return Publication(records.select("fetch_id", "row_no", "topic", *FIELDS), logged.row_count)
+    return Publication(_as_records(sent, files), logged.row_count)
+
+
+def _as_records(messages: DataFrame, files: DataFrame) -> DataFrame:
+    """Written messages as the records that they carry, so that no file is parsed a second time."""
+    records = messages.select(
+        F.shiftright("msg_offset", _ROW_BITS).alias("file_no"),
+        (F.col("msg_offset") % 2**_ROW_BITS).cast("int").alias("row_no"),
+        "topic",
+        F.from_json("msg_value", ddl(MESSAGE_SCHEMA)).alias("record"),
+    )
+    return records.join(files, "file_no").select("fetch_id", "row_no", "topic", "record.*")
 
 
 def _barren(choices: DataFrame, files: DataFrame, messages: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.columns import any_of
-from mirante.operators.quality import Suite, orphans, repeated_keys
+from mirante.operators.lookup import look_up
+from mirante.operators.quality import Rule, Suite, repeated_keys
 from mirante.operators.rows import union_all
 from mirante.plans.sales.star import FACT_KEY, FACTS, PRODUCTS, Star
 
@@ -16,14 +17,18 @@ SHORTER_TEXT_LIMITS = {"estado": 50}
 
 def warehouse_constraints(star: Star) -> Suite:
     """Foreign keys, the primary key of the facts, one active version per product, and text lengths."""
-    suite = Suite()
     dimensions = {"produto": star.products, "cliente": star.customers, "canal": star.channels}
+    # All foreign keys are tested in one pass over the facts.
+    facts, foreign_keys = star.facts, []
     for name, dimension in dimensions.items():
-        suite.expect_none(FACTS.name, f"sk_{name}", f"fk_{name}", orphans(star.facts, dimension, f"sk_{name}"))
-    undated = star.facts.where(~star.calendar.has_key("sk_data"))
+        key, is_known = f"sk_{name}", f"has_{name}"
+        facts = look_up(facts, dimension.select(key, F.lit(True).alias(is_known)).distinct(), key)
+        foreign_keys.append(Rule(is_known, f"fk_{name}", F.isnull))
+    foreign_keys.append(Rule("sk_data", "fk_data", lambda key: ~star.calendar.has_key(key)))
     active = star.products.where("ativo AND id_produto IS NOT NULL")
     return (
-        suite.expect_none(FACTS.name, "sk_data", "fk_data", undated)
+        Suite()
+        .columns(FACTS.name, facts, foreign_keys)
         .expect_none(FACTS.name, ", ".join(FACT_KEY), "pk_fato", repeated_keys(star.facts, FACT_KEY))
         .expect_none(PRODUCTS.name, "id_produto", "one_active_version", repeated_keys(active, ["id_produto"]))
         .expect_none("dimensions", "*", "text_length", union_all(map(_overlong, dimensions.values())))

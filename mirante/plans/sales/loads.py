@@ -13,7 +13,7 @@ from mirante.operators.keyed import latest_write_wins, not_yet_stored
 from mirante.operators.lookup import look_up_key, look_up_version
 from mirante.plans.sales import reports
 from mirante.plans.sales.dimensions import apply_changes
-from mirante.plans.sales.star import FACT_KEY, FACTS, MEASURES, Star, is_incomplete, open_warehouse
+from mirante.plans.sales.star import FACT_KEY, FACTS, MEASURES, MONTH, Star, is_incomplete, open_warehouse
 from mirante.session import concurrently, materialize
 from mirante.sources import schemas
 from mirante.sources.store import Store, Table
@@ -50,16 +50,18 @@ def with_surrogate_keys(sales: DataFrame, star: Star) -> DataFrame:
 def load_sales(store: Store, sales: DataFrame) -> SalesLoad:
     """Insert the first sale of each key that the fact table lacks, and keep incomplete sales aside.
 
-    Stored facts never change, so loading a feed again inserts nothing.
+    Stored facts never change, so loading a feed again inserts nothing. Only those of the feed's months are read.
     """
     star = Star.from_store(store)
     keyed = materialize(with_surrogate_keys(sales, star))
-    total, feed = keyed.agg(F.count("*"), F.max("carga_id")).first()
+    month = star.calendar.month_of("sk_data")
+    total, feed, months = keyed.agg(F.count("*"), F.max("carga_id"), F.collect_set(month)).first()
 
     incomplete = is_incomplete()
     first_sale = (F.min_by(name, "carga_id").alias(name) for name in ["carga_id", *MEASURES])
     firsts = keyed.where(~incomplete).groupBy(FACT_KEY).agg(*first_sale)
-    new_facts = not_yet_stored(firsts, star.facts, FACT_KEY, most_rows=total, day_key="sk_data")
+    stored = store.read(FACTS, where=F.col(MONTH).isin(months))
+    new_facts = star.calendar.by_month(not_yet_stored(firsts, stored, FACT_KEY, most_rows=total, day_key="sk_data"))
     inserted, rejected = concurrently(
         store.spark,
         lambda: store.write(FACTS, new_facts.withColumn("lote", F.lit(feed))),

@@ -7,20 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.operators.rows import union_all
 from mirante.plans.sales import loads, reports
 from mirante.plans.sales.build import build_star
 from mirante.plans.sales.checks import warehouse_constraints
 from mirante.plans.sales.dimensions import apply_changes
-from mirante.plans.sales.star import CHANNELS, DATES, FACTS, PRODUCTS, PROVENANCE, Calendar, Star, open_warehouse
+from mirante.plans.sales.star import CHANNELS, DATES, FACTS, PRODUCTS, Calendar, Star, open_warehouse
 from mirante.session import scratch_folder
+from mirante.sources.schemas import SALES_FACTS
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import read_table
 
 
 def star_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build a star schema from the order tables and return its facts."""
-    return build_star(spark, folder, scratch_folder(spark, "star")).read(FACTS).drop(*PROVENANCE)
+    return build_star(spark, folder, scratch_folder(spark, "star")).read(FACTS).select(*SALES_FACTS)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,12 +87,9 @@ def customer_reports(
     spark: SparkSession, folder: str, customer: str = "Rede Truzavira Comércio", year: int = 2024
 ) -> DataFrame:
     """The sales report for everything, for one customer, for one year and for both, labelled by ``variant``."""
-    reports.register_customer_report(Star.from_folder(spark, folder))
-    variants = {"all": (None, None), "customer": (customer, None), "year": (None, year), "both": (customer, year)}
-    return union_all(
-        reports.customer_report(spark, *arguments, ordered=False).select(F.lit(variant).alias("variant"), "*")
-        for variant, arguments in variants.items()
-    )
+    star = Star.from_folder(spark, folder)
+    reports.register_customer_report(star)
+    return reports.customer_report_variants(star, customer, year)
 
 
 def product_totals(spark: SparkSession, folder: str) -> DataFrame:

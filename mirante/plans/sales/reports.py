@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.numbers import rounded
+from mirante.operators.lookup import look_up
 from mirante.operators.ranking import top_rows
 from mirante.operators.sequence import number_within
 from mirante.plans.sales.star import MEASURES, Star
@@ -19,7 +20,8 @@ CUSTOMER_PERIOD_VIEW = "sales_by_customer_period"
 
 # The year becomes a range of calendar keys, which is pushed down to the scan of the facts.
 _CUSTOMER_REPORT = """
-    CREATE OR REPLACE TEMPORARY FUNCTION {name}(customer_name string DEFAULT NULL, report_year int DEFAULT NULL)
+    CREATE OR REPLACE TEMPORARY FUNCTION
+    customer_report(customer_name string DEFAULT NULL, report_year int DEFAULT NULL)
     RETURNS TABLE RETURN
     SELECT categoria, nome AS nome_produto, ano, mes,
            cast(sum(valor_venda) AS decimal(20,2)) AS total_valor_venda, sum(quantidade) AS total_quantidade
@@ -36,9 +38,8 @@ _CUSTOMER_REPORT = """
     )
     JOIN customer_report_products USING (sk_produto)
     GROUP BY categoria, nome, ano, mes
-    {order}
+    ORDER BY categoria NULLS LAST, nome_produto NULLS LAST, ano, mes
 """
-_REPORT_ORDER = "ORDER BY categoria NULLS LAST, nome_produto NULLS LAST, ano, mes"
 
 
 def _revenue() -> Column:
@@ -101,21 +102,33 @@ def category_year_summary(star: Star, feed: int | None = None) -> DataFrame:
 def register_customer_report(star: Star) -> None:
     """Offer sales by category, product and month to SQL, for one customer name, one year, both or neither.
 
-    ``customer_report(customer_name, report_year)`` gives them in order, and ``customer_sales`` without the sort.
+    ``customer_report(customer_name, report_year)`` gives them in order.
     """
     _dated_facts(star).createOrReplaceTempView("customer_report_facts")
     star.products.createOrReplaceTempView("customer_report_products")
     star.customers.createOrReplaceTempView("customer_report_customers")
-    for name, order in {"customer_report": _REPORT_ORDER, "customer_sales": ""}.items():
-        star.facts.sparkSession.sql(_CUSTOMER_REPORT.format(name=name, order=order, first_day=star.calendar.start))
+    star.facts.sparkSession.sql(_CUSTOMER_REPORT.format(first_day=star.calendar.start))
 
 
-def customer_report(
-    spark: SparkSession, customer_name: str | None = None, year: int | None = None, ordered: bool = True
-) -> DataFrame:
+def customer_report(spark: SparkSession, customer_name: str | None = None, year: int | None = None) -> DataFrame:
     """Call the registered report."""
-    function = "customer_report" if ordered else "customer_sales"
-    return spark.sql(f"SELECT * FROM {function}(:name, :year)", args={"name": customer_name, "year": year})
+    return spark.sql("SELECT * FROM customer_report(:name, :year)", args={"name": customer_name, "year": year})
+
+
+def customer_report_variants(star: Star, customer_name: str, year: int) -> DataFrame:
+    """The report for everything, one customer, one year and both, labelled by ``variant``, from one scan."""
+    is_customer, is_year = F.col("is_customer"), F.col("ano") == year
+    customers = star.customers.groupBy("sk_cliente").agg(F.bool_or(F.col("nome") == customer_name).alias("is_customer"))
+    facts = look_up(_dated_facts(star), customers, "sk_cliente", "inner")
+    variants = {"all": F.lit(True), "customer": is_customer, "year": is_year, "both": is_customer & is_year}
+    variant = F.explode(F.array_compact(F.array(*(F.when(applies, name) for name, applies in variants.items()))))
+    return (
+        _totals_by(facts, "sk_produto", "ano", "mes", "is_customer")
+        .join(star.products.selectExpr("sk_produto", "categoria", "nome AS nome_produto"), "sk_produto")
+        .withColumn("variant", variant)
+        .groupBy("variant", "categoria", "nome_produto", "ano", "mes")
+        .agg(_revenue().alias("total_valor_venda"), F.sum("quantidade").alias("total_quantidade"))
+    )
 
 
 def product_totals(star: Star) -> DataFrame:

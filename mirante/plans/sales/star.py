@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.columns import ColumnOrName, any_of, as_column
+from mirante.operators.lookup import look_up
+from mirante.operators.ranking import number_rows
 from mirante.sources import schemas
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import conform, read_table
@@ -24,7 +26,8 @@ DATES = Table("dim_data", {"sk_data": "int", "data_completa": "date", "dia": "in
 
 # The incoming sale and the feed that a fact came from; both are null for those that the warehouse was opened with.
 PROVENANCE = {"carga_id": "bigint", "lote": "bigint"}
-FACTS = Table("fato_venda", {**schemas.SALES_FACTS, **PROVENANCE})
+MONTH = "ano_mes"
+FACTS = Table("fato_venda", {**schemas.SALES_FACTS, **PROVENANCE, MONTH: "int"}, partition_by=(MONTH,))
 
 
 def is_incomplete() -> Column:
@@ -60,6 +63,15 @@ class Calendar:
         """The date that a key stands for."""
         return F.date_add(F.lit(self.start), as_column(key) - 1)
 
+    def month_of(self, key: ColumnOrName) -> Column:
+        """The month of a key as the number yyyyMM; 0 outside the calendar."""
+        day = self.date_of(key)
+        return F.when(self.has_key(key), F.year(day) * 100 + F.month(day)).otherwise(0)
+
+    def by_month(self, facts: DataFrame) -> DataFrame:
+        """Facts with their partition, and dealt out so that a month is written as files of a useful size."""
+        return facts.withColumn(MONTH, self.month_of("sk_data")).hint("rebalance", MONTH)
+
     def dimension(self, spark: SparkSession) -> DataFrame:
         """One row per day."""
         keys = spark.range(1, self.days + 1, numPartitions=1).select(F.col("id").cast("int").alias("sk_data"))
@@ -93,7 +105,7 @@ class Star:
     def publish(self, store: Store, along_with: Mapping[Table, DataFrame] | None = None) -> None:
         """Make this star the content of ``store``."""
         tables = {
-            FACTS: conform(self.facts, FACTS.schema, fill_missing=True),
+            FACTS: conform(self.calendar.by_month(self.facts), FACTS.schema, fill_missing=True),
             PRODUCTS: self.products,
             CUSTOMERS: self.customers,
             CHANNELS: self.channels,
@@ -105,8 +117,31 @@ class Star:
 
 
 def open_warehouse(spark: SparkSession, source: str, target: str) -> Store:
-    """The warehouse at ``target``. On first use it starts as a copy of the star schema in the ``source`` folder."""
-    store = Store(spark, target)
+    """The warehouse at ``target``, with every customer, channel and product that the ``source`` folder has.
+
+    On first use it starts as a copy of the star schema there. After that it takes in the members that it lacks; those
+    that it has change only by request.
+    """
+    store, offered = Store(spark, target), Star.from_folder(spark, source)
     if FACTS not in store:
-        Star.from_folder(spark, source).publish(store)
+        offered.publish(store)
+        return store
+    stored = Star.from_store(store)
+    unseen = {
+        CUSTOMERS: offered.customers.join(stored.customers, "sk_cliente", "left_anti"),
+        CHANNELS: offered.channels.join(stored.channels, "sk_canal", "left_anti"),
+        PRODUCTS: _unseen_products(offered.products, stored.products),
+    }
+    loads = {table: store.write(table, rows) for table, rows in unseen.items()}
+    if any(load.row_count for load in loads.values()):
+        store.publish(append=loads)
     return store
+
+
+def _unseen_products(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions of new products. One whose key the warehouse has since issued itself gets the next free key."""
+    known = stored.select("id_produto").distinct()
+    new = look_up(offered.where("id_produto IS NOT NULL"), known, "id_produto", "left_anti")
+    clashing = new.join(stored, "sk_produto", "left_semi")
+    renumbered = number_rows(clashing, "sk_produto", ["sk_produto"], after=offered.unionByName(stored))
+    return new.join(stored, "sk_produto", "left_anti").unionByName(renumbered)

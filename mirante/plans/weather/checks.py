@@ -16,7 +16,7 @@ from mirante.operators.ranking import number_rows
 from mirante.operators.rows import union_all
 from mirante.plans.weather.dashboard import Day, last_days, latest_day
 from mirante.plans.weather.marts import ALERT_TYPES, SEVERITIES
-from mirante.plans.weather.staging import DAY_KEY, keyed_copies
+from mirante.plans.weather.staging import DAY_KEY, keyed_copies, stage_daily, stage_hourly
 
 STALE_AFTER_HOURS = 25
 FAILED_AFTER_HOURS = 49
@@ -126,7 +126,7 @@ def source_freshness(
 
     A source is scanned once, however many check times there are.
     """
-    loaded_at, age = F.col("loaded_at"), F.col("age_hours")
+    loaded_at = F.col("loaded_at")
     latest_loads = [
         F.struct(time.alias("checked_at"), F.max(F.when(loaded_at <= time, loaded_at)).alias("latest_loaded_at"))
         for time in map(zoneless, check_times)
@@ -135,11 +135,19 @@ def source_freshness(
         times.toDF("loaded_at").agg(F.lit(source).alias("source_name"), F.array(*latest_loads).alias("checks"))
         for source, times in load_times.items()
     )
-    return (
-        sources.select("source_name", F.inline("checks"))
-        .withColumn("age_hours", hours_between("latest_loaded_at", "checked_at"))
-        .withColumn("status", classify({"pass": age <= warn_hours, "warn": age <= error_hours}, "error"))
-    )
+    return _rated(sources.select("source_name", F.inline("checks")), warn_hours, error_hours)
+
+
+def _freshness(raw: DataFrame, checked_at: datetime) -> DataFrame:
+    """One row that rates a raw table by its latest extraction."""
+    latest = raw.agg(F.max("extracted_at").alias("latest_loaded_at"), zoneless(checked_at).alias("checked_at"))
+    return _rated(latest, STALE_AFTER_HOURS, FAILED_AFTER_HOURS)
+
+
+def _rated(loads: DataFrame, warn_hours: float, error_hours: float) -> DataFrame:
+    age = hours_between("latest_loaded_at", "checked_at")
+    status = classify({"pass": age <= warn_hours, "warn": age <= error_hours}, "error")
+    return loads.withColumns({"age_hours": age, "status": status})
 
 
 def load_summary(copies: DataFrame) -> DataFrame:
@@ -174,16 +182,27 @@ def mart_tests(facts: DataFrame, alerts: DataFrame) -> Suite:
 
 
 def all_tests(
-    history: DataFrame, hourly: DataFrame, facts: DataFrame, alerts: DataFrame, locations: DataFrame
+    history: DataFrame,
+    hourly: DataFrame,
+    facts: DataFrame,
+    alerts: DataFrame,
+    locations: DataFrame,
+    checked_at: datetime,
 ) -> Suite:
-    """Every test of a weather build, from the raw tables to the marts."""
+    """Every test of a weather build, from the raw tables and their freshness at ``checked_at`` to the marts."""
     return (
-        mart_tests(facts, alerts)
+        Suite()
         .columns("daily", history, DAILY_RULES)
+        .columns("staged_daily", stage_daily(history), STAGED_DAILY_RULES)
         .columns("hourly", mark_listed(hourly, locations), HOURLY_RULES)
-        .expect_none("daily", "extracted_at", "freshness", stale_locations(history, locations))
-        .expect_none("facts", "obs_date", "unique_per_location", duplicate_days(facts))
-        .expect_none("facts", "obs_date", "no_gaps", date_gaps(facts))
-        .expect_none("facts", "temp_min_c", "not_above_maximum", minimum_above_maximum(facts))
-        .expect_none("alerts", "location_id", "listed", orphan_alerts(alerts, locations))
+        .columns("hourly", stage_hourly(hourly), [not_null("loaded_at")])
+        .columns("facts", facts, [*FACT_RULES, not_null("built_at")])
+        .columns("alerts", alerts, ALERT_RULES)
+        .rating("daily", "source_freshness", _freshness(history, checked_at))
+        .rating("hourly", "source_freshness", _freshness(hourly, checked_at))
+        .expect_none("daily", "", "location_freshness", stale_locations(history, locations, checked_at))
+        .expect_none("facts", "", "unique_key", duplicate_days(facts))
+        .expect_none("facts", "", "date_gaps", date_gaps(facts))
+        .expect_none("facts", "", "min_above_max", minimum_above_maximum(facts))
+        .expect_none("alerts", "", "orphan_alerts", orphan_alerts(alerts, locations))
     )

@@ -7,14 +7,14 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.dates import year_month
 from mirante.operators.keyed import latest_write_wins
 from mirante.plans.weather.payloads import BLOCKS, DAILY, Block, flatten, parse_payloads, with_declared_types
 from mirante.plans.weather.staging import latest_copies
-from mirante.session import cached, materialize
+from mirante.session import materialize
 from mirante.sources.schemas import Schema
 from mirante.sources.store import LOAD_ID, Store, Table
 from mirante.sources.tables import spread
@@ -38,15 +38,17 @@ def _with_arrival(records: DataFrame) -> DataFrame:
     return records.withColumns({"first_seen": arrival, "last_seen": arrival})
 
 
-def _fold(rows: DataFrame, block: Block, recency: Sequence[str] = ("last_seen",)) -> DataFrame:
+def _fold(
+    rows: DataFrame, block: Block, recency: Sequence[str] = ("last_seen",), apart_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per key: the site fields of its first record and the variables of its last."""
     return (
-        rows.groupBy(block.key)
+        rows.groupBy(*block.key, *apart_by)
         .agg(
             F.min_by(F.struct(*block.site, "first_seen"), "first_seen").alias("first"),
             F.max_by(F.struct(*block.variables, "extracted_at", "last_seen"), F.struct(*recency)).alias("last"),
         )
-        .select(*block.key, "first.*", "last.*")
+        .select(*block.key, *apart_by, "first.*", "last.*")
     )
 
 
@@ -54,9 +56,13 @@ def _with_month(rows: DataFrame, block: Block) -> DataFrame:
     return rows.withColumn("year_month", year_month(block.time_column))
 
 
-def _raw_rows(parsed: DataFrame, block: Block) -> DataFrame:
-    """The raw rows that some responses give. Reading a time is costly, so it is done once per key."""
-    return _with_month(with_declared_types(_fold(_with_arrival(flatten(parsed, block)), block), block), block)
+def raw_rows(parsed: DataFrame, block: Block, **apart_by: Column) -> DataFrame:
+    """The raw rows that some responses give; with ``apart_by``, one row per key and value of those columns.
+
+    Reading a time is costly, so it is done after the records are folded.
+    """
+    records = _with_arrival(flatten(parsed, block)).withColumns(apart_by)
+    return _with_month(with_declared_types(_fold(records, block, apart_by=list(apart_by)), block), block)
 
 
 def _merge_upserts(rows: DataFrame, block: Block) -> DataFrame:
@@ -87,7 +93,7 @@ FAILED_PAYLOADS = Table(
 
 def collected_rows(payloads: DataFrame, block: Block) -> DataFrame:
     """The raw table that ``payloads`` would give if it started empty, without storing it."""
-    return _raw_rows(parse_payloads(spread(payloads, "payload_id"), [block]), block).select(*_raw_columns(block))
+    return raw_rows(parse_payloads(spread(payloads, "payload_id"), [block]), block).select(*_raw_columns(block))
 
 
 def failed_payloads(parsed: DataFrame) -> DataFrame:
@@ -100,9 +106,14 @@ def read_raw(store: Store, block: Block) -> DataFrame:
     return store.read(RAW_TABLES[block]).select(*_raw_columns(block))
 
 
+def parsed_once(payloads: DataFrame, blocks: Sequence[Block] = BLOCKS) -> DataFrame:
+    """The parsed responses as a written table, of which each later step reads only its own block."""
+    return materialize(parse_payloads(spread(payloads, "payload_id"), blocks))
+
+
 def collect_payloads(store: Store, payloads: DataFrame, blocks: Sequence[Block] = BLOCKS) -> dict[str, int]:
     """Upsert responses into the raw tables and record the unusable ones; return the rows written by table."""
-    return upsert_parsed(store, parse_payloads(spread(payloads, "payload_id"), blocks), blocks)
+    return upsert_parsed(store, parsed_once(payloads, blocks), blocks)
 
 
 def collect_new_payloads(store: Store, payloads: DataFrame) -> dict[str, int]:
@@ -112,15 +123,14 @@ def collect_new_payloads(store: Store, payloads: DataFrame) -> dict[str, int]:
     (newest,) = payloads.agg(F.max("payload_id")).first()
     if newest is None:
         return {}
-    return upsert_parsed(store, parse_payloads(spread(payloads, "payload_id")), progress={"last_payload": newest})
+    return upsert_parsed(store, parsed_once(payloads), progress={"last_payload": newest})
 
 
 def upsert_parsed(
     store: Store, parsed: DataFrame, blocks: Sequence[Block] = BLOCKS, progress: Mapping[str, int] | None = None
 ) -> dict[str, int]:
-    """Upsert responses that have been through ``parse_payloads``, and publish ``progress`` along with them."""
-    with cached(parsed) as responses:
-        return _publish(store, responses, {block: _raw_rows(responses, block) for block in blocks}, progress)
+    """Upsert parsed responses, which are read once per table, and publish ``progress`` along with them."""
+    return _publish(store, parsed, {block: raw_rows(parsed, block) for block in blocks}, progress)
 
 
 def collection_period(
@@ -146,13 +156,12 @@ def reload_period(
     keeps its site fields. Only the stored months of the period are read.
     """
     in_months = F.col("year_month").between(*(year_month(F.lit(day)) for day in period))
-    changes = {}
-    with cached(parse_payloads(spread(payloads, "payload_id"), blocks)) as parsed:
-        for block in blocks:
-            in_period = F.col(block.time_column).cast("date").between(*period)
-            stored = store.read(RAW_TABLES[block], where=in_months & in_period)
-            changes[block] = materialize(_override(stored, _raw_rows(parsed, block).where(in_period), block))
-        _publish(store, parsed, changes)
+    parsed, changes = parsed_once(payloads, blocks), {}
+    for block in blocks:
+        in_period = F.col(block.time_column).cast("date").between(*period)
+        stored = store.read(RAW_TABLES[block], where=in_months & in_period)
+        changes[block] = materialize(_override(stored, raw_rows(parsed, block).where(in_period), block))
+    _publish(store, parsed, changes)
     return changes
 
 

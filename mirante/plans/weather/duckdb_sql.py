@@ -45,7 +45,9 @@ _HAS_SHORT_ARRAY = " OR ".join(
 )
 
 
-def _collected(block: Block) -> str:
+def _collected(block: Block, synced_at: str | None = None) -> str:
+    """The last record of each key; with an expression for ``synced_at``, the last of each key and value of it."""
+    copy_column = "synced_at, " if synced_at else ""
     site = {name: _typed(f"(body ->> '{name}')", kind) for name, kind in block.site.items()}
     return f"""
     WITH responses AS (
@@ -56,15 +58,15 @@ def _collected(block: Block) -> str:
                {", ".join(f"unnest({_array(block, name)}) AS {name}" for name in ["time", *block.variables])}
         FROM responses WHERE ({_HAS_SHORT_ARRAY}) IS NOT TRUE
     ), timed AS (
-        SELECT *, {_typed("time", block.time_type)} AS {block.time_column} FROM readings
+        SELECT *, {_typed("time", block.time_type)} AS {block.time_column}, {synced_at or 0} AS synced_at FROM readings
     )
-    SELECT location_id, {block.time_column},
+    SELECT location_id, {block.time_column}, {copy_column}
            {", ".join(f"first_value({name}) OVER arrival AS {name}" for name in block.site)},
            {", ".join(f"{_typed(name, kind)} AS {name}" for name, kind in block.variables.items())},
            fetched_at AS extracted_at
     FROM timed WHERE {block.time_column} IS NOT NULL
     WINDOW arrival AS (PARTITION BY location_id, {block.time_column} ORDER BY fetched_at, payload_id, place)
-    QUALIFY lead(payload_id) OVER arrival IS NULL
+    QUALIFY lead(synced_at) OVER arrival IS DISTINCT FROM synced_at
     """
 
 
@@ -146,8 +148,11 @@ COLLECTED_DAILY = _collected(DAILY)
 
 COLLECTED_HOURLY = _collected(HOURLY)
 
+HOURLY_HISTORY = _collected(HOURLY, synced_at="time_bucket(INTERVAL 6 HOUR, fetched_at) + INTERVAL 6 HOUR")
+
 _IS_NEW = "coalesce(extracted_at > (SELECT max(extracted_at) FROM weather_daily), true)"
-DAILY_REFRESH = f"""{_marts(f"FROM weather_daily UNION ALL BY NAME FROM ({COLLECTED_DAILY}) WHERE {_IS_NEW}")}
+_EXTENDED_HISTORY = f"FROM weather_daily UNION ALL BY NAME FROM ({COLLECTED_DAILY}) WHERE {_IS_NEW}"
+DAILY_REFRESH = f"""{_marts(_EXTENDED_HISTORY)}
 SELECT location_id, obs_date, f.city_name, temp_avg_c, f.temp_anomaly_c, f.precipitation_mm, precip_anomaly_mm,
        alert_type, severity, {_IS_NEW} AS is_new
 FROM facts f LEFT JOIN alerts USING (location_id, obs_date)
@@ -212,6 +217,24 @@ FROM openings
 WINDOW versions AS (PARTITION BY location_id, obs_date ORDER BY extracted_at)
 """
 
+EXTENDED_SNAPSHOT = f"""
+WITH seen AS (
+    SELECT *, row({", ".join([*DAILY.site, *DAILY.variables])})::VARCHAR AS content
+    FROM weather_daily, unnest(['2024-02-01', '2024-04-01', '2024-06-01']::TIMESTAMP[]) runs(valid_from)
+    WHERE location_id IS NOT NULL AND obs_date IS NOT NULL AND (synced_at < valid_from OR month(valid_from) = 6)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY location_id, obs_date, valid_from ORDER BY extracted_at DESC, copy_id DESC
+    )
+), openings AS (
+    FROM seen
+    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY location_id, obs_date ORDER BY valid_from)
+)
+SELECT location_id, obs_date, valid_from,
+       lead(valid_from) OVER (PARTITION BY location_id, obs_date ORDER BY valid_from) AS valid_to,
+       copy_id, {", ".join([*DAILY.site, *DAILY.variables])}
+FROM openings
+"""
+
 LOAD_CHECK = """
 SELECT location_id, count(*) AS row_count, max(extracted_at) AS latest_extracted_at FROM weather_daily GROUP BY ALL
 """
@@ -346,6 +369,39 @@ FROM staged WHERE {_last(30)}
 QUALIFY gap_days > 1
 """
 
+_CHECKED_AT = "TIMESTAMP '2024-05-03 09:00:00'"
+_GATE_COLUMN_TESTS = {"daily": DAILY_SOURCE_TESTS, "staged_daily": STAGING_TESTS, "hourly": HOURLY_TESTS}
+_GATE_ROW_TESTS = {
+    ("facts", "unique_key"): f"{_MARTS} SELECT 1 FROM facts GROUP BY location_id, obs_date HAVING count(*) > 1",
+    ("facts", "min_above_max"): MINIMUM_ABOVE_MAXIMUM,
+    ("facts", "date_gaps"): DATE_GAPS,
+    ("alerts", "orphan_alerts"): ORPHAN_ALERTS,
+    ("daily", "location_freshness"): f"""
+        FROM weather_locations ANTI JOIN (FROM weather_daily WHERE {_hours("extracted_at", _CHECKED_AT)} <= 25)
+        USING (location_id)
+    """,
+}
+_GATE_COUNTS = [
+    *(f"SELECT '{model}', * EXCLUDE (passed) FROM ({tests})" for model, tests in _GATE_COLUMN_TESTS.items()),
+    *(f"SELECT '{model}', '', '{test}', count(*) FROM ({rows})" for (model, test), rows in _GATE_ROW_TESTS.items()),
+    "VALUES ('hourly', 'loaded_at', 'not_null', 0), ('facts', 'built_at', 'not_null', 0)",
+]
+REFRESH_GATE = f"""
+WITH extended AS MATERIALIZED ({_EXTENDED_HISTORY})
+FROM (
+    WITH weather_daily AS (FROM extended), counts AS (
+        SELECT * EXCLUDE (passed) FROM ({MART_TESTS}) UNION ALL {" UNION ALL ".join(_GATE_COUNTS)}
+    ), ages(model, age) AS (
+        SELECT 'daily', {_hours("max(extracted_at)", _CHECKED_AT)} FROM extended
+        UNION ALL SELECT 'hourly', {_hours("max(extracted_at)", _CHECKED_AT)} FROM ({COLLECTED_HOURLY})
+    )
+    SELECT *, if(failures > 0, 'error', 'pass') AS status FROM counts
+    UNION ALL
+    SELECT model, '', 'source_freshness', if(age <= 49, 0, 1), if(age <= 25, 'pass', if(age <= 49, 'warn', 'error'))
+    FROM ages
+)
+"""
+
 OVERVIEW_TOTALS = f"""{_MARTS}
 SELECT count(DISTINCT location_id) AS locations, count(DISTINCT obs_date) AS days, min(obs_date) AS first_date,
        max(obs_date) AS last_date, {_mean("temp_avg_c", 1)} AS mean_temp_c,

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirante.functions.dates import zoneless
-from mirante.operators.quality import Suite
+from mirante.operators.quality import TEST_REPORT, Suite
 from mirante.plans.weather import checks, collect, dashboard, marts, staging
+from mirante.plans.weather.hourly_sync import HOURLY_HISTORY, sync_hourly
 from mirante.plans.weather.payloads import DAILY, HOURLY, Block, parse_payloads
 from mirante.plans.weather.refresh import Layers, refresh_weather
+from mirante.plans.weather.snapshot import SNAPSHOT, extend_snapshot
 from mirante.plans.weather.sync import HISTORY, sync
 from mirante.session import materialize, scratch_folder
 from mirante.sources.store import Store, Table
@@ -48,16 +50,21 @@ def _facts(
     places: bool = False,
     baselines: bool = True,
     window_rows: int = marts.BASELINE_ROWS,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """The facts of all time or of the last ``days`` days.
+    """The facts of all time, or of the ``days`` days up to ``as_of`` or the latest day.
 
     The list of sites is joined only for ``places``. Days are gathered by site only for a figure that uses the
-    ``baselines``; for the others the optimizer drops that window.
+    ``baselines``, and only as far back as those reach; for the others the optimizer drops that window.
     """
-    copies = _copies(spark, folder)
+    copies, last_day = _copies(spark, folder), F.lit(as_of) if as_of else _latest_day(spark, folder)
+    if days is not None and baselines:
+        copies = staging.copies_needed_from(copies, F.date_sub(last_day, days), window_rows - 1)
+    elif days is not None:
+        copies = dashboard.last_days(copies, days, last_day)
     staged = staging.stage_daily(staging.gathered_by_site(copies) if baselines else copies)
     facts = marts.daily_facts(staged, _locations(spark, folder) if places else None, window_rows)
-    return facts if days is None else dashboard.last_days(facts, days, _latest_day(spark, folder))
+    return facts if days is None else dashboard.last_days(facts, days, last_day)
 
 
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
@@ -81,6 +88,13 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return days.select(*staging.DAY_KEY, "city_name", *figures, "alert_type", "severity", "is_new")
 
 
+def refresh_gate(spark: SparkSession, folder: str, checked_at: datetime = datetime(2024, 5, 3, 9)) -> DataFrame:
+    """Run the whole weather job and return its stored report: every data test and freshness rating, with its status."""
+    layers = Layers.under(scratch_folder(spark, "weather"))
+    refresh_weather(spark, folder, layers, checked_at=checked_at)
+    return Store(spark, layers.quality).read(TEST_REPORT)
+
+
 def collected_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the daily arrays of all responses into a new raw table."""
     return _collected(spark, folder, DAILY)
@@ -118,6 +132,13 @@ def incremental_sync(spark: SparkSession, folder: str, earlier_runs: Sequence[da
     return source.select("copy_id", *staging.DAY_KEY, "extracted_at").join(copied, "copy_id", "left")
 
 
+def hourly_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Collect the responses and sync the raw hourly table every six hours; return every row that was copied."""
+    store = Store.scratch(spark, "hourly-history")
+    sync_hourly(store, _payloads(spark, folder))
+    return store.read(HOURLY_HISTORY)
+
+
 def staged_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The latest copy of each day under the standard names, also offered as a view."""
     return staging.as_view(staging.stage_daily(_copies(spark, folder)), staging.DAILY_VIEW).drop("loaded_at")
@@ -160,6 +181,20 @@ def revision_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return versions.select(*staging.DAY_KEY, "version_no", "valid_from", "valid_to", "copy_id", *measures)
 
 
+def extended_snapshot(
+    spark: SparkSession,
+    folder: str,
+    earlier_runs: Sequence[datetime] = _SYNC_TIMES,
+    last_run: datetime = datetime(2024, 6, 1),
+) -> DataFrame:
+    """Extend one snapshot with what was visible at each of ``earlier_runs``, then with everything, and return it."""
+    store, source = Store.scratch(spark, "snapshot"), _copies(spark, folder)
+    for run_at in earlier_runs:
+        extend_snapshot(store, source.where(F.col("synced_at") < zoneless(run_at)), run_at)
+    extend_snapshot(store, source, last_run)
+    return store.read(SNAPSHOT)
+
+
 def load_check(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and latest extraction per site in the raw copy."""
     return checks.load_summary(_copies(spark, folder))
@@ -270,7 +305,7 @@ def city_series(
     as_of: date | None = None,
 ) -> DataFrame:
     """The 90 days up to ``as_of`` or the latest day, for every site or for one site or region."""
-    facts, last_day = _facts(spark, folder, places=True), as_of or _latest_day(spark, folder)
+    facts, last_day = _facts(spark, folder, days=90, places=True, as_of=as_of), as_of or _latest_day(spark, folder)
     return dashboard.city_series(facts, last_day, location_id=location_id, region=region)
 
 
@@ -286,7 +321,7 @@ def monthly_anomaly(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_day_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All sites ranked by their temperature anomaly on the latest day."""
-    return dashboard.anomaly_ranking(_facts(spark, folder, places=True), _latest_day(spark, folder))
+    return dashboard.anomaly_ranking(_facts(spark, folder, days=0, places=True), _latest_day(spark, folder))
 
 
 def uv_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +351,7 @@ def strongest_rain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts of the last 90 days, flagged as recent and critical."""
-    return dashboard.alert_feed(marts.alerts(_facts(spark, folder, places=True)), _latest_day(spark, folder))
+    return dashboard.alert_feed(marts.alerts(_facts(spark, folder, days=90, places=True)), _latest_day(spark, folder))
 
 
 def alerts_by_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.dates import utc_now
-from mirante.operators.quality import Report
-from mirante.operators.ranking import number_rows
+from mirante.functions.dates import zoneless
+from mirante.operators.quality import TEST_REPORT, Report
 from mirante.plans.weather import marts, staging
 from mirante.plans.weather.checks import all_tests
 from mirante.plans.weather.collect import collect_new_payloads, read_raw
 from mirante.plans.weather.payloads import DAILY, HOURLY
-from mirante.plans.weather.sync import HISTORY, SYNC_RUNS, beyond_cursor, sync
-from mirante.session import concurrently
+from mirante.plans.weather.sync import sync
 from mirante.sources.schemas import DAILY_COPIES, LOCATIONS
-from mirante.sources.store import Store
+from mirante.sources.store import Store, Table
 from mirante.sources.tables import conform, read_csv, read_table
 
+APPENDED_DAYS = Table("appended_days")
+
+# An appended row is known by these columns, and outranks a copy of the same extraction that the source gets later.
+_COPY_KEY = [*staging.DAY_KEY, "extracted_at"]
+_AFTER_ALL_COPIES = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Layers:
@@ -51,41 +56,39 @@ def refresh_weather(
     locations_csv: str | None = None,
     window_rows: int = marts.BASELINE_ROWS,
     thresholds: marts.AlertThresholds = marts.DEFAULT_THRESHOLDS,
+    checked_at: datetime | None = None,
 ) -> Refresh:
     """Run the job on the tables in ``source``; the list of sites may come from a CSV file instead.
 
-    The history starts as a copy of the source's ``weather_daily``; ``is_new`` marks the facts collected since.
-    Collecting and syncing skip what they have already done, so a second run leaves the same tables.
+    The history is the source's ``weather_daily``, read where it lies on every run, and the collected rows that were
+    appended to it; ``is_new`` marks the facts that come from those. Collecting and appending skip what they have
+    already done, so a second run leaves the same tables. Freshness is judged at ``checked_at``, by default now.
     """
     if locations_csv:
         locations = read_csv(spark, locations_csv, LOCATIONS)
     else:
         locations = read_table(spark, source, "weather_locations")
-    raw, warehouse = Store(spark, layers.raw), Store(spark, layers.history)
-    concurrently(
-        spark,
-        lambda: collect_new_payloads(raw, read_table(spark, source, "weather_payloads")),
-        lambda: _open_history(warehouse, source),
-    )
-    _extend_history(warehouse, read_raw(raw, DAILY))
-
-    history, hourly = warehouse.read(HISTORY), read_raw(raw, HOURLY)
+    raw, warehouse, quality = Store(spark, layers.raw), Store(spark, layers.history), Store(spark, layers.quality)
+    collect_new_payloads(raw, read_table(spark, source, "weather_payloads"))
+    history = _extend_history(warehouse, read_table(spark, source, "weather_daily"), read_raw(raw, DAILY))
+
+    hourly = read_raw(raw, HOURLY)
     staged = staging.as_view(staging.stage_daily(staging.gathered_by_site(history)), staging.DAILY_VIEW)
     staging.as_view(staging.stage_hourly(hourly), staging.HOURLY_VIEW)
     facts, alerts = marts.build_marts(Store(spark, layers.marts), staged, locations, window_rows, thresholds)
-    report = all_tests(history, hourly, facts, alerts, locations).run(Store(spark, layers.quality))
-
-    first_sync = warehouse.read(SYNC_RUNS).where((F.col("target") == HISTORY.name) & (F.col("sync_run") == 1))
-    is_new = F.coalesce(F.col("extracted_at") > first_sync.select("cursor").scalar(), F.lit(True))
-    return Refresh(marts.with_alerts(facts, thresholds).withColumn("is_new", is_new), report)
 
+    checked_at = checked_at or datetime.now(UTC).replace(tzinfo=None)
+    report = all_tests(history, hourly, facts, alerts, locations, checked_at).run(quality)
+    quality.replace(TEST_REPORT, report.statuses(spark))
 
-def _open_history(warehouse: Store, source: str) -> None:
-    if HISTORY not in warehouse:
-        sync(warehouse, read_table(warehouse.spark, source, "weather_daily"))
+    appended = warehouse.read(APPENDED_DAYS).select(*_COPY_KEY, F.lit(True).alias("is_new"))
+    days = marts.with_alerts(facts, thresholds).join(appended, _COPY_KEY, "left").fillna({"is_new": False})
+    return Refresh(days, report)
 
 
-def _extend_history(warehouse: Store, raw_daily: DataFrame) -> None:
-    """Sync the newly collected days, giving them the next copy ids."""
-    copies = number_rows(beyond_cursor(warehouse, raw_daily), "copy_id", after=warehouse.read(HISTORY))
-    sync(warehouse, conform(copies.withColumn("synced_at", utc_now()), DAILY_COPIES))
+def _extend_history(warehouse: Store, copies: DataFrame, raw_daily: DataFrame) -> DataFrame:
+    """Append the raw rows extracted after all ``copies`` and all rows appended before; return the whole history."""
+    (newest,) = copies.agg(F.max("extracted_at")).first()
+    sync(warehouse, raw_daily.where(F.col("extracted_at") > zoneless(newest)) if newest else raw_daily, APPENDED_DAYS)
+    appended = warehouse.read(APPENDED_DAYS).withColumn("copy_id", F.lit(_AFTER_ALL_COPIES))
+    return copies.unionByName(conform(appended, DAILY_COPIES, fill_missing=True))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.dates import utc_now
 from mirante.functions.weather import beaufort, fahrenheit, weather_label
-from mirante.operators.keyed import first_per_key, hot_keys
+from mirante.operators.keyed import BROADCAST_KEYS, first_per_key, hot_keys
+from mirante.session import materialize
 
 DAY_KEY = ["location_id", "obs_date"]
 DAILY_VIEW = "staged_weather_daily"
@@ -27,6 +28,27 @@ def latest_copies(copies: DataFrame) -> DataFrame:
     return first_per_key(keyed_copies(copies), DAY_KEY, [F.desc("extracted_at"), F.desc("copy_id")])
 
 
+def copies_needed_from(copies: DataFrame, first_day: Column, earlier_days: int) -> DataFrame:
+    """The copies from ``first_day`` on, and those of each site's last ``earlier_days`` days with data before it.
+
+    Each site's cut-off comes from the key columns alone. The earliest of them filters the scan, and where the sites are
+    few enough to broadcast, each is cut at its own before any shuffle; otherwise some older copies stay.
+    """
+    copies, day, site = keyed_copies(copies), F.col("obs_date"), F.xxhash64("location_id")
+    days = copies.select(*DAY_KEY, F.when(day < first_day, day).alias("earlier"), (day >= first_day).alias("is_due"))
+    before = F.slice(F.sort_array(F.collect_set("earlier"), asc=False), 1, earlier_days)
+    first_due = F.min(F.when(F.col("is_due"), day))
+    cutoff = F.when(first_due.isNotNull(), F.least(F.array_min(before), first_due))
+    cutoffs = days.groupBy("location_id").agg(cutoff.alias("cutoff")).where("cutoff IS NOT NULL")
+    cutoffs = materialize(cutoffs.select(site.alias("site"), "cutoff"))
+
+    sites, earliest = cutoffs.agg(F.count("*"), F.min("cutoff")).first()
+    recent = copies.where(day >= F.lit(earliest))
+    if sites > BROADCAST_KEYS:
+        return recent
+    return recent.join(F.broadcast(cutoffs), (site == F.col("site")) & (day >= F.col("cutoff")), "left_semi")
+
+
 def gathered_by_site(copies: DataFrame) -> DataFrame:
     """The copies partitioned by site, so that staging, baselines and the join to the sites share one shuffle.
 

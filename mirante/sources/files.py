@@ -30,10 +30,10 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._system.globStatus(self._locate(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of ``names(pattern)``, without fetching the others."""
-        entries = self._system.globStatus(self._locate(pattern))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def holds_more_than(self, size: int) -> bool:
+        """Whether this is a folder, and its files have more than ``size`` bytes together."""
+        content = self._system.getContentSummary(self._locate(""))
+        return content.getDirectoryCount() > 0 and content.getLength() > size
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

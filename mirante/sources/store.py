@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -58,6 +59,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published to the store after this one opened it."""
 
 
+def _manifest(version: int) -> str:
+    return f"_published/{version:010d}.json"
+
+
 class Store:
     """The tables under ``path``, as of opening it plus what this object has published since."""
 
@@ -66,8 +71,8 @@ class Store:
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self._state: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}}
-        if latest := self.folder.last_name("_published/*.json"):
-            self._state = json.loads(self.folder.read_text(f"_published/{latest}"))
+        if latest := self._latest_version():
+            self._state = json.loads(self.folder.read_text(_manifest(latest)))
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
@@ -87,6 +92,10 @@ class Store:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
+    def folders(self, table: Table) -> list[str]:
+        """The names of the published folders that make up a table."""
+        return list(self._state["tables"][table.name]["loads"]) if table in self else []
+
     def read(self, table: Table, where: Column | None = None, merged: bool = True) -> DataFrame:
         """The rows of a table; none if it was never written.
 
@@ -169,6 +178,13 @@ class Store:
             if folder not in entry["loads"] and folder < self._next_load_prefix()
         ]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found in a few probes, however many have been published."""
+        beyond = 1
+        while self.folder.exists(_manifest(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self.folder.exists(_manifest(version)))
+
     def _commit(self, entries: Mapping[str, Any], progress: Mapping[str, Any]) -> None:
         state = {
             "version": self._state["version"] + 1,
@@ -176,7 +192,7 @@ class Store:
             "progress": {**self.progress, **progress},
         }
         try:
-            self.folder.write_new(f"_published/{state['version']:010d}.json", json.dumps(state))
+            self.folder.write_new(_manifest(state["version"]), json.dumps(state))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again") from taken
         self._state = state

@@ -78,13 +78,11 @@ def start_routing(store: Store, source: Source, mode: str = "initial", interval:
     """
     if mode not in MODES:
         raise ValueError(f"Unknown consumer mode: {mode}")
-    stream = with_target(_valid_messages(source.open(store.spark, from_start=mode == "initial")))
+    first_mode = store.progress.get("routing_mode", mode)
+    messages = source.open_after_backlog(store) if first_mode == "append" else source.open(store.spark)
     if "routing_mode" not in store.progress:
-        if mode == "append" and isinstance(source, FileSource):
-            # Batches that do nothing mark the present files as seen without reading them.
-            start_stream(stream, store, "routing", lambda batch, batch_id: None).awaitTermination()
         store.publish(progress={"routing_mode": mode})
-    return start_stream(stream, store, "routing", partial(route_batch, store), interval)
+    return start_stream(with_target(_valid_messages(messages)), store, "routing", partial(route_batch, store), interval)
 
 
 def route_batch(store: Store, batch: DataFrame, batch_id: int) -> None:

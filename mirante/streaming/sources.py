@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirante.functions.columns import position_in
+from mirante.functions.columns import decode
 from mirante.functions.dates import as_utc
 from mirante.session import scratch_folder
 from mirante.sources.files import Folder
@@ -19,41 +20,71 @@ from mirante.sources.tables import read_table, spread, table_path
 
 # A table with fewer files cannot be replayed in several batches of several tasks each.
 _FEWEST_FILES = 24
+_MOST_BYTES_TO_SPLIT = 2**30
+
+_BACKLOG = "_streams/backlog"
+
+# The bits of a message's offset that tell topics apart, and partitions.
+_TOPIC_BITS, _PARTITION_BITS = 10, 14
 
 
 @dataclass(frozen=True)
 class FileSource:
-    """A folder of Parquet files; ``files_per_batch`` bounds the size of a micro-batch."""
+    """A folder of Parquet files, or some of its ``subfolders``; ``files_per_batch`` bounds a micro-batch."""
 
     path: str
     schema: Schema
     files_per_batch: int | None = None
+    subfolders: Sequence[str] = ()
 
-    def open(self, spark: SparkSession, from_start: bool = True) -> DataFrame:
-        """The rows as a stream. A folder has no notion of its end, so it is always read from the start."""
+    @property
+    def _pattern(self) -> str:
+        return f"{self.path}/{{{','.join(self.subfolders)}}}" if self.subfolders else self.path
+
+    def open(self, spark: SparkSession) -> DataFrame:
+        """The rows as a stream, from the first file on."""
         reader = spark.readStream.schema(ddl(self.schema))
+        if self.subfolders:
+            reader = reader.option("basePath", self.path)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return reader.parquet(self._pattern)
+
+    def open_after_backlog(self, store: Store) -> DataFrame:
+        """The rows of the files that were not there yet when this was first called for ``store``.
+
+        The backlog is listed in the store before anything is consumed, so no stop can move its end. Its files are
+        passed over by name, without being read.
+        """
+        listing, name = f"{store.path}/{_BACKLOG}", F.col("_metadata.file_path")
+        if not store.folder.exists(f"{_BACKLOG}/_SUCCESS"):
+            files = store.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._pattern)
+            files.select(name).write.mode("append").text(listing)
+        # A file stream keeps the names of all the files it has seen in any case.
+        backlog = [path for (path,) in store.spark.read.text(listing).collect()]
+        return self.open(store.spark).where(~name.isin(backlog))
 
     @classmethod
     def of_appends(cls, store: Store, table: Table, files_per_batch: int | None = None) -> FileSource:
-        """The rows appended to a stored table. Those of a write that was repeated after a stop come twice."""
-        store.folder.create(table.name)
+        """The rows that have been published in a stored table so far. Those of stopped writes never show."""
+        # A pattern must match something, even while the table is empty.
+        nothing = f"{LOAD_ID}=none"
+        store.folder.create(f"{table.name}/{nothing}")
         in_files = {name: kind for name, kind in table.schema.items() if name not in table.partition_by}
         in_paths = {LOAD_ID: "string"} | {name: table.schema[name] for name in table.partition_by}
-        return cls(f"{store.path}/{table.name}", in_files | in_paths, files_per_batch)
+        published = store.folders(table) or [nothing]
+        return cls(f"{store.path}/{table.name}", in_files | in_paths, files_per_batch, published)
 
     @classmethod
     def replaying(cls, spark: SparkSession, folder: str, name: str, batches: int = 3) -> FileSource:
         """An input table in about ``batches`` micro-batches.
 
-        A table of many files is read where it lies. One of too few is first split in the shared folder, where
-        each core writes one file per batch.
+        A table of many or large files is read where it lies. A small one of too few is first split in the shared
+        folder, where each core writes one file per batch.
         """
         table, path = read_table(spark, folder, name), table_path(folder, name)
         files = len(table.inputFiles())
-        if files < max(batches, _FEWEST_FILES):
+        if files < max(batches, _FEWEST_FILES) and not Folder(spark, path).holds_more_than(_MOST_BYTES_TO_SPLIT):
             path = scratch_folder(spark, f"replay-{name}")
             rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
             spread(table, table.columns[0]).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
@@ -72,6 +103,10 @@ class KafkaSource:
     topics: Sequence[str]
     messages_per_batch: int | None = None
 
+    def open_after_backlog(self, store: Store) -> DataFrame:
+        """The messages sent after the stream's first start, whose offsets Spark saves before it consumes any."""
+        return self.open(store.spark, from_start=False)
+
     def open(self, spark: SparkSession, from_start: bool = True) -> DataFrame:
         """The messages as a stream; ``from_start`` matters only to a stream without a saved position."""
         options = {
@@ -88,12 +123,16 @@ class KafkaSource:
     def as_messages(self, records: DataFrame) -> DataFrame:
         """Kafka records in the columns of the message log.
 
-        Kafka counts offsets per partition, so the topic and partition go into the low 20 bits. That keeps offsets
-        distinct, and ordered among the messages of one key.
+        Kafka counts offsets per partition, so a checksum of the topic's name and the partition go into the low bits.
+        That keeps offsets distinct, and ordered among the messages of one key in one topic. Kafka has no order across
+        topics, so all messages for one row of a table must be sent to the same one.
         """
-        lane = F.shiftleft(position_in("topic", self.topics), 14) + F.col("partition")
+        numbers = {topic: zlib.crc32(topic.encode()) % 2**_TOPIC_BITS for topic in self.topics}
+        if len(set(numbers.values())) < len(numbers):
+            raise ValueError(f"Two topics have the same number, so one needs another name: {numbers}")
+        lane = F.shiftleft(decode("topic", numbers), _PARTITION_BITS) + F.col("partition")
         return records.select(
-            (F.shiftleft("offset", 20) + lane).alias("msg_offset"),
+            (F.shiftleft("offset", _TOPIC_BITS + _PARTITION_BITS) + lane).alias("msg_offset"),
             "topic",
             as_utc("timestamp").alias("sent_at"),
             F.col("value").cast("string").alias("msg_value"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mirante.functions.dates import year_month
-from mirante.operators.keyed import latest_write_wins
+from mirante.operators.keyed import BROADCAST_KEYS, latest_write_wins
 from mirante.plans.weather.collect import upsert_parsed
 from mirante.plans.weather.marts import BASELINE_ROWS, DEFAULT_THRESHOLDS, AlertThresholds, with_alerts, with_baselines
 from mirante.plans.weather.payloads import parse_payloads
 from mirante.plans.weather.staging import latest_copies, stage_daily
-from mirante.session import materialize
+from mirante.session import cached
 from mirante.sources.schemas import DAILY_COPIES, ddl
 from mirante.sources.store import Store, Table
 from mirante.sources.tables import conform
@@ -38,20 +39,26 @@ SEEN_DAYS = Table(
     "seen_days",
     {name: kind for name, kind in DAILY_COPIES.items() if name not in _NOT_USED_BY_ALERTS} | {"year_month": "string"},
     partition_by=("year_month",),
+    cluster_by=("location_id",),
     merge=latest_copies,
 )
 # The alerts of a site's month, and how many days of it have rows. Replacing a month withdraws its old alerts.
 MONTHLY_ALERTS = Table(
     "monthly_alerts",
     {"location_id": "string", "year_month": "string", "days": "bigint", "alerts": f"array<struct<{ddl(_ALERT)}>>"},
+    cluster_by=("location_id",),
     merge=latest_write_wins(*_SITE_MONTH),
 )
 
 
 def start_collection(store: Store, payloads: FileSource, interval: str | None = None) -> StreamingQuery:
     """Upsert each batch of forecast responses into the raw daily and hourly tables."""
-    parsed = parse_payloads(payloads.open(store.spark))
-    return start_stream(parsed, store, "collection", lambda batch, _: upsert_parsed(store, batch), interval)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as responses:
+            upsert_parsed(store, responses)
+
+    return start_stream(parse_payloads(payloads.open(store.spark)), store, "collection", upsert, interval)
 
 
 def start_alerting(
@@ -81,28 +88,42 @@ def update_alerts(
     """Judge again the months whose baselines a batch can change, reading no more history than that takes.
 
     A day reaches the baselines of its site's next rows, and those need the rows before them, however far away in
-    time. The stored day counts turn these row distances into months, and only those months are read.
+    time. The stored day counts turn these row distances into months, and only those are read, for the batch's sites.
     """
     month = year_month("obs_date").alias("year_month")
     load = store.write(SEEN_DAYS, latest_copies(batch).select("*", month))
     arrived = store.read_back(load)
-    in_reach = materialize(_months_in_reach(store.read(MONTHLY_ALERTS, merged=False), arrived, window_rows))
-    (calendar_months,) = in_reach.agg(F.collect_set("year_month")).first()
-    known = store.read(SEEN_DAYS, where=F.col("year_month").isin(calendar_months), merged=False)
-    copies = known.join(in_reach, _SITE_MONTH, "left_semi").unionByName(arrived)
-
-    days = with_baselines(stage_daily(conform(copies, DAILY_COPIES, fill_missing=True)), window_rows)
-    alert = F.when(F.isnotnull("alert_type"), F.struct(*_ALERT))
-    judged = (
-        with_alerts(days, thresholds)
-        .groupBy("location_id", month)
-        .agg(F.count("*").alias("days"), F.collect_list(alert).alias("alerts"))
-        .join(in_reach.where("is_affected"), _SITE_MONTH, "left_semi")
-    )
-    written = store.publish(append={SEEN_DAYS: load, MONTHLY_ALERTS: judged})
+    of_batch_sites = _site_filter(arrived, load.row_count)
+    stored_months = of_batch_sites(store.read(MONTHLY_ALERTS, merged=False))
+    with cached(_months_in_reach(stored_months, arrived, window_rows)) as in_reach:
+        (calendar_months,) = in_reach.agg(F.collect_set("year_month")).first()
+        known = of_batch_sites(store.read(SEEN_DAYS, where=F.col("year_month").isin(calendar_months), merged=False))
+        copies = known.join(in_reach, _SITE_MONTH, "left_semi").unionByName(arrived)
+
+        days = with_baselines(stage_daily(conform(copies, DAILY_COPIES, fill_missing=True)), window_rows)
+        alert = F.when(F.isnotnull("alert_type"), F.struct(*_ALERT))
+        judged = (
+            with_alerts(days, thresholds)
+            .groupBy("location_id", month)
+            .agg(F.count("*").alias("days"), F.collect_list(alert).alias("alerts"))
+            .join(in_reach.where("is_affected"), _SITE_MONTH, "left_semi")
+        )
+        written = store.publish(append={SEEN_DAYS: load, MONTHLY_ALERTS: judged})
     log.info("Batch %d: %d days arrived, %d months were judged", batch_id, load.row_count, written[MONTHLY_ALERTS])
 
 
+def _site_filter(arrived: DataFrame, row_count: int) -> Callable[[DataFrame], DataFrame]:
+    """Narrows a stored table to the sites of a batch before any shuffle, unless the batch is too large to broadcast.
+
+    The tables are clustered by site, so the range of the batch's sites also lets the scan skip most of their rows.
+    """
+    site, digest = F.col("location_id"), F.xxhash64("location_id")
+    in_range = site.between(*map(F.lit, arrived.agg(F.min(site), F.max(site)).first()))
+    sites = arrived.select(digest.alias("site_digest"))
+    sites = F.broadcast(sites) if row_count <= BROADCAST_KEYS else sites.distinct()
+    return lambda stored: stored.where(in_range).join(sites, digest == F.col("site_digest"), "left_semi")
+
+
 def _months_in_reach(stored_months: DataFrame, arrived: DataFrame, window_rows: int) -> DataFrame:
     """The months of each site that lie within a window's rows of a month in which days arrived.
 

@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+from tests.by_hand import portals
 from tests.by_hand.portals import MONTHS, arrived, semester_in, year_in, year_of_bulletin
 
 LETTERS = "A-ZÀÁÂÃÄÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ"
@@ -272,3 +273,42 @@ class Documents:
         for rank, (row, kind, status, inserted) in enumerate(reversed(entries[-50:]), 1):
             skipped = int(status == "ignorado")
             yield rank, row["fetch_id"], row["fetched_at"], status, kind, row["url"], inserted, skipped
+
+    def download_plan(self):
+        stored = {(row["portal"], row["ano"], row["mes"]) for row in self.crimes if row["tabela"] in BULLETIN_TABLES}
+        stored |= {(portal, year, None) for portal, year, _ in stored}
+        answers = {}
+        for row in self.downloads:
+            answers.setdefault((row["run_id"], row["kind"], row["url"]), []).append(row["http_status"])
+        for page in self.downloads:
+            bulletins = sorted(portals.bulletin_links([page]), key=lambda link: (-link[1], link[3]))
+            files = [("bulletin", url, year, _month_of(url.split("/")[-1])) for _, year, url, _ in bulletins]
+            files += [("sheet", url, year, None) for _, _, url, _, year, _ in portals.sheet_links([page])]
+            for plan_no, (kind, url, *period) in enumerate(files, 1):
+                tries = answers.get((page["run_id"], kind, url), [])
+                status = "downloaded" if 200 in tries else "failed" if tries else "pending"
+                if kind == "bulletin" and (page["portal"], *period) in stored:
+                    status = "skipped"
+                yield page["fetch_id"], plan_no, page["portal"], kind, url, *period, status
+
+    def store_structure(self):
+        limits = {"tipo_ocorrencia": 200, "municipio": 200, "regiao": 100, "periodo": 100}
+        limits |= {"tipo_dados": 100, "status": 50, "fonte": 500}
+        tables = {
+            "dados_seguranca": (
+                "fetch_id table_no row_no run_id portal tipo_ocorrencia municipio regiao periodo quantidade ano mes "
+                "data_coleta dados_brutos",
+                list(portals.loaded_records(self.downloads)),
+            ),
+            "historico_execucao": (
+                "status tipo_dados fonte fetch_id started_at registros_inseridos registros_ignorados",
+                [(status, kind, row["url"]) for row, kind, status, _ in self._history()],
+            ),
+        }
+        for table, (columns, rows) in tables.items():
+            for at, column in enumerate(columns.split()):
+                lengths = [len(row[at]) for row in rows if column in limits]
+                over = sum(length > limits[column] for length in lengths)
+                finding = "has_violations" if over else "ok"
+                yield "before", table, column, "missing_table", None, None, None
+                yield "after", table, column, finding, len(rows), max(lengths, default=None), over

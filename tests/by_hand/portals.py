@@ -132,9 +132,17 @@ def _is_json(download):
     return download["kind"] == "api"
 
 
+class _Members(dict):
+    """A JSON object that also lists the members whose keys come again."""
+
+    def __init__(self, pairs):
+        super().__init__(pairs)
+        self.items = lambda: pairs
+
+
 def json_fields(downloads):
     for response in filter(_is_json, arrived(downloads, "api")):
-        top = json.loads(response["body"])
+        top = json.loads(response["body"], object_pairs_hook=_Members)
         if isinstance(top, dict):
             lists = [top[key] for key in ("data", "dados", "results", "records", "items") if type(top.get(key)) is list]
             top = lists[0] if lists and lists[0] else [top]
@@ -199,6 +207,15 @@ def loaded_records(downloads):
                 yield *record[:3], run_id, download["portal"], *record[3:], download["fetched_at"]
 
 
+def record_listings(downloads):
+    for record in loaded_records(downloads):
+        kind, municipality, _, _, _, year, month, _ = record[5:]
+        matches = municipality == "Zuveçaia", kind == "Roubo de carga", year == 2024, (year, month) == (2024, 1)
+        for variant, is_match in zip(("municipality", "type", "year", "month"), matches, strict=True):
+            if is_match:
+                yield variant, *record[:3], *record[4:]
+
+
 def record_totals(downloads):
     quantities = defaultdict(list)
     for *_, kind, municipality, _, _, quantity, _, _, _ in loaded_records(downloads):

@@ -1,10 +1,28 @@
 import csv
 import io
 
-HEADERS = """ano|Ano, mes|Mês|mês, mes_ano|Mês-Ano, uf|UF|sigla_uf, uf_nome|UF Nome, codigo_municipio|Código Município,
-    municipio|Município, regiao|Região, tipo_crime|Tipo Crime, vitimas|Vítimas|vítimas,
-    ocorrencias|Ocorrências|ocorrências|quantidade, homicidio_doloso, lesao_corp_morte, latrocinio, roubo_veiculo,
-    roubo_carga, roubo_inst_financeira, furto_veiculo, estupro"""
+# The spellings of each field's header, in order of preference.
+HEADERS = [
+    ["ano", "Ano"],
+    ["mes", "Mês", "mês"],
+    ["mes_ano", "Mês-Ano"],
+    ["uf", "UF", "sigla_uf"],
+    ["uf_nome", "UF Nome"],
+    ["codigo_municipio", "Código Município"],
+    ["municipio", "Município"],
+    ["regiao", "Região"],
+    ["tipo_crime", "Tipo Crime"],
+    ["vitimas", "Vítimas", "vítimas"],
+    ["ocorrencias", "Ocorrências", "ocorrências", "quantidade"],
+    ["homicidio_doloso"],
+    ["lesao_corp_morte"],
+    ["latrocinio"],
+    ["roubo_veiculo"],
+    ["roubo_carga"],
+    ["roubo_inst_financeira"],
+    ["furto_veiculo"],
+    ["estupro"],
+]
 
 
 def published_records(downloads, choices):
@@ -18,8 +36,7 @@ def published_records(downloads, choices):
         header, *records = [cells for cells in csv.reader(text, delimiter=";") if cells] or [[]]
         for row_no, cells in enumerate(records, 1):
             cell_under = dict(zip(header, cells + [None] * len(header), strict=False))
-            spellings = [names.strip().split("|") for names in HEADERS.split(",")]
-            values = [next((cell_under[name] for name in names if name in cell_under), "") for names in spellings]
+            values = [next((cell_under[name] for name in names if name in cell_under), "") for names in HEADERS]
             if level == "estado":
                 values[5:8] = [None] * 3
             extracted = file["fetched_at"].isoformat(timespec="seconds")

@@ -73,7 +73,7 @@ def test_compaction_changes_no_row(spark, tables, run, store, capsys):
 
 def test_the_consumer_reads_what_the_producer_wrote(spark, run, store):
     run("publish-safety --source {source} --target {target}/producer")
-    run("route-safety --mode initial --landing {target}/producer/messages --target {target}/consumer")
+    run("route-safety --mode initial --producer {target}/producer --target {target}/consumer")
     assert not read_routed(Store(spark, f"{store.path}/consumer")).isEmpty()
     with pytest.raises(SystemExit, match="either"):
         run("route-safety --mode initial --target {target}/consumer")
@@ -137,3 +137,7 @@ def test_a_saved_response_is_loaded_only_once(spark, run, store, tmp_path):
     for _ in range(2):
         run(f"load-saved-records {path} --kind api --portal p.example --target {{target}} --exports {{target}}/exports")
     assert rows_of(Store(spark, store.path).read(RECORDS), "municipio", "quantidade") == [("Itá", 4)]
+    run("list-records --store {target} --municipality Itá --output {target}/listing")
+    assert rows_of(spark.read.parquet(f"{store.path}/listing"), "quantidade") == [(4,)]
+    assert run("check-extraction --store {target} --tables dados_seguranca") == 0
+    assert run("check-extraction --store {target}") == 1

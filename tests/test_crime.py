@@ -1,8 +1,10 @@
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from mirante.functions.dates import zoneless
 from mirante.plans.crime import checks, dashboard
 from mirante.plans.crime.tables import CRIME_TABLES, split_tables, stack_tables
 from tests.support import assert_same_rows, frame, rows_of
@@ -65,3 +67,17 @@ def test_departures_from_the_declared_structure(spark, records, tmp_path):
         "column ano is string, not int",
         "column fonte is missing",
     ]
+
+
+def test_the_inventory_reports_a_mistyped_column_and_counts_the_rest(records, store, tmp_path):
+    path = str(tmp_path / "crimes")
+    assert set(rows_of(checks.check_tables(store, path), "row_count", "status")) == {(0, "warning")}
+    records.withColumn("municipio", records.id).write.parquet(path)
+    assert sorted(rows_of(checks.check_tables(store, path), "row_count")) == [(0,), (0,), (1,), (1,), (2,)]
+    assert ("column municipio is bigint, not string",) in rows_of(store.read(checks.STRUCTURE_PROBLEMS))
+
+
+def test_json_rows_keep_microseconds(records):
+    timed = records.withColumn("data_coleta", zoneless(datetime(2024, 1, 2, 3, 4, 5, 123456)))
+    served = rows_of(dashboard.as_json(dashboard.labelled(timed)))
+    assert {json.loads(text)["data_coleta"] for (text,) in served} == {"2024-01-02T03:04:05.123456"}

@@ -1,5 +1,6 @@
 import json
 import re
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 
@@ -52,6 +53,17 @@ def test_a_period_goes_to_the_first_bulletin_with_rows(spark, store, monkeypatch
     assert len(set(rows_of(stored, "id"))) == 2
 
 
+def test_a_file_of_a_stored_period_reaches_no_reader(store):
+    def watched(files):
+        read.extend(rows_of(files, "fetch_id"))
+        return cells.state_totals(files)
+
+    read, method = [], replace(loads.BY_POSITION, readers=(watched,))
+    load(store, method, bulletin(1, "2024_01.pdf"))
+    load(store, method, bulletin(2, "2024_01.pdf"), bulletin(3, "2024.pdf"), bulletin(4, "2024_02.pdf"))
+    assert read == [(1,), (4,)]
+
+
 def test_a_full_reload_starts_from_empty_tables_and_takes_the_newest_years(store):
     files = [bulletin(year, f"{year}.pdf") for year in (2021, 2023, 2022)]
     assert load(store, loads.SCANNED_SECTIONS, *files) == {CRIMES.name: 3, HISTORY.name: 3}

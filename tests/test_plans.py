@@ -69,3 +69,7 @@ def test_decoding_stays_in_the_jvm(plan, name):
 
 def test_a_message_is_parsed_once(plan):
     assert plan("safety.monthly_totals").count("from_json(") == 1
+
+
+def test_json_rows_are_served_without_a_shuffle(plan):
+    assert "Exchange" not in plan("crime.json_rows")

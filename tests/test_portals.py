@@ -62,6 +62,30 @@ def test_json_values_stay_as_written(spark):
     assert fields_of(spark, body, "api") == [(0, 2, *field) for field in values]
 
 
+def test_a_repeated_member_is_a_field_of_its_own(spark):
+    fields = [("a", "1"), ("b", '{"k":1,"k":2}'), ("a", "3")]
+    assert fields_of(spark, '[{"a":1,"b":{"k":1,"k":2},"a":3}]', "api") == [(0, 1, *field) for field in fields]
+
+
+@pytest.mark.parametrize("depth", [600, 60_000])
+def test_a_deep_value_is_kept_whole(spark, depth):
+    deep = '{"k]":[' * depth + "1.0" + "]}" * depth
+    assert fields_of(spark, f'[{{"a":1}},{{"b":{deep}}}]', "api") == [(0, 1, "a", "1"), (0, 2, "b", deep)]
+    assert fields_of(spark, f'[{{"a":NaN}},{{"b":{deep}}}]', "api") == []
+    assert fields_of(spark, f'[{{"a":1}},{{"b":{deep[:-900]}', "api") == []
+
+
+def test_a_span_fills_every_position_under_the_header(spark):
+    page = "<table><tr><th colspan=1200>a<th>b<tr><td colspan=2000000000 rowspan=2>1<tr></table>"
+    assert fields_of(spark, page) == [(1, row_no, name, "1") for row_no in (1, 2) for name in "a" * 1200 + "b"]
+
+
+def test_a_repeated_header_does_not_slow_a_wide_record(spark):
+    members = ",".join(f'"k{number % 100_000}":{number}' for number in range(100_001))
+    found = records.normalise(records.extract_records(downloads(spark, f"{{{members}}}", kind="api")))
+    assert rows_of(found, "size(array_distinct(json_object_keys(dados_brutos)))") == [(100_001,)]
+
+
 def test_the_raw_record_keeps_fields_of_the_same_name(spark):
     page = downloads(spark, '<table><tr><th>Total<th>Total<th>x<tr><td>1<td>2<td>"</table>')
     ((quantity, raw),) = rows_of(records.normalise(records.extract_records(page)), "quantidade", "dados_brutos")
@@ -94,6 +118,15 @@ def test_a_load_stores_exports_and_can_be_retried(spark, store, tmp_path, monkey
     assert [store.read(table).count() for table in (load.RECORDS, load.REJECTED_RECORDS)] == [1, 1]
 
 
+def test_only_none_leaves_a_filter_of_the_listing_out(spark, store):
+    places = [("Itá", 1), ("", 1), ("itá", None)]
+    stored = [{"row_no": number, "municipio": name, "mes": month} for number, (name, month) in enumerate(places)]
+    store.replace(load.RECORDS, frame(spark, load.RECORDS.schema, stored))
+    calls = [({}, [0, 1, 2]), ({"municipio": ""}, [1]), ({"mes": 1}, [0, 1]), ({"municipio": "itá", "mes": 0}, [])]
+    for filters, expected in calls:
+        assert_same_rows(load.list_records(store, **filters).select("row_no"), zip(expected))
+
+
 def metrics(spark, *runs):
     return frame(spark, {"run_id": "bigint", "extracted": "bigint", "status": "string"}, runs)
 

@@ -14,7 +14,16 @@ from mirante.sources.store import Store
 from mirante.sources.tables import conform, read_table
 from tests.awkward import Awkward
 from tests.by_hand import sales as by_hand
-from tests.support import Stopped, arrow_table, assert_same_rows, plan_of, rows_of, stop_at_publication, write_tables
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    plan_of,
+    read_rows,
+    rows_of,
+    stop_at_publication,
+    write_tables,
+)
 
 OPENED, CHANGED = date(2021, 1, 1), date(2026, 1, 10)
 
@@ -129,6 +138,36 @@ def test_a_stopped_refresh_ends_like_an_unbroken_one(spark, source, store, monke
     assert rows_of(spark.table(reports.PRODUCT_CHANNEL_VIEW)) == [("Mouse", "Loja", 30, 3)]
 
 
+def test_a_feed_is_compared_only_with_the_stored_facts_of_its_months(spark, source, store, monkeypatch):
+    def watched(incoming, stored, *arguments, **options):
+        plans.append(plan_of(stored))
+        return keyed.not_yet_stored(incoming, stored, *arguments, **options)
+
+    plans, store = [], open_warehouse(spark, source, store.path)
+    monkeypatch.setattr(loads, "not_yet_stored", watched)
+    years_late = read_table(spark, source, "venda_carga").where("carga_id = 1")
+    assert loads.load_sales(store, years_late).duplicate == 1
+    assert "= 202101" in plans[0].partition("PartitionFilters")[2]
+
+
+def test_a_later_refresh_takes_in_new_customers_channels_and_products(spark, source, store, tmp_path):
+    loads.refresh_warehouse(spark, source, store.path)
+    # The warehouse has by now issued the product keys 2 and 3 itself.
+    added = {
+        "dim_produto": [(2, 101, "Cabo", "Cabos", OPENED, None, True), (9, 102, "Tela", "Telas", OPENED, None, True)],
+        "dim_cliente": [{"sk_cliente": 2, "id_cliente": 201}],
+        "dim_canal": [(2, 301, "Site", None, None)],
+        "venda_carga": [(5, 101, 201, 301, CHANGED, 1, Decimal(5))],
+        "dim_alteracoes": [],
+    }
+    grown = write_tables(tmp_path / "grown", **{name: read_rows(source, name) + rows for name, rows in added.items()})
+    second, third = (rows_of(loads.refresh_warehouse(spark, grown, store.path)) for _ in range(2))
+    assert ("Cabos", 2026, 5, 1, 1, 1) in second
+    assert_same_rows(third, second)
+    products = Store(spark, store.path).read(PRODUCTS).select("sk_produto", "id_produto")
+    assert_same_rows(products, [(1, 100), (2, 100), (3, 100), (9, 102), (10, 101)])
+
+
 def test_the_customer_report_is_callable_from_sql(spark, source):
     reports.register_customer_report(Star.from_folder(spark, source))
     expected = [("Acessórios", "Mouse", 2021, 1, 10, 1)]
@@ -136,6 +175,8 @@ def test_the_customer_report_is_callable_from_sql(spark, source):
     assert rows_of(spark.sql("SELECT * FROM customer_report(report_year => 2022)")) == []
     assert rows_of(reports.customer_report(spark, "D'Ávila", 2021)) == expected
     assert rows_of(reports.customer_report(spark, "d'ávila")) == []
+    variants = reports.customer_report_variants(Star.from_folder(spark, source), "D'Ávila", 2022)
+    assert_same_rows(variants, [(variant, *expected[0]) for variant in ("all", "customer")])
 
 
 def test_the_year_of_the_customer_report_reaches_the_scan(spark, source, configure):

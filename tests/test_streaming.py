@@ -15,7 +15,7 @@ from mirante.sources.schemas import INPUT_TABLES
 from mirante.sources.store import Store
 from mirante.streaming import safety, weather
 from mirante.streaming.sources import FileSource, KafkaSource
-from tests.support import arrow_table, assert_same_rows, frame, rows_of, stop_at_publication, write_tables
+from tests.support import Stopped, arrow_table, assert_same_rows, frame, rows_of, stop_at_publication, write_tables
 
 SENT_AT = datetime(2025, 3, 9, 2, 30)
 
@@ -101,6 +101,26 @@ def test_append_mode_skips_the_backlog_at_the_first_start_only(spark, store, log
     assert rows_of(read_routed(store), "id") == [("while stopped",)]
 
 
+@pytest.mark.parametrize("step", [1, 2, 3])
+def test_no_stop_moves_the_end_of_the_backlog(spark, store, log, monkeypatch, step):
+    for offset in range(2):
+        log.deliver(message(offset, id="backlog"))
+    stop_at_publication(monkeypatch, step)
+    with pytest.raises((Stopped, StreamingQueryException)):
+        safety.start_routing(store, log.source, "append").awaitTermination()
+    log.deliver(message(2, id="after the stop"))
+    store = Store(spark, store.path)
+    safety.start_routing(store, log.source, "append").awaitTermination()
+    assert rows_of(read_routed(store), "id") == [("after the stop",)]
+
+
+def test_the_backlog_is_not_read(store, log):
+    # Made up: a file that any reader would fail on.
+    (log.folder / "old.parquet").write_text("not Parquet")
+    safety.start_routing(store, log.source, "append").awaitTermination()
+    assert read_routed(store).isEmpty()
+
+
 def test_deduplication_remembers_content_across_restarts(store, log, monkeypatch):
     resent = message(7, id="resent", uf="KO", ano=2024)
     log.deliver(resent, message(8, id="other", uf="KO", ano="2024", mes=""))
@@ -134,20 +154,35 @@ def test_kafka_records_become_messages_with_distinct_offsets(spark):
     offsets = [offset for (offset,) in rows_of(messages, "msg_offset")]
     assert offsets == sorted(set(offsets))
     assert set(rows_of(messages, "sent_at", "msg_value")) == {(SENT_AT, "é")}
+    assert_same_rows(KafkaSource("unused", ["c", "b", "a"]).as_messages(records), messages)
 
 
-def test_refetched_records_are_stored_once(spark, tmp_path):
-    def visit(run, body):
-        common = {"run_id": run, "url": "u", "http_status": 200, "fetched_at": SENT_AT + timedelta(run)}
-        catalog = json.dumps({"resources": [{"id": "r", "format": "csv", "url": "u"}]})
-        return [
-            common | {"fetch_id": 2 * run, "kind": "catalog", "body": catalog},
-            common | {"fetch_id": 2 * run + 1, "kind": "csv", "body": body},
-        ]
+def visit(run, body):
+    common = {"run_id": run, "url": "u", "http_status": 200, "fetched_at": SENT_AT + timedelta(run)}
+    catalog = json.dumps({"resources": [{"id": "r", "format": "csv", "url": "u"}]})
+    return [
+        common | {"fetch_id": 2 * run, "kind": "catalog", "body": catalog},
+        common | {"fetch_id": 2 * run + 1, "kind": "csv", "body": body},
+    ]
 
+
+@pytest.mark.parametrize(("step", "published"), [(1, 1), (2, 4), (3, 4)])
+def test_only_published_messages_are_consumed(spark, tmp_path, monkeypatch, step, published):
+    catalog, file = visit(1, "UF;Ano\nKO;1\nKO;2\nKO;3")
+    target = str(tmp_path / "safety")
+    stop_at_publication(monkeypatch, step)
+    with pytest.raises((Stopped, StreamingQueryException)):
+        safety.ingest_catalogs(spark, write_tables(tmp_path / "before", portal_fetches=[catalog, file]), target)
+    newer = file | {"fetch_id": 9, "body": "UF;Ano\nKO;4"}
+    source = write_tables(tmp_path / "after", portal_fetches=[catalog, file, newer])
+    assert rows_of(safety.ingest_catalogs(spark, source, target), "published", "stored") == [(published, published)]
+
+
+def test_refetched_records_are_stored_once(spark, tmp_path):
     first = visit(1, "UF;Ano\nKO;2024") + visit(2, "UF;Ano")
     later = first + visit(3, "ano;uf\n2024;KO\n2025;KO")
     target = str(tmp_path / "safety")
+    assert safety.ingest_catalogs(spark, write_tables(tmp_path / "empty"), target).isEmpty()
     for number, (downloads, counts) in enumerate([(first, (1, 1)), (later, (3, 2))]):
         source = write_tables(tmp_path / str(number), portal_fetches=downloads)
         assert rows_of(safety.ingest_catalogs(spark, source, target)) == [("estado", "r", "KO", *counts)]
@@ -183,3 +218,16 @@ def test_a_batch_reworks_only_the_months_within_its_reach(spark, store, caplog):
     with caplog.at_level("INFO", "mirante"):
         weather.update_alerts(store, frame(spark, "weather_daily", [day(1000, 1000, 20)]), 1)
     assert "1 days arrived, 1 months were judged" in caplog.text
+
+
+def test_a_batch_windows_only_its_own_sites(spark, store, monkeypatch):
+    def watched(stored_months, *arguments):
+        sites.extend(rows_of(stored_months, "location_id"))
+        return months_in_reach(stored_months, *arguments)
+
+    weather.update_alerts(store, frame(spark, "weather_daily", [day(1, 0, 20, site) for site in "abcd"]), 0)
+    sites, months_in_reach = [], weather._months_in_reach
+    monkeypatch.setattr(weather, "_months_in_reach", watched)
+    weather.update_alerts(store, frame(spark, "weather_daily", [day(2, 1, 20, site) for site in "ac"]), 1)
+    weather.update_alerts(store, frame(spark, "weather_daily", []), 2)
+    assert sorted(sites) == [("a",), ("c",)]

@@ -4,11 +4,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from mirante.operators.quality import FAILING_ROWS
+from mirante.operators.quality import FAILING_ROWS, TEST_REPORT
 from mirante.plans.weather import checks, collect, dashboard, marts, staging
+from mirante.plans.weather.hourly_sync import HOURLY_HISTORY, sync_hourly
 from mirante.plans.weather.payloads import DAILY, HOURLY
-from mirante.plans.weather.refresh import Layers, refresh_weather
+from mirante.plans.weather.refresh import APPENDED_DAYS, Layers, refresh_weather
+from mirante.plans.weather.snapshot import SNAPSHOT, extend_snapshot
 from mirante.plans.weather.sync import HISTORY, SYNC_RUNS, sync
 from mirante.sources.schemas import LOCATIONS
 from mirante.sources.store import Store
@@ -74,7 +77,10 @@ def test_unusable_responses_are_recorded_with_a_reason(spark, store):
     assert len(set(rows_of(store.read(collect.FAILED_PAYLOADS), "reason"))) == 4
 
 
-@pytest.mark.parametrize("odd_value", ["null", '"n/d"', '"1,5"', '""', '"NaN"', "true", "1e400", "3000000000", "[1]"])
+ODD_VALUES = ["null", '"n/d"', '"1,5"', '"1’5"', '""', '"NaN"', "true", "1e400", "3000000000", "[1]"]
+
+
+@pytest.mark.parametrize("odd_value", [*ODD_VALUES, pytest.param("9" * 1200, id="1200 digits")])
 def test_readings_round_exactly_and_an_odd_one_spoils_no_other(spark, odd_value):
     times = json.dumps([f"2024-01-30T0{hour}:00" for hour in range(4)])
     readings = f"[1.004999999999999999, 1.005, -2.5, {odd_value}]"
@@ -135,6 +141,13 @@ def test_a_busy_site_is_thinned_out_before_it_is_gathered(spark, monkeypatch):
     assert_same_rows(staging.latest_copies(gathered).select(copies.columns), staging.latest_copies(copies))
 
 
+def test_a_period_needs_each_sites_last_days_before_it_however_old(spark):
+    days = {"a": [0, 5, 5, 9, 10, 11], "sparse": [-900, -800, -700, 10], "stopped": [8, 9]}
+    copies = frame(spark, "weather_daily", [copy(day, day, 20, site=site) for site in days for day in days[site]])
+    needed = staging.copies_needed_from(copies, F.lit(at(10).date()), earlier_days=2)
+    assert_same_rows(needed.select("copy_id"), zip([5, 5, 9, 10, 11, -800, -700, 10]))
+
+
 def test_alert_thresholds_are_parameters(spark):
     facts = facts_of(spark, [copy(1, 0, 36)])
     assert marts.alerts(facts).isEmpty()
@@ -169,7 +182,7 @@ def test_the_whole_job_appends_nothing_twice(spark, tmp_path, monkeypatch):
     sites.write_text(f'{",".join(LOCATIONS)}\na,"Joaçaba, centro",,,,,-27.1,-51.5,522,\n', encoding="utf-8")
     layers = Layers.under(str(tmp_path / "layers"), marts=str(tmp_path / "elsewhere"))
 
-    stop_at_publication(monkeypatch, 4)
+    stop_at_publication(monkeypatch, 3)
     with pytest.raises(Stopped):
         refresh_weather(spark, source, layers, str(sites))
     refresh = refresh_weather(spark, source, layers, str(sites))
@@ -177,8 +190,68 @@ def test_the_whole_job_appends_nothing_twice(spark, tmp_path, monkeypatch):
     expected = [(None, False), ("extreme_heat", True), ("extreme_heat", True)]
     days = refresh.days.select("city_name", "alert_type", "is_new")
     assert_same_rows(days, [("Joaçaba, centro", *row) for row in expected])
-    assert_same_rows(Store(spark, layers.history).read(HISTORY).select("copy_id"), zip(range(1, 5)))
+    appended = Store(spark, layers.history).read(APPENDED_DAYS)
+    assert_same_rows(appended.select("obs_date"), [(at(1).date(),), (at(2).date(),)])
     assert Store(spark, str(tmp_path / "elsewhere")).read(marts.ALERTS).count() == 2
     assert [spark.table(view).count() for view in (staging.DAILY_VIEW, staging.HOURLY_VIEW)] == [3, 1]
     assert not refresh.tests.passed
     assert Store(spark, layers.quality).read(FAILING_ROWS).where("column_name = 'temp_max_c'").count() == 2
+
+
+def test_later_runs_take_in_a_source_that_has_grown_and_fail_once_it_is_stale(spark, tmp_path):
+    def run(name, copies, hours_later):
+        tables = {"weather_payloads": [payload(1, fetched=3, temperature=20, latitude=0, days=(1, 2))]}
+        source = write_tables(tmp_path / name, weather_daily=copies, **tables)
+        refresh = refresh_weather(spark, source, layers, checked_at=at(3) + timedelta(hours=hours_later))
+        freshness = Store(spark, layers.quality).read(TEST_REPORT).where("test_name = 'source_freshness'")
+        days = rows_of(refresh.days.orderBy("obs_date"), "temp_max_c", "is_new")
+        return days, sorted(rows_of(freshness, "model", "failures", "status"))
+
+    layers = Layers.under(str(tmp_path / "layers"))
+    days, freshness = run("first", [copy(1, 0, 10)], hours_later=25)
+    assert days == [(10, False), (20, True), (20, True)]
+    assert freshness == [("daily", 0, "pass"), ("hourly", 0, "pass")]
+
+    grown = [copy(1, 0, 10), copy(2, -1, 11, extracted=0), copy(3, 2, 12, extracted=4)]
+    days, freshness = run("second", grown, hours_later=49)
+    assert days == [(11, False), (10, False), (20, True), (12, False)]
+    assert freshness == [("daily", 0, "pass"), ("hourly", 0, "warn")]
+    assert run("third", grown, hours_later=50) == (days, [("daily", 0, "warn"), ("hourly", 1, "error")])
+
+
+def test_the_hourly_history_is_kept_run_by_run_across_a_stop(spark, store, monkeypatch):
+    def sync_until(day, *responses):
+        return sync_hourly(Store(spark, store.path), frame(spark, "weather_payloads", responses), at(day))
+
+    overwritten, first = payload(1, 0.1, 10, latitude=-1), payload(2, 0.2, 11, latitude=-2)
+    at_the_start, again = payload(3, 0.25, 12, latitude=-3), payload(4, 0.8, 12, latitude=-4)
+    late = payload(5, 0, 9, latitude=-5)
+    assert sync_until(0.3, overwritten, first, at_the_start) == 1
+    stop_at_publication(monkeypatch, 1)
+    with pytest.raises(Stopped):
+        sync_until(0.5, overwritten, first, at_the_start)
+    assert sync_until(0.5, overwritten, first, at_the_start, again) == 1
+    assert [sync_until(day, overwritten, first, at_the_start, again, late) for day in (1, 1, 1.25)] == [1, 0, 0]
+
+    store = Store(spark, store.path)
+    history = store.read(HOURLY_HISTORY).select("synced_at", "temperature_2m", "latitude")
+    assert_same_rows(history, [(at(0.25), 11, -1), (at(0.5), 12, -1), (at(1), 12, -5)])
+    assert rows_of(collect.read_raw(store, HOURLY), "temperature_2m", "latitude") == [(12, -5)]
+    assert_same_rows(store.read(SYNC_RUNS).select("sync_run", "rows"), enumerate([1, 1, 0, 1, 0], 1))
+
+
+def test_a_snapshot_grows_by_the_days_that_changed(spark, store, monkeypatch):
+    def extend(day, *copies):
+        return extend_snapshot(Store(spark, store.path), frame(spark, "weather_daily", copies), at(day))
+
+    copies = [copy(1, 0, 20), copy(2, 1, None)]
+    revised = [*copies, copy(3, 0, None, extracted=5), copy(4, 1, None, extracted=5), copy(5, 0, 7, extracted=-1)]
+    assert extend(2, *copies) == 2
+    stop_at_publication(monkeypatch, 1)
+    with pytest.raises(Stopped):
+        extend(6, *revised)
+    assert [extend(7, *revised), extend(7, *revised)] == [2, 0]
+    versions = Store(spark, store.path).read(SNAPSHOT).select("copy_id", "valid_from", "valid_to")
+    assert_same_rows(versions, [(1, at(2), at(7)), (2, at(2), None), (3, at(7), None)])
+    with pytest.raises(ValueError, match="already has a run"):
+        extend(3, *revised)
