@@ -42,7 +42,7 @@ class Similar(NamedTuple):
     """``doc_id``, ``n_shingles``, ``set_id`` (the smallest id with the same non-empty set) and ``component_id``."""
 
     links: DataFrame
-    """``left``, ``right`` and ``jaccard``: verified links between set ids, enough to connect every component."""
+    """``left``, ``right`` and ``jaccard``: verified links between set ids, the smaller on the left."""
 
 
 @dataclass(frozen=True)
@@ -170,7 +170,8 @@ def _hub_links(sets: DataFrame, threshold: _Threshold, save: Save) -> DataFrame:
     shared = F.explode(F.array(F.size(F.array_intersect("left_set.shingles", "right_set.shingles")).cast("long")))
     overlap, sizes = F.col("overlap"), (F.col("left_set.size"), F.col("right_set.size"))
     linked = pairs.select("*", shared.alias("overlap")).where(threshold.links(overlap, *sizes))
-    return save(linked.select("left", "right", (overlap / (sum(sizes) - overlap)).alias("jaccard")))
+    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+    return save(linked.select(*ends, (overlap / (sum(sizes) - overlap)).alias("jaccard")))
 
 
 def _open_circles(sets: DataFrame, threshold: _Threshold, save: Save) -> DataFrame:
@@ -211,8 +212,8 @@ def _tiles(circles: DataFrame, block_shingles: int, save: Save) -> DataFrame:
     )
 
 
-def _link_tile(tile: pa.Table, threshold: _Threshold) -> pa.Table:
-    """Links between the two blocks of a tile. Pairs that are already connected are passed over."""
+def _link_tile(tile: pa.Table, threshold: _Threshold, every_link: bool) -> pa.Table:
+    """Links between the two blocks of a tile. Short of ``every_link``, pairs that it has connected are passed over."""
     names = ("set_id", "size", "matches", "prefix", "component", "block", "low", "high")
     ids, size, matches, prefix, component, block, low, high = (tile[name].to_numpy().copy() for name in names)
     hashed = Ragged.from_arrow(tile["shingles"].combine_chunks())
@@ -235,10 +236,21 @@ def _link_tile(tile: pa.Table, threshold: _Threshold) -> pa.Table:
         overlap = candidates.totals(held[candidates.values])
         for other in np.flatnonzero(threshold.links(overlap, size, size[own])):
             if component[other] != component[own]:
-                component[component == component[other]] = component[own]
                 jaccard = overlap[other] / (size[own] + size[other] - overlap[other])
-                links.append({"left": ids[own], "right": ids[other], "jaccard": jaccard})
-    return pa.Table.from_pylist(links, pa.schema({"left": pa.int64(), "right": pa.int64(), "jaccard": pa.float64()}))
+                links.append((*sorted(ids[[own, other]]), jaccard))
+                if not every_link:
+                    component[component == component[other]] = component[own]
+    link = pa.struct({"left": pa.int64(), "right": pa.int64(), "jaccard": pa.float64()})
+    return pa.Table.from_struct_array(pa.array(links, link))
+
+
+def _tile_links(sets: DataFrame, threshold: _Threshold, block_shingles: int, every_link: bool, save: Save) -> DataFrame:
+    """The links between sets that are not yet in the same ``component``."""
+    tiles = _tiles(_open_circles(sets, threshold, save), block_shingles, save).join(sets, "set_id")
+    links = tiles.groupBy("hub", "low", "high").applyInArrow(
+        lambda tile: _link_tile(tile.sort_by("set_id"), threshold, every_link), "left long, right long, jaccard double"
+    )
+    return save(links)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -247,7 +259,11 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def similarity_join(
-    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, block_shingles: int = 250_000
+    docs: DataFrame,
+    similarity: float = 0.75,
+    shingle_words: int = 5,
+    block_shingles: int = 250_000,
+    every_link: bool = False,
 ) -> Similar:
     """Link the documents whose sets of shingles have at least the Jaccard ``similarity``, and find the components.
 
@@ -255,6 +271,9 @@ def similarity_join(
     fewer than ``shingle_words`` words is one shingle. A null text, or one without words, has none and links with
     nothing. A pair exactly at the threshold links. Rows without ``doc_id`` are left out; rows that share one give a
     single row, for the text with the smallest hash. ``block_shingles`` bounds a task's memory and changes no result.
+
+    The components are exact either way. With ``every_link`` the links are all those between distinct sets, and not
+    just enough to connect them; they then grow with the square of a group of near copies.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
@@ -266,23 +285,16 @@ def similarity_join(
         texts = docs.select(row_key().alias("key"), "text").join(wanted, "key").dropDuplicates(["key"])
         sets = _ranked_sets(texts, shingle_words, threshold, save)
 
-        hub_links = _hub_links(sets, threshold, save)
+        hub_links = _hub_links(sets.limit(0) if every_link else sets, threshold, save)
         components = connected_components(hub_links, save)
-
-        sets = _with_component(sets, components)
-        tiles = _tiles(_open_circles(sets, threshold, save), block_shingles, save).join(sets, "set_id")
-        tile_links = save(
-            tiles.groupBy("hub", "low", "high").applyInArrow(
-                lambda tile: _link_tile(tile.sort_by("set_id"), threshold), "left long, right long, jaccard double"
-            )
-        )
+        tile_links = _tile_links(_with_component(sets, components), threshold, block_shingles, every_link, save)
         if not tile_links.isEmpty():
             components = connected_components(components.toDF("left", "right").union(tile_links.drop("jaccard")), save)
 
         groups = _with_component(members, components).select(
             "doc_id", F.col("size").alias("n_shingles"), "set_id", F.col("component").alias("component_id")
         )
-        return Similar(save_result(groups), save_result(hub_links.union(tile_links)))
+        return Similar(save_result(groups), save_result(hub_links.union(tile_links)).distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

@@ -67,6 +67,15 @@ def test_components_match_brute_force(spark, many_partitions, similarity, width,
         assert value == len(sets[left] & sets[right]) / len(sets[left] | sets[right]) >= float(similarity)
 
 
+def test_every_link_between_distinct_sets_on_request(spark):
+    chance, original = random.Random(2), prose("original", 70)
+    rows = [(number, edited(original, chance, number % 4)) for number in range(150)]
+    similar = similarity_join(documents(spark, rows), block_shingles=2000, every_link=True)
+    sets = {set_id: shingle_set(rows[set_id][1], 5) for (set_id,) in sorted(rows_of(similar.groups, "set_id"))}
+    pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    assert_same_rows(similar.links, [pair for pair in pairs if pair[2] >= 0.75])
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     long = prose("long", 300_000)
     rows = [
