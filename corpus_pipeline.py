@@ -6,6 +6,8 @@ last return the columns that they were given, whatever their names, and no rows
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from mirante.llm.jaccard import drop_near_duplicates
 from mirante.llm.line_dedup import remove_repeated_lines
 from mirante.llm.tables import read_corpus
 from mirante.llm.workspace import save_result
+from mirante.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +67,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in the folder ``sf_dir``."""
+    """Apply all stages to the documents in the folder ``sf_dir``. Writing the last is left to the caller."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_result(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, save_result(docs) if number else docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--source", required=True, help="the folder of the input tables")
+    parser.add_argument("--output", required=True, help="a new folder for the mix, with one subfolder per shard")
+    args = parser.parse_args()
+    mix = run(build_session(), args.source).sortWithinPartitions("shard", "position")
+    mix.write.partitionBy("shard").parquet(args.output)

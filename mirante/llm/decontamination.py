@@ -10,8 +10,8 @@ with the few words around it. The benchmark may be of any size; a very large one
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +62,7 @@ def _sieve_for(tokens: DataFrame) -> _Sieve:
 
 def _window_tokens(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """Each distinct ``window`` with its ``item_ids``, once for each ``shingle`` and with that shingle's ``offset``."""
-    lowered = F.translate(F.make_valid_utf8("text"), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(F.make_valid_utf8("text"), ascii_uppercase, ascii_lowercase)
     items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.explode(F.transform(starts, lambda start: F.slice("words", start, window_words)))

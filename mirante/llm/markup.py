@@ -22,10 +22,12 @@ BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | CONTAINER_TAGS | {"address", "center"
 # Words by which a class, id or role names something other than the article.
 _FURNITURE_WORD = re.compile(
     r"(ad|advert|advertisement|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie|footer|masthead|menu"
-    r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|sponsor|sponsored|subscribe)s?"
+    r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|sponsor|sponsored|subscribe)s?\d*"
 )
 # Words by which a name only says what a container comes with, as in "has-sidebar".
 _MODIFIERS = {"has", "with", "without", "no", "and", "tag", "category"}
+# Elements whose names tell of the page's layout or subject, and not of their own part in it.
+_FREELY_NAMED_TAGS = HEADING_TAGS | {"html", "body"}
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -46,7 +48,7 @@ class _Place(NamedTuple):
 
 
 def _names_furniture(name: str) -> bool:
-    words = re.split(r"[^a-z]+", name)
+    words = re.split("[-_]+", name)
     return _MODIFIERS.isdisjoint(words) and any(map(_FURNITURE_WORD.fullmatch, (words[0], words[-1])))
 
 
@@ -63,7 +65,7 @@ def _enter(parent: _Place, tag: str, written: str) -> _Place:
         or (not parent.depth and (tag == "header" or "header" in names))
         or "hidden" in attributes
         or "display:none" in attributes.get("style", "").replace(" ", "")
-        or (tag not in ("html", "body") and block != "pre" and any(map(_names_furniture, names)))
+        or (tag not in _FREELY_NAMED_TAGS and block != "pre" and any(map(_names_furniture, names)))
     )
     return _Place(tag, block, 2 if tag == "article" else parent.depth, is_furniture)
 

@@ -31,7 +31,7 @@ SEED_WORDS = {
 STEM_BYTES = (4, 6)
 FOLDS = 3
 
-_ROUNDS, _SWEEPS, _WORDS_PER_ROUND = 8, 6, 100
+_EXPANSIONS, _SWEEPS, _NEW_WORDS = 8, 6, 100
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -102,8 +102,7 @@ def _fit_link(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lasso logistic regression on the ``used`` rows: word weights, input weights, and the logits of all rows.
 
-    Coordinate descent runs over a working set, to which each round adds the telling words that would lower the loss
-    most.
+    Coordinate descent sweeps over a working set, which grows by the telling words that would lower the loss most.
     """
     word_weights, link_weights, logits = np.zeros(len(holders.sizes)), np.zeros(len(inputs)), np.zeros(len(labels))
     is_telling = _telling_words(holders, labels, used)
@@ -115,7 +114,7 @@ def _fit_link(
         return used[rows] * (labels[rows] - predicted), used[rows] * predicted * (1 - predicted)
 
     working = []
-    for _ in range(_ROUNDS):
+    for _ in range(_EXPANSIONS):
         for _ in range(_SWEEPS):
             for word in working:
                 rows = holders.values[holders.bounds[word] : holders.bounds[word + 1]]
@@ -131,7 +130,7 @@ def _fit_link(
             logits += steps @ inputs
         slope, curve = (_word_totals(telling, by_row) for by_row in slope_and_curve())
         gain = np.maximum(slope - penalty, 0) ** 2 / (curve + 1)
-        best = np.argsort(-gain, kind="stable")[: max(_WORDS_PER_ROUND, np.count_nonzero(word_weights))]
+        best = np.argsort(-gain, kind="stable")[: max(_NEW_WORDS, np.count_nonzero(word_weights))]
         added = np.flatnonzero(is_telling)[best[gain[best] > 0]]
         working = list(dict.fromkeys([*added, *np.flatnonzero(word_weights)]))
     return word_weights, link_weights, logits

@@ -46,7 +46,7 @@ def test_language_scores_are_calibrated_and_doubtful_words_rejected(spark, docs)
 
 def test_language_of_odd_rows(spark):
     # Made-up languages, one in Greek letters.
-    rows = [(1, "the thing", "en"), (1, "the thing", "en"), (None, "άλφα βήτα", "el"), (2, "1 2", "xx"), (3, "zz", None)]
+    rows = [*[(1, "the thing", "en")] * 2, (None, "άλφα βήτα", "el"), (2, "1 2", "xx"), (3, "zz", None)]
     model = language.fit(documents(spark, [*rows, (4, None, "yy")]), steps_per_language=50)
     assert model.languages == ["el", "en"]
     texts = [None, "", "12 !? ½", "ΆΛΦΑ", "ΆΛΦΑ", "thing " * 10 + "βήτα " * 200_000, "«Thing»"]

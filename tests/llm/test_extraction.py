@@ -21,6 +21,7 @@ from tests.support import assert_same_rows
         ("<p class='cookie-notice'>x<p>a <span class=ad>x</span>b<button>x</button><div hidden>x</div>", ["a b"]),
         ("<body class=nav><div class='has-sidebar download'>a</div><a href=/>x</a> | <a href=/>x</a>", ["a"]),
         ("<ul><li class=share>x<li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e</table>", list("abcde")),
+        ("<h2 id=share-prices>a</h2><p class=ad3f9>b<p id=ad2>x", ["a", "b"]),
         ("<form><nav>x</nav><main><p>a</main></form>", ["a"]),
     ],
 )
