@@ -83,7 +83,8 @@ def test_any_small_damage_is_judged_as_a_strict_parser_would(spark, fields, leni
 
 
 def test_json_numbers_keep_their_spelling(spark):
-    numbers = ["1.50", "1e3", "-0", "-0.0", "12", "123456789012345678901234567890", "0.10000000000000000001", "9" * 1200]
+    numbers = ["1.50", "1e3", "-0", "-0.0", "12", "123456789012345678901234567890", "0.10000000000000000001"]
+    numbers.append("9" * 1200)
     documents = [f'{{"b": "\\": 2.50", "c": [7, 1.0], "a" : {number}}}' for number in numbers]
     parsed = values_of(spark, json_object(numbers_as_written("x"), "a string, b string"), "string", documents)
     assert [(row["a"], row["b"]) for row in parsed] == [(number, '": 2.50') for number in numbers]
