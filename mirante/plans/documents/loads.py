@@ -99,21 +99,19 @@ def scanned_years(gazetteer: Gazetteer) -> Method:
     return Method("boletim_digitalizado_anual", bulletins, _HAS_SCANNED_PAGES, (read,))
 
 
-def _entries(method: Method, downloads: DataFrame) -> DataFrame:
+def _entries(method: Method, files: DataFrame) -> DataFrame:
     """What is known of each file before it is read."""
-    known = ["fetch_id", "portal", "url", "fetched_at", "ano", "mes"]
-    return method.files(downloads).select(*known, method.problem().alias("problem"))
+    return files.select("fetch_id", "portal", "url", "fetched_at", "ano", "mes", method.problem().alias("problem"))
 
 
-def _read(method: Method, downloads: DataFrame, entries: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``entries`` with ``is_stored``, and the crime rows in their files. No reader sees a file that is stored."""
-    entries = materialize(entries)
-    if method.once_per_period:
-        entries = materialize(periods.mark_stored(entries, stored))
-    else:
-        entries = entries.withColumn("is_stored", F.lit(False))
-    wanted = entries.where("problem IS NULL AND NOT is_stored").select("fetch_id")
-    return entries, method.crime_rows(method.files(spread(downloads, "fetch_id")).join(wanted, "fetch_id", "left_semi"))
+def _read(method: Method, downloads: DataFrame, pending: Reader, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of the ``pending`` files with ``is_stored``, and their crime rows. No reader sees a stored period."""
+    entries = _entries(method, pending(method.files(downloads)))
+    files = method.files(spread(downloads, "fetch_id"))
+    if not method.once_per_period:
+        return entries.withColumn("is_stored", F.lit(False)), method.crime_rows(pending(files))
+    entries = materialize(periods.mark_stored(entries, stored))
+    return entries, method.crime_rows(files.join(entries.where("NOT is_stored"), "fetch_id", "left_semi"))
 
 
 def outcomes(method: Method, entries: DataFrame, rows: DataFrame) -> DataFrame:
@@ -157,11 +155,15 @@ def load_documents(
         empty_table(store.spark, table.schema) if full_reload else store.read(table) for table in (CRIMES, HISTORY)
     )
     handled = history.where(F.col("tipo_dados") == method.data_type).select("fetch_id")
-    pending = _entries(method, downloads)
-    if limit is not None:
-        pending = pending.orderBy(F.desc("ano"), "fetch_id").limit(limit)
-    files, found = _read(method, downloads, pending.join(handled, "fetch_id", "left_anti"), stored)
 
+    def pending(candidates: DataFrame) -> DataFrame:
+        unhandled = candidates.join(handled, "fetch_id", "left_anti")
+        if limit is None:
+            return unhandled
+        newest = method.files(downloads).orderBy(F.desc("ano"), "fetch_id").select("fetch_id").limit(limit)
+        return unhandled.join(newest, "fetch_id", "left_semi")
+
+    files, found = _read(method, downloads, pending, stored)
     last_id = store.progress[_LAST_ID] if _LAST_ID in store.progress else last_number(stored, "id")
     # Like a database sequence this gives new, distinct ids and leaves gaps. It needs no pass of its own.
     new_id = F.monotonically_increasing_id() + (last_id + 1)
@@ -214,11 +216,15 @@ def dry_run(spark: SparkSession, source: str, latest: int | None = None) -> Data
     downloads, stored = read_table(spark, source, "portal_fetches"), read_table(spark, source, CRIMES.name)
 
     def history_of(method: Method) -> DataFrame:
-        entries = _entries(method, downloads)
-        if latest is not None:
-            recent = entries.orderBy(F.desc("fetched_at"), F.desc("fetch_id")).limit(latest)
-            entries = periods.with_forerunners(recent, entries) if method.once_per_period else recent
-        entries, found = _read(method, downloads, entries, stored)
+        def pending(candidates: DataFrame) -> DataFrame:
+            if latest is None:
+                return candidates
+            known = _entries(method, method.files(downloads))
+            recent = known.orderBy(F.desc("fetched_at"), F.desc("fetch_id")).limit(latest)
+            needed = periods.with_forerunners(recent, known) if method.once_per_period else recent
+            return candidates.join(needed.select("fetch_id"), "fetch_id", "left_semi")
+
+        entries, found = _read(method, downloads, pending, stored)
         return outcomes(method, entries, materialize(found.select("fetch_id", "portal", "tabela", "ano", "mes")))
 
     return union_all(concurrently(spark, *(partial(history_of, method) for method in REGULAR_METHODS)))

@@ -44,7 +44,6 @@ def mark_taken(files: DataFrame, fruitful: DataFrame) -> DataFrame:
 
 
 def with_forerunners(wanted: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``files`` that decide the outcome of those ``wanted``: themselves, and the earlier ones of their periods."""
+    """The ids of the ``files`` that decide the outcome of those ``wanted``: these, and earlier ones of a period."""
     last = _asking(wanted).groupBy(_PERIOD).agg(F.max("fetch_id").alias("last_wanted"))
-    needed = look_up(_claiming(files), last, _PERIOD, "inner").where("fetch_id <= last_wanted")
-    return needed.select(files.columns).distinct()
+    return look_up(_claiming(files), last, _PERIOD, "inner").where("fetch_id <= last_wanted").select("fetch_id")
