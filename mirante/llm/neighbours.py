@@ -123,12 +123,15 @@ class _Search:
         if np.isnan(self.radii[start]):
             self._scan(start, end, active)
             return
-        beyond = self._distances(active, self._scan(start, start + 1, active)[:, 0]) - self.radii[start]
-        is_inside, middle = beyond < 0, _middle(start, end)
+        to_vantage = self._distances(active, self._scan(start, start + 1, active)[:, 0])
+        is_inside, middle = to_vantage < self.radii[start], _middle(start, end)
+        # By the triangle inequality, nothing on the other side is nearer than the boundary is. Relaxing takes it to be
+        # farther, but not the inside to be farther than its centre, where copies of the vantage point lie.
+        to_other_side = (np.abs(to_vantage - self.radii[start]) - _ROUNDING) * self.relaxation
+        to_other_side = np.where(is_inside, to_other_side, np.minimum(to_other_side, to_vantage))
 
         def must_cross() -> np.ndarray:
-            """By the triangle inequality, nothing on the other side is nearer than the query is to the boundary."""
-            return (np.abs(beyond) - 2 * _ROUNDING) * self.relaxation <= self._distances(active, self.best[active, -1])
+            return to_other_side - _ROUNDING <= self._distances(active, self.best[active, -1])
 
         # Each query searches its own side first, so that its bound is tight when it decides about the other.
         self.visit(start + 1, middle, active[is_inside])
