@@ -3,7 +3,7 @@
 Each link is a logistic model of one category. It sees which words a text holds and the probabilities that the earlier
 links gave it; the last link is the overall verdict. A link is trained on out-of-fold probabilities of the earlier ones,
 so it learns how far to trust them on texts that they have not seen. Words only ever add evidence, so neither length nor
-harmless padding hides a toxic passage. Applying the chain is one pass without a shuffle.
+harmless padding hides a toxic word. Applying the chain is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -28,7 +28,12 @@ SEED_WORDS = {
     "threat": ("kill", "murder", "strangle", "shoot", "stab", "die"),
 }
 
-STEM_BYTES = (4, 6)
+STEMS = ((4, 0), (6, 0.008))
+"""The bytes in a stem, and the share of a text's words that must begin with it.
+
+Some stems are telling wherever they occur. Others also begin harmless words, and tell only in a text rich in them.
+"""
+
 FOLDS = 3
 
 _EXPANSIONS, _SWEEPS, _NEW_WORDS = 8, 6, 100
@@ -39,12 +44,15 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
-    """Each word's hash, and its stems as words of their own, which let a form that was never seen count too."""
+    """Each text's words, and its stems as further words, which let a form that was never seen count too."""
     data, starts, ends, words = find_words(fold_case(texts), ALPHANUMERIC)
-    beginnings = byte_windows(data, 8)[starts]
-    stems = (np.where(ends - starts >= size, beginnings & 256**size - 1, words.values) for size in STEM_BYTES)
-    hashes = np.column_stack([words.values, *stems])
-    return Ragged(hashes.ravel().view(np.int64), words.bounds * hashes.shape[1])
+    beginnings, parts = byte_windows(data, 8)[starts], [words]
+    for size, least_share in STEMS:
+        stems = np.where(ends - starts >= size, beginnings & (256**size - 1), words.values)
+        parts.append(Ragged(stems, words.bounds).distinct(least_share))
+    by_text = np.argsort(np.concatenate([part.owners for part in parts]), kind="stable")
+    hashes = np.concatenate([part.values for part in parts])[by_text]
+    return Ragged(hashes.view(np.int64), sum(part.bounds for part in parts))
 
 
 @dataclass(frozen=True)
@@ -172,8 +180,8 @@ def fit(
     """Learn the ``categories`` in their order, and then ``labels.toxic``, from the texts of ``docs``.
 
     A category is a condition on ``text`` and the columns of ``labels``, where null counts as false. The bound on
-    training is ``sample_rows`` rows, half of them toxic if there are enough, and fewer rows if their distinct words
-    add up to more than ``sample_words``. ``penalty`` is the lasso's price for a unit of word weight.
+    training is ``sample_rows`` rows, half of them toxic if there are enough, thinned until their distinct words add up
+    to about ``sample_words``. ``penalty`` is the lasso's price for a unit of word weight.
 
     Rows without an id, or with a label other than 0 and 1, are ignored. An id counts once, as toxic if any of its
     labels says so. Without any labels, every probability is 0.5 and nothing is toxic.

@@ -55,15 +55,18 @@ class Ragged(NamedTuple):
         """Each text's sum of ``amounts``, which holds an integer or a flag for each value."""
         return np.diff(np.cumulative_sum(amounts, include_initial=True)[self.bounds])
 
-    def distinct(self) -> Ragged:
-        """Each text's distinct values, in ascending order."""
+    def distinct(self, least_share: float = 0.0) -> Ragged:
+        """Each text's distinct values in ascending order; only those that make up ``least_share`` of its values."""
         values = self.values.copy()
         for start, end in pairwise(self.bounds.tolist()):
             values[start:end].sort()
         new = np.ones(len(values) + 1, bool)
         new[1:-1] = values[1:] != values[:-1]
         new[self.bounds] = True
-        return Ragged(values, self.bounds).where(new[:-1])
+        found = Ragged(values, self.bounds).where(new[:-1])
+        if not least_share:
+            return found
+        return found.where(np.diff(np.flatnonzero(new)) >= least_share * self.sizes[found.owners])
 
     def to_arrow(self) -> pa.Array:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))
