@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirante.functions.columns import with_value
 from mirante.llm.rows import uniform
 
-_LEVELS_PER_STAGE = 5
+_LEVELS_PER_STAGE = 4
 
 
 def hypergeometric(total: Column, marked: Column, draws: Column, seed: Column) -> Column:
@@ -49,7 +50,8 @@ def _first_half(deepest: int, seed: int) -> Column:
         draws, above, own = F.element_at(drawn, -1), F.get(path, depth - 1), F.get(path, depth)
         is_second = _group_at(depth, deepest) % 2
         node = F.xxhash64(F.lit(seed), "shard", "end", depth, _group_at(depth - 1, deepest))
-        to_first = hypergeometric(above, F.abs(is_second * above - own), draws, node)
+        urn = F.array(above, F.abs(is_second * above - own), draws, node)
+        to_first = with_value(urn, lambda values: hypergeometric(values[0], values[1], values[2], values[3]))
         return F.array_append(drawn, F.abs(is_second * draws - to_first))
 
     room = F.expr("path[0] * (middle - shard) div (end - shard)")
@@ -81,12 +83,12 @@ def split_quotas(quotas: DataFrame, sources: int, shards: int, seed: int) -> Dat
         node(drawn, "shard", "middle", first_rank),
         node(F.zip_with("path", drawn, lambda had, gone: had - gone), "middle", "end", first_rank + drawn[deepest]),
     )
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("middle", F.shiftright(F.col("shard") + F.col("end"), 1))
-        nodes = nodes.withColumn("drawn", first_half).select("source_no", F.inline(halves))
-        nodes = nodes.where(F.col("path")[deepest] > 0)
+    for level in range((shards - 1).bit_length()):
         if level % _LEVELS_PER_STAGE == 0:
             # Few bytes stand for much work here, so adaptive execution must not merge these partitions.
             nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "source_no", "shard")
+        nodes = nodes.withColumn("middle", F.shiftright(F.col("shard") + F.col("end"), 1))
+        nodes = nodes.withColumn("drawn", first_half).select("source_no", F.inline(halves))
+        nodes = nodes.where(F.col("path")[deepest] > 0)
     ranges = nodes.select("source_no", "shard", "first_rank", F.col("path")[deepest].alias("blocks"))
     return ranges.where("blocks > 0")
