@@ -20,6 +20,7 @@ from mirante.llm.rows import annotate, class_sample, text_fold, uniform
 from mirante.llm.words import ALPHANUMERIC, Ragged, byte_windows, find_words, fold_case, struct_of, text_function
 from mirante.llm.workspace import workspace
 from mirante.operators.keyed import first_per_key
+from mirante.sources.schemas import ddl
 
 # Words that sort texts labelled as toxic into categories, for labels that do not say which kind a text is.
 SEED_WORDS = {
@@ -36,6 +37,12 @@ Some stems are telling wherever they occur. Others also begin harmless words, an
 
 FOLDS = 3
 
+_FITTED = {
+    "vocabulary": "array<long>",
+    "word_weights": "array<array<double>>",
+    "link_weights": "array<array<double>>",
+    "threshold": "double",
+}
 _EXPANSIONS, _SWEEPS, _NEW_WORDS = 8, 6, 100
 
 
@@ -62,7 +69,7 @@ class Chain:
     categories: list[str]
     vocabulary: np.ndarray
     word_weights: np.ndarray
-    link_weights: Sequence[np.ndarray]
+    link_weights: list[list[float]]
     threshold: float
 
     def probabilities(self, texts: pa.Array) -> list[np.ndarray]:
@@ -151,7 +158,8 @@ def _best_threshold(logits: np.ndarray, labels: np.ndarray, row_weights: np.ndar
     return float(_sigmoid(np.median(cuts[errors == errors.min()])))
 
 
-def _fit_chain(sample: pa.Table, categories: list[str], class_sizes: dict, penalty: float) -> Chain:
+def _fit_chain(sample: pa.Table, categories: list[str], class_sizes: dict, penalty: float) -> pa.Table:
+    """One row with the fitted fields of a ``Chain``."""
     vocabulary, holders = _texts_by_word(Ragged.from_arrow(sample["words"].combine_chunks()))
     targets = Ragged.from_arrow(sample["targets"].combine_chunks()).values.reshape(-1, len(categories) + 1).T
     folds, inputs, links = sample["fold"].to_numpy(), np.ones((1, len(sample))), []
@@ -166,7 +174,8 @@ def _fit_chain(sample: pa.Table, categories: list[str], class_sizes: dict, penal
     threshold = _best_threshold(unseen, labels, stands_for[labels]) if len(class_sizes) == 2 else 0.5
     word_weights, link_weights = zip(*links, strict=True)
     in_use = np.any(word_weights, axis=0)
-    return Chain(categories, vocabulary[in_use], np.array(word_weights)[:, in_use], link_weights, threshold)
+    fields = vocabulary[in_use], [weights[in_use] for weights in word_weights], link_weights, threshold
+    return pa.table({name: [value] for name, value in zip(_FITTED, fields, strict=True)})
 
 
 def fit(
@@ -188,6 +197,7 @@ def fit(
     """
     labels = labels.drop("text").where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     labels = first_per_key(labels, ["doc_id"], [F.desc("toxic")])
+    names = list(categories)
     targets = [F.zeroifnull(condition.cast("int")) for condition in (*categories.values(), F.col("toxic"))]
     words = text_function(lambda texts: _word_hashes(texts).distinct().to_arrow(), "array<long>")("text")
     with workspace(docs.sparkSession) as save:
@@ -196,8 +206,14 @@ def fit(
         examples = examples.select("doc_id", words.alias("words"), F.array(targets).alias("targets"), text_fold(FOLDS))
         examples = save(first_per_key(examples, ["doc_id"], ["fold", "words"]))
         n_words = examples.agg(F.sum(F.size("words"))).first()[0] or 1
-        sample = examples.where(uniform("doc_id") < sample_words / n_words).toArrow().sort_by("doc_id")
-    return _fit_chain(sample, list(categories), class_sizes, penalty)
+        sample = examples.where(uniform("doc_id") < sample_words / n_words)
+        # The bounded sample is fitted on an executor, so that only the weights are collected.
+        fitted = sample.groupBy().applyInArrow(
+            lambda rows: _fit_chain(rows.sort_by("doc_id"), names, class_sizes, penalty), ddl(_FITTED)
+        )
+        unfitted = [], [[]] * len(targets), [[0.0] * (link + 1) for link in range(len(targets))], 0.5
+        ((vocabulary, word_weights, link_weights, threshold),) = fitted.collect() or [unfitted]
+    return Chain(names, np.array(vocabulary, np.int64), np.array(word_weights), link_weights, threshold)
 
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
