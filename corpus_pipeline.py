@@ -31,10 +31,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that were null or empty to begin with stay, as do rows without an id. Repeated rows are cut alike.
     """
-    cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    others = F.struct("*").withField("text", F.lit(""))
+    cut = remove_repeated_lines(docs.select("doc_id", "text", others.alias("others")))
     is_whole = F.col("removed_lines") == 0
-    shortened = F.col("original").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    row = F.when(is_whole, F.col("original")).otherwise(shortened)
+    n_chars = F.when(is_whole, F.col("others.n_chars")).otherwise(F.length("text"))
+    row = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cut.where(is_whole | (F.col("text") != "")).select(row.alias("row")).select("row.*")
 
 
