@@ -131,7 +131,7 @@ def test_a_suite_counts_and_stores_failing_rows(spark, store):
     breaks_two = '{"level":6,"code":"z"}'
     assert_same_rows(
         store.read(FAILING_ROWS).select("test_name", "failing_row"),
-        [("not_null", '{"code":"a"}'), ("accepted_range", breaks_two), ("accepted_values", breaks_two)],
+        [("not_null", '{"level":null,"code":"a"}'), ("accepted_range", breaks_two), ("accepted_values", breaks_two)],
     )
 
 
