@@ -18,6 +18,13 @@ from mirante.llm.alignment import patience_diff
 from mirante.llm.rows import row_key
 from mirante.llm.workspace import Save, save_result, workspace
 from mirante.operators.keyed import first_per_key
+from mirante.operators.lookup import look_up
+
+LOPSIDED = 8
+"""A document is not sent to later ones that are over so many times shorter; their lines are looked up in it instead.
+
+The alignment is the same, but an anthology that thousands of short documents quote is not copied for each of them.
+"""
 
 _SCRAMBLED = 0.1
 """An alignment that takes less than this share of a pair's common lines shows that the rest forms no blocks."""
@@ -36,27 +43,48 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     return first_per_key(hashed, ["doc_id"], ["key"])
 
 
-def _partners(hashed: DataFrame, rare_copies: int, save: Save) -> DataFrame:
-    """For each document, the earlier ones that it overlaps with their lines; that of its rarest shared line first."""
-    lines = hashed.select("doc_id", F.posexplode(F.arrays_zip("hashes", "widths")).alias("line_no", "line"))
-    lines = lines.where("line.widths > 0").select("doc_id", "line_no", F.col("line.hashes").alias("hash"))
-    first = F.min(F.struct("doc_id", "line_no"))
+def _lines(hashed: DataFrame) -> DataFrame:
+    """A row for each line that is not blank, with the ``n_lines`` of its document."""
+    numbered = F.posexplode(F.arrays_zip("hashes", "widths")).alias("line_no", "line")
+    lines = hashed.withColumn("n_lines", F.size("hashes")).select("doc_id", "n_lines", numbered)
+    return lines.where("line.widths > 0").select("doc_id", "n_lines", "line_no", F.col("line.hashes").alias("hash"))
+
+
+def _hashes_by(line_no: str) -> Column:
+    return F.sort_array(F.collect_set(F.struct(line_no, "hash")))["hash"].alias("hashes")
+
+
+def _overlapping_pairs(hashed: DataFrame, save: Save) -> DataFrame:
+    """Each document with every ``earlier`` one that is first to hold some of its lines, and those lines' ``hashes``."""
+    lines, first = _lines(hashed), F.min(F.struct("doc_id", "line_no", "n_lines"))
     shared = lines.groupBy("hash").agg(first.alias("first"), F.count("*").alias("copies"))
-    pairs = save(
+    is_lopsided = F.col("first.n_lines") / F.col("n_lines") > LOPSIDED
+    return save(
         lines.join(save(shared.where("copies > 1")), "hash")
         .where("doc_id > first.doc_id")
-        .groupBy("doc_id", F.col("first.doc_id").alias("earlier"))
-        .agg(
-            F.min("copies").alias("copies"),
-            F.sort_array(F.collect_set(F.struct("first.line_no", "hash")))["hash"].alias("hashes"),
-        )
+        .groupBy("doc_id", F.col("first.doc_id").alias("earlier"), is_lopsided.alias("is_lopsided"))
+        .agg(F.min("copies").alias("copies"), _hashes_by("first.line_no"))
     )
+
+
+def _common_lines(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
+    """``pairs`` with the ``hashes`` of both documents in the earlier one's order, at a cost of the later one's size."""
+    quoted = _lines(hashed.join(pairs.select(F.col("earlier").alias("doc_id")).distinct(), "doc_id"))
+    places = quoted.groupBy(F.col("doc_id").alias("earlier"), "hash").agg(F.min("line_no").alias("line_no"))
+    asked = pairs.join(hashed, "doc_id").select(*pairs.columns, F.explode(F.array_distinct("hashes")).alias("hash"))
+    return look_up(asked, places, ["earlier", "hash"], "inner").groupBy(pairs.columns).agg(_hashes_by("line_no"))
+
+
+def _partners(hashed: DataFrame, rare_copies: int, save: Save) -> DataFrame:
+    """For each document, the earlier ones that it overlaps with their lines; that of its rarest shared line first."""
+    pairs, is_rare = _overlapping_pairs(hashed, save), F.col("copies") <= rare_copies
     # The first holder of a stock line is paired with much of the corpus, so only the lines in question stand for it.
-    is_rare = F.col("copies") <= rare_copies
-    earlier = hashed.select(F.col("doc_id").alias("earlier"), "hashes")
-    whole = pairs.where(is_rare).drop("hashes").join(earlier, "earlier")
+    stock, rare = pairs.where(~is_rare), pairs.where(is_rare).drop("hashes")
+    earlier = hashed.select(F.col("doc_id").alias("earlier"), F.array_distinct("hashes").alias("hashes"))
+    sent = rare.where("NOT is_lopsided").join(earlier, "earlier")
+    looked_up = _common_lines(rare.where("is_lopsided"), hashed)
     partners = F.sort_array(F.collect_list(F.struct("copies", "earlier", "hashes")))
-    return whole.unionByName(pairs.where(~is_rare)).groupBy("doc_id").agg(partners.alias("partners"))
+    return sent.unionByName(looked_up).unionByName(stock).groupBy("doc_id").agg(partners.alias("partners"))
 
 
 def _trace_lines(hashes: list[int], widths: list[int], partners: list[dict], least_chars: int) -> list[int | None]:
@@ -71,8 +99,9 @@ def _trace_lines(hashes: list[int], widths: list[int], partners: list[dict], lea
         # An alignment keeps the order of both sides. Blocks that were moved show when the rest is aligned again.
         while common := [place for place in common if filled[place] not in origins]:
             own, before = [hashes[filled[place]] for place in common], len(origins)
-            matched = {own[i] for i in patience_diff(own, list(filter(set(own).__contains__, partner["hashes"])))}
-            # A line is aligned once, but is a copy wherever else the later document repeats it.
+            # A line is aligned where it first stands, but is a copy wherever else the later document repeats it.
+            firsts, theirs = list(dict.fromkeys(own)), list(filter(set(own).__contains__, partner["hashes"]))
+            matched = {firsts[i] for i in patience_diff(firsts, theirs)}
             aligned = [place for place, line in zip(common, own, strict=True) if line in matched]
             for _, run in groupby(enumerate(aligned), lambda step: step[1] - step[0]):
                 block = [filled[place] for _, place in run]

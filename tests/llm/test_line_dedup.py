@@ -1,5 +1,6 @@
 import pytest
 
+from mirante.llm import line_dedup
 from mirante.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import CLASHING, documents, prose
 from tests.support import assert_same_rows, rows_of
@@ -10,8 +11,11 @@ def lines(names: str) -> str:
     return "\n".join(prose(name, 8) if name.isalpha() else name.strip() for name in names)
 
 
-@pytest.mark.parametrize("rare_copies", [1000, 1], ids=["aligned whole", "aligned on shared lines"])
-def test_blocks_go_from_the_later_document(spark, rare_copies):
+@pytest.mark.parametrize(
+    ("rare_copies", "lopsided"), [(1000, 8), (1000, 0), (1, 8)], ids=["sent whole", "looked up", "on shared lines"]
+)
+def test_blocks_go_from_the_later_document(spark, monkeypatch, rare_copies, lopsided):
+    monkeypatch.setattr(line_dedup, "LOPSIDED", lopsided)
     before_and_after = [
         ("ab1c de", "ab1c de"),
         ("ab1c de", ""),
@@ -21,6 +25,8 @@ def test_blocks_go_from_the_later_document(spark, rare_copies):
         ("k k", "k k"),
         (" f l g ", "l "),
         *((f"{name}a", name) for name in "mnopqrstuvwxyz"),
+        ("BABA", "BABA"),
+        ("ABCAB", "C"),
     ]
     docs = documents(spark, reversed([(number, lines(text)) for number, (text, _) in enumerate(before_and_after)]))
     cut = remove_repeated_lines(docs, rare_copies=rare_copies)
@@ -29,6 +35,16 @@ def test_blocks_go_from_the_later_document(spark, rare_copies):
     assert [row[3] for row in found[:7]] == [[], [0], [0], [0], [], [], [2]]
 
 
+def test_an_anthology_may_be_quoted_by_as_many_documents_as_it_has_lines(spark):
+    sayings = [f"this is the saying with number {number}" for number in range(20_000)]
+    # The short line is first held elsewhere, and goes only because it is part of the block that the anthology has.
+    anthology = "\n".join([*sayings, "Anon."])
+    quoting = [(2 + number, f"own {number}\n{saying}\nAnon.") for number, saying in enumerate(sayings)]
+    cut = remove_repeated_lines(documents(spark, [(0, "Anon."), (1, anthology), *quoting]).select("doc_id", "text"))
+    expected = [(0, "Anon."), (1, anthology), *((doc_id, text.partition("\n")[0]) for doc_id, text in quoting)]
+    assert sorted(rows_of(cut, "doc_id", "text")) == expected
+
+
 def test_odd_rows(spark):
     long = "\n".join(prose(number, 6) for number in range(30_000))
     chorus = "\n".join([lines("r")] * 30_000)
