@@ -2,7 +2,8 @@
 
 Texts are split at safe boundaries: single spaces between two visible characters, which no token crosses. A text of any
 length thus reaches the tokenizer in small pieces, a piece that recurs is encoded once, and the batches can be balanced
-by bytes.
+by bytes. Under a byte-level vocabulary, a long stretch without such spaces, like Chinese prose or compact JSON, is also
+split where a word meets punctuation or a line break.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,15 @@ from pyspark.sql import functions as F
 from mirante.llm.rows import annotate
 from mirante.llm.words import SPACE, Ragged, byte_batches
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 REMEMBERED_BYTES = 2**26
 """About how much memory a task spends on the lengths of pieces that it has encoded."""
 
+PART_CHARS = 2**15
+"""A piece is cut at the first end of a word after so many characters, where the vocabulary allows it."""
+
 _ENCODED_BYTES = 2**16
 _ENTRY_BYTES = 100
 
@@ -30,11 +38,42 @@ _ENTRY_BYTES = 100
 _MAY_BE_BLANK = np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3, 0xEF))
 # A visible character and then a space, in the spellings that vocabularies have for it.
 _ACROSS_A_SPACE = re.compile("[!-~][ ▁Ġ]")
+# A digit or a Latin, kana, Han or Hangul letter, before a mark that closes a field, a clause or a line.
+_WORD_END = re.compile(r'[0-9A-Za-zぁ-ゖァ-ヺ一-龥가-힣](?=[\t\n\r ",./;、。，])')
 _PROBE = "In the end, it's 12 345 (or so) of the café's well-known guests . They don't mind : a b"
 
 Encoder = Callable[[list[str]], list[int]]
 
 
+def _parts(text: str) -> Iterator[str]:
+    start = 0
+    while word_end := _WORD_END.search(text, start + PART_CHARS):
+        yield text[start : word_end.end()]
+        start = word_end.end()
+    yield text[start:]
+
+
+def _in_parts(encode: Encoder) -> Encoder:
+    """Encode long texts one part at a time, since a tokenizer needs about a hundred times the memory of its input."""
+
+    def lengths(texts: list[str]) -> list[int]:
+        if max(map(len, texts)) <= PART_CHARS:
+            return encode(texts)
+        return [sum(encode([part])[0] for part in _parts(text)) for text in texts]
+
+    return lengths
+
+
+def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
+    """Whether the byte-level pattern, which parts words from marks, is all that comes before the merges."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    is_crossed = any(token.single_word or _WORD_END.search(f"{token.content} ") for token in added)
+    return is_plain and tokenizer.normalizer is None and not is_crossed
+
+
 def _load_encoder(kind: str, vocabulary: bytes) -> tuple[Encoder, Iterable[str]]:
     """The encoder and its tokens. Each library is imported only for its own files, and kept to the task's one core."""
     if kind == ".model":
@@ -50,8 +89,11 @@ def _load_encoder(kind: str, vocabulary: bytes) -> tuple[Encoder, Iterable[str]]
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokens = tokenizer.get_vocab()
-    return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))), tokens
+
+    def encode(texts: list[str]) -> list[int]:
+        return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+    return _in_parts(encode) if _stops_at_word_ends(tokenizer) else encode, tokenizer.get_vocab()
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

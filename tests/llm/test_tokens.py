@@ -33,6 +33,23 @@ def test_counts_are_those_of_the_whole_texts(spark, monkeypatch, name):
     assert "Exchange" not in plan_of(counted)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cutting_at_every_end_of_a_word_changes_no_count(monkeypatch, name):
+    monkeypatch.setattr(tokens, "PART_CHARS", 0)
+    chance, path = random.Random(name), Path(os.environ["TOKENIZER_DIR"], name)
+    parts = [*PARTS, *'あア가½",/;、。，', "'ll"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(3000)]
+    encode, _ = tokens._load_encoder(path.suffix, path.read_bytes())
+    assert encode(texts) == library_counts(str(path), texts)
+
+
+@pytest.mark.parametrize("unit", ["天气很好，我们去公园。", '{"id":1,"tags":["a","b"]}', "one\n", "wide  gaps  "])
+def test_a_long_text_without_safe_spaces_is_cut_into_small_parts(unit):
+    parts = list(tokens._parts(unit * 50_000))
+    assert "".join(parts) == unit * 50_000
+    assert max(map(len, parts)) <= tokens.PART_CHARS + len(unit)
+
+
 def test_a_vocabulary_with_tokens_across_spaces_gets_whole_texts(spark, tmp_path):
     # A made-up vocabulary in which "x y" is one token.
     model = {"type": "BPE", "vocab": {"x": 0, " ": 1, "y": 2, "x ": 3, "x y": 4}, "merges": [["x", " "], ["x ", "y"]]}
