@@ -60,7 +60,7 @@ def load_sales(store: Store, sales: DataFrame) -> SalesLoad:
     incomplete = is_incomplete()
     first_sale = (F.min_by(name, "carga_id").alias(name) for name in ["carga_id", *MEASURES])
     firsts = keyed.where(~incomplete).groupBy(FACT_KEY).agg(*first_sale)
-    stored = store.read(FACTS, where=F.col(MONTH).isin(months))
+    stored = star.facts.where(F.col(MONTH).isin(months))
     new_facts = star.calendar.by_month(not_yet_stored(firsts, stored, FACT_KEY, most_rows=total, day_key="sk_data"))
     inserted, rejected = concurrently(
         store.spark,
