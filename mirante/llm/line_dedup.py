@@ -2,7 +2,8 @@
 
 A line that several documents share pairs each of them with the first that holds it, so the pairs grow with the lines
 and not with the square of a group. Each pair is aligned by patience diff, on line hashes only, and the aligned blocks
-are deleted from the later document. Texts cross the network once, to meet their deletions.
+are deleted from the later document, as are the runs of common lines that stand in another order. Texts cross the
+network once, to meet their deletions.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ The alignment is the same, but an anthology that thousands of short documents qu
 """
 
 _SCRAMBLED = 0.1
-"""An alignment that takes less than this share of a pair's common lines shows that the rest forms no blocks."""
+"""An alignment that takes less than this share of a pair's common lines is the last; one sweep takes the rest."""
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
@@ -87,28 +88,48 @@ def _partners(hashed: DataFrame, rare_copies: int, save: Save) -> DataFrame:
     return sent.unionByName(looked_up).unionByName(stock).groupBy("doc_id").agg(partners.alias("partners"))
 
 
+def _runs(places: list[int]) -> list[list[int]]:
+    """Ascending ``places``, cut wherever one is left out."""
+    return [[place for _, place in run] for _, run in groupby(enumerate(places), lambda step: step[1] - step[0])]
+
+
+def _repeated_places(common: dict[int, int], widths: list[int], earlier: list[int], least_chars: int) -> set[int]:
+    """Which of a document's ``common`` lines, given as hashes by place, stand in blocks that repeat ``earlier``."""
+
+    def in_blocks(places: list[int]) -> set[int]:
+        return {place for run in _runs(places) if sum(widths[place] for place in run) >= least_chars for place in run}
+
+    found, rest = set(), list(common)
+    # An alignment keeps the order of both sides. Blocks that were moved show when the rest is aligned again.
+    while rest:
+        # A line is aligned where it first stands, but is a copy wherever else the later document repeats it.
+        firsts, before = list(dict.fromkeys(common[place] for place in rest)), len(rest)
+        matched = {firsts[i] for i in patience_diff(firsts, list(filter(set(firsts).__contains__, earlier)))}
+        found |= in_blocks([place for place in rest if common[place] in matched])
+        rest = [place for place in rest if place not in found]
+        if before - len(rest) < _SCRAMBLED * before:
+            break
+
+    # A piece with nothing but deleted blocks beside it is short only because the alignments took those first.
+    edges = found | {-1, len(widths)} if found else set()
+    stranded = (run for run in _runs(rest) if run[0] - 1 in edges and run[-1] + 1 in edges)
+    return found.union(in_blocks(rest), *stranded)
+
+
 def _trace_lines(hashes: list[int], widths: list[int], partners: list[dict], least_chars: int) -> list[int | None]:
     """For each line of one document, the partner whose block it repeats, or None if it stays."""
     filled = [line_no for line_no, width in enumerate(widths) if width]
-    places, origins = defaultdict(list), {}
+    places, origins, filled_widths = defaultdict(list), {}, list(filter(None, widths))
     for place, line_no in enumerate(filled):
         places[hashes[line_no]].append(place)
 
     for partner in partners:
-        common = sorted(place for line in set(partner["hashes"]) for place in places.get(line, ()))
-        # An alignment keeps the order of both sides. Blocks that were moved show when the rest is aligned again.
-        while common := [place for place in common if filled[place] not in origins]:
-            own, before = [hashes[filled[place]] for place in common], len(origins)
-            # A line is aligned where it first stands, but is a copy wherever else the later document repeats it.
-            firsts, theirs = list(dict.fromkeys(own)), list(filter(set(own).__contains__, partner["hashes"]))
-            matched = {firsts[i] for i in patience_diff(firsts, theirs)}
-            aligned = [place for place, line in zip(common, own, strict=True) if line in matched]
-            for _, run in groupby(enumerate(aligned), lambda step: step[1] - step[0]):
-                block = [filled[place] for _, place in run]
-                if sum(widths[line_no] for line_no in block) >= least_chars:
-                    origins.update(dict.fromkeys(block, partner["earlier"]))
-            if len(origins) - before < _SCRAMBLED * len(common):
-                break
+        # Lines that another partner took still count towards a block, so the order of partners changes no text.
+        common = dict(sorted((place, line) for line in partner["hashes"] for place in places.get(line, ())))
+        if all(filled[place] in origins for place in common):
+            continue
+        for place in _repeated_places(common, filled_widths, partner["hashes"], least_chars):
+            origins.setdefault(filled[place], partner["earlier"])
 
     traced, current = [], origins.get(filled[0])
     for line_no, width in enumerate(widths):

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from mirante.llm import line_dedup
@@ -11,6 +13,12 @@ def lines(names: str) -> str:
     return "\n".join(prose(name, 8) if name.isalpha() else name.strip() for name in names)
 
 
+def remaining(spark, texts: list[str], **options) -> list[str]:
+    """What is left of each text, where the first is the earliest."""
+    docs = documents(spark, enumerate(texts)).select("doc_id", "text")
+    return [text for _, text in sorted(rows_of(remove_repeated_lines(docs, **options), "doc_id", "text"))]
+
+
 @pytest.mark.parametrize(
     ("rare_copies", "lopsided"), [(1000, 8), (1000, 0), (1, 8)], ids=["sent whole", "looked up", "on shared lines"]
 )
@@ -45,6 +53,15 @@ def test_an_anthology_may_be_quoted_by_as_many_documents_as_it_has_lines(spark):
     assert sorted(rows_of(cut, "doc_id", "text")) == expected
 
 
+def test_passages_go_in_whatever_order_they_are_repeated(spark):
+    passages = [prose(f"passage {number}", 60) for number in range(11)]
+    verses = [prose(number, 8) if number % 3 else f"v{number}" for number in range(1000)]
+    shuffled = random.Random(0).sample(verses, len(verses))
+    originals = ["\n".join(passages), "\n".join(verses), lines("1a2b3c")]
+    repeats = [*["\n".join(passages[::-1])] * 2, "\n".join([*shuffled[:500], "own", *shuffled[500:]]), lines("3b1c2a")]
+    assert remaining(spark, originals + repeats) == [*originals, "", "", "own", ""]
+
+
 def test_odd_rows(spark):
     long = "\n".join(prose(number, 6) for number in range(30_000))
     chorus = "\n".join([lines("r")] * 30_000)
