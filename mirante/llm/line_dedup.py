@@ -45,10 +45,21 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _lines(hashed: DataFrame) -> DataFrame:
-    """A row for each line that is not blank, with the ``n_lines`` of its document."""
-    numbered = F.posexplode(F.arrays_zip("hashes", "widths")).alias("line_no", "line")
-    lines = hashed.withColumn("n_lines", F.size("hashes")).select("doc_id", "n_lines", numbered)
-    return lines.where("line.widths > 0").select("doc_id", "n_lines", "line_no", F.col("line.hashes").alias("hash"))
+    """A row for each line that is not blank."""
+    lines = hashed.select("doc_id", F.posexplode(F.arrays_zip("hashes", "widths")).alias("line_no", "line"))
+    return lines.where("line.widths > 0").select("doc_id", "line_no", F.col("line.hashes").alias("hash"))
+
+
+def _holdings(hashed: DataFrame) -> DataFrame:
+    """A row for each distinct line of a document and one for all its lines together, with its ``n_lines``.
+
+    The latter leads a copy to its original even if that is not first to hold any of its lines.
+    """
+    filled = F.filter("hashes", lambda _, line_no: F.get("widths", line_no) > 0)
+    docs = hashed.select("doc_id", F.size("hashes").alias("n_lines"), filled.alias("filled"))
+    whole = F.when(F.size("filled") > 1, F.xxhash64("filled"))
+    held = F.array_compact(F.array_append(F.array_distinct("filled"), whole))
+    return docs.select("doc_id", "n_lines", F.explode(held).alias("hash"))
 
 
 def _hashes_by(line_no: str) -> Column:
@@ -56,15 +67,15 @@ def _hashes_by(line_no: str) -> Column:
 
 
 def _overlapping_pairs(hashed: DataFrame, save: Save) -> DataFrame:
-    """Each document with every ``earlier`` one that is first to hold some of its lines, and those lines' ``hashes``."""
-    lines, first = _lines(hashed), F.min(F.struct("doc_id", "line_no", "n_lines"))
-    shared = lines.groupBy("hash").agg(first.alias("first"), F.count("*").alias("copies"))
-    is_lopsided = F.col("first.n_lines") / F.col("n_lines") > LOPSIDED
+    """Each document with every ``earlier`` one that is first to hold some of its lines, and ``times_longer``."""
+    held, first = _holdings(hashed), F.min(F.struct("doc_id", "n_lines"))
+    shared = held.groupBy("hash").agg(first.alias("first"), F.count("*").alias("copies"))
+    times_longer = F.col("first.n_lines") / F.col("n_lines")
     return save(
-        lines.join(save(shared.where("copies > 1")), "hash")
+        held.join(save(shared.where("copies > 1")), "hash")
         .where("doc_id > first.doc_id")
-        .groupBy("doc_id", F.col("first.doc_id").alias("earlier"), is_lopsided.alias("is_lopsided"))
-        .agg(F.min("copies").alias("copies"), _hashes_by("first.line_no"))
+        .groupBy("doc_id", F.col("first.doc_id").alias("earlier"), times_longer.alias("times_longer"))
+        .agg(F.min("copies").alias("copies"))
     )
 
 
@@ -78,14 +89,14 @@ def _common_lines(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
 
 def _partners(hashed: DataFrame, rare_copies: int, save: Save) -> DataFrame:
     """For each document, the earlier ones that it overlaps with their lines; that of its rarest shared line first."""
-    pairs, is_rare = _overlapping_pairs(hashed, save), F.col("copies") <= rare_copies
-    # The first holder of a stock line is paired with much of the corpus, so only the lines in question stand for it.
-    stock, rare = pairs.where(~is_rare), pairs.where(is_rare).drop("hashes")
+    pairs = _overlapping_pairs(hashed, save)
+    # The first holder of a stock line is paired with much of the corpus, so it is not sent to any shorter document.
+    is_lopsided = F.col("times_longer") > F.when(F.col("copies") <= rare_copies, LOPSIDED).otherwise(1)
     earlier = hashed.select(F.col("doc_id").alias("earlier"), F.array_distinct("hashes").alias("hashes"))
-    sent = rare.where("NOT is_lopsided").join(earlier, "earlier")
-    looked_up = _common_lines(rare.where("is_lopsided"), hashed)
+    sent = pairs.where(~is_lopsided).join(earlier, "earlier")
+    looked_up = _common_lines(pairs.where(is_lopsided), hashed)
     partners = F.sort_array(F.collect_list(F.struct("copies", "earlier", "hashes")))
-    return sent.unionByName(looked_up).unionByName(stock).groupBy("doc_id").agg(partners.alias("partners"))
+    return sent.unionByName(looked_up).groupBy("doc_id").agg(partners.alias("partners"))
 
 
 def _runs(places: list[int]) -> list[list[int]]:
@@ -153,12 +164,12 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, rare_copies: i
     The smaller ``doc_id`` is the earlier document, so the first copy of every line stays, as do repeats within one
     document. Lines are compared by 64-bit hash, without the spaces, tabs and carriage returns around them. A blank
     line matches nothing and goes with the line before it. Blocks of fewer than ``least_chars`` characters are taken
-    for coincidence. A pair that shares a line with at most ``rare_copies`` copies is aligned whole, and any other
-    pair on its shared lines alone, so a line is found however frequent it is.
+    for coincidence. Every pair is aligned on all its common lines. ``rare_copies`` changes no result, only how they
+    are fetched: if more documents than that share what paired two, the earlier is not sent to a shorter one.
 
-    Every row comes back; a complete copy has the empty text. Null and empty texts and rows without an id pass
-    unchanged. Rows with the same id and text get the same result; of different texts under one id, only that with
-    the smallest hash takes part.
+    Every row comes back; a complete copy has the empty text, unless all of it is taken for coincidence. Null and empty
+    texts and rows without an id pass unchanged. Rows with the same id and text get the same result; of different texts
+    under one id, only that with the smallest hash takes part.
     """
     with workspace(docs.sparkSession) as save:
         hashed = save(_hashed_lines(docs))

@@ -62,6 +62,18 @@ def test_passages_go_in_whatever_order_they_are_repeated(spark):
     assert remaining(spark, originals + repeats) == [*originals, "", "", "own", ""]
 
 
+@pytest.mark.parametrize("copies", [999, 1001])
+def test_copies_are_emptied_however_many_there_are(spark, copies):
+    # The original's short lines are first held elsewhere. The last copy lacks its blank line, so it is looked up.
+    originals = [lines("1x2"), lines("1a 2b")]
+    assert remaining(spark, [*originals, *[originals[1]] * (copies - 1), lines("1a2b")]) == originals + [""] * copies
+
+
+def test_a_copy_is_emptied_though_its_original_has_no_line_of_its_own(spark):
+    texts = [lines(text) for text in ("a", "x1", "a1", "a1")]
+    assert remaining(spark, texts) == [*texts[:2], "1", ""]
+
+
 def test_odd_rows(spark):
     long = "\n".join(prose(number, 6) for number in range(30_000))
     chorus = "\n".join([lines("r")] * 30_000)
