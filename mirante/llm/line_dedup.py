@@ -32,7 +32,7 @@ _SCRAMBLED = 0.1
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """For each id, the ``hashes`` and ``widths`` of its lines without the white space around them."""
+    """For each id, the ``hashes`` and ``widths`` of its trimmed lines, and which are ``phrases`` of several words."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     hashed = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), lines.alias("lines")).select(
@@ -40,6 +40,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         "key",
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("lines", lambda line: F.length(line)).alias("widths"),
+        F.transform("lines", lambda line: line.contains(" ") | line.contains("\t")).alias("phrases"),
     )
     return first_per_key(hashed, ["doc_id"], ["key"])
 
@@ -66,16 +67,17 @@ def _hashes_by(line_no: str) -> Column:
     return F.sort_array(F.collect_set(F.struct(line_no, "hash")))["hash"].alias("hashes")
 
 
-def _overlapping_pairs(hashed: DataFrame, save: Save) -> DataFrame:
-    """Each document with every ``earlier`` one that is first to hold some of its lines, and ``times_longer``."""
+def _overlapping_pairs(hashed: DataFrame, stock_copies: int, save: Save) -> DataFrame:
+    """Each document with every ``earlier`` one that is first to hold some of its lines, and those in ``stock``."""
     held, first = _holdings(hashed), F.min(F.struct("doc_id", "n_lines"))
     shared = held.groupBy("hash").agg(first.alias("first"), F.count("*").alias("copies"))
     times_longer = F.col("first.n_lines") / F.col("n_lines")
+    stock = F.collect_list(F.when(F.col("copies") >= stock_copies, F.col("hash")))
     return save(
         held.join(save(shared.where("copies > 1")), "hash")
         .where("doc_id > first.doc_id")
         .groupBy("doc_id", F.col("first.doc_id").alias("earlier"), times_longer.alias("times_longer"))
-        .agg(F.min("copies").alias("copies"))
+        .agg(F.min("copies").alias("copies"), stock.alias("stock"))
     )
 
 
@@ -87,10 +89,9 @@ def _common_lines(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
     return look_up(asked, places, ["earlier", "hash"], "inner").groupBy(pairs.columns).agg(_hashes_by("line_no"))
 
 
-def _partners(hashed: DataFrame, rare_copies: int, save: Save) -> DataFrame:
+def _partners(pairs: DataFrame, hashed: DataFrame, rare_copies: int) -> DataFrame:
     """For each document, the earlier ones that it overlaps with their lines; that of its rarest shared line first."""
-    pairs = _overlapping_pairs(hashed, save)
-    # The first holder of a stock line is paired with much of the corpus, so it is not sent to any shorter document.
+    # The first holder of a frequent line is paired with much of the corpus, so it is sent to no shorter document.
     is_lopsided = F.col("times_longer") > F.when(F.col("copies") <= rare_copies, LOPSIDED).otherwise(1)
     earlier = hashed.select(F.col("doc_id").alias("earlier"), F.array_distinct("hashes").alias("hashes"))
     sent = pairs.where(~is_lopsided).join(earlier, "earlier")
@@ -127,19 +128,24 @@ def _repeated_places(common: dict[int, int], widths: list[int], earlier: list[in
     return found.union(in_blocks(rest), *stranded)
 
 
-def _trace_lines(hashes: list[int], widths: list[int], partners: list[dict], least_chars: int) -> list[int | None]:
+def _trace_lines(
+    hashes: list[int], widths: list[int], phrases: list[bool], stock: list[int], partners: list[dict], least_chars: int
+) -> list[int | None]:
     """For each line of one document, the partner whose block it repeats, or None if it stays."""
     filled = [line_no for line_no, width in enumerate(widths) if width]
     places, origins, filled_widths = defaultdict(list), {}, list(filter(None, widths))
     for place, line_no in enumerate(filled):
         places[hashes[line_no]].append(place)
 
+    stock_lines = set(stock)
     for partner in partners:
         # Lines that another partner took still count towards a block, so the order of partners changes no text.
         common = dict(sorted((place, line) for line in partner["hashes"] for place in places.get(line, ())))
         if all(filled[place] in origins for place in common):
             continue
-        for place in _repeated_places(common, filled_widths, partner["hashes"], least_chars):
+        stock_runs = _runs([place for place, line in common.items() if line in stock_lines])
+        boilerplate = (run for run in stock_runs if len(run) > 1 or phrases[filled[run[0]]])
+        for place in _repeated_places(common, filled_widths, partner["hashes"], least_chars).union(*boilerplate):
             origins.setdefault(filled[place], partner["earlier"])
 
     traced, current = [], origins.get(filled[0])
@@ -150,22 +156,26 @@ def _trace_lines(hashes: list[int], widths: list[int], partners: list[dict], lea
 
 
 def _line_origins(least_chars: int) -> Column:
-    def trace(hashes: pa.Array, widths: pa.Array, partners: pa.Array) -> pa.Array:
-        documents = zip(hashes, widths, partners, strict=True)
+    def trace(hashes: pa.Array, widths: pa.Array, phrases: pa.Array, stock: pa.Array, partners: pa.Array) -> pa.Array:
+        documents = zip(hashes, widths, phrases, stock, partners, strict=True)
         traced = [_trace_lines(*(value.as_py() for value in document), least_chars) for document in documents]
         return pa.array(traced, pa.list_(pa.int64()))
 
-    return F.arrow_udf(trace, "array<long>")("hashes", "widths", "partners")
+    return F.arrow_udf(trace, "array<long>")("hashes", "widths", "phrases", "stock", "partners")
 
 
-def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, rare_copies: int = 1000) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, least_chars: int = 20, rare_copies: int = 1000, stock_copies: int = 5
+) -> DataFrame:
     """``docs`` with repeated blocks cut from ``text``, the number of ``removed_lines`` and the ids ``copied_from``.
 
     The smaller ``doc_id`` is the earlier document, so the first copy of every line stays, as do repeats within one
     document. Lines are compared by 64-bit hash, without the spaces, tabs and carriage returns around them. A blank
     line matches nothing and goes with the line before it. Blocks of fewer than ``least_chars`` characters are taken
-    for coincidence. Every pair is aligned on all its common lines. ``rare_copies`` changes no result, only how they
-    are fetched: if more documents than that share what paired two, the earlier is not sent to a shorter one.
+    for coincidence, unless they have several words and each of their lines is in ``stock_copies`` documents or more.
+
+    Every pair is aligned on all its common lines. ``rare_copies`` changes no result, only how they are fetched: if
+    more documents than that share what paired two, the earlier is not sent to a shorter one.
 
     Every row comes back; a complete copy has the empty text, unless all of it is taken for coincidence. Null and empty
     texts and rows without an id pass unchanged. Rows with the same id and text get the same result; of different texts
@@ -173,7 +183,9 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, rare_copies: i
     """
     with workspace(docs.sparkSession) as save:
         hashed = save(_hashed_lines(docs))
-        paired = hashed.join(_partners(hashed, rare_copies, save), "doc_id")
+        pairs = _overlapping_pairs(hashed, stock_copies, save)
+        stock = pairs.groupBy("doc_id").agg(F.flatten(F.collect_list("stock")).alias("stock"))
+        paired = hashed.join(_partners(pairs.drop("stock"), hashed, rare_copies), "doc_id").join(stock, "doc_id")
         traced = save_result(paired.select("key", _line_origins(least_chars).alias("origins")))
 
     origins = F.array_compact(F.coalesce("origins", F.array()))

@@ -74,6 +74,17 @@ def test_a_copy_is_emptied_though_its_original_has_no_line_of_its_own(spark):
     assert remaining(spark, texts) == [*texts[:2], "1", ""]
 
 
+def test_a_short_block_of_several_words_goes_when_many_documents_share_it(spark):
+    def pages(block: str, count: int) -> list[str]:
+        return [f"{prose(f'{block} {number}', 8)}\n{block}" for number in range(count)]
+
+    stock = [pages("Read more.", 50), pages("Log in", 5), pages("Home\nContact", 5)]
+    # One word, too few documents, and a line that is frequent within one document only.
+    kept = [*pages("Yes.", 50), *pages("I agree.", 4), "\n".join(["Oh no."] * 50), *pages("Oh no.", 1)]
+    cut = [text.partition("\n")[0] if number else text for group in stock for number, text in enumerate(group)]
+    assert remaining(spark, [*kept, *(text for group in stock for text in group)]) == kept + cut
+
+
 def test_odd_rows(spark):
     long = "\n".join(prose(number, 6) for number in range(30_000))
     chorus = "\n".join([lines("r")] * 30_000)
