@@ -30,11 +30,14 @@ SEED_WORDS = {
 }
 
 STEMS = ((4, 0), (6, 0.008))
-"""The bytes in a stem, and the share of a text's words that must begin with it.
+"""The bytes in a stem, and the share of the words of a text, or of a passage in it, that must begin with it.
 
-Some stems are telling wherever they occur. Others also begin harmless words, and tell only in a text rich in them.
+Some stems are telling wherever they occur. Others also begin harmless words, and tell only where they are dense.
 """
 
+PASSAGE_WORDS = 375
+"""The length of a passage. One starts at every word, so the text around it cannot dilute its stems."""
+
 FOLDS = 3
 
 _FITTED = {
@@ -57,6 +60,8 @@ def _word_hashes(texts: pa.Array) -> Ragged:
     for size, least_share in STEMS:
         stems = np.where(ends - starts >= size, beginnings & (256**size - 1), words.values)
         parts.append(Ragged(stems, words.bounds).distinct(least_share))
+        if least_share:
+            parts.append(Ragged(stems, words.bounds).clustered(least_share, PASSAGE_WORDS))
     by_text = np.argsort(np.concatenate([part.owners for part in parts]), kind="stable")
     hashes = np.concatenate([part.values for part in parts])[by_text]
     return Ragged(hashes.view(np.int64), sum(part.bounds for part in parts))

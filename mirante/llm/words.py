@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -68,6 +69,16 @@ class Ragged(NamedTuple):
             return found
         return found.where(np.diff(np.flatnonzero(new)) >= least_share * self.sizes[found.owners])
 
+    def clustered(self, least_share: float, window: int) -> Ragged:
+        """Each text's distinct values that fill ``least_share`` of ``window`` consecutive places anywhere in it."""
+        order, owners = np.argsort(self.values, kind="stable"), self.owners
+        lasts = order[max(ceil(least_share * window) - 1, 0) :]
+        firsts = order[: len(lasts)]
+        is_close = (lasts - firsts < window) & (owners[firsts] == owners[lasts])
+        opens_cluster = np.zeros(len(order), bool)
+        opens_cluster[firsts] = is_close & (self.values[firsts] == self.values[lasts])
+        return self.where(opens_cluster).distinct()
+
     def to_arrow(self) -> pa.Array:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))
 

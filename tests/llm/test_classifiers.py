@@ -97,6 +97,18 @@ def test_toxicity_on_held_out_rows(docs, labels):
     assert flagged[1] > 0.98 and flagged[0] < 0.005
 
 
+def test_a_toxic_passage_is_found_inside_a_long_clean_text(spark, docs, labels):
+    chain = toxicity.fit(docs, labels.where(f"NOT {IS_HELD_OUT}"), toxicity.seeded_categories())
+    toxic = docs.join(labels.where(f"{IS_HELD_OUT} AND toxic = 1 AND quality = 1"), "doc_id")
+    passages = [text for (text,) in rows_of(toxic.where("lang IN ('es', 'fr', 'de')"), "text")]
+    before, after = prose("before", 10_000), prose("after", 10_000)
+    padded = documents(spark, [(None, f"{before} {passage} {after}") for passage in ["", *passages]])
+    alone, *embedded = (is_toxic for (is_toxic,) in rows_of(toxicity.score(padded, chain), "toxic"))
+    assert not alone
+    # Some passages hold their stem only once or twice, as clean texts do too.
+    assert np.mean(embedded) > 0.8
+
+
 def test_later_links_build_on_earlier_categories_and_odd_rows_are_scored(spark):
     # Made-up abuse: "grr" is rude, "bam" is violent, and either makes a text toxic.
     chance, rows, marks = random.Random(0), [], []

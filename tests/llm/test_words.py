@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mirante.llm.alignment import longest_common_subsequence, patience_diff
-from mirante.llm.words import ALPHANUMERIC, BETWEEN_SPACES, byte_batches, find_words, shingles
+from mirante.llm.words import ALPHANUMERIC, BETWEEN_SPACES, Ragged, byte_batches, find_words, shingles
 
 PARTS = ["a", "A", "b", "É", "é", "\0", ",", " ", " ", "\n", "\x0b", "\xa0", "longerthaneight"]
 RULES = {r"[^\x20\x09-\x0D]+": BETWEEN_SPACES, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+": ALPHANUMERIC}
@@ -34,6 +34,16 @@ def test_shingles_hash_alike_exactly_when_their_words_are_equal(texts, word, wid
     assert len(pairs) == len(dict(pairs)) == len(set(hashed.values.tolist()))
 
 
+@thorough
+@given(st.lists(lines, max_size=4), st.integers(1, 8))
+def test_a_cluster_is_found_in_any_window_of_its_own_text(texts, window):
+    found = Ragged.from_arrow(pa.array(texts, pa.list_(pa.int64()))).clustered(0.5, window)
+    assert found.to_arrow().to_pylist() == [
+        sorted({value for at, value in enumerate(text) if text[at : at + window].count(value) >= window / 2})
+        for text in texts
+    ]
+
+
 def test_batches_are_balanced_by_bytes():
     batches = byte_batches(pa.array(["x" * 9] * 30 + ["x" * 999] + ["x" * 49] * 4), 100)
     assert [len(batch) for batch in batches] == [9, 10, 10, 1, 2, 2, 1]
