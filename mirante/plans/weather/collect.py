wx_hourly_sync: shuffle responses once instead of their hours

Symptom: The hourly sync shuffled 348 MB for 16 MB of forecast responses.
Evidence: The flattened hours crossed four shuffles: 110 MB to fold them by run, 43 and 64 MB to find and join back each hour's first site fields, and 99 MB to fold them again for the raw table.
Fix: Gather the parsed responses by site before flattening, and take the copies, their first site fields and the raw rows from that one fold. Busy sites, a list of 10,000 at most, are still folded first and shuffled by hour, so none overloads a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 997 -> 816 s, shuffle 4.89 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.78 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 4367 -> 2515 s, shuffle 29.03 -> 4.12 GB, spill 6.55 -> 1.72 GB, read 6.77 -> 4.50 GB, longest task 64 -> 33 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 991 -> 785 s, shuffle 4.89 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.78 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirante.functions.dates import year_month
@@ -52,6 +52,14 @@ def _fold(
     )
 
 
+def _as_copies(rows: DataFrame, block: Block) -> DataFrame:
+    """Give all rows of a key the site fields of its first record; ``is_last`` marks the one that has its last."""
+    of_key, kept = Window.partitionBy(*block.key), [*block.site, "first_seen"]
+    first = F.min_by(F.struct(*kept), "first_seen").over(of_key)
+    is_last = F.col("last_seen") == F.max("last_seen").over(of_key)
+    return rows.withColumns({"first": first, "is_last": is_last}).drop(*kept).select("*", "first.*").drop("first")
+
+
 def _with_month(rows: DataFrame, block: Block) -> DataFrame:
     return rows.withColumn("year_month", year_month(block.time_column))
 
@@ -59,10 +67,14 @@ def _with_month(rows: DataFrame, block: Block) -> DataFrame:
 def raw_rows(parsed: DataFrame, block: Block, **apart_by: Column) -> DataFrame:
     """The raw rows that some responses give; with ``apart_by``, one row per key and value of those columns.
 
+    Such copies of a key share the site fields of its first record, and the one that ``is_last`` is its raw row.
     Reading a time is costly, so it is done after the records are folded.
     """
     records = _with_arrival(flatten(parsed, block)).withColumns(apart_by)
-    return _with_month(with_declared_types(_fold(records, block, apart_by=list(apart_by)), block), block)
+    rows = _fold(records, block, apart_by=list(apart_by))
+    if apart_by:
+        rows = _as_copies(rows, block)
+    return _with_month(with_declared_types(rows, block), block)
 
 
 def _merge_upserts(rows: DataFrame, block: Block) -> DataFrame:

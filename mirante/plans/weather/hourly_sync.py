@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirante.functions.dates import hour_start, zoneless
+from mirante.operators.keyed import hot_keys
+from mirante.operators.rows import union_all
 from mirante.plans.weather.collect import FAILED_PAYLOADS, RAW_TABLES, failed_payloads, parsed_once, raw_rows
 from mirante.plans.weather.payloads import HOURLY
+from mirante.plans.weather.staging import BUSY_SITE_ROWS
 from mirante.plans.weather.sync import SYNC_RUNS, beyond_cursor
 from mirante.session import materialize
 from mirante.sources.store import Store, Table
@@ -44,13 +47,32 @@ def _run_after(time: str) -> Column:
     return hour_start(time) + F.make_dt_interval(hours=HOURS_APART - F.hour(time) % HOURS_APART)
 
 
+def hourly_copies(parsed: DataFrame, synced_at: Column) -> DataFrame:
+    """One row per site, hour and run; the one that ``is_last`` for its hour is also the raw row.
+
+    A response is far smaller than the rows of its hours, so responses are gathered by site first, and their hours need
+    no shuffle. A busy site would overload its task: its hours are folded where they lie, and then shuffled by hour.
+    """
+    hours = parsed.select(F.col("location_id").alias("site"), F.explode(f"{HOURLY.name}.time"))
+    busy_sites = F.broadcast(hot_keys(hours, ["site"], BUSY_SITE_ROWS))
+    same_site = F.col("location_id").eqNullSafe(F.col("site"))
+    quiet = parsed.join(busy_sites, same_site, "left_anti").repartition("location_id")
+    busy = parsed.join(busy_sites, same_site, "left_semi")
+    return union_all(raw_rows(responses, HOURLY, synced_at=synced_at) for responses in (quiet, busy))
+
+
 def _with_first_site(store: Store, copies: DataFrame) -> DataFrame:
-    """Give each copy the site fields of its hour's first record. Only the stored months in question are read."""
+    """Give a copy the stored site fields of its hour, if those came first. Only the months in question are read."""
     (months,) = copies.agg(F.collect_set("year_month")).first()
     stored = store.read(RAW_TABLES[HOURLY], where=F.col("year_month").isin(months), merged=False)
-    first = F.min_by(F.struct(*HOURLY.site), "first_seen").alias("site")
-    sites = stored.unionByName(copies.select(stored.columns)).groupBy(HOURLY.key).agg(first)
-    return copies.drop(*HOURLY.site).join(sites.select(*HOURLY.key, "site.*"), HOURLY.key)
+    first = F.min_by(F.struct(*HOURLY.site, "first_seen"), "first_seen").alias("stored")
+    came_first = F.col("stored.first_seen") <= F.col("first_seen")
+    site = {name: F.when(came_first, F.col(f"stored.{name}")).otherwise(F.col(name)) for name in HOURLY.site}
+    return (
+        copies.where("location_id IS NOT NULL")
+        .join(stored.groupBy(HOURLY.key).agg(first), HOURLY.key, "left")
+        .withColumns(site)
+    )
 
 
 def sync_hourly(store: Store, payloads: DataFrame, until: datetime | None = None) -> int:
@@ -73,7 +95,7 @@ def sync_hourly(store: Store, payloads: DataFrame, until: datetime | None = None
 
     parsed = parsed_once(payloads.where(F.col("fetched_at") < zoneless(last_run)), [HOURLY])
     synced_at = F.greatest(_run_after("extracted_at"), zoneless(first_run))
-    copies = materialize(raw_rows(parsed, HOURLY, synced_at=synced_at))
+    copies = materialize(hourly_copies(parsed, synced_at))
     appended = store.write(HOURLY_HISTORY, beyond_cursor(store, _with_first_site(store, copies), HOURLY_HISTORY))
 
     by_run = store.read_back(appended).groupBy("synced_at").agg(F.count("*"), F.max("extracted_at"))
@@ -85,7 +107,7 @@ def sync_hourly(store: Store, payloads: DataFrame, until: datetime | None = None
     reached = {"run": run, "cursor": cursor, "started_at": last_run.isoformat(), "last_payload": last_payload}
     store.publish(
         append={
-            RAW_TABLES[HOURLY]: raw_rows(parsed, HOURLY),
+            RAW_TABLES[HOURLY]: copies.where("is_last"),
             FAILED_PAYLOADS: failed_payloads(parsed),
             HOURLY_HISTORY: appended,
             SYNC_RUNS: constant_rows(store.spark, SYNC_RUNS.schema, entries),

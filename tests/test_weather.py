@@ -7,15 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirante.operators.quality import FAILING_ROWS, TEST_REPORT
-from mirante.plans.weather import checks, collect, dashboard, marts, staging
+from mirante.plans.weather import checks, collect, dashboard, hourly_sync, marts, staging
 from mirante.plans.weather.hourly_sync import HOURLY_HISTORY, sync_hourly
-from mirante.plans.weather.payloads import DAILY, HOURLY
+from mirante.plans.weather.payloads import DAILY, HOURLY, parse_payloads
 from mirante.plans.weather.refresh import APPENDED_DAYS, Layers, refresh_weather
 from mirante.plans.weather.snapshot import SNAPSHOT, extend_snapshot
 from mirante.plans.weather.sync import HISTORY, SYNC_RUNS, sync
 from mirante.sources.schemas import LOCATIONS
 from mirante.sources.store import Store
-from tests.support import Stopped, assert_same_rows, frame, plan_of, rows_of, stop_at_publication, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    plan_of,
+    rows_of,
+    stop_at_publication,
+    write_tables,
+    written_plans,
+)
 
 FIRST_DAY = date(2024, 1, 30)
 
@@ -240,6 +249,44 @@ def test_the_hourly_history_is_kept_run_by_run_across_a_stop(spark, store, monke
     assert_same_rows(store.read(SYNC_RUNS).select("sync_run", "rows"), enumerate([1, 1, 0, 1, 0], 1))
 
 
+def test_the_hourly_sync_shuffles_hours_only_for_busy_sites(spark, store, monkeypatch, large_joins):
+    plans = written_plans(monkeypatch)
+    sync_hourly(store, frame(spark, "weather_payloads", [payload(1, 0, 20, 0)]))
+    (folding,) = (plan for plan in plans if "posexplode" in plan)
+    assert not any("Exchange" in plan for plan in plans[plans.index(folding) + 1 :])
+
+    above_quiet_hours, above_busy_hours, _ = folding.split("posexplode")
+    assert "Exchange" not in above_quiet_hours
+    assert above_quiet_hours.count("Sort [") == 1
+    _, by_hour, before_the_shuffle = above_busy_hours.rpartition("Exchange hashpartitioning(location_id")
+    assert by_hour and "partial_max_by" in before_the_shuffle
+
+
+@pytest.mark.parametrize("busy_above", [2, 100])
+def test_the_hourly_sync_takes_odd_responses_of_busy_and_quiet_sites_alike(spark, store, monkeypatch, busy_above):
+    def response(site, number, fetched, temperature, latitude):
+        return number, site, *payload(number, fetched, temperature, latitude)[2:]
+
+    monkeypatch.setattr(hourly_sync, "BUSY_SITE_ROWS", busy_above)
+    repeated = response("a", 2, 0.3, 11, -2)
+    usable = [response("a", 1, 0.1, 10, None), repeated, repeated, response("a", 2, 0.6, None, -3)]
+    usable += [response("b", 3, 0.1, 20, -4), response("b", None, 0.3, 21, -5)]
+    usable += [response(None, number, number / 10, number, number) for number in (4, 5, 6)]
+    # Made-up broken responses.
+    bodies = [None, "", '{"hourly": {"time": []}}', '{"hourly": {"time": [null, "noon"]}}']
+    broken = [(number, "c", at(0), 200, body) for number, body in enumerate(bodies, 7)]
+    responses = frame(spark, "weather_payloads", [*usable, *broken, (11, "a", None, *repeated[3:])])
+    assert sync_hourly(store, responses) == 5
+
+    history = store.read(HOURLY_HISTORY).selectExpr("location_id", "hour(synced_at)", "temperature_2m", "latitude")
+    expected = [("a", 6, 10, None), ("a", 12, 11, None), ("a", 18, None, None), ("b", 6, 20, -4), ("b", 12, 21, -4)]
+    assert_same_rows(history, expected)
+    raw = store.read(collect.RAW_TABLES[HOURLY])
+    collected = collect.raw_rows(parse_payloads(responses.where("fetched_at IS NOT NULL")), HOURLY)
+    assert_same_rows(raw.collect(), collected.select(raw.columns).collect())
+    assert_same_rows(store.read(collect.FAILED_PAYLOADS).select("payload_id"), [(7,), (8,)])
+
+
 def test_a_snapshot_grows_by_the_days_that_changed(spark, store, monkeypatch):
     def extend(day, *copies):
         return extend_snapshot(Store(spark, store.path), frame(spark, "weather_daily", copies), at(day))
