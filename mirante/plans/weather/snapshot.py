@@ -18,6 +18,15 @@ log = logging.getLogger(__name__)
 
 _TRACKED = {**COORDINATES, **DAILY_VARIABLES}
 
+
+def _merge_versions(rows: DataFrame) -> DataFrame:
+    """The latest write of each version, partitioned by day, so that a run joins them without another shuffle.
+
+    A run writes at most two rows for a day, however many copies it has, so no day can overload its task.
+    """
+    return latest_write_wins(*DAY_KEY, "valid_from")(rows.repartition(*DAY_KEY))
+
+
 SNAPSHOT = Table(
     "daily_snapshot",
     {
@@ -28,7 +37,7 @@ SNAPSHOT = Table(
         "copy_id": "bigint",
         **_TRACKED,
     },
-    merge=latest_write_wins(*DAY_KEY, "valid_from"),
+    merge=_merge_versions,
 )
 
 

@@ -302,3 +302,31 @@ def test_a_snapshot_grows_by_the_days_that_changed(spark, store, monkeypatch):
     assert_same_rows(versions, [(1, at(2), at(7)), (2, at(2), None), (3, at(7), None)])
     with pytest.raises(ValueError, match="already has a run"):
         extend(3, *revised)
+
+
+def test_a_snapshot_run_shuffles_the_copies_and_the_stored_versions_once_each(spark, store, monkeypatch, large_joins):
+    plans = written_plans(monkeypatch)
+    for run in range(3):
+        extend_snapshot(store, frame(spark, "weather_daily", [copy(run, 0, run)]), at(run))
+    assert "SortMergeJoin" in plans[-1]
+    assert plans[-1].count("Exchange") == 2
+
+
+def test_a_snapshot_takes_odd_copies_empty_runs_and_corrections(spark, store, large_joins):
+    def extend(day, *copies):
+        return extend_snapshot(store, frame(spark, "weather_daily", copies), at(day))
+
+    def versions():
+        return store.read(SNAPSHOT).select("copy_id", "temperature_2m_max", "valid_from", "valid_to")
+
+    keyless = [copy(8, 0, 1, site=None), copy(9, 0, 1) | {"obs_date": None}]
+    assert extend(1) == 0
+    assert extend(2, copy(1, 0, 20), copy(1, 0, 20), copy(1, 1, None), *keyless) == 2
+    assert extend(3, copy(1, 0, 21), copy(2, 1, None), *keyless) == 2
+    assert extend(3, copy(1, 0, 22)) == 1
+    assert extend(4) == 0
+    assert extend(5, copy(3, 0, 22), copy(4, 1, 5), copy(5, 1, 6) | {"extracted_at": None}) == 2
+    expected = [(1, 20, at(2), at(3)), (1, 22, at(3), None), (1, None, at(2), at(5)), (4, 5, at(5), None)]
+    assert_same_rows(versions(), expected)
+    store.compact(SNAPSHOT)
+    assert_same_rows(versions(), expected)
