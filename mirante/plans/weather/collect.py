@@ -211,7 +211,10 @@ def _publish(
     store: Store, parsed: DataFrame, rows_by_block: dict[Block, DataFrame], progress: Mapping[str, int] | None = None
 ) -> dict[str, int]:
     upserts = {RAW_TABLES[block]: rows for block, rows in rows_by_block.items()}
-    written = store.publish(append={**upserts, FAILED_PAYLOADS: failed_payloads(parsed)}, progress=progress)
+    # This write goes ahead alone, so that it fills the cache of a micro-batch. Writes that start together on an empty
+    # cache each try to fill it, and parse the same responses on different executors.
+    failed = store.write(FAILED_PAYLOADS, failed_payloads(parsed))
+    written = store.publish(append={**upserts, FAILED_PAYLOADS: failed}, progress=progress)
     counts = {table.name: rows for table, rows in written.items()}
     log.info("Weather rows loaded: %s", counts)
     return counts

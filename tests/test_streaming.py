@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from mirante.plans.safety import producer
 from mirante.plans.safety.messages import ROUTED_TABLES, read_routed
-from mirante.plans.weather import marts
+from mirante.plans.weather import collect, marts
+from mirante.plans.weather.payloads import BLOCKS
 from mirante.plans.weather.staging import stage_daily
 from mirante.sources.schemas import INPUT_TABLES
 from mirante.sources.store import Store
@@ -52,6 +53,13 @@ def day(number, offset, temperature, site="a", extracted=0):
     }
 
 
+def response(number, fetched, temperature, site="a"):
+    daily = {"time": ["2024-01-01"], "temperature_2m_max": [temperature]}
+    hourly = {"time": ["2024-01-01T00:00"], "temperature_2m": [temperature]}
+    body = json.dumps({"latitude": fetched, "daily": daily, "hourly": hourly})
+    return number, site, SENT_AT + timedelta(fetched), 200, body
+
+
 def run_with_a_failure(start, store, source, monkeypatch, failing_step):
     """Run a stream that fails while publishing, restart it, then make it replay the last batch that it finished."""
     stop_at_publication(monkeypatch, failing_step)
@@ -231,3 +239,29 @@ def test_a_batch_windows_only_its_own_sites(spark, store, monkeypatch):
     weather.update_alerts(store, frame(spark, "weather_daily", [day(2, 1, 20, site) for site in "ac"]), 1)
     weather.update_alerts(store, frame(spark, "weather_daily", []), 2)
     assert sorted(sites) == [("a",), ("c",)]
+
+
+def test_a_batch_of_responses_is_parsed_by_its_first_write_alone(spark, store, tmp_path):
+    landing = Landing(tmp_path / "responses", "weather_payloads")
+    landing.deliver(*(response(number, 0, 20) for number in range(5_000)))
+    stream = weather.start_collection(store, landing.source)
+    stream.awaitTermination()
+    # One job writes the failures, and each raw table takes a shuffle and a write. None is spent on filling the cache.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(stream.runId)) == 1 + 2 * len(BLOCKS)
+
+
+def test_odd_responses_are_collected_across_stops_and_replays(spark, store, tmp_path, monkeypatch):
+    landing = Landing(tmp_path / "responses", "weather_payloads")
+    # Made-up broken responses.
+    broken = [(7, "a", SENT_AT, None, None), (8, "a", SENT_AT, 200, None), (9, None, None, 200, "")]
+    landing.deliver(response(1, 2, 20), response(1, 2, 20), response(2, 2, 21, site=None))
+    landing.deliver()
+    landing.deliver(*broken)
+    landing.deliver(response(3, 1, 10), response(2, 3, None, site=None), broken[0])
+    run_with_a_failure(weather.start_collection, store, landing.source, monkeypatch, failing_step=2)
+
+    store = Store(spark, store.path)
+    for block, temperature in zip(BLOCKS, ["temperature_2m_max", "temperature_2m"], strict=True):
+        raw = collect.read_raw(store, block).select("location_id", temperature, "latitude")
+        assert_same_rows(raw, [("a", 20, 1), (None, None, 2)])
+    assert_same_rows(store.read(collect.FAILED_PAYLOADS).select("payload_id"), [(7,), (8,), (9,)])
