wx_hourly_sync: keep the tasks that flatten responses small

Symptom: With responses gathered by site, the sync ran in few, full tasks that peaked at 92 MB.
Evidence: Spark merged the shuffle partitions by the size of the compact responses, not of the hours they become: 9 tasks folded the hours, and 5 sorted the raw rows by month.
Fix: Gather the responses into as many partitions as the session's shuffle setting names, which Spark does not merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 997 -> 816 s, shuffle 4.89 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.78 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 4367 -> 2515 s, shuffle 29.03 -> 4.12 GB, spill 6.55 -> 1.72 GB, read 6.77 -> 4.50 GB, longest task 64 -> 33 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 991 -> 785 s, shuffle 4.89 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.78 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -56,7 +56,9 @@ def hourly_copies(parsed: DataFrame, synced_at: Column) -> DataFrame:
     hours = parsed.select(F.col("location_id").alias("site"), F.explode(f"{HOURLY.name}.time"))
     busy_sites = F.broadcast(hot_keys(hours, ["site"], BUSY_SITE_ROWS))
     same_site = F.col("location_id").eqNullSafe(F.col("site"))
-    quiet = parsed.join(busy_sites, same_site, "left_anti").repartition("location_id")
+    # Without a count, Spark would merge partitions by the size of the responses, not of the hours that they become.
+    partitions = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quiet = parsed.join(busy_sites, same_site, "left_anti").repartition(partitions, "location_id")
     busy = parsed.join(busy_sites, same_site, "left_semi")
     return union_all(raw_rows(responses, HOURLY, synced_at=synced_at) for responses in (quiet, busy))
 

@@ -262,6 +262,12 @@ def test_the_hourly_sync_shuffles_hours_only_for_busy_sites(spark, store, monkey
     assert by_hour and "partial_max_by" in before_the_shuffle
 
 
+def test_gathered_responses_are_not_merged_into_fewer_tasks_before_they_are_flattened(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    parsed = collect.parsed_once(frame(spark, "weather_payloads", [payload(1, 0, 20, 0)]), [HOURLY])
+    assert hourly_sync.hourly_copies(parsed, F.col("extracted_at")).rdd.getNumPartitions() >= 16
+
+
 @pytest.mark.parametrize("busy_above", [2, 100])
 def test_the_hourly_sync_takes_odd_responses_of_busy_and_quiet_sites_alike(spark, store, monkeypatch, busy_above):
     def response(site, number, fetched, temperature, latitude):
